@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.columns import ColumnOrName, as_column
-from erario.functions.text import strip
+from erario.functions.columns import ColumnOrName, as_column, let
+from erario.functions.text import WHITE_SPACE, matches
 
 # What exporters write in a code column in place of a missing value.
 MISSING_CODES = ("", "nan", "None")
@@ -17,10 +17,15 @@ def normalize_code(column: ColumnOrName, width: int) -> Column:
 
     A code that is too long is never cut, which would turn a bad code into a valid one.
     """
-    text = strip(as_column(column).cast("string"))
-    length = F.length(text) - F.when(text.endswith(".0"), 2).otherwise(0)
-    padded = F.lpad(F.left(text, length), F.greatest(length, F.lit(width)), "0")
-    return F.when(~text.isin(*MISSING_CODES), padded)
+
+    def repaired(code: Column) -> Column:
+        bare = F.regexp_replace(code, r"\.0\z", "")
+        return F.when(~code.isin(*MISSING_CODES), F.lpad(bare, F.greatest(F.length(bare), F.lit(width)), "0"))
+
+    text = as_column(column).cast("string")
+    # Nearly all codes are plain digits, and take the first, cheap branch.
+    plain = matches(text, f"[0-9]{{1,{width}}}")
+    return F.when(plain, F.lpad(text, width, "0")).otherwise(let(F.btrim(text, F.lit(WHITE_SPACE)), repaired))
 
 
 def compose_key(parts: Sequence[ColumnOrName], width: int, missing: str | None = None) -> Column:

@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,6 +21,15 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing `value` once however often `use` mentions it.
+
+    Spark otherwise repeats a sub-expression at each mention. Nested, that soon gives generated
+    methods too large for the JVM to compile, which slows down the whole stage.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The OR of the conditions; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

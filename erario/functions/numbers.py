@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ NUMBER_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?"
 MONEY = "decimal(38,2)"
 
 # Money has two decimals. A median of it has three, and a median of such medians four.
-_FINE_MONEY = "decimal(38,4)"
 _FINE_UNITS = 10_000
+_FINE_UNIT = Decimal(1) / _FINE_UNITS
 
 # Doubles closer than this, relative to their size, differ only by rounding.
 _ROUNDING_NOISE = 1e-14
@@ -64,23 +65,32 @@ def execution_rate(collected: ColumnOrName, budget: ColumnOrName) -> Column:
 
 def rounded_execution_rate(collected: ColumnOrName, budget: ColumnOrName) -> Column:
     """The execution rate to two decimals, halves to even; 0 unless the budget is positive."""
-    part, whole = (F.rint(as_column(amount) * _FINE_UNITS) for amount in (collected, budget))
+    part, whole = _fine_units(collected), _fine_units(budget)
     return F.when(whole > 0, rounded_percent(part, whole)).otherwise(0.0)
 
 
+def _fine_units(amount: ColumnOrName) -> Column:
+    """A double amount as a whole number of ten-thousandths, rid of its rounding noise."""
+    return F.rint(as_column(amount) * _FINE_UNITS)
+
+
 def to_cents(amount: ColumnOrName) -> Column:
     """Round to cents, a half cent upward even where its double lies a hair below the half."""
-    return as_column(amount).cast(_FINE_MONEY).cast(MONEY)
+    return (_fine_units(amount).cast("bigint") * _FINE_UNIT).cast(MONEY)
 
 
-def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum exact to the cent, whatever the order of the rows; 0 without values."""
-    return F.coalesce(F.sum(as_column(amount).cast(MONEY)), F.lit(0)).cast(MONEY)
+def fine_sum(amount: ColumnOrName) -> Column:
+    """Aggregate: the exact decimal sum of double amounts, in any row order; 0 without values.
 
+    Going through whole numbers spares each value Spark's slow cast from double to decimal.
+    """
+    units = F.sum(_fine_units(amount).cast("bigint").cast("decimal(20,0)"))
+    return F.coalesce(units, F.lit(0)) * _FINE_UNIT
 
-def fine_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: like `money_sum`, keeping the fractions of a cent that imputed amounts have."""
-    return F.coalesce(F.sum(as_column(amount).cast(_FINE_MONEY)), F.lit(0)).cast(_FINE_MONEY)
+
+def money_sum(amount: ColumnOrName) -> Column:
+    """Aggregate: `fine_sum` to the cent."""
+    return fine_sum(amount).cast(MONEY)
 
 
 @dataclass(frozen=True)

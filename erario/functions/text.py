@@ -16,17 +16,23 @@ WHITE_SPACE = (
 
 def strip(column: ColumnOrName) -> Column:
     """Remove Unicode white space, tabs and no-break spaces included, from both ends."""
-    return F.btrim(as_column(column), F.lit(WHITE_SPACE))
+    text = as_column(column)
+    # Most texts begin and end in visible ASCII, which is four times cheaper to see than to trim.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    trimmed_already = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(trimmed_already, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(column: ColumnOrName) -> Column:
     """Whether the text is empty once stripped. Null is not blank."""
-    return strip(column).eqNullSafe("")
+    text = as_column(column)
+    return (~text.between("!", "~") & (F.ltrim(text, F.lit(WHITE_SPACE)) == "")).eqNullSafe(True)
 
 
 def blank_to_null(column: ColumnOrName, tokens: Sequence[str] = ()) -> Column:
     """Null for blanks and for the placeholder `tokens`; other text is unchanged."""
-    return F.when(~strip(column).isin("", *tokens), as_column(column))
+    missing = strip(column).isin("", *tokens) if tokens else is_blank(column)
+    return F.when(~missing, as_column(column))
 
 
 def normalize_text(column: ColumnOrName) -> Column:

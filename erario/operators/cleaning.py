@@ -87,15 +87,17 @@ def step_report(cleaning: Cleaning) -> DataFrame:
     """
     actions = cleaning.actions
     labels = constant_rows(
-        [{"rule": a.rule, "dimension": a.dimension, "action": a.action} for a in actions],
-        "rule: string, dimension: string, action: string",
+        [{"rule": a.rule, "dimension": a.dimension, "action": a.action, "drops": a.drops} for a in actions],
+        "rule: string, dimension: string, action: string, drops: boolean",
     )
     counts = cleaning.marked.agg(
-        F.count("*").alias("initial_rows"),
-        F.array(*(a.affected for a in actions)).alias("affected"),
-        F.array(*(a.affected if a.drops else F.lit(0).cast("bigint") for a in actions)).alias("removed"),
+        F.count("*").alias("initial_rows"), F.array(*(a.affected for a in actions)).alias("affected")
+    )
+    steps = counts.select(
+        "initial_rows",
+        F.zip_with("affected", labels, lambda n, label: F.when(label["drops"], n).otherwise(0)).alias("removed"),
+        F.posexplode_outer("affected").alias("index", "affected_rows"),
     )
-    steps = counts.select("*", F.posexplode("affected").alias("index", "affected_rows"))
 
     def left_after(step: Column) -> Column:
         removed = F.slice("removed", 1, step)
@@ -104,7 +106,9 @@ def step_report(cleaning: Cleaning) -> DataFrame:
     index = F.col("index")
     return steps.withColumn("label", labels[index]).select(
         (index + 1).alias("step"),
-        "label.*",
+        "label.rule",
+        "label.dimension",
+        "label.action",
         "affected_rows",
         left_after(index).alias("rows_in"),
         F.col("removed")[index].alias("rows_removed"),

@@ -7,12 +7,11 @@ values of the remaining cells. Counting combines on the map side, so a hot group
 shuffles no more than any other.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from erario.functions.columns import all_of, any_of
 from erario.operators.staging import measured_lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -20,16 +19,16 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # The most values of one cell that a single task is asked to sort.
 SORT_LIMIT = 500_000
 
-# Buckets are about 6% wide, so the whole range of doubles has fewer than 23,000 of them.
-_BUCKETS_PER_LOG_UNIT = 16
-_PARTS_PER_SPLIT = 4096
+# Buckets are about 13% wide, so the whole range of doubles has fewer than 12,000 of them.
+_BUCKET = "floor(8 * signum(value) * log1p(abs(value)))"
+# Where a cell is split into 4096 equal parts. Its least and greatest value always part.
+_PART = "floor(4096 * (value - low) / (high - low))"
 
 
 def stack_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null value of the numeric `measures`: `keep`, `measure` and `value`."""
-    numbers = df.select(*keep, *(F.col(name).cast("double") for name in measures))
-    stacked = numbers.unpivot(list(keep), list(measures), "measure", "value")
-    return stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    stacked = df.unpivot(list(keep), list(measures), "measure", "value")
+    return stacked.withColumn("value", F.expr("double(value)")).where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def quantiles(
@@ -45,32 +44,26 @@ def quantiles(
     `df` is read twice, and once more for each 4096-fold excess of a cell over `sort_limit`.
     """
     group = [*by, "measure"]
-    bucket = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BUCKETS_PER_LOG_UNIT)
-    values = stack_measures(df, measures, by).withColumn("bucket", bucket)
-
-    cells = _count(values, [*group, "bucket"]).withColumns(
-        {
-            "value_count": F.sum("rows").over(Window.partitionBy(*group)),
-            "before": _rows_below(group, "low"),
-        }
-    )
-    is_open = F.col("low") < F.col("high")
+    values = stack_measures(df, measures, by)
+    ranks = [f"{end}({_position(p)})" for p in probabilities.values() for end in ("floor", "ceil")]
+
+    cells = count_cells(values, group)
     while True:
         cells, measured = measured_lookup(
-            cells.where(_holds_any(probabilities.values())),
-            largest=F.max(F.when(is_open, F.col("rows"))),
+            cells.where(" OR ".join(map(_holds, ranks))), largest=F.expr("max(if(low < high, size, 0))")
         )
-        inside = _values_inside(values, cells.where(is_open), group)
-        settled = cells.where(~is_open)
+        inside = values_inside(values, cells.where("low < high"), group)
+        settled = cells.where("low = high")
         if (measured["largest"] or 0) <= sort_limit:
             break
-        cells = _split(inside, group).unionByName(settled)
+        cells = split_cells(inside, group).unionByName(settled)
 
+    carried = [*group, "value_count", "before", "low"]
     ranked = (
-        inside.withColumn("rows", F.lit(1))
-        .unionByName(settled.withColumn("value", F.col("low")))
+        inside.selectExpr(*carried, "value", "1L AS size")
+        .union(settled.selectExpr(*carried, "low AS value", "size"))
         .repartition(*(by or group))
-        .withColumn("before", F.col("before") + _rows_below([*group, "low"], "value"))
+        .withColumn("before", F.col("before") + _size_below([*group, "low"], "value"))
     )
     return ranked.groupBy(*group, "value_count").agg(
         *(_interpolate(probability).alias(name) for name, probability in probabilities.items())
@@ -110,47 +103,52 @@ def upper_fence(q1: Column, q3: Column, spread: float) -> Column:
     return q3 + spread * (q3 - q1)
 
 
-def _count(values: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+def count_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Count each group's `value`s in logarithmic buckets.
+
+    A cell has its `low` and `high` value, its `size`, the number of values `before` it, and its
+    group's `value_count`.
+    """
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_group = Window.partitionBy(*group).orderBy("low").rowsBetween(*everything)
+    return _count(values, group, _BUCKET).withColumns(
+        {"value_count": F.sum("size").over(whole_group), "before": _size_below(group, "low")}
     )
 
 
-def _rows_below(keys: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("rows").over(so_far) - F.col("rows")
+def values_inside(values: DataFrame, cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The values that lie in one of a few cells of their group, each with that cell's columns."""
+    conditions = [*(f"v.{key} <=> c.{key}" for key in group), "value >= low", "value <= high"]
+    joined = values.alias("v").join(cells.alias("c"), F.expr(" AND ".join(conditions)))
+    return joined.selectExpr("v.*", "low", "high", "size", "before", "value_count")
 
 
-def _position(probability: float) -> Column:
-    """Where the quantile lies among the group's sorted values, counted from 0."""
-    return (F.col("value_count") - 1) * float(probability)
+def split_cells(inside: DataFrame, group: Sequence[str]) -> DataFrame:
+    """From `values_inside` some cells, the much narrower cells that replace them."""
+    parts = _count(inside, [*group, "value_count", "before"], _PART)
+    return parts.withColumn("before", F.col("before") + _size_below([*group, "before"], "low"))
 
 
-def _holds(rank: Column) -> Column:
-    return (F.col("before") <= rank) & (rank < F.col("before") + F.col("rows"))
+def _count(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
+    measures = map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high"))
+    return values.groupBy(*keys, F.expr(f"{cell} AS cell")).agg(*measures).drop("cell")
 
 
-def _holds_any(probabilities: Iterable[float]) -> Column:
-    return any_of(_holds(end(_position(p))) for p in probabilities for end in (F.floor, F.ceil))
+def _size_below(keys: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("size").over(so_far) - F.col("size")
 
 
-def _interpolate(probability: float) -> Column:
-    position = _position(probability)
-    below = F.max(F.when(_holds(F.floor(position)), F.col("value")))
-    above = F.max(F.when(_holds(F.ceil(position)), F.col("value")))
-    return below + (position - F.floor(position)) * (above - below)
+def _position(probability: float) -> str:
+    """Where the quantile lies among the group's sorted values, counted from 0."""
+    return f"((value_count - 1) * {float(probability)}D)"
 
 
-def _values_inside(values: DataFrame, cells: DataFrame, group: Sequence[str]) -> DataFrame:
-    same_bucket = all_of(F.col(f"v.{key}").eqNullSafe(F.col(f"c.{key}")) for key in [*group, "bucket"])
-    in_range = F.col("value").between(F.col("low"), F.col("high"))
-    joined = values.alias("v").join(cells.alias("c"), same_bucket & in_range)
-    return joined.select("v.*", "low", "high", "before", "value_count")
+def _holds(rank: str) -> str:
+    return f"(before <= {rank} AND {rank} < before + size)"
 
 
-def _split(inside: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Cut each cell into parts of equal width. Its least and greatest value always part."""
-    share = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
-    part = F.floor(share * _PARTS_PER_SPLIT).alias("part")
-    parts = _count(inside, [*group, "bucket", "value_count", "before", part]).drop("part")
-    return parts.withColumn("before", F.col("before") + _rows_below([*group, "before"], "low"))
+def _interpolate(probability: float) -> Column:
+    position = _position(probability)
+    below, above = (f"max(if({_holds(f'{end}{position}')}, value, NULL))" for end in ("floor", "ceil"))
+    return F.expr(f"{below} + ({position} - floor{position}) * ({above} - {below})")

@@ -7,6 +7,7 @@ column's name in upper case and capitalised.
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from erario.operators.rules import (
     Rule,
 )
 from erario.operators.staging import lookup_table, stage
+from erario.session import concurrently
 
 
 def _named(template: str, column: str) -> str:
@@ -142,9 +144,10 @@ def fill_mode(*columns: str) -> Step:
     """Replace nulls with their column's commonest value, the smallest on ties."""
 
     def step(cleaning: Cleaning) -> Cleaning:
-        for column in columns:
-            mode = F.lit(table_mode(cleaning.rows, column))
-            cleaning = _fill(column, mode, "fill with the commonest value")(cleaning)
+        rows = cleaning.rows
+        modes = concurrently(rows.sparkSession, *(partial(table_mode, rows, column) for column in columns))
+        for column, mode in zip(columns, modes, strict=True):
+            cleaning = _fill(column, F.lit(mode), "fill with the commonest value")(cleaning)
         return cleaning
 
     return step
@@ -171,7 +174,7 @@ def _to_median(
             *(F.max(F.when(F.col("measure") == c, F.col("median"))).alias(medians[c]) for c in columns)
         )
         joined = df.join(lookup_table(side_by_side), list(by), "left")
-        return joined.select(*map(quoted, df.columns), *medians.values())
+        return joined.selectExpr(*map(quoted, df.columns), *medians.values())
 
     def step(cleaning: Cleaning) -> Cleaning:
         valid = cleaning.rows.select(*by, *(F.when(~invalid(c), F.col(c)).alias(c) for c in columns))
@@ -243,8 +246,9 @@ def rebuild_key(name: str, dimension: str, key: str, composed: Column, when: Col
     return lambda cleaning: cleaning.correct(rule, key, composed, "rebuild from the codes")
 
 
-def _above_fence(rows: DataFrame, columns: Sequence[str], spread: float) -> dict[str, Column]:
-    found = table_quantiles(rows, columns, {"q1": 0.25, "q3": 0.75})
+def _above_fence(values: DataFrame, columns: Sequence[str], spread: float) -> dict[str, Column]:
+    """Each column's outlier test. Callers stage `values`, so earlier steps run once, not per pass."""
+    found = table_quantiles(values, columns, {"q1": 0.25, "q3": 0.75})
     return {
         column: check_compare(column, upper_fence(F.lit(row.q1), F.lit(row.q3), spread))
         if row.value_count
@@ -257,7 +261,8 @@ def flag_outliers(*columns: str, spread: float) -> Step:
     """Add `outlier_<column>`: 1 above the column's upper quartile fence, else 0."""
 
     def step(cleaning: Cleaning) -> Cleaning:
-        for column, above in _above_fence(cleaning.rows, columns, spread).items():
+        values = stage(cleaning.rows.select(*columns))
+        for column, above in _above_fence(values, columns, spread).items():
             cleaning = derive(**{f"outlier_{column}": above.cast("int")})(cleaning)
             cleaning = cleaning.log(Rule(f"{column.upper()}_outlier", REASONABLENESS, above))
         return cleaning
@@ -269,8 +274,10 @@ def drop_outliers(*columns: str, spread: float) -> Step:
     """Drop rows above the upper quartile fence; a later column's fence is that of the survivors."""
 
     def step(cleaning: Cleaning) -> Cleaning:
+        values = stage(cleaning.rows.select(*columns))
         for column in columns:
-            above = _above_fence(cleaning.rows, [column], spread)[column]
+            above = _above_fence(values, [column], spread)[column]
+            values = values.where(~above)
             cleaning = cleaning.drop(Rule(f"{column.upper()}_outlier", REASONABLENESS, above))
         return cleaning
 

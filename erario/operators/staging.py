@@ -59,4 +59,4 @@ def _row_bytes(df: DataFrame) -> Column:
             sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, AtomicType):
             sizes.append(f"coalesce(octet_length(to_json({quoted(field.name)})), 0)")
-    return F.expr(f"aggregate(array({', '.join(sizes)}), 0L, (total, size) -> total + size)")
+    return F.expr(" + ".join(sizes))

@@ -112,7 +112,7 @@ def survey_reporting_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
             F.count("*").alias("units"),
             F.count("reported").alias("reporting_units"),
             percent(F.count("reported"), F.count("*")).alias("reporting_percent"),
-            money_sum("collected").alias("total_recaudado"),
-            money_sum(F.when(F.col("reported"), F.col("collected"))).alias("reporting_recaudado"),
+            F.sum("collected").alias("total_recaudado"),
+            F.sum(F.when(F.col("reported"), F.col("collected")).otherwise(0)).alias("reporting_recaudado"),
         )
     )

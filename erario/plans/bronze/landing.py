@@ -90,11 +90,8 @@ def ingest_downloads(catalogue: DataFrame, downloads: DataFrame, bronze: Locatio
 
 
 def check_integrity(manifest: DataFrame, bronze: Location) -> DataFrame:
-    """Hash the stored files again: each is `intact`, `altered`, `missing` or `unlisted`.
-
-    Empty files are left out, since Spark's file source does not list them.
-    """
-    expected = manifest.where(F.col("tamanio_bytes") > 0).select("archivo_bronze", "checksum_sha256")
+    """Hash the stored files again: each is `intact`, `altered`, `missing` or `unlisted`."""
+    expected = manifest.where(F.col("estado") == OK).select("archivo_bronze", "checksum_sha256")
     stored = file_manifest(bronze).toDF("archivo_bronze", "stored_bytes", "stored_sha256")
     status = (
         F.when(F.col("stored_bytes").isNull(), "missing")

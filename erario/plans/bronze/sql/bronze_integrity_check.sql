@@ -1,4 +1,4 @@
--- Straight after landing, every file with content is intact.
+-- Straight after landing, every fetched file is intact.
 SELECT archivo_bronze, checksum_sha256, tamanio_bytes AS stored_bytes, checksum_sha256 AS stored_sha256,
     'intact' AS status
-FROM $bronze_snapshot_ingest WHERE tamanio_bytes > 0
+FROM $bronze_snapshot_ingest WHERE estado = 'ok'

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.numbers import MONEY, percent
+from erario.functions.numbers import MONEY, percent, to_cents
 from erario.operators.cleaning import Cleaning, audit_log, audit_summary, step_report
 from erario.operators.frames import union_labelled
 from erario.operators.staging import checkpoint
@@ -103,7 +103,7 @@ def revenue_dedup_loss(spark: SparkSession, input_dir: str) -> DataFrame:
         "conflict": [*BUSINESS_KEY, *FINER_CODES],
         "finer_line": BUSINESS_KEY,
     }
-    lines = raw.withColumn("kept_money", F.coalesce(COLLECTED, F.lit(0)).cast(MONEY))
+    lines = raw.withColumn("kept_money", to_cents(F.zeroifnull(COLLECTED)))
     for done, (outcome, keys) in enumerate(grains.items()):
         lines = _collapse(lines, keys, outcome, list(grains)[:done])
 

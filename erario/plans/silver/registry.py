@@ -27,6 +27,7 @@ from erario.operators.rules import (
     VALIDITY,
 )
 from erario.operators.scorecards import verify_clean
+from erario.operators.staging import lookup_table
 from erario.operators.wide import null_cells, packed_by_type
 from erario.plans.datasets import (
     DEPARTMENT_RANGE,
@@ -119,7 +120,7 @@ def clean_audited(raw: DataFrame) -> Cleaning:
 
 def with_indicators(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
     """The cleaned identifying columns, followed by all indicators of the same raw rows."""
-    return cleaned.join(raw.drop(*REGISTRY_FIELDS), ROW_NO)
+    return lookup_table(cleaned).join(raw.drop(*REGISTRY_FIELDS), ROW_NO)
 
 
 def verify_repair(silver: DataFrame) -> DataFrame:

@@ -15,6 +15,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job compiles hundreds of plans, many of them alike; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # The streams keep their state without a time limit, so it belongs on disk and off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Rule packs build thousands of column expressions; recording each call site is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

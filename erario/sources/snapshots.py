@@ -68,7 +68,7 @@ def land_files(files: DataFrame, root: Location, path: str, content: str) -> Dat
 
 
 def file_manifest(root: Location) -> DataFrame:
-    """Each visible, non-empty file under `root`: its relative `path`, `size` and `sha256`.
+    """Each visible file under `root`: its relative `path`, `size` and `sha256`.
 
     A file too large for a binary value is listed with a null checksum.
     """
