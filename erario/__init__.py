@@ -1,3 +1,10 @@
 """Data quality, cleaning and star-schema jobs for municipal finance data, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with them, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,12 +20,13 @@ def normalize_code(column: ColumnOrName, width: int) -> Column:
 
     def repaired(code: Column) -> Column:
         bare = F.regexp_replace(code, r"\.0\z", "")
-        return F.when(~code.isin(*MISSING_CODES), F.lpad(bare, F.greatest(F.length(bare), F.lit(width)), "0"))
+        padded = F.lpad(bare, F.greatest(F.length(bare), F.lit(width)), "0")
+        return F.when(~code.isin(*MISSING_CODES), padded)
 
     text = as_column(column).cast("string")
-    # Nearly all codes are plain digits, and take the first, cheap branch.
-    plain = matches(text, f"[0-9]{{1,{width}}}")
-    return F.when(plain, F.lpad(text, width, "0")).otherwise(let(F.btrim(text, F.lit(WHITE_SPACE)), repaired))
+    # Nearly all codes are plain digits, and take this cheap branch.
+    plain = F.when(matches(text, f"[0-9]{{1,{width}}}"), F.lpad(text, width, "0"))
+    return plain.otherwise(let(F.btrim(text, F.lit(WHITE_SPACE)), repaired))
 
 
 def compose_key(parts: Sequence[ColumnOrName], width: int, missing: str | None = None) -> Column:

@@ -1,8 +1,7 @@
 """Building blocks for expressions over many columns."""
 
-import json
 import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -32,12 +31,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The OR of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The AND of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def how_many(conditions: Iterable[Column]) -> Column:
@@ -54,8 +48,3 @@ def text_array(values: Iterable[str]) -> Column:
     """A constant array of strings."""
     escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
     return sql_array(f"'{value}'" for value in escaped).cast("array<string>")
-
-
-def constant_rows(rows: Sequence[Mapping[str, object]], fields: str) -> Column:
-    """A constant array of structs, whose `fields` are declared like `name: string, n: int`."""
-    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")

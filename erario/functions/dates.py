@@ -31,16 +31,6 @@ def month_start(year: ColumnOrName, month: ColumnOrName) -> Column:
     )
 
 
-def year_start(year: ColumnOrName) -> Column:
-    """1 January of the year."""
-    return month_start(year, F.lit(1))
-
-
-def year_end(year: ColumnOrName) -> Column:
-    """31 December of the year."""
-    return F.last_day(month_start(year, F.lit(12)))
-
-
 def folder_time(timestamp: ColumnOrName) -> Column:
     """A zone-free timestamp as `yyyy-MM-dd_HHmmss`, which is safe in a path and sorts by time."""
     return F.translate(F.substring(as_column(timestamp).cast("string"), 1, 19), " :", "_")

@@ -13,15 +13,17 @@ from erario.functions.text import matches
 NUMBER_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?"
 MONEY = "decimal(38,2)"
 
-# Money has two decimals. A median of it has three, and a median of such medians four.
-_FINE_UNITS = 10_000
-_FINE_UNIT = Decimal(1) / _FINE_UNITS
-
 # Doubles closer than this, relative to their size, differ only by rounding.
-_ROUNDING_NOISE = 1e-14
+ROUNDING_NOISE = 1e-14
+
+# Money has two decimals. A median of it has three, and a median of such medians four.
+_MONEY_DECIMALS = 2
+_REPAIRED_DECIMALS = 4
 
 
-def to_number(column: ColumnOrName, data_type: str = "double", default: float | None = None) -> Column:
+def to_number(
+    column: ColumnOrName, data_type: str = "double", default: float | None = None
+) -> Column:
     """Parse plain decimal text, with spaces around it allowed; anything else gives `default`.
 
     Spark's own cast would also accept `nan`, `1e3` and `12d`. For an integer `data_type` the
@@ -29,8 +31,9 @@ def to_number(column: ColumnOrName, data_type: str = "double", default: float |
     """
     text = as_column(column)
     if data_type == "double":
-        number = F.when(matches(text, f" *{NUMBER_PATTERN} *"), text.try_cast("double"))
-        number = F.when(F.abs(number) < float("inf"), number)
+        # More digits than these would be read as infinity.
+        finite = matches(text, f" *(?!-?[0-9]{{309}}){NUMBER_PATTERN} *")
+        number = F.when(finite, text.try_cast("double"))
     else:
         whole = F.substring_index(text, ".", 1).try_cast(data_type)
         number = F.when(matches(text, r" *-?[0-9]+(?:\.0+)? *"), whole)
@@ -40,7 +43,7 @@ def to_number(column: ColumnOrName, data_type: str = "double", default: float |
 def exceeds(value: ColumnOrName, limit: ColumnOrName) -> Column:
     """`value > limit` for a computed limit: 150.15 does not exceed 1.5 x 100.10."""
     value = as_column(value)
-    return value - as_column(limit) > F.abs(value) * _ROUNDING_NOISE
+    return value - as_column(limit) > F.abs(value) * ROUNDING_NOISE
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName, otherwise: float | None = 0.0) -> Column:
@@ -65,32 +68,36 @@ def execution_rate(collected: ColumnOrName, budget: ColumnOrName) -> Column:
 
 def rounded_execution_rate(collected: ColumnOrName, budget: ColumnOrName) -> Column:
     """The execution rate to two decimals, halves to even; 0 unless the budget is positive."""
-    part, whole = _fine_units(collected), _fine_units(budget)
+    part, whole = (_units(amount, _REPAIRED_DECIMALS) for amount in (collected, budget))
     return F.when(whole > 0, rounded_percent(part, whole)).otherwise(0.0)
 
 
-def _fine_units(amount: ColumnOrName) -> Column:
-    """A double amount as a whole number of ten-thousandths, rid of its rounding noise."""
-    return F.rint(as_column(amount) * _FINE_UNITS)
+def _units(amount: ColumnOrName, decimals: int) -> Column:
+    """A double amount as a whole number of its last decimal place, rid of rounding noise."""
+    return F.rint(as_column(amount) * 10**decimals)
+
+
+def _decimal_units(amount: ColumnOrName, decimals: int) -> Column:
+    """`_units` as a decimal. Only huge amounts take Spark's slow cast straight from a double."""
+    units = _units(amount, decimals)
+    return F.coalesce(units.try_cast("bigint"), units.cast("decimal(28,0)"))
 
 
 def to_cents(amount: ColumnOrName) -> Column:
     """Round to cents, a half cent upward even where its double lies a hair below the half."""
-    return (_fine_units(amount).cast("bigint") * _FINE_UNIT).cast(MONEY)
+    unit = Decimal(10) ** -_REPAIRED_DECIMALS
+    return (_decimal_units(amount, _REPAIRED_DECIMALS) * unit).cast(MONEY)
 
 
-def fine_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact decimal sum of double amounts, in any row order; 0 without values.
-
-    Going through whole numbers spares each value Spark's slow cast from double to decimal.
-    """
-    units = F.sum(_fine_units(amount).cast("bigint").cast("decimal(20,0)"))
-    return F.coalesce(units, F.lit(0)) * _FINE_UNIT
+def exact_sum(amount: ColumnOrName, decimals: int = _REPAIRED_DECIMALS) -> Column:
+    """Aggregate: the decimal sum of double amounts, the same in any row order; 0 of none."""
+    units = F.coalesce(F.sum(_decimal_units(amount, decimals)), F.lit(0))
+    return units * Decimal(10) ** -decimals
 
 
 def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: `fine_sum` to the cent."""
-    return fine_sum(amount).cast(MONEY)
+    """Aggregate: the `exact_sum` of amounts that are whole cents."""
+    return exact_sum(amount, _MONEY_DECIMALS).cast(MONEY)
 
 
 @dataclass(frozen=True)

@@ -1,19 +1,21 @@
 """Ordered cleaning steps that account for what they do.
 
 A step does not filter: it marks the rows it affects, and a dropped row merely stops being live.
-The clean table is then one filter of the marked rows, which Spark pushes down, and the whole
-audit log is one aggregate of them, however many steps there are.
+The clean table is then one filter of the marked rows, which Spark pushes down, and the audit log
+is one aggregate of them, however many steps there are. Only deduplication really removes rows,
+so that a hot key is never shuffled whole. It starts a new *stretch* of marked rows, and its count
+is the difference between the two stretches.
 """
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.columns import constant_rows
+from erario.functions.columns import text_array
 from erario.functions.numbers import percent
+from erario.operators.frames import union_all
 from erario.operators.groups import total
 from erario.operators.rules import Rule
 
@@ -23,7 +25,7 @@ _MARK = "_mark_"
 
 @dataclass(frozen=True, eq=False)
 class Action:
-    """One line of the audit log. `affected` is the aggregate that counts its rows."""
+    """One line of the audit log. `affected` reads its number of rows from the stretches' counts."""
 
     rule: str
     dimension: str
@@ -38,12 +40,12 @@ class Cleaning:
 
     marked: DataFrame
     actions: tuple[Action, ...] = ()
+    earlier_stretches: tuple[DataFrame, ...] = ()
 
     @property
     def rows(self) -> DataFrame:
         """The rows that are left, with their current values."""
-        marks = [name for name in self.marked.columns if name.startswith(_MARK)]
-        return self.marked.where(_LIVE).drop(_LIVE, *marks)
+        return self.marked.where(_LIVE).drop(_LIVE, *_marks(self.marked))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Cleaning":
         """Add, change or remove columns, unlogged. `change` must keep every row."""
@@ -63,11 +65,23 @@ class Cleaning:
         corrected = F.when(rule.violation, value).otherwise(F.col(column))
         return self._act(rule, action, drops=False, values={column: corrected})
 
-    def _act(self, rule: Rule, action: str, drops: bool, values: Mapping[str, Column]) -> "Cleaning":
+    def keep(self, survivors: DataFrame, rule: str, dimension: str, action: str) -> "Cleaning":
+        """Go on with `survivors`, a part of `rows`, and log the others as dropped."""
+        stretch = len(self.earlier_stretches)
+        lost = F.col(f"left_{stretch}") - F.col(f"entered_{stretch + 1}")
+        return Cleaning(
+            _all_live(survivors),
+            (*self.actions, Action(rule, dimension, action, drops=True, affected=lost)),
+            (*self.earlier_stretches, self.marked),
+        )
+
+    def _act(
+        self, rule: Rule, action: str, drops: bool, values: Mapping[str, Column]
+    ) -> "Cleaning":
         mark = f"{_MARK}{len(self.actions)}"
         marked = self.marked.withColumns({mark: F.col(_LIVE) & rule.violation, **values})
-        taken = Action(rule.name, rule.dimension, action, drops, F.count_if(mark))
-        return Cleaning(marked, (*self.actions, taken))
+        taken = Action(rule.name, rule.dimension, action, drops, affected=F.col(mark))
+        return replace(self, marked=marked, actions=(*self.actions, taken))
 
 
 Step = Callable[[Cleaning], Cleaning]
@@ -75,8 +89,10 @@ Step = Callable[[Cleaning], Cleaning]
 
 def clean(df: DataFrame, steps: Iterable[Step]) -> Cleaning:
     """Apply the steps in order. Each sees the survivors, and the values, of those before it."""
-    start = Cleaning(df.withColumn(_LIVE, F.lit(True)))
-    return reduce(lambda cleaning, step: step(cleaning), steps, start)
+    cleaning = Cleaning(_all_live(df))
+    for step in steps:
+        cleaning = step(cleaning)
+    return cleaning
 
 
 def step_report(cleaning: Cleaning) -> DataFrame:
@@ -86,35 +102,26 @@ def step_report(cleaning: Cleaning) -> DataFrame:
     and `rows_left`, then the cleaning's `initial_rows` and `final_rows`.
     """
     actions = cleaning.actions
-    labels = constant_rows(
-        [{"rule": a.rule, "dimension": a.dimension, "action": a.action, "drops": a.drops} for a in actions],
-        "rule: string, dimension: string, action: string, drops: boolean",
-    )
-    counts = cleaning.marked.agg(
-        F.count("*").alias("initial_rows"), F.array(*(a.affected for a in actions)).alias("affected")
-    )
-    steps = counts.select(
-        "initial_rows",
-        F.zip_with("affected", labels, lambda n, label: F.when(label["drops"], n).otherwise(0)).alias("removed"),
-        F.posexplode_outer("affected").alias("index", "affected_rows"),
-    )
-
-    def left_after(step: Column) -> Column:
-        removed = F.slice("removed", 1, step)
-        return F.aggregate(removed, F.col("initial_rows"), lambda left, gone: left - gone)
+    funnel = [F.col("entered_0")]
+    for action in actions:
+        funnel.append(funnel[-1] - action.affected if action.drops else funnel[-1])
 
-    index = F.col("index")
-    return steps.withColumn("label", labels[index]).select(
+    affected = F.array(*(action.affected for action in actions))
+    steps = _stretch_counts(cleaning).select(
+        F.array(*funnel).alias("funnel"), F.posexplode(affected).alias("index", "affected_rows")
+    )
+    index, rows_after = F.col("index"), F.col("funnel")
+    return steps.select(
         (index + 1).alias("step"),
-        "label.rule",
-        "label.dimension",
-        "label.action",
+        text_array(action.rule for action in actions)[index].alias("rule"),
+        text_array(action.dimension for action in actions)[index].alias("dimension"),
+        text_array(action.action for action in actions)[index].alias("action"),
         "affected_rows",
-        left_after(index).alias("rows_in"),
-        F.col("removed")[index].alias("rows_removed"),
-        left_after(index + 1).alias("rows_left"),
-        "initial_rows",
-        left_after(F.lit(len(actions))).alias("final_rows"),
+        rows_after[index].alias("rows_in"),
+        (rows_after[index] - rows_after[index + 1]).alias("rows_removed"),
+        rows_after[index + 1].alias("rows_left"),
+        rows_after[0].alias("initial_rows"),
+        rows_after[len(actions)].alias("final_rows"),
     )
 
 
@@ -143,3 +150,24 @@ def audit_summary(report: DataFrame) -> DataFrame:
             percent(initial - final, initial).alias("loss_percent"),
         )
     )
+
+
+def _all_live(df: DataFrame) -> DataFrame:
+    return df.withColumn(_LIVE, F.lit(True))
+
+
+def _marks(marked: DataFrame) -> list[str]:
+    return [name for name in marked.columns if name.startswith(_MARK)]
+
+
+def _stretch_counts(cleaning: Cleaning) -> DataFrame:
+    """One row: how many rows entered and left each stretch, and how many bear each mark."""
+    counts = union_all(
+        marked.selectExpr(
+            f"count(*) AS entered_{stretch}",
+            f"count_if({_LIVE}) AS left_{stretch}",
+            *(f"count_if({mark}) AS {mark}" for mark in _marks(marked)),
+        )
+        for stretch, marked in enumerate([*cleaning.earlier_stretches, cleaning.marked])
+    )
+    return counts.selectExpr(*(f"max({name}) AS {name}" for name in counts.columns))

@@ -21,13 +21,11 @@ _MAX_ITERATIONS = 200
 
 def nearest_centre(features: Sequence[str], centres: Sequence[Point]) -> Column:
     """A struct of the squared `distance` to a row's nearest centre and that centre's `index`."""
-    options = (
-        F.struct(
-            sum((F.col(name) - at) ** 2 for name, at in zip(features, centre, strict=True)).alias("distance"),
-            F.lit(index).alias("index"),
-        )
-        for index, centre in enumerate(centres)
-    )
+
+    def distance(centre: Point) -> Column:
+        return sum((F.col(name) - at) ** 2 for name, at in zip(features, centre, strict=True))
+
+    options = (F.struct(distance(centre), F.lit(index)) for index, centre in enumerate(centres))
     return F.array_min(F.array(*options).cast("array<struct<distance: double, index: int>>"))
 
 
@@ -40,18 +38,23 @@ def fit_centres(df: DataFrame, features: Sequence[str], count: int) -> list[Poin
     points = checkpoint(group_sizes(df, features))
     distinct = points.count()
     if distinct <= count:
-        return [tuple(row) for row in points.select(*features).orderBy(*features).collect()]
+        return sorted(tuple(row) for row in points.select(*features).collect())
 
-    laid_out = points.repartition(distinct // _POINTS_PER_TASK + 1, *features).sortWithinPartitions(*features)
-    vectors = checkpoint(laid_out.select(array_to_vector(F.array(*features)).alias("features"), "row_count"))
+    vectors = checkpoint(
+        points.repartition(distinct // _POINTS_PER_TASK + 1, *features)
+        .sortWithinPartitions(*features)
+        .select(array_to_vector(F.array(*features)).alias("features"), "row_count")
+    )
 
     def fit(seed: int) -> tuple[float, list[Point]]:
-        model = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6, weightCol="row_count").fit(vectors)
+        search = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6)
+        model = search.setWeightCol("row_count").fit(vectors)
         # Rounded, so that the order in which tasks added up their sums cannot decide anything.
-        return round(model.summary.trainingCost, 9), [c.round(12).tolist() for c in model.clusterCenters()]
+        centres = [centre.round(12).tolist() for centre in model.clusterCenters()]
+        return round(model.summary.trainingCost, 9), centres
 
-    _, centres = min(concurrently(df.sparkSession, *(partial(fit, seed) for seed in _SEEDS)))
-    return _without_empty_clusters(points, features, centres, count)
+    _, best = min(concurrently(df.sparkSession, *(partial(fit, seed) for seed in _SEEDS)))
+    return _without_empty_clusters(points, features, best, count)
 
 
 def _without_empty_clusters(

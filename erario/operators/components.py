@@ -8,14 +8,14 @@ neighbours are only ever reduced to their minimum, never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.staging import checkpoint
+from erario.operators.staging import checkpoint, lookup_table
 
 
 def link_by_shared(df: DataFrame, node: str, shared: list[str]) -> DataFrame:
     """Edges that connect all nodes with equal `shared` values: each to the smallest of them."""
     members = df.select(*shared, node).distinct()
     hubs = members.groupBy(*shared).agg(F.min(node).alias("_hub"))
-    return members.join(hubs, shared).select(node, "_hub")
+    return members.join(lookup_table(hubs), shared).select(node, "_hub")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,13 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours over to its smallest neighbour."""
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    smallest = lookup_table(edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest"))
+    moved = F.coalesce("smallest", "low").alias("low")
+    return edges.join(smallest, "low", "left").select("high", moved)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = lookup_table(edges.groupBy("high").agg(F.min("low").alias("smallest")))
     moved = edges.join(smallest, "high").select("low", "smallest")
     return smallest.union(moved).toDF("high", "low")
 
@@ -48,5 +49,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour at all."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

@@ -4,14 +4,16 @@ import re
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from erario.functions.columns import as_column, quoted
+from erario.functions.columns import as_column, quoted, text_array
 from erario.functions.dates import parse_timestamp
 from erario.functions.numbers import to_number
 
+NUMERIC_TYPES = ("int", "bigint", "double")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one lacks is null in its rows."""
@@ -23,6 +25,25 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
 
 
+def values_table(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A column of constant texts. Stacked under counts, it gives a row to those that are zero."""
+    return spark.range(1, numPartitions=1).select(F.explode(text_array(values)).alias(name))
+
+
+def numbers_table(spark: SparkSession, name: str, first: int, last: int) -> DataFrame:
+    """Like `values_table` for the integers from `first` to `last`, inclusive."""
+    return spark.range(first, last + 1, numPartitions=1).select(F.col("id").cast("int").alias(name))
+
+
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Spark copies an ordinary column's expression into every later filter that mentions it, but
+    moves no filter below the generator on whose output it depends.
+    """
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def columns_by(
     df: DataFrame,
     data_type: type[DataType] = DataType,
@@ -68,7 +89,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     casts = {}
     for name, stored in df.dtypes:
         wanted = types.get(name, stored)
-        if stored == "string" and wanted in ("int", "bigint", "double"):
+        if stored == "string" and wanted in NUMERIC_TYPES:
             casts[name] = to_number(name, wanted)
         elif stored == "string" and wanted == "timestamp_ntz":
             casts[name] = parse_timestamp(name)

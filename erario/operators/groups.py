@@ -1,7 +1,7 @@
 """Questions about groups of equal rows: repeats, first and last members, modes and conflicts.
 
-Nulls are equal throughout. Each operator aggregates before it shuffles, or cuts groups into
-blocks, so no task receives a whole group however large it is.
+Nulls are equal throughout. Each operator reduces its groups before it shuffles them, or cuts them
+into blocks, so no task receives a whole group however large it is.
 """
 
 import math
@@ -17,7 +17,23 @@ from erario.operators.staging import lookup_table
 
 def total(column: ColumnOrName) -> Column:
     """Aggregate: the sum of whole numbers, 0 if there are none."""
-    return F.coalesce(F.sum(as_column(column)), F.lit(0)).cast("bigint")
+    return F.coalesce(F.sum(as_column(column)), F.lit(0))
+
+
+def fingerprint(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """A 128-bit hash of the columns, as two bigints that can stand in for them as a key.
+
+    Finding copies then shuffles 16 bytes a row and not the row. Among a trillion rows, the chance
+    that any two different ones are taken for copies is about one in 10**15.
+    """
+    types = dict(df.dtypes)
+    parts = []
+    for name in columns:
+        # The hash skips nulls, so where they are has to be hashed too.
+        parts += [f"isnull({quoted(name)})", quoted(name)]
+        if types[name].startswith("array"):
+            parts.append(f"transform({quoted(name)}, item -> isnull(item))")
+    return [F.expr(f"xxhash64({seed}, {', '.join(parts)})") for seed in (1, 2)]
 
 
 def group_sizes(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
@@ -25,6 +41,12 @@ def group_sizes(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     return df.groupBy(*map(as_column, keys)).agg(F.count("*").alias("row_count"))
 
 
+def key_counts(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """The `row_count` of each distinct key, without the key."""
+    keyed = df.select(*(as_column(key).alias(f"key_{number}") for number, key in enumerate(keys)))
+    return group_sizes(keyed, keyed.columns).select("row_count")
+
+
 def repeated_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """The keys that occur more than once, each with its `row_count`."""
     return group_sizes(df, keys).where(F.col("row_count") > 1)
@@ -43,7 +65,7 @@ def with_group_size(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 def duplicate_summary(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """One row: how many rows are unique, repeated, and beyond one per key."""
     size = F.col("row_count")
-    counts = group_sizes(df, keys).agg(
+    counts = key_counts(df, keys).agg(
         total(size).alias("total_rows"),
         F.count_if(size == 1).alias("unique_rows"),
         total(F.when(size > 1, size)).alias("duplicated_rows"),
@@ -53,24 +75,28 @@ def duplicate_summary(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     return counts.withColumn("duplicated_percent", percent("duplicated_rows", "total_rows"))
 
 
-def first_ids(df: DataFrame, keys: Sequence[ColumnOrName], row_id: str) -> DataFrame:
-    """The lowest `row_id` of each key, as a single column."""
-    return df.groupBy(*map(as_column, keys)).agg(F.min(row_id).alias(row_id)).select(row_id)
+def keep_first(
+    df: DataFrame, keys: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Each key's first row in the given order. Rows that tie in that order must be copies.
 
-
-def keep_first(df: DataFrame, keys: Sequence[ColumnOrName], row_id: str) -> DataFrame:
-    """Each key's row with the lowest `row_id`, which must be unique.
-
-    Only the keys are aggregated; the rows are then fetched by id, which cannot be skewed.
+    Spark applies the limit of one row before the shuffle as well, so each task sends on only its
+    own first row of a hot key. The hash in front of the key only makes the sorts cheap.
     """
-    return df.join(first_ids(df, keys, row_id), row_id, "left_semi").select(*map(quoted, df.columns))
+    key = [as_column(part) for part in keys]
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order_by))
+    return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order_by`, null being least. Tied rows must be copies."""
-    others = [name for name in df.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest")
-    return df.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*df.columns)
+    return keep_first(df, keys, [F.desc(name) for name in order_by])
+
+
+def fetch_first(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """`keep_first` by the unique `row_id`, for few keys: their ids are found, then their rows."""
+    ids = df.groupBy(*keys).agg(F.min(row_id).alias(row_id)).select(row_id)
+    return df.join(lookup_table(ids), row_id, "left_semi")
 
 
 def number_repeats(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -83,27 +109,29 @@ def number_repeats(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame
     lowest, highest = df.agg(F.min(row_id), F.max(row_id)).first()
     width = math.isqrt((highest or 0) - (lowest or 0)) + 1
     rows = df.withColumns(
-        {"_key": F.struct(*keys), "_block": F.expr(f"{quoted(row_id)} div {width}")}
+        {
+            "_hash": F.xxhash64(*keys),
+            "_key": F.struct(*keys),
+            "_block": F.expr(f"{quoted(row_id)} div {width}"),
+        }
     )
-    whole_key = Window.partitionBy("_key")
+    block = ["_hash", "_key", "_block"]
+    blocks_so_far = Window.partitionBy("_hash", "_key").orderBy("_block")
+    all_blocks = blocks_so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = (
-        rows.groupBy("_key", "_block")
+        rows.groupBy(*block)
         .agg(F.count("*").alias("rows"), F.min(row_id).alias("first_id"))
         .select(
-            "_key",
-            "_block",
-            F.sum("rows").over(whole_key).alias("key_rows"),
-            F.min("first_id").over(whole_key).alias("first_id"),
-            (F.sum("rows").over(whole_key.orderBy("_block")) - F.col("rows")).alias("_before"),
+            *block,
+            F.sum("rows").over(all_blocks).alias("key_rows"),
+            F.min("first_id").over(all_blocks).alias("first_id"),
+            (F.sum("rows").over(blocks_so_far) - F.col("rows")).alias("_before"),
         )
         .where(F.col("key_rows") > 1)
     )
-    in_block = F.row_number().over(Window.partitionBy("_key", "_block").orderBy(row_id))
-    return (
-        rows.join(blocks, ["_key", "_block"])
-        .withColumn("occurrence", F.col("_before") + in_block)
-        .drop("_key", "_block", "_before")
-    )
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy(row_id))
+    numbered = rows.join(blocks, block).withColumn("occurrence", F.col("_before") + in_block)
+    return numbered.drop(*block, "_before")
 
 
 def most_frequent(value: ColumnOrName, count: ColumnOrName = "row_count") -> Column:
@@ -113,11 +141,11 @@ def most_frequent(value: ColumnOrName, count: ColumnOrName = "row_count") -> Col
     return F.min(F.when(value.isNotNull(), ranked))["value"]
 
 
-def table_mode(df: DataFrame, column: str) -> object:
-    """The column's commonest non-null value, the smallest on ties; None if it has none."""
-    counted = group_sizes(df.where(as_column(column).isNotNull()), [column])
-    top = counted.orderBy(F.desc("row_count"), as_column(column)).first()
-    return top[column] if top else None
+def table_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
+    """Each column's commonest non-null value, the smallest on ties; None if it has none."""
+    one_at_a_time = df.groupingSets([[name] for name in columns], *columns)
+    counted = one_at_a_time.agg(F.count("*").alias("row_count"))
+    return counted.agg(*(most_frequent(name).alias(name) for name in columns)).first().asDict()
 
 
 def dependency_conflicts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -1,23 +1,30 @@
 """Joins that cannot multiply rows, and measures of how well two tables match.
 
-A key that contains a null matches nothing.
+Except in `null_safe_join`, a key that contains a null matches nothing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.columns import quoted
 from erario.functions.numbers import percent
-from erario.operators.groups import group_sizes, repeated_keys, total
+from erario.operators.checks import check_required
+from erario.operators.frames import union_labelled
+from erario.operators.groups import repeated_keys, total
 from erario.operators.staging import lookup_table
 
+LEFT, RIGHT = "left", "right"
+
 
 class RepeatedKeyError(ValueError):
     """A table that is looked up by key holds a key more than once."""
 
 
-def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], validate: bool = True) -> DataFrame:
+def lookup_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], validate: bool = True
+) -> DataFrame:
     """Append the columns of each row's match in `right`, null without one.
 
     Raises if a key repeats in `right`; pass `validate=False` where it was just grouped by `on`.
@@ -26,35 +33,51 @@ def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], validate:
     if validate and (repeat := repeated_keys(lookup, on).first()):
         raise RepeatedKeyError(f"a lookup key repeats: {repeat.asDict()}")
     added = [name for name in right.columns if name not in on]
-    return left.join(lookup, list(on), "left").select(*left.columns, *added)
+    return left.join(lookup, list(on), "left").selectExpr(*map(quoted, [*left.columns, *added]))
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A `left_semi` or `left_anti` join in which null is a key value like any other."""
+    same_key = " AND ".join(f"l.{quoted(name)} <=> r.{quoted(name)}" for name in on)
+    return left.alias("l").join(right.alias("r"), F.expr(same_key), how)
+
+
+def _count_sides(left: DataFrame, right: DataFrame, on: Sequence[str], *more: Column) -> DataFrame:
+    """One row per key of either table, with its `left_rows` and `right_rows`.
+
+    Stacking the tables takes one shuffle of pre-aggregated keys, where a join would take two.
+    """
+    counts = (F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in (LEFT, RIGHT))
+    return union_labelled("side", {LEFT: left, RIGHT: right}).groupBy(*on).agg(*counts, *more)
 
 
 def join_coverage(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """One row: the left rows with and without a match, and the distinct keys of each side."""
-    left_keys = group_sizes(left, on).withColumn("on_left", F.lit(True))
-    right_keys = right.select(*on).dropna().distinct().withColumn("on_right", F.lit(True))
-    shared = F.col("on_left") & F.col("on_right")
-    complete = F.concat(*(F.col(name).cast("string") for name in on)).isNotNull()
-    rows, matched = total("row_count"), total(F.when(shared, F.col("row_count")))
-    return left_keys.join(right_keys, list(on), "full").agg(
+    complete = ~check_required(*on)
+    on_left, on_right = complete & (F.col("left_rows") > 0), complete & (F.col("right_rows") > 0)
+    rows, matched = total("left_rows"), total(F.when(on_right, F.col("left_rows")))
+    return _count_sides(left.select(*on), right.select(*on), on).agg(
         rows.alias("left_rows"),
         matched.alias("matched_rows"),
         (rows - matched).alias("unmatched_rows"),
-        F.count_if(F.col("on_left") & complete).alias("left_keys"),
-        F.count("on_right").alias("right_keys"),
-        F.count_if(shared).alias("shared_keys"),
+        F.count_if(on_left).alias("left_keys"),
+        F.count_if(on_right).alias("right_keys"),
+        F.count_if(on_left & on_right).alias("shared_keys"),
         percent(matched, rows).alias("match_percent"),
     )
 
 
-def orphans(child: DataFrame, parent: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
-    """The keys of `child` that `parent` lacks, each with its `row_count` and `first_id`.
+def unmatched_keys(left: DataFrame, right: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
+    """The keys that only one table has: their `side`, `row_count` and lowest id, `first_id`."""
+    keys = _count_sides(left, right, on, F.min(row_id).alias("first_id")).dropna(subset=list(on))
+    side = F.when(F.col("right_rows") == 0, LEFT).when(F.col("left_rows") == 0, RIGHT)
+    rows = F.col("left_rows") + F.col("right_rows")
+    sided = keys.select(*on, side.alias("side"), rows.alias("row_count"), "first_id")
+    return sided.dropna(subset="side")
 
-    Both sides are reduced to their distinct keys before they meet.
-    """
-    used = (
-        child.groupBy(*on)
-        .agg(F.count("*").alias("row_count"), F.min(row_id).alias("first_id"))
-        .dropna(subset=list(on))
-    )
-    return used.join(parent.select(*on).distinct(), list(on), "left_anti")
+
+def orphans(child: DataFrame, parent: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
+    """The keys of `child` that `parent` lacks, each with its `row_count` and `first_id`."""
+    used = child.select(*on, F.col(row_id).alias("_id"))
+    unmatched = unmatched_keys(used, parent.select(*on), on, "_id")
+    return unmatched.where(F.col("side") == LEFT).drop("side")

@@ -1,30 +1,38 @@
 """Numbering rows in a given order without sending them all to one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.columns import ColumnOrName, sql_array
+from erario.functions.columns import ColumnOrName, quoted
 from erario.operators.staging import stage
 
-# monotonically_increasing_id keeps the partition above this many bits, and the row below them.
-_ROW_BITS = 33
 
+def number_rows(
+    df: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1
+) -> DataFrame:
+    """Add the bigint column `name`, counting from `start` without gaps. The order must be total."""
+    in_order = df.orderBy(*order_by).withColumn("_range", F.spark_partition_id())
+    return number_blocks(in_order, ["_range"], name, start).drop("_range")
 
-def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
-    """Add the bigint column `name`, counting from `start` without gaps. The order must be total.
 
-    The rows are range-sorted and numbered inside each partition; only the partitions' sizes are
-    collected, to shift those numbers. They are saved first, so a retry cannot renumber them.
+def number_blocks(df: DataFrame, block: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Like `number_rows`, without a shuffle, for rows that come in ordered blocks.
+
+    Each value of `block` must be one unbroken run of rows in one task, such as a sorted range or
+    a split of a file. Only the blocks' sizes are collected. The rows are saved with their place
+    first, so a retried task cannot renumber them.
     """
-    saved = stage(df.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
-    partition = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(saved.groupBy(partition).count().collect())
-    offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
-    first_number = sql_array(f"{offset}L" for offset in offsets)[partition]
-    return saved.withColumn(name, first_number + F.col("_place") % 2**_ROW_BITS).drop("_place")
+    saved = stage(df.withColumn("_place", F.monotonically_increasing_id()))
+    extents = saved.groupBy(*block).agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
+    blocks = extents.toArrow().sort_by([(column, "ascending") for column in block])
+    sizes = blocks["rows"].to_numpy()
+    shifts = pa.array(start + sizes.cumsum() - sizes - blocks["first"].to_numpy())
+    shifted = df.sparkSession.createDataFrame(blocks.select(block).append_column("_shift", shifts))
+    number = f"_place + _shift AS {quoted(name)}"
+    return saved.join(shifted, list(block)).selectExpr(*map(quoted, df.columns), number)
 
 
 def top_rows(df: DataFrame, order_by: Sequence[ColumnOrName], count: int, name: str) -> DataFrame:

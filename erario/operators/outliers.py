@@ -1,27 +1,35 @@
-"""Outliers judged within their own group."""
+"""Outliers judged within their own group. Rows with a null in their group key are left out."""
 
 from collections.abc import Sequence
-from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from erario.functions.numbers import exceeds
-from erario.operators.frames import union_all
-from erario.operators.quantiles import QUARTILES, quantiles, stack_measures, upper_fence
-from erario.operators.staging import lookup_table, measured_lookup
+from erario.functions.numbers import ROUNDING_NOISE, exceeds
+from erario.operators.cells import CellIndex, count_cells, split_cells
+from erario.operators.quantiles import QUARTILES, group_quantiles, stack_measures, upper_fence
+from erario.operators.staging import lookup_table, measured_checkpoint
 
+_TRIM_FIELDS = "cuts int, first_fence double, final_fence double, limit double, doubtful boolean"
 
-def group_fences(df: DataFrame, measures: Sequence[str], by: Sequence[str], spread: float) -> DataFrame:
+# Trimming consults some hundreds of a group's cells, so each is split into fewer parts.
+_TRIM_PARTS = 256
+
+
+def group_fences(
+    df: DataFrame, measures: Sequence[str], by: Sequence[str], spread: float
+) -> DataFrame:
     """The exact quartiles of each group and measure, with their `upper_fence`."""
     fence = upper_fence(F.col("q1"), F.col("q3"), spread)
-    return quantiles(df, measures, QUARTILES, by).withColumn("upper_fence", fence)
+    return group_quantiles(df, measures, QUARTILES, by).withColumn("upper_fence", fence)
 
 
 def fence_outliers(
     df: DataFrame, measures: Sequence[str], by: Sequence[str], row_id: str, spread: float = 3
 ) -> DataFrame:
-    """One row per row and `measure` whose `value` is above its group's fence, with `group_fences`."""
+    """One row per row and `measure` whose `value` is above its fence, with `group_fences`."""
     fences = lookup_table(group_fences(df, measures, by, spread))
     judged = stack_measures(df, measures, [row_id, *by]).join(fences, [*by, "measure"])
     return judged.where(exceeds("value", "upper_fence"))
@@ -57,34 +65,51 @@ def group_outliers(
     return judged.where(F.col("by_z") | F.col("by_iqr"))
 
 
-def trim_limits(df: DataFrame, measure: str, by: Sequence[str], spread: float = 3) -> DataFrame:
+def trim_limits(
+    df: DataFrame, measure: str, by: Sequence[str], spread: float = 3, parts: int = _TRIM_PARTS
+) -> DataFrame:
     """Repeat the fence rule in each group until it removes nothing more.
 
-    One row per group: `cuts`, the passes that removed something; `first_fence` and `final_fence`;
-    and `limit`, the lowest fence, above which the removed values lie. A group that has settled
-    is left out of later passes.
+    One row per group: `cuts`, how often the rule removed something; `first_fence` and
+    `final_fence`; and `limit`, above which the removed values lie.
+
+    Exact quartiles for every cut would take two passes over the data each. Instead all cuts are
+    played through on the group's cells, the cells they depended on are split, and they are played
+    again until nothing had to be estimated. That takes a few passes, however many cuts there are.
     """
-    by = list(by)
-    values = df.select(*by, measure).dropna()
-    fence = upper_fence(F.col("q1"), F.col("q3"), spread)
-    passes = []
-    remaining = values
-    for number in count():
-        found = quantiles(remaining, [measure], {"q1": 0.25, "q3": 0.75, "top": 1}, by).select(
-            *by, F.lit(number).alias("cuts"), fence.alias("fence"), exceeds("top", fence).alias("open")
+    values = stack_measures(df.dropna(subset=list(by)), [measure], by).drop("measure")
+    cells = count_cells(values, by)
+    cell_columns = cells.columns
+    outcome = StructType.fromDDL(_TRIM_FIELDS)
+    schema = StructType([*cells.schema, *outcome])
+    while True:
+        played, measured = measured_checkpoint(
+            cells.groupBy(*by).applyInPandas(lambda group: _play_cuts(group, spread), schema),
+            in_doubt=F.max("doubtful"),
         )
-        found, measured = measured_lookup(found, any_open=F.max("open"))
-        passes.append(found)
-        if not measured["any_open"]:
+        if not measured["in_doubt"]:
+            return played.select(*by, *outcome.names).drop("doubtful").distinct()
+        doubtful = lookup_table(played.where("doubtful").select(*cell_columns))
+        others = played.where("NOT doubtful").select(*cell_columns)
+        cells = others.unionByName(split_cells(values, doubtful, by, parts))
+
+
+def _play_cuts(cells: pd.DataFrame, spread: float) -> pd.DataFrame:
+    """One group's cells, each with the outcome of trimming and whether it leaves that in doubt."""
+    index = CellIndex(cells)
+    kept, fences = index.count, []
+    while True:
+        fences.append(upper_fence(index.quantile(0.25, kept), index.quantile(0.75, kept), spread))
+        limit = min(fences) + abs(min(fences)) * ROUNDING_NOISE
+        within = index.count_up_to(limit)
+        if within >= kept:
             break
-        remaining = values.join(found.where("open"), by).where(~exceeds(measure, "fence"))
-    return (
-        union_all(passes)
-        .groupBy(*by)
-        .agg(
-            F.max("cuts").alias("cuts"),
-            F.min_by("fence", "cuts").alias("first_fence"),
-            F.max_by("fence", "cuts").alias("final_fence"),
-            F.min("fence").alias("limit"),
-        )
+        kept = within
+    return index.cells.assign(
+        cuts=len(fences) - 1,
+        first_fence=fences[0],
+        final_fence=fences[-1],
+        limit=limit,
+        # After an estimate, the exact cuts may fall into the cells next door.
+        doubtful=index.doubtful(margin=1),
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.groups import group_sizes
+from erario.operators.frames import numbers_table, union_all
+from erario.operators.groups import group_sizes, total
 from erario.operators.staging import checkpoint
 
 
@@ -23,17 +24,15 @@ def period_coverage(
     than `thin_below` times the mean of the years that have any.
     """
     months = group_sizes(df.where(F.col(year).isNotNull()), [year, month])
-    seen = checkpoint(
-        months.groupBy(year).agg(
-            F.sum("row_count").alias("row_count"), F.count(month).alias("months")
-        )
+    expected = numbers_table(df.sparkSession, year, first_year, last_year)
+    years = checkpoint(
+        union_all([months, expected])
+        .groupBy(year)
+        .agg(total("row_count").alias("row_count"), F.count(month).alias("months"))
     )
-    expected = df.sparkSession.range(first_year, last_year + 1, numPartitions=1)
-    years = seen.join(expected.select(F.col("id").cast("int").alias(year)), year, "full")
-
     rows = F.col("row_count")
-    mean_rows = seen.agg(F.avg("row_count")).scalar()
-    return years.fillna(0, ["row_count", "months"]).withColumns(
+    mean_rows = years.where(rows > 0).agg(F.avg(rows)).scalar()
+    return years.withColumns(
         {
             "missing": rows == 0,
             "out_of_range": ~F.col(year).between(first_year, last_year),

@@ -1,17 +1,21 @@
 """Describing a table: missing cells, distinct values, frequencies and distributions."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.columns import constant_rows, sql_array, text_array
+from erario.functions.columns import quoted, sql_array, text_array
 from erario.functions.numbers import exceeds, percent
 from erario.functions.text import is_blank
-from erario.operators.frames import union_all
+from erario.operators.frames import numbers_table, union_all, values_table
 from erario.operators.groups import group_sizes, total
 from erario.operators.quantiles import QUARTILES, table_quantiles
-from erario.operators.wide import columns_by_type, null_cells, packed
+from erario.operators.wide import null_cells, null_cells_in_row
+
+# Spark compiles a scan, and reads it column by column, only up to a hundred fields.
+_COUNTS_PER_SCAN = 96
 
 # A value this close below a bin's edge, in bin widths, lies on it but for rounding.
 _EDGE_NOISE = 1e-12
@@ -21,61 +25,64 @@ def missing_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, however many there are and even if the table is empty.
 
     Columns: lower-case `column_name`, `position` from 1, `total_rows`, `null_count` and
-    `blank_count`. Each column is read once.
+    `blank_count`. Each column is read once, in a scan of its own few neighbours.
     """
     positions = {name: position for position, name in enumerate(columns, start=1)}
-
-    def count_cells(kind: str, names: Sequence[str]) -> DataFrame:
-        cells = df.select(F.posexplode_outer(packed(names)).alias("index", "value"))
-        counts = cells.groupBy("index").agg(
-            F.count("*").alias("total_rows"),
-            F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.count_if(is_blank("value") if kind == "string" else F.lit(False)).alias("blank_count"),
+    types = dict(df.dtypes)
+
+    def count_missing(names: Sequence[str], blanks: Column) -> DataFrame:
+        counts = F.arrays_zip(
+            text_array(name.lower() for name in names).alias("column_name"),
+            sql_array(str(positions[name]) for name in names).alias("position"),
+            F.array_repeat(F.count("*"), len(names)).alias("total_rows"),
+            sql_array(f"count(*) - count({quoted(name)})" for name in names).alias("null_count"),
+            blanks.alias("blank_count"),
         )
-        position = sql_array(str(positions[name]) for name in names)[F.col("index")]
-        return counts.withColumn("position", position)
+        return df.agg(counts.alias("counts")).select(F.inline_outer("counts"))
 
-    every_position = df.sparkSession.range(1, len(columns) + 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("position")
-    )
-    counted = [count_cells(kind, names) for kind, names in columns_by_type(df, columns).items()]
-    name = F.element_at(text_array(name.lower() for name in columns), F.col("position"))
-    return (
-        union_all([every_position, *counted])
-        .groupBy("position")
-        .agg(*(total(count).alias(count) for count in ("total_rows", "null_count", "blank_count")))
-        .select(name.alias("column_name"), "*")
-    )
+    texts = [name for name in columns if types[name] == "string"]
+    others = [name for name in columns if types[name] != "string"]
+    of_texts = [
+        count_missing(names, F.array(*(F.count_if(is_blank(name)) for name in names)))
+        for names in _chunks(texts, _COUNTS_PER_SCAN // 2)
+    ]
+    of_others = [
+        count_missing(names, sql_array(["0L"] * len(names)))
+        for names in _chunks(others, _COUNTS_PER_SCAN)
+    ]
+    return union_all([*of_texts, *of_others])
+
+
+def _chunks(names: Sequence[str], size: int) -> list[Sequence[str]]:
+    return [names[start : start + size] for start in range(0, len(names), size)]
 
 
 def schema_report(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each column's position, type and fill, and a row for each required column that is absent."""
-    types = constant_rows([{"name": kind} for _, kind in df.dtypes], "name: string")
+    types = text_array(kind for _, kind in df.dtypes)
     present = missing_profile(df, df.columns).select(
         "column_name",
         "position",
-        F.element_at(types, F.col("position"))["name"].alias("data_type"),
+        F.element_at(types, F.col("position")).alias("data_type"),
         (F.col("total_rows") - F.col("null_count")).alias("non_null_count"),
     )
     names = {name.lower() for name in df.columns}
-    absent = df.sparkSession.range(1, numPartitions=1).select(
-        F.explode(text_array(name for name in required if name not in names)).alias("column_name"),
-        F.lit(0).alias("non_null_count"),
-    )
+    lacking = [name for name in required if name not in names]
+    absent = values_table(df.sparkSession, "column_name", lacking)
     return union_all([present, absent]).select(
         "column_name",
         "position",
         "data_type",
         F.col("column_name").isin(*required).alias("required"),
         F.col("position").isNotNull().alias("present"),
-        "non_null_count",
+        F.zeroifnull("non_null_count").alias("non_null_count"),
     )
 
 
 def completeness_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: how many rows have a null, how many in a key column, and how many cells."""
     nulls = F.col("nulls")
-    rows = df.select(null_cells(df.columns).alias("nulls"), null_cells(keys).alias("key_nulls"))
+    rows = df.select(null_cells_in_row(df).alias("nulls"), null_cells(keys).alias("key_nulls"))
     return rows.agg(
         F.count("*").alias("total_rows"),
         F.lit(len(df.columns)).alias("column_count"),
@@ -105,9 +112,9 @@ def overview(df: DataFrame, by: str, counted: Sequence[str], listed: Sequence[st
     )
 
 
-def value_counts(df: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+def value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each `field`: every non-null `value` as text, its `row_count` and its `percent`."""
-    texts = df.select(*(column.cast("string").alias(name) for name, column in fields.items()))
+    texts = df.select(*(F.col(name).cast("string") for name in fields))
     cells = texts.unpivot([], list(fields), "field", "value").where(F.col("value").isNotNull())
     counts = group_sizes(cells, ["field", "value"])
     totals = counts.groupBy("field").agg(F.sum("row_count").alias("field_rows"))
@@ -118,30 +125,26 @@ def value_counts(df: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
 
 
 def approximate_cardinality(
-    df: DataFrame, columns: Sequence[str], keys: Mapping[str, Sequence[str]], error: float = 0.01
+    df: DataFrame, columns: Sequence[str], keys: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """The exact `value_count` and a HyperLogLog `distinct_estimate` of columns and named keys.
+    """The exact `value_count` and a `distinct_estimate` of columns and named keys, from one scan.
 
-    In a column null is no value; in a key it is a value like any other. One scan, and a shuffle
-    of one small sketch per task and column.
+    In a column null is no value; in a key it is a value like any other. The Theta sketches are
+    exact up to 16,384 values and within about 1% beyond, whatever the order of the rows.
     """
-    hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns]
+    hashes = {name.lower(): F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns}
     # Hashing skips nulls, so where they are has to be hashed too.
-    hashes += [F.xxhash64(*parts, *map(F.isnull, parts)) for parts in keys.values()]
-    cells = df.select(F.posexplode_outer(F.array(*hashes)).alias("index", "hash"))
-    every_index = df.sparkSession.range(len(hashes), numPartitions=1).select(
-        F.col("id").cast("int").alias("index")
-    )
+    hashes |= {name: F.xxhash64(*parts, *map(F.isnull, parts)) for name, parts in keys.items()}
+    hashed = df.select(*(value.alias(name) for name, value in hashes.items()))
     estimates = (
-        union_all([cells, every_index])
-        .groupBy("index")
-        .agg(
-            F.count("hash").alias("value_count"),
-            F.approx_count_distinct("hash", error).alias("distinct_estimate"),
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("value_count"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(name, 14)).alias("distinct_estimate"),
         )
+        for name in hashes
     )
-    names = text_array(name.lower() for name in [*columns, *keys])
-    return estimates.select(names[F.col("index")].alias("column_name"), "*").drop("index")
+    return hashed.agg(F.array(*estimates).alias("estimates")).select(F.inline_outer("estimates"))
 
 
 def describe(df: DataFrame, measures: Sequence[str], whisker: float = 1.5) -> DataFrame:
@@ -155,6 +158,7 @@ def describe(df: DataFrame, measures: Sequence[str], whisker: float = 1.5) -> Da
         q1, median, q3 = (F.lit(found[name]).cast("double") for name in QUARTILES)
         reach = whisker * (q3 - q1)
         outside = exceeds(q1 - reach, value) | exceeds(value, q3 + reach)
+        inside = F.when(~outside, value)
         summary = F.struct(
             F.lit(measure).alias("measure"),
             F.count(value).alias("value_count"),
@@ -165,15 +169,17 @@ def describe(df: DataFrame, measures: Sequence[str], whisker: float = 1.5) -> Da
             median.alias("median"),
             q3.alias("q3"),
             F.max(value).alias("maximum"),
-            F.min(F.when(~outside, value)).alias("whisker_low"),
-            F.max(F.when(~outside, value)).alias("whisker_high"),
+            F.min(inside).alias("whisker_low"),
+            F.max(inside).alias("whisker_high"),
             F.count_if(outside).alias("outside_count"),
         )
         summaries.append(summary)
     return df.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def histogram(df: DataFrame, measure: str, bins: int, low: float, high: float | None) -> DataFrame:
+def histogram(
+    df: DataFrame, measure: str, bins: int, low: float = -math.inf, high: float | None = math.inf
+) -> DataFrame:
     """Equal-width bins from the least to the greatest value within `low` to `high`.
 
     Columns: `bin` from 1, `lower_edge`, `upper_edge`, `row_count` and the `mean` of all kept
@@ -181,7 +187,7 @@ def histogram(df: DataFrame, measure: str, bins: int, low: float, high: float |
     one bin; no values give none.
     """
     value = F.col(measure)
-    kept = df.where(value.between(low, F.lit(high)))
+    kept = df.where((value >= low) & ~exceeds(value, F.lit(high)))
     least, greatest, mean = kept.agg(F.min(value), F.max(value), F.avg(value)).first()
     if least is None:
         bins, least, greatest = 0, 0.0, 0.0
@@ -190,15 +196,15 @@ def histogram(df: DataFrame, measure: str, bins: int, low: float, high: float |
     span = float(greatest - least)
 
     position = (value - least) * bins / (span or 1.0)
-    counts = group_sizes(kept, [F.least(F.floor(position + _EDGE_NOISE) + 1, F.lit(bins)).alias("bin")])
-    every_bin = df.sparkSession.range(1, bins + 1, numPartitions=1).toDF("bin")
+    own_bin = F.least(F.floor(position + _EDGE_NOISE) + 1, F.lit(bins))
+    counts = group_sizes(kept, [own_bin.cast("int").alias("bin")])
     number = F.col("bin")
     return (
-        union_all([counts, every_bin])
+        union_all([counts, numbers_table(df.sparkSession, "bin", 1, bins)])
         .groupBy("bin")
         .agg(total("row_count").alias("row_count"))
         .select(
-            number.cast("int"),
+            number,
             (least + span * (number - 1) / max(bins, 1)).alias("lower_edge"),
             (least + span * number / max(bins, 1)).alias("upper_edge"),
             "row_count",

@@ -1,92 +1,103 @@
-"""Exact, linearly interpolated quantiles of groups of any size.
+"""Exact, linearly interpolated quantiles of tables and groups of any size.
 
-Spark's `percentile` gathers all the values of a group in one task. Here a first pass counts the
-values in logarithmic buckets, which shows in which *cells* (ranges of values) the wanted ranks
-lie. Cells too large to sort are split by further counting passes, and a last pass ranks only the
-values of the remaining cells. Counting combines on the map side, so a hot group or a hot value
-shuffles no more than any other.
+Spark's `percentile` gathers all the values of a group in one task. Here that happens only to
+groups that have been counted and found small. All others are narrowed down by counting passes
+(see `cells`), which read just the columns concerned: two passes for millions of values, and one
+more for each 8,000-fold growth.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions.columns import quoted, sql_array, text_array
+from erario.operators.cells import CellIndex, count_cells, split_cells
+from erario.operators.groups import group_sizes
+from erario.operators.joins import null_safe_join
 from erario.operators.staging import measured_lookup
 
+Number = TypeVar("Number", Column, float)
+Probabilities = Mapping[str, float]
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The most values of one cell that a single task is asked to sort.
-SORT_LIMIT = 500_000
+# The most rows of one group that a single task is asked to sort.
+SORT_LIMIT = 50_000
 
-# Buckets are about 13% wide, so the whole range of doubles has fewer than 12,000 of them.
-_BUCKET = "floor(8 * signum(value) * log1p(abs(value)))"
-# Where a cell is split into 4096 equal parts. Its least and greatest value always part.
-_PART = "floor(4096 * (value - low) / (high - low))"
+# Into how many cells a counting pass splits each cell that holds a wanted rank.
+SPLIT_PARTS = 8_192
 
 
 def stack_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-null value of the numeric `measures`: `keep`, `measure` and `value`."""
+    """One row per value of the numeric `measures`: `keep`, `measure` and the double `value`."""
     stacked = df.unpivot(list(keep), list(measures), "measure", "value")
-    return stacked.withColumn("value", F.expr("double(value)")).where("value IS NOT NULL AND NOT isnan(value)")
+    return stacked.withColumn("value", F.expr(_as_double("value"))).where("value IS NOT NULL")
+
+
+def upper_fence(q1: Number, q3: Number, spread: float) -> Number:
+    """The limit above which a value is an outlier: `spread` interquartile ranges above `q3`."""
+    return q3 + spread * (q3 - q1)
+
 
+def table_quantiles(
+    df: DataFrame, measures: Sequence[str], probabilities: Probabilities, parts: int = SPLIT_PARTS
+) -> dict[str, dict[str, float | None]]:
+    """Each measure's named quantiles over the whole table; None where it has no values.
 
-def quantiles(
+    Only cells are collected, and their number does not grow with the table.
+    """
+    values = stack_measures(df, measures)
+    cells = count_cells(values, ["measure"]).toArrow().to_pandas()
+    while True:
+        indexes = {measure: CellIndex(cells[cells["measure"] == measure]) for measure in measures}
+        found = {
+            measure: {name: index.quantile(p) for name, p in probabilities.items()}
+            for measure, index in indexes.items()
+        }
+        doubtful = pd.concat([index.cells[index.doubtful()] for index in indexes.values()])
+        if doubtful.empty:
+            return found
+        # There are at most two doubtful cells for each measure and probability.
+        few = df.sparkSession.createDataFrame(pa.Table.from_pandas(doubtful, preserve_index=False))
+        finer = split_cells(values, F.broadcast(few), ["measure"], parts).toArrow().to_pandas()
+        cells = pd.concat([cells.drop(doubtful.index), finer], ignore_index=True)
+
+
+def group_quantiles(
     df: DataFrame,
     measures: Sequence[str],
-    probabilities: Mapping[str, float],
-    by: Sequence[str] = (),
+    probabilities: Probabilities,
+    by: Sequence[str],
     sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
     """One row per group and measure that has values; a null key is a group like any other.
 
     Columns: `by`, `measure`, `value_count`, and one for each name in `probabilities`.
-    `df` is read twice, and once more for each 4096-fold excess of a cell over `sort_limit`.
     """
-    group = [*by, "measure"]
-    values = stack_measures(df, measures, by)
-    ranks = [f"{end}({_position(p)})" for p in probabilities.values() for end in ("floor", "ceil")]
-
-    cells = count_cells(values, group)
-    while True:
-        cells, measured = measured_lookup(
-            cells.where(" OR ".join(map(_holds, ranks))), largest=F.expr("max(if(low < high, size, 0))")
-        )
-        inside = values_inside(values, cells.where("low < high"), group)
-        settled = cells.where("low = high")
-        if (measured["largest"] or 0) <= sort_limit:
-            break
-        cells = split_cells(inside, group).unionByName(settled)
-
-    carried = [*group, "value_count", "before", "low"]
-    ranked = (
-        inside.selectExpr(*carried, "value", "1L AS size")
-        .union(settled.selectExpr(*carried, "low AS value", "size"))
-        .repartition(*(by or group))
-        .withColumn("before", F.col("before") + _size_below([*group, "low"], "value"))
+    large_groups, measured = measured_lookup(
+        group_sizes(df, by).where(F.col("row_count") > sort_limit), groups=F.count("*")
     )
-    return ranked.groupBy(*group, "value_count").agg(
-        *(_interpolate(probability).alias(name) for name, probability in probabilities.items())
+    if not measured["groups"]:
+        return _by_sorting(df, measures, probabilities, by)
+    small = null_safe_join(df, large_groups, by, "left_anti")
+    large = null_safe_join(df, large_groups, by, "left_semi")
+    return _by_sorting(small, measures, probabilities, by).unionByName(
+        _by_counting(large, measures, probabilities, by, min(sort_limit, SPLIT_PARTS))
     )
 
 
-def table_quantiles(
-    df: DataFrame, measures: Sequence[str], probabilities: Mapping[str, float]
-) -> dict[str, Row]:
-    """Each measure's quantiles over the whole table, to be used as constants; None if it is empty."""
-    found = {row.measure: row for row in quantiles(df, measures, probabilities).collect()}
-    nothing = Row(value_count=0, **dict.fromkeys(probabilities))
-    return {measure: found.get(measure, nothing) for measure in measures}
-
-
 def approximate_quantiles(
     df: DataFrame,
     measures: Sequence[str],
-    probabilities: Mapping[str, float],
-    by: Sequence[str] = (),
+    probabilities: Probabilities,
+    by: Sequence[str],
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Like `quantiles` in a single pass, each off by at most 1/`accuracy` of the group's ranks."""
+    """Like `group_quantiles` in one pass, each off by at most 1/`accuracy` of the group's ranks."""
     estimates = F.percentile_approx("value", list(probabilities.values()), accuracy)
     return (
         stack_measures(df, measures, by)
@@ -98,57 +109,78 @@ def approximate_quantiles(
     )
 
 
-def upper_fence(q1: Column, q3: Column, spread: float) -> Column:
-    """The limit above which a value is an outlier: Q3 plus `spread` interquartile ranges."""
-    return q3 + spread * (q3 - q1)
-
-
-def count_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Count each group's `value`s in logarithmic buckets.
-
-    A cell has its `low` and `high` value, its `size`, the number of values `before` it, and its
-    group's `value_count`.
-    """
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    whole_group = Window.partitionBy(*group).orderBy("low").rowsBetween(*everything)
-    return _count(values, group, _BUCKET).withColumns(
-        {"value_count": F.sum("size").over(whole_group), "before": _size_below(group, "low")}
+def _by_sorting(
+    df: DataFrame, measures: Sequence[str], probabilities: Probabilities, by: Sequence[str]
+) -> DataFrame:
+    """The quantiles of groups that are known to be small."""
+    in_order = sql_array(f"sort_array(collect_list({_as_double(name)}))" for name in measures)
+    return (
+        df.groupBy(*by)
+        .agg(F.map_from_arrays(text_array(measures), in_order).alias("_sorted"))
+        .select(*by, F.explode("_sorted").alias("measure", "_values"))
+        .withColumn("value_count", F.expr("bigint(size(_values))"))
+        .where("value_count > 0")
+        .select("*", *_interpolated(probabilities, lambda rank: f"_values[int({rank})]"))
+        .drop("_values")
     )
 
 
-def values_inside(values: DataFrame, cells: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The values that lie in one of a few cells of their group, each with that cell's columns."""
-    conditions = [*(f"v.{key} <=> c.{key}" for key in group), "value >= low", "value <= high"]
-    joined = values.alias("v").join(cells.alias("c"), F.expr(" AND ".join(conditions)))
-    return joined.selectExpr("v.*", "low", "high", "size", "before", "value_count")
-
-
-def split_cells(inside: DataFrame, group: Sequence[str]) -> DataFrame:
-    """From `values_inside` some cells, the much narrower cells that replace them."""
-    parts = _count(inside, [*group, "value_count", "before"], _PART)
-    return parts.withColumn("before", F.col("before") + _size_below([*group, "before"], "low"))
+def _by_counting(
+    df: DataFrame,
+    measures: Sequence[str],
+    probabilities: Probabilities,
+    by: Sequence[str],
+    parts: int,
+) -> DataFrame:
+    """The quantiles of any number of large groups. Each cell knows how many values lie `before`."""
+    group = [*by, "measure"]
+    values = stack_measures(df, measures, by)
+    ranks = [f"{end}({_position(p)})" for p in probabilities.values() for end in ("floor", "ceil")]
+    wanted = " OR ".join(map(_holds, ranks))
+    cells = count_cells(values, group).withColumns(
+        {
+            "value_count": F.sum("size").over(Window.partitionBy(*group)),
+            "before": _size_of_lower_cells(group),
+        }
+    )
+    single_values = False
+    while not single_values:
+        cells, measured = measured_lookup(
+            cells.where(wanted), largest=F.expr("max(if(low < high, size, 0))")
+        )
+        single_values = (measured["largest"] or 0) <= parts
+        finer = split_cells(values, cells.where("low < high"), group, parts)
+        before = F.col("before") + _size_of_lower_cells([*group, "before"])
+        cells = finer.withColumn("before", before).unionByName(cells.where("low = high"))
+    return cells.groupBy(*group, "value_count").agg(
+        *_interpolated(probabilities, lambda rank: f"max(if({_holds(rank)}, low, NULL))")
+    )
 
 
-def _count(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
-    measures = map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high"))
-    return values.groupBy(*keys, F.expr(f"{cell} AS cell")).agg(*measures).drop("cell")
+def _as_double(name: str) -> str:
+    return f"nanvl(double({quoted(name)}), NULL)"
 
 
-def _size_below(keys: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def _size_of_lower_cells(keys: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*keys).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")
 
 
 def _position(probability: float) -> str:
     """Where the quantile lies among the group's sorted values, counted from 0."""
-    return f"((value_count - 1) * {float(probability)}D)"
+    return f"(value_count - 1) * {float(probability)}D"
 
 
 def _holds(rank: str) -> str:
     return f"(before <= {rank} AND {rank} < before + size)"
 
 
-def _interpolate(probability: float) -> Column:
-    position = _position(probability)
-    below, above = (f"max(if({_holds(f'{end}{position}')}, value, NULL))" for end in ("floor", "ceil"))
-    return F.expr(f"{below} + ({position} - floor{position}) * ({above} - {below})")
+def _interpolated(probabilities: Probabilities, value_at: Callable[[str], str]) -> list[Column]:
+    """A column for each quantile, given the SQL for the value at a rank."""
+    columns = []
+    for name, probability in probabilities.items():
+        position = _position(probability)
+        below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
+        between = f"{below} + ({position} - floor({position})) * ({above} - {below})"
+        columns.append(F.expr(between).alias(name))
+    return columns

@@ -6,14 +6,11 @@ column's name in upper case and capitalised.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.codes import map_codes
-from erario.functions.columns import quoted
 from erario.functions.text import normalize_text
 from erario.operators.checks import (
     check_allowed,
@@ -23,8 +20,10 @@ from erario.operators.checks import (
     check_required,
 )
 from erario.operators.cleaning import Cleaning, Step
-from erario.operators.groups import first_ids, group_sizes, table_mode, total
-from erario.operators.quantiles import quantiles, table_quantiles, upper_fence
+from erario.operators.frames import with_costly_column
+from erario.operators.groups import fingerprint, keep_first, table_modes
+from erario.operators.joins import lookup_join
+from erario.operators.quantiles import group_quantiles, table_quantiles, upper_fence
 from erario.operators.rules import (
     ACCURACY,
     COMPLETENESS,
@@ -34,8 +33,9 @@ from erario.operators.rules import (
     VALIDITY,
     Rule,
 )
-from erario.operators.staging import lookup_table, stage
-from erario.session import concurrently
+from erario.operators.staging import stage
+
+_MEDIAN = {"median": 0.5}
 
 
 def _named(template: str, column: str) -> str:
@@ -47,6 +47,11 @@ def derive(**columns: Column) -> Step:
     return lambda cleaning: cleaning.transform(lambda df: df.withColumns(columns))
 
 
+def derive_costly(name: str, value: Column) -> Step:
+    """Like `derive` for one column that is costly to compute and that later steps test."""
+    return lambda cleaning: cleaning.transform(lambda df: with_costly_column(df, name, value))
+
+
 def standardize(*columns: str) -> Step:
     """Strip and uppercase text columns, unlogged."""
     return derive(**{column: normalize_text(column) for column in columns})
@@ -74,52 +79,29 @@ def drop_nulls(*columns: str, name: str = "{COLUMN}_null") -> Step:
     return step
 
 
-def _drop_later_rows(cleaning: Cleaning, keys: Sequence[str], row_id: str, name: str) -> Cleaning:
-    firsts = stage(first_ids(cleaning.rows, keys, row_id)).withColumn("_first", F.col(row_id))
-    return (
-        cleaning.transform(lambda df: df.join(firsts, row_id, "left"))
-        .drop(Rule(name, UNIQUENESS, F.col("_first").isNull()), "drop all but the first row")
-        .transform(lambda df: df.drop("_first"))
-    )
-
-
-def _compared(rows: DataFrame, row_id: str, ignore: Collection[str]) -> list[str]:
-    return [name for name in rows.columns if name != row_id and name not in ignore]
-
-
 def dedup_rows(name: str, row_id: str, ignore: Collection[str] = ()) -> Step:
     """Among rows equal in all but `row_id` and `ignore`, keep the lowest `row_id`."""
-    return lambda cleaning: _drop_later_rows(
-        cleaning, _compared(cleaning.rows, row_id, ignore), row_id, name
-    )
 
+    def step(cleaning: Cleaning) -> Cleaning:
+        rows = cleaning.rows
+        compared = [column for column in rows.columns if column not in (row_id, *ignore)]
+        firsts = keep_first(rows, fingerprint(rows, compared), [row_id])
+        return cleaning.keep(firsts, name, UNIQUENESS, "drop all but the first copy")
 
-def dedup_keys(
-    name: str,
-    keys: Sequence[str],
-    row_id: str,
-    copies_name: str | None = None,
-    ignore: Collection[str] = (),
-) -> Step:
+    return step
+
+
+def dedup_keys(name: str, keys: Sequence[str], row_id: str, after: Step | None = None) -> Step:
     """Keep the lowest of the unique `row_id` for each key, nulls equal.
 
-    With `copies_name`, the log reads as if `dedup_rows` had run first. Copies share their key
-    and go anyway, so whole rows are compared only if the log is asked for.
+    `after` is a `dedup_rows` step that the log should show first. Copies share their key and go
+    anyway, so whole rows are compared only when the log is asked for.
     """
 
     def step(cleaning: Cleaning) -> Cleaning:
-        rows = cleaning.rows
-        cleaning = _drop_later_rows(cleaning, keys, row_id, name)
-        if copies_name is None:
-            return cleaning
-        sizes = group_sizes(rows, _compared(rows, row_id, ignore))
-        copies = sizes.agg(total(F.col("row_count") - 1)).scalar()
-        *earlier, both = cleaning.actions
-        split = (
-            replace(both, rule=copies_name, affected=copies),
-            replace(both, affected=both.affected - copies),
-        )
-        return replace(cleaning, actions=(*earlier, *split))
+        firsts = keep_first(cleaning.rows, keys, [row_id])
+        logged = after(cleaning) if after else cleaning
+        return logged.keep(firsts, name, UNIQUENESS, "drop all but the first row of the key")
 
     return step
 
@@ -144,44 +126,50 @@ def fill_mode(*columns: str) -> Step:
     """Replace nulls with their column's commonest value, the smallest on ties."""
 
     def step(cleaning: Cleaning) -> Cleaning:
-        rows = cleaning.rows
-        modes = concurrently(rows.sparkSession, *(partial(table_mode, rows, column) for column in columns))
-        for column, mode in zip(columns, modes, strict=True):
+        for column, mode in table_modes(cleaning.rows, columns).items():
             cleaning = _fill(column, F.lit(mode), "fill with the commonest value")(cleaning)
         return cleaning
 
     return step
 
 
+def _with_medians(
+    df: DataFrame, valid: DataFrame, by: Sequence[str], names: Mapping[str, str]
+) -> DataFrame:
+    """Add the median that each column of `valid` has in the row's group, under its new name."""
+    if not by:
+        found = table_quantiles(valid, list(names), _MEDIAN)
+        return df.withColumns({new: F.lit(found[old]["median"]) for old, new in names.items()})
+    found = group_quantiles(valid.dropna(subset=list(by)), list(names), _MEDIAN, by)
+    side_by_side = (
+        F.max(F.when(F.col("measure") == old, F.col("median"))).alias(new)
+        for old, new in names.items()
+    )
+    return lookup_join(df, found.groupBy(*by).agg(*side_by_side), by, validate=False)
+
+
 def _to_median(
+    name: str,
+    dimension: str,
     columns: Sequence[str],
     by: Sequence[str],
     invalid: Callable[[str], Column],
-    name: str,
-    dimension: str,
     fallback: float,
 ) -> Step:
     """Replace invalid values with the median of the valid ones in their group."""
     action = f"set to the median by {', '.join(by)}" if by else "set to the median"
+    rules = {column: Rule(_named(name, column), dimension, invalid(column)) for column in columns}
     medians = {column: f"_median_{column}" for column in columns}
 
-    def with_medians(df: DataFrame, valid: DataFrame) -> DataFrame:
-        if not by:
-            found = table_quantiles(valid, columns, {"median": 0.5})
-            return df.withColumns({medians[c]: F.lit(found[c].median) for c in columns})
-        found = quantiles(valid.dropna(subset=list(by)), columns, {"median": 0.5}, by)
-        side_by_side = found.groupBy(*by).agg(
-            *(F.max(F.when(F.col("measure") == c, F.col("median"))).alias(medians[c]) for c in columns)
-        )
-        joined = df.join(lookup_table(side_by_side), list(by), "left")
-        return joined.selectExpr(*map(quoted, df.columns), *medians.values())
-
     def step(cleaning: Cleaning) -> Cleaning:
-        valid = cleaning.rows.select(*by, *(F.when(~invalid(c), F.col(c)).alias(c) for c in columns))
-        cleaning = cleaning.transform(lambda df: with_medians(df, valid))
-        for column in columns:
-            rule = Rule(_named(name, column), dimension, invalid(column))
-            median = F.coalesce(F.col(medians[column]), F.lit(float(fallback)))
+        if not columns:
+            return cleaning
+        valid = cleaning.rows.select(*by, *columns).withColumns(
+            {column: F.when(~rule.violation, F.col(column)) for column, rule in rules.items()}
+        )
+        cleaning = cleaning.transform(lambda df: _with_medians(df, valid, by, medians))
+        for column, rule in rules.items():
+            median = F.coalesce(medians[column], F.lit(float(fallback)))
             cleaning = cleaning.correct(rule, column, median, action)
         return cleaning.transform(lambda df: df.drop(*medians.values()))
 
@@ -190,7 +178,7 @@ def _to_median(
 
 def fill_median(columns: Sequence[str], by: Sequence[str] = (), fallback: float = 0) -> Step:
     """Replace nulls with their group's median; without one, or with a null key, the fallback."""
-    return _to_median(columns, by, check_required, "{COLUMN}_null", COMPLETENESS, fallback)
+    return _to_median("{COLUMN}_null", COMPLETENESS, columns, by, check_required, fallback)
 
 
 def replace_median(
@@ -201,7 +189,7 @@ def replace_median(
     fallback: float = 0,
 ) -> Step:
     """Replace invalid values, by default negatives, with the median of their group's valid ones."""
-    return _to_median(columns, by, invalid, name, ACCURACY, fallback)
+    return _to_median(name, ACCURACY, columns, by, invalid, fallback)
 
 
 def replace_mode(name: str, column: str, catalogue: Collection) -> Step:
@@ -209,7 +197,7 @@ def replace_mode(name: str, column: str, catalogue: Collection) -> Step:
 
     def step(cleaning: Cleaning) -> Cleaning:
         rule = Rule(name, ACCURACY, check_allowed(column, catalogue))
-        mode = table_mode(cleaning.rows.where(~rule.violation), column)
+        mode = table_modes(cleaning.rows.where(~rule.violation), [column])[column]
         return cleaning.correct(rule, column, F.lit(mode), "set to the commonest valid value")
 
     return step
@@ -241,20 +229,19 @@ def relabel(name: str, code: str, label: str, labels: Mapping[str, str]) -> Step
 
 
 def rebuild_key(name: str, dimension: str, key: str, composed: Column, when: Column) -> Step:
-    """Replace a stored key with the one `composed` from its parts, in the rows that `when` picks."""
+    """Replace a stored key with the one `composed` of its parts, in the rows that `when` picks."""
     rule = Rule(name, dimension, when)
     return lambda cleaning: cleaning.correct(rule, key, composed, "rebuild from the codes")
 
 
-def _above_fence(values: DataFrame, columns: Sequence[str], spread: float) -> dict[str, Column]:
-    """Each column's outlier test. Callers stage `values`, so earlier steps run once, not per pass."""
-    found = table_quantiles(values, columns, {"q1": 0.25, "q3": 0.75})
-    return {
-        column: check_compare(column, upper_fence(F.lit(row.q1), F.lit(row.q3), spread))
-        if row.value_count
-        else F.lit(False)
-        for column, row in found.items()
-    }
+def _outlier_rules(values: DataFrame, columns: Sequence[str], spread: float) -> dict[str, Rule]:
+    """Each column's outlier rule. Callers stage `values`, so earlier steps do not run per pass."""
+    rules = {}
+    for column, found in table_quantiles(values, columns, {"q1": 0.25, "q3": 0.75}).items():
+        fence = None if found["q1"] is None else upper_fence(found["q1"], found["q3"], spread)
+        above = check_compare(column, F.lit(fence))
+        rules[column] = Rule(f"{column.upper()}_outlier", REASONABLENESS, above)
+    return rules
 
 
 def flag_outliers(*columns: str, spread: float) -> Step:
@@ -262,9 +249,9 @@ def flag_outliers(*columns: str, spread: float) -> Step:
 
     def step(cleaning: Cleaning) -> Cleaning:
         values = stage(cleaning.rows.select(*columns))
-        for column, above in _above_fence(values, columns, spread).items():
-            cleaning = derive(**{f"outlier_{column}": above.cast("int")})(cleaning)
-            cleaning = cleaning.log(Rule(f"{column.upper()}_outlier", REASONABLENESS, above))
+        for column, rule in _outlier_rules(values, columns, spread).items():
+            flag = derive(**{f"outlier_{column}": rule.violation.cast("int")})
+            cleaning = flag(cleaning).log(rule)
         return cleaning
 
     return step
@@ -276,9 +263,9 @@ def drop_outliers(*columns: str, spread: float) -> Step:
     def step(cleaning: Cleaning) -> Cleaning:
         values = stage(cleaning.rows.select(*columns))
         for column in columns:
-            above = _above_fence(values, [column], spread)[column]
-            values = values.where(~above)
-            cleaning = cleaning.drop(Rule(f"{column.upper()}_outlier", REASONABLENESS, above))
+            rule = _outlier_rules(values, [column], spread)[column]
+            values = values.where(~rule.violation)
+            cleaning = cleaning.drop(rule)
         return cleaning
 
     return step

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions.columns import ColumnOrName, text_array
+from erario.functions.columns import ColumnOrName, sql_array, text_array
 from erario.functions.numbers import percent
 from erario.operators.frames import union_all
-from erario.operators.groups import repeated_keys, total
+from erario.operators.groups import key_counts, total
 
 # The eight quality dimensions, in reporting order.
 COMPLETENESS = "completitud"
@@ -67,7 +67,8 @@ def repeat_rule(
     name: str, dimension: str, df: DataFrame, keys: Sequence[ColumnOrName], **details: object
 ) -> TableRule:
     """The rule that every row breaks whose key occurs again, nulls equal."""
-    return TableRule(name, dimension, repeated_keys(df, keys), "row_count", **details)
+    repeats = key_counts(df, keys).where(F.col("row_count") > 1)
+    return TableRule(name, dimension, repeats, "row_count", **details)
 
 
 def evaluate_rules(df: DataFrame, rules: Sequence[Rule | TableRule]) -> DataFrame:
@@ -76,9 +77,7 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule | TableRule]) -> DataFram
     Columns: `rule`, `dimension`, `severity`, `scored`, `unit`, `problems`, `total_rows` and
     the unrounded `percent`.
     """
-    counts = [
-        F.count_if(rule.violation) if isinstance(rule, Rule) else F.lit(0) for rule in rules
-    ]
+    counts = [F.count_if(rule.violation) if isinstance(rule, Rule) else F.lit(0) for rule in rules]
     results = df.agg(F.count("*").alias("total_rows"), F.array(*counts).alias("counts")).select(
         "total_rows", F.posexplode("counts").alias("_rule", "problems")
     )
@@ -97,16 +96,16 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule | TableRule]) -> DataFram
             .groupBy("_rule")
             .agg(total("problems").alias("problems"), total("total_rows").alias("total_rows"))
         )
-    return results.select(
-        *_describe(rules), "problems", "total_rows", percent("problems", "total_rows").alias("percent")
-    )
+    share = percent("problems", "total_rows").alias("percent")
+    return results.select(*_describe(rules), "problems", "total_rows", share)
 
 
 def list_violations(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
     """One row per row and rule that it breaks: the `keep` columns, then the rule's description."""
-    broken = F.array(*(F.when(rule.violation, index) for index, rule in enumerate(rules)))
+    verdicts = (F.when(rule.violation, index).otherwise(-1) for index, rule in enumerate(rules))
+    # A plain explode would make Spark add a filter that evaluates every rule a second time.
     return (
-        df.select(*keep, broken.alias("_broken"))
+        df.select(*keep, F.array_remove(F.array(*verdicts), -1).alias("_broken"))
         .select(*keep, F.explode_outer("_broken").alias("_rule"))
         .where(F.col("_rule").isNotNull())
         .select(*keep, *_describe(rules))
@@ -132,6 +131,6 @@ def _describe(rules: Sequence[Rule | TableRule]) -> list[Column]:
         text_array(names)[index].alias("rule"),
         text_array(rule.dimension for rule in rules)[index].alias("dimension"),
         text_array(rule.severity for rule in rules)[index].alias("severity"),
-        F.lit([rule.scored for rule in rules])[index].alias("scored"),
+        sql_array(str(rule.scored) for rule in rules)[index].alias("scored"),
         text_array(rule.unit for rule in rules)[index].alias("unit"),
     ]

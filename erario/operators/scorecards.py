@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions.columns import any_of, text_array
+from erario.functions.columns import ColumnOrName, any_of, text_array
 from erario.functions.numbers import Scale, band, percent, rounded_percent
 from erario.operators.frames import union_labelled
 from erario.operators.groups import total
@@ -70,7 +70,7 @@ def distinct_scorecard(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def scorecard_matrix(df: DataFrame, rules: Sequence[Rule], by: str) -> DataFrame:
-    """A heat map: for each value of `by`, the percentage of faulty rows in a column per dimension."""
+    """A heat map: for each value of `by`, a column per dimension with its share of faulty rows."""
     rows = F.count("*")
     return df.groupBy(by).agg(
         rows.alias("total_rows"),
@@ -79,7 +79,7 @@ def scorecard_matrix(df: DataFrame, rules: Sequence[Rule], by: str) -> DataFrame
 
 
 def global_score(scorecards: DataFrame, by: str) -> DataFrame:
-    """One row per scorecard: 100 minus its mean percentage, a grade, and statistics of its counts."""
+    """One row per scorecard: 100 minus its mean percentage, a grade, and its counts described."""
     hundredths = F.rint(rounded_percent("problems", "total_rows") * 100)
     score = 100 - F.avg(hundredths) / 100
     return scorecards.groupBy(by).agg(
@@ -113,7 +113,9 @@ def rank_dimensions(scorecards: DataFrame, by: str, top: int) -> DataFrame:
     return sides.where(F.col("rank") <= top).select(by, "side", "rank", *details)
 
 
-def count_defects(df: DataFrame, keys: Sequence[str], defects: Mapping[str, Column]) -> DataFrame:
+def count_defects(
+    df: DataFrame, keys: Sequence[ColumnOrName], defects: Mapping[str, Column]
+) -> DataFrame:
     """One row from one scan: `row_count`, `duplicates` beyond one per key, and each defect's sum.
 
     `defects` gives, by name, how many of that defect a row has.
@@ -157,7 +159,7 @@ def compare_versions(
 
 def verify_clean(
     df: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[ColumnOrName],
     defects: Mapping[str, Column],
     findings: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:

@@ -28,6 +28,12 @@ def stage(df: DataFrame) -> DataFrame:
     return write_parquet(df, scratch_folder(df.sparkSession))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan among all cores before costly per-row work; one with enough splits is left."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def measured_checkpoint(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `df`, taking the aggregate `metrics` in the same pass."""
     observation = Observation()

@@ -15,6 +15,8 @@ from erario.functions.columns import quoted, sql_array, text_array
 # The endings of a total and of the two parts, women and men, that should add up to it.
 FAMILY_ENDINGS = ("_t", "_m", "_h")
 
+_NARROW_COLUMNS = 100
+
 
 def columns_by_type(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The columns grouped by the name of their type, each group in the order given."""
@@ -32,7 +34,8 @@ def packed(columns: Sequence[str]) -> Column:
 
 def packed_by_type(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     """The columns as one array for each type; rows are equal exactly where these are."""
-    return [packed(names).alias(f"all_{kind}") for kind, names in columns_by_type(df, columns).items()]
+    by_type = columns_by_type(df, columns)
+    return [packed(names).alias(f"all_{kind}") for kind, names in by_type.items()]
 
 
 def packed_numbers(columns: Sequence[str]) -> Column:
@@ -41,11 +44,16 @@ def packed_numbers(columns: Sequence[str]) -> Column:
 
 
 def null_cells(columns: Sequence[str]) -> Column:
-    """How many of the columns are null in a row."""
-    flags = [f"int(isnull({quoted(name)}))" for name in columns] or ["0"]
-    # Added up in brackets of 32, since one long chain would overflow the planner's stack.
-    brackets = (" + ".join(flags[start : start + 32]) for start in range(0, len(flags), 32))
-    return F.expr(" + ".join(f"({bracket})" for bracket in brackets))
+    """How many of some dozens of columns are null in a row."""
+    return F.expr(" + ".join(f"int(isnull({quoted(name)}))" for name in columns))
+
+
+def null_cells_in_row(df: DataFrame) -> Column:
+    """How many of all the table's columns are null in a row, however wide it is."""
+    if len(df.columns) <= _NARROW_COLUMNS:
+        return null_cells(df.columns)
+    filled = (F.size(F.array_compact(array)) for array in packed_by_type(df, df.columns))
+    return len(df.columns) - sum(filled)
 
 
 def check_none_negative(columns: Sequence[str]) -> Column:
@@ -55,9 +63,11 @@ def check_none_negative(columns: Sequence[str]) -> Column:
 
 def negative_scan(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
     """Each `column_name` with values below 0: `negative_cells`, their `minimum` and `first_id`."""
-    cells = df.select(row_id, F.posexplode_outer(packed_numbers(columns)).alias("index", "value"))
+    if_any_negative = F.when(F.array_min("values") < 0, F.col("values"))
     found = (
-        cells.where(F.col("value") < 0)
+        df.select(row_id, packed_numbers(columns).alias("values"))
+        .select(row_id, F.posexplode(if_any_negative).alias("index", "value"))
+        .where(F.col("value") < 0)
         .groupBy("index")
         .agg(
             F.count("*").alias("negative_cells"),

@@ -3,24 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.numbers import fine_sum
+from erario.functions.numbers import exact_sum
 from erario.operators.groups import most_frequent
 from erario.operators.joins import lookup_join
 from erario.operators.numbering import number_rows
-from erario.operators.quantiles import QUARTILES, quantiles, stack_measures
+from erario.operators.quantiles import QUARTILES, group_quantiles, stack_measures
 from erario.operators.staging import checkpoint, lookup_table
 from erario.operators.wide import packed_numbers, total_families
-from erario.plans.datasets import (
-    AMOUNTS,
-    COLLECTED,
-    DECIMAL_ANSWER,
-    PIA,
-    PIM,
-    ROW_NO,
-    Datasets,
-    read_raw,
-)
-from erario.plans.gold.build import UNIT_YEAR
+from erario.plans.datasets import DECIMAL_ANSWER, ROW_NO, TOTALS, UNIT_YEAR, read_raw
 from erario.plans.silver import registry, revenue, survey
 from erario.session import concurrently
 
@@ -39,25 +29,29 @@ _NORMAL_IQR = 1.349
 _LEAST_DEVIATION = 0.05
 
 
-def unit_years(silver: Datasets) -> DataFrame:
-    """Each unit's yearly totals, the head count of its municipality and what it `declared`."""
-    totals = {"total_pia": PIA, "total_pim": PIM, "total_recaudado": COLLECTED}
+def head_counts(municipalities: DataFrame) -> Column:
+    """A registry row's employees over all families of head counts; null if it reports none."""
+    totals = packed_numbers([f"{stem}_t" for stem in total_families(municipalities.columns)])
+    zero = F.lit(0.0)
+    employees = F.aggregate(totals, zero, lambda heads, more: heads + F.greatest(more, zero))
+    return F.nullifzero(employees).alias("employees")
+
+
+def unit_years(lines: DataFrame, staff: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each unit's yearly totals, the `employees` of its municipality and what it `declared`."""
     units = (
-        silver.revenue.dropna(subset="sec_ejec")
+        lines.dropna(subset="sec_ejec")
         .groupBy(*UNIT_YEAR, "ubigeo")
-        .agg(F.count("*").alias("row_count"), *(fine_sum(amount).alias(amount) for amount in AMOUNTS))
+        .agg(F.count("*").alias("row_count"), *(exact_sum(name).alias(name) for name in TOTALS))
         .groupBy(*UNIT_YEAR)
         .agg(
             most_frequent("ubigeo").alias("ubigeo"),
             F.sum("row_count").alias("line_count"),
-            *(F.sum(amount).cast("double").alias(name) for name, amount in totals.items()),
+            *(F.sum(amount).cast("double").alias(name) for amount, name in TOTALS.items()),
         )
     )
-    head_counts = packed_numbers([f"{stem}_t" for stem in total_families(silver.registry.columns)])
-    employees = F.aggregate(head_counts, F.lit(0.0), lambda heads, more: heads + F.greatest(more, F.lit(0.0)))
-    staff = silver.registry.select("ubigeo", F.nullifzero(employees).alias("employees"))
-    declared = silver.survey.groupBy("sec_ejec", F.col("ano_aplicacion").alias("ano_doc")).agg(
-        F.nullifzero(fine_sum(DECIMAL_ANSWER)).cast("double").alias("declared")
+    declared = answers.groupBy("sec_ejec", F.col("ano_aplicacion").alias("ano_doc")).agg(
+        F.nullifzero(exact_sum(DECIMAL_ANSWER)).cast("double").alias("declared")
     )
     return lookup_join(units, staff, ["ubigeo"]).join(declared, list(UNIT_YEAR), "left")
 
@@ -74,8 +68,8 @@ def rank_anomalies(units: DataFrame) -> DataFrame:
     has, so a missing registry row or questionnaire neither hides nor incriminates it.
     """
     units = checkpoint(units)
-    signals = units.select(*UNIT_YEAR, *(_log_ratio(*pair).alias(name) for name, pair in SIGNALS.items()))
-    peers = lookup_table(quantiles(signals, list(SIGNALS), QUARTILES, ["ano_doc"]))
+    signals = units.withColumns({name: _log_ratio(*pair) for name, pair in SIGNALS.items()})
+    peers = lookup_table(group_quantiles(signals, list(SIGNALS), QUARTILES, ["ano_doc"]))
     deviation = F.greatest((F.col("q3") - F.col("q1")) / _NORMAL_IQR, F.lit(_LEAST_DEVIATION))
     z_score = (F.col("value") - F.col("median")) / deviation
     strongest = F.max(F.struct(F.abs(z_score), "measure", z_score.alias("z")))
@@ -96,12 +90,14 @@ def rank_anomalies(units: DataFrame) -> DataFrame:
 
 
 def budget_anomaly_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank units and years by how unusual their budget, collection, staff and answers are together."""
+    """Rank units and years by how unusual their budget, collection, staff and answers are."""
     raw = read_raw(spark, input_dir)
-    silver = concurrently(
+    lines, municipalities, answers = concurrently(
         spark,
         lambda: revenue.clean_repair(raw.revenue, flags=False).rows,
-        lambda: registry.with_indicators(registry.clean_repair(raw.registry).rows, raw.registry),
-        lambda: survey.clean_repair(raw.survey).rows,
+        lambda: registry.clean_repair(raw.registry).rows,
+        lambda: survey.clean_repair(raw.survey, [DECIMAL_ANSWER], flags=False).rows,
     )
-    return rank_anomalies(unit_years(Datasets(*silver)))
+    employees = raw.registry.select(ROW_NO, head_counts(raw.registry))
+    staff = municipalities.join(employees, ROW_NO).select("ubigeo", "employees")
+    return rank_anomalies(unit_years(lines, staff, answers))

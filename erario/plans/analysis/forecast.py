@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions.numbers import money_sum
-from erario.plans.datasets import COLLECTED, FUNDING_SOURCES, MONTHS, REVENUE_YEARS, read_municipal_revenue
+from erario.plans.datasets import (
+    COLLECTED,
+    FUNDING_SOURCES,
+    MONTHS,
+    REVENUE_YEARS,
+    read_municipal_revenue,
+)
 
 SOURCE = "fuente_financiamiento"
 
@@ -34,8 +40,10 @@ def seasonal_forecast(lines: DataFrame, first_year: int, target_year: int) -> Da
     pooled = (F.sum(name).over(Window.partitionBy(SOURCE)) for name in ("covariation", "variation"))
     slope = F.coalesce(F.try_divide(*pooled), F.lit(0.0))
     forecast = F.col("mean_total") + slope * (target_year - F.col("mean_year"))
-    return months.where(F.col("training_points") > 0).select(
-        SOURCE, "mes_doc", "training_points", slope.alias("slope"), forecast.alias("forecast"), "actual"
+    return (
+        months.where(F.col("training_points") > 0)
+        .withColumns({"slope": slope, "forecast": forecast})
+        .select(SOURCE, "mes_doc", "training_points", "slope", "forecast", "actual")
     )
 
 

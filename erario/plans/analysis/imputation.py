@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.joins import lookup_join
-from erario.operators.quantiles import quantiles
-from erario.operators.staging import checkpoint
-from erario.plans.datasets import COLLECTED, PIA, PIM, ROW_NO, read_municipal_revenue
+from erario.operators.quantiles import group_quantiles
+from erario.operators.staging import lookup_table
+from erario.plans.datasets import AMOUNTS, COLLECTED, PIA, PIM, ROW_NO, read_municipal_revenue
 from erario.plans.reports import save_report
 from erario.session import concurrently
 from erario.sources.folders import output_root
@@ -34,11 +33,14 @@ def _log_size(amount: str) -> Column:
 
 def _with_features(lines: DataFrame) -> DataFrame:
     opening, collected = _log_size(PIA), _log_size(COLLECTED)
-    signs = (F.coalesce(F.signum(amount).cast("string"), F.lit("null")) for amount in (PIA, COLLECTED))
+    # Negative, zero, positive or missing: four states for each of the two amounts.
+    opening_sign, collected_sign = (
+        F.coalesce(F.signum(amount).cast("int"), F.lit(2)) for amount in (PIA, COLLECTED)
+    )
     return lines.withColumns(
         {
             "anchor": F.coalesce(opening, collected),
-            "signs": F.concat_ws(" ", *signs),
+            "signs": 4 * opening_sign + collected_sign,
             "band": F.coalesce(F.floor((collected - opening) / _BAND_WIDTH), F.lit(0)),
         }
     )
@@ -46,7 +48,7 @@ def _with_features(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BudgetModel:
-    """`corrections` holds the learned log ratio of each band; `baselines` each heading's median."""
+    """`corrections` holds each band's learned log ratio, `baselines` each heading's median."""
 
     corrections: DataFrame
     baselines: DataFrame
@@ -58,13 +60,13 @@ class BudgetModel:
         residuals = _with_features(training).withColumn("residual", residual)
 
         def corrections() -> DataFrame:
-            found = quantiles(residuals, ["residual"], {"correction": 0.5}, ["signs", "band"])
+            found = group_quantiles(residuals, ["residual"], {"correction": 0.5}, ["signs", "band"])
             trusted = found.where(F.col("value_count") >= _MIN_LINES_PER_BAND)
-            return checkpoint(trusted.select("signs", "band", "correction"))
+            return lookup_table(trusted.select("signs", "band", "correction"))
 
         def baselines() -> DataFrame:
-            found = quantiles(training, [PIM], {"baseline_pim": 0.5}, ["rubro"])
-            return checkpoint(found.select("rubro", "baseline_pim"))
+            found = group_quantiles(training, [PIM], {"baseline_pim": 0.5}, ["rubro"])
+            return lookup_table(found.select("rubro", "baseline_pim"))
 
         return cls(*concurrently(training.sparkSession, corrections, baselines))
 
@@ -73,8 +75,12 @@ class BudgetModel:
 
         In a band never seen the anchor amount stands uncorrected; without one, the baseline does.
         """
-        known = lookup_join(_with_features(lines), self.corrections, ["signs", "band"], validate=False)
-        known = lookup_join(known, self.baselines, ["rubro"], validate=False).fillna({"baseline_pim": 0.0})
+        known = (
+            _with_features(lines)
+            .join(self.corrections, ["signs", "band"], "left")
+            .join(self.baselines, "rubro", "left")
+            .fillna({"baseline_pim": 0.0})
+        )
         estimate = F.coalesce(
             F.col("anchor") + F.col("correction"), "anchor", "correction", F.log1p("baseline_pim")
         )
@@ -95,16 +101,19 @@ def holdout_errors(predicted: DataFrame) -> DataFrame:
     )
 
 
-def learned_amount_imputation(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def learned_amount_imputation(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Estimate the missing modified budgets, and those of the last two years as a test.
 
     The error on those held-out years is saved beside that of the heading's median.
     """
-    lines = read_municipal_revenue(spark, input_dir).select(ROW_NO, "ano_doc", "rubro", PIA, PIM, COLLECTED)
+    lines = read_municipal_revenue(spark, input_dir).select(ROW_NO, "ano_doc", "rubro", *AMOUNTS)
     year, budget = F.col("ano_doc"), F.col(PIM)
     model = BudgetModel.fit(lines.where(year.between(*TRAINING_YEARS) & (budget >= 0)))
 
-    role = F.when(budget.isNull(), "missing").when(year.between(*HOLDOUT_YEARS) & (budget >= 0), "holdout")
+    held_out = year.between(*HOLDOUT_YEARS) & (budget >= 0)
+    role = F.when(budget.isNull(), "missing").when(held_out, "holdout")
     predicted = model.predict(lines.withColumn("role", role).dropna(subset="role"))
     errors = holdout_errors(predicted.where(F.col("role") == "holdout"))
     save_report(errors, output_root(spark, root), "imputation_error")

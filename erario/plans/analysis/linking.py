@@ -10,9 +10,11 @@ from erario.functions.text import fold_accents, matches, normalize_text, strip
 from erario.operators.checks import check_required
 from erario.operators.components import connected_components, link_by_shared
 from erario.operators.groups import group_sizes, most_frequent
+from erario.operators.joins import lookup_join
 from erario.operators.matching import edit_distance_join
 from erario.operators.staging import checkpoint
 from erario.plans.datasets import (
+    ACTIVE,
     COLLECTED,
     DEPARTMENTS,
     GEO_KEY_PATTERN,
@@ -20,6 +22,7 @@ from erario.plans.datasets import (
     PLACE_NAMES,
     REGISTRY_NAMES,
     REVENUE_YEARS,
+    UNIT_YEAR,
     UNKNOWN_PLACE,
     department_code,
     padded_geo_key,
@@ -36,7 +39,8 @@ MAX_TYPOS = 2
 def _labelled(df: DataFrame, names: Sequence[str], *keep: Column) -> DataFrame:
     """The distinct spellings of complete place names, each with its `label` and `row_count`."""
     spellings = group_sizes(df.where(~check_required(*names, blank_fails=True)), [*names, *keep])
-    return spellings.withColumn("label", fold_accents(F.concat_ws("|", *map(normalize_text, names))))
+    label = fold_accents(F.concat_ws("|", *map(normalize_text, names)))
+    return spellings.withColumn("label", label)
 
 
 def place_name_matching(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,8 +61,9 @@ def place_name_matching(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("label")
         .agg(F.min(F.struct("distance", "ubigeo", "candidates")).alias("best"))
     )
+    candidates = F.zeroifnull("best.candidates").alias("candidates")
     return labels.join(nearest, "label", "left").select(
-        "label", "row_count", "best.ubigeo", "best.distance", F.zeroifnull("best.candidates").alias("candidates")
+        "label", "row_count", "best.ubigeo", "best.distance", candidates
     )
 
 
@@ -66,11 +71,11 @@ def entity_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the unit codes of one municipality: those chained by an equal budget code and name."""
     lines = read_revenue(spark, input_dir).dropna(subset="sec_ejec")
     spellings = checkpoint(group_sizes(lines, ["sec_ejec", "ejecutora", "ejecutora_nombre"]))
-    signed = spellings.select("sec_ejec", strip("ejecutora").alias("code"), usable_name().alias("name"))
+    signed = spellings.withColumns({"code": strip("ejecutora"), "name": usable_name()})
     signed = signed.where(matches("code", "[0-9]+") & F.col("name").isNotNull())
     components = connected_components(link_by_shared(signed, "sec_ejec", ["code", "name"]))
 
-    units = (
+    units = checkpoint(
         spellings.groupBy("sec_ejec")
         .agg(F.sum("row_count").alias("row_count"))
         .join(components.toDF("sec_ejec", "component"), "sec_ejec", "left")
@@ -79,21 +84,21 @@ def entity_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     clusters = units.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.sum("row_count").alias("cluster_rows")
     )
-    return units.join(clusters, "cluster_id").select("sec_ejec", "cluster_id", "cluster_size", "cluster_rows")
+    members = units.select("sec_ejec", "cluster_id")
+    return lookup_join(members, clusters, ["cluster_id"], validate=False)
 
 
 def survey_reporting_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """By department and year: the units that answered the questionnaire, and what they collect."""
-    unit_year = ["sec_ejec", "ano_doc"]
     lines = read_municipal_revenue(spark, input_dir).where(F.col("ano_doc").between(*REVENUE_YEARS))
     known_department = F.when(department_code().isin(*DEPARTMENTS), department_code())
     units = (
         lines.dropna(subset="sec_ejec")
-        .groupBy(*unit_year, PLACE_CODES[0])
+        .groupBy(*UNIT_YEAR, PLACE_CODES[0])
         .agg(F.count("*").alias("row_count"), money_sum(COLLECTED).alias("collected"))
-        .groupBy(*unit_year, known_department.alias("code"))
+        .groupBy(*UNIT_YEAR, known_department.alias("code"))
         .agg(F.sum("row_count").alias("row_count"), F.sum("collected").alias("collected"))
-        .groupBy(*unit_year)
+        .groupBy(*UNIT_YEAR)
         .agg(
             F.coalesce(most_frequent("code"), F.lit(UNKNOWN_PLACE)).alias("department"),
             F.sum("collected").cast(MONEY).alias("collected"),
@@ -101,18 +106,19 @@ def survey_reporting_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     filings = (
         read_survey(spark, input_dir)
-        .where(normalize_text("estado") == "A")
+        .where(normalize_text("estado") == ACTIVE)
         .select("sec_ejec", F.col("ano_aplicacion").alias("ano_doc"), F.lit(True).alias("reported"))
         .distinct()
     )
+    if_reported = F.when(F.col("reported"), F.col("collected")).otherwise(0)
     return (
-        units.join(filings, unit_year, "left")
+        units.join(filings, list(UNIT_YEAR), "left")
         .groupBy("department", "ano_doc")
         .agg(
             F.count("*").alias("units"),
             F.count("reported").alias("reporting_units"),
             percent(F.count("reported"), F.count("*")).alias("reporting_percent"),
             F.sum("collected").alias("total_recaudado"),
-            F.sum(F.when(F.col("reported"), F.col("collected")).otherwise(0)).alias("reporting_recaudado"),
+            F.sum(if_reported).alias("reporting_recaudado"),
         )
     )

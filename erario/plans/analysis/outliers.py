@@ -6,14 +6,22 @@ from pyspark.sql import functions as F
 from erario.functions.numbers import exceeds, money_sum
 from erario.operators.outliers import fence_outliers, group_outliers, trim_limits
 from erario.operators.staging import lookup_table
-from erario.plans.datasets import ANSWERS, COLLECTED, PIM, ROW_NO, read_municipal_revenue, read_survey
+from erario.plans.datasets import (
+    ANSWERS,
+    COLLECTED,
+    PIM,
+    ROW_NO,
+    read_municipal_revenue,
+    read_survey,
+)
 
 
 def revenue_group_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Budgets and collections that stand out within their heading, by z-score or quartile fence."""
+    """Budgets and collections that stand out in their heading, by z-score or quartile fence."""
     lines = read_municipal_revenue(spark, input_dir).dropna(subset="rubro")
+    amount = F.col("value").alias("amount")
     return group_outliers(lines, [PIM, COLLECTED], ["rubro"], ROW_NO).select(
-        ROW_NO, "measure", "rubro", F.col("value").alias("amount"), "z_score", "upper_fence", "by_z", "by_iqr"
+        ROW_NO, "measure", "rubro", amount, "z_score", "upper_fence", "by_z", "by_iqr"
     )
 
 
@@ -32,7 +40,7 @@ def survey_question_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def iterative_outlier_trim(spark: SparkSession, input_dir: str) -> DataFrame:
-    """What repeating the outlier rule on each heading's collections, until it settles, would remove."""
+    """What the outlier rule, repeated until it settles, cuts from each heading's collections."""
     lines = read_municipal_revenue(spark, input_dir).select("rubro", COLLECTED).dropna()
     removed = exceeds(COLLECTED, "limit")
     return (

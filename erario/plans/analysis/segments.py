@@ -1,6 +1,6 @@
 """Peer groups of municipal units, by where their money comes from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.numbers import money_sum
@@ -15,24 +15,25 @@ def funding_mix(lines: DataFrame) -> DataFrame:
     """Each unit's fractions of collection from the five funding sources."""
     source = F.col("fuente_financiamiento")
     counted = lines.where(source.isin(*SHARES) & (F.col(COLLECTED) > 0)).dropna(subset="sec_ejec")
-    by_source = counted.groupBy("sec_ejec", source).agg((money_sum(COLLECTED) * 100).cast("double").alias("cents"))
     # Whole cents divide to the same double wherever the exact fractions are equal.
-    return by_source.groupBy("sec_ejec").agg(
-        *(
-            (F.sum(F.when(source == code, F.col("cents")).otherwise(0)) / F.sum("cents")).alias(name)
-            for code, name in SHARES.items()
-        )
-    )
+    in_cents = (money_sum(COLLECTED) * 100).cast("double")
+    by_source = counted.groupBy("sec_ejec", source).agg(in_cents.alias("cents"))
+
+    def share(code: str) -> Column:
+        return F.sum(F.when(source == code, F.col("cents")).otherwise(0)) / F.sum("cents")
+
+    shares = (share(code).alias(name) for code, name in SHARES.items())
+    return by_source.groupBy("sec_ejec").agg(*shares)
 
 
 def entity_funding_segments(spark: SparkSession, input_dir: str, segments: int = 4) -> DataFrame:
-    """Divide the units into segments of similar funding mix, numbered by their smallest unit code."""
+    """Divide the units into segments of like funding mix, numbered by their smallest unit code."""
     features = list(SHARES.values())
     units = checkpoint(funding_mix(read_municipal_revenue(spark, input_dir)))
     centres = fit_centres(units, features, segments)
     assigned = units.withColumn("cluster", nearest_centre(features, centres)["index"])
 
     firsts = assigned.groupBy("cluster").agg(F.min("sec_ejec").alias("first_unit"))
-    in_order = firsts.agg(F.sort_array(F.collect_list(F.struct("first_unit", "cluster")))["cluster"])
-    segment = F.array_position(in_order.scalar(), F.col("cluster")).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("first_unit", "cluster")))["cluster"]
+    segment = F.array_position(firsts.agg(in_order).scalar(), F.col("cluster")).cast("int")
     return assigned.select("sec_ejec", *features, segment.alias("segment"))

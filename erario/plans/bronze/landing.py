@@ -6,16 +6,25 @@ from pyspark.sql import functions as F
 from erario.functions.dates import folder_time
 from erario.functions.numbers import money_sum
 from erario.operators.groups import total
-from erario.operators.staging import checkpoint, lookup_table
+from erario.operators.staging import checkpoint, lookup_table, spread
 from erario.operators.wide import null_cells
 from erario.plans.datasets import AMOUNTS, COLLECTED, read_catalogue, read_downloads, read_reissues
 from erario.session import concurrently
 from erario.sources.folders import Location, output_root
-from erario.sources.snapshots import file_manifest, land_files, land_rows
-from erario.sources.tables import current_version, next_version, read_parquet, write_json, write_parquet
+from erario.sources.snapshots import describe_files, land_files, land_rows, list_files
+from erario.sources.tables import (
+    current_version,
+    next_version,
+    read_parquet,
+    write_json,
+    write_parquet,
+)
 
 OK, ERROR = "ok", "error"
 
+# The underscore hides this folder from whoever reads the landed files beside it.
+MANIFESTS = "_manifests"
+
 MANIFEST_COLUMNS = (
     "download_id",
     "resource_id",
@@ -42,7 +51,7 @@ def _snapshot_id(time: Column) -> Column:
 
 def read_manifest(bronze: Location) -> DataFrame | None:
     """The manifest of everything landed under this bronze root, if anything has been."""
-    folder = current_version(bronze / "_metadata")
+    folder = current_version(bronze / MANIFESTS)
     return read_parquet(folder / "manifest") if folder else None
 
 
@@ -57,7 +66,7 @@ def _publish_metadata(landed: DataFrame, bronze: Location) -> None:
         F.count_if(F.col("estado") == ERROR).alias("recursos_error"),
         F.sum("tamanio_bytes").alias("tamanio_bytes"),
     )
-    with next_version(bronze / "_metadata") as folder:
+    with next_version(bronze / MANIFESTS) as folder:
         concurrently(
             bronze.spark,
             lambda: write_parquet(manifest, folder / "manifest"),
@@ -67,14 +76,15 @@ def _publish_metadata(landed: DataFrame, bronze: Location) -> None:
 
 
 def ingest_downloads(catalogue: DataFrame, downloads: DataFrame, bronze: Location) -> DataFrame:
-    """Land the catalogued downloads as `<source>/<snapshot>/<category>/<file>`; return their manifest.
+    """Land catalogued downloads as `<source>/<snapshot>/<category>/<file>`; return their manifest.
 
     A file that is already there stays as it is, so running again finishes an open snapshot and
     alters no other. A failed download gets a manifest row and no file.
     """
     path = F.concat_ws("/", "nombre_fuente", "snapshot_id", "categoria", "archivo_salida")
     files = (
-        downloads.join(lookup_table(catalogue), "resource_id")
+        spread(downloads)
+        .join(lookup_table(catalogue), "resource_id")
         .withColumn("snapshot_id", _snapshot_id(folder_time("fecha_descarga")))
         .withColumn("archivo_bronze", path)
         .drop("fecha_descarga")
@@ -92,24 +102,33 @@ def ingest_downloads(catalogue: DataFrame, downloads: DataFrame, bronze: Locatio
 def check_integrity(manifest: DataFrame, bronze: Location) -> DataFrame:
     """Hash the stored files again: each is `intact`, `altered`, `missing` or `unlisted`."""
     expected = manifest.where(F.col("estado") == OK).select("archivo_bronze", "checksum_sha256")
-    stored = file_manifest(bronze).toDF("archivo_bronze", "stored_bytes", "stored_sha256")
+    paths = expected.join(list_files(bronze, "archivo_bronze"), "archivo_bronze", "full")
+    # A path is a few bytes but stands for a whole file, so Spark must not merge these tasks.
+    shared_out = paths.repartition(bronze.spark.sparkContext.defaultParallelism, "archivo_bronze")
+    stored = describe_files(shared_out, bronze, "archivo_bronze").withColumnsRenamed(
+        {"size": "stored_bytes", "sha256": "stored_sha256"}
+    )
     status = (
         F.when(F.col("stored_bytes").isNull(), "missing")
         .when(F.col("checksum_sha256").isNull(), "unlisted")
         .when(F.col("checksum_sha256") == F.col("stored_sha256"), "intact")
         .otherwise("altered")
     )
-    return expected.join(stored, "archivo_bronze", "full").withColumn("status", status)
+    return stored.withColumn("status", status)
 
 
-def bronze_snapshot_ingest(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def bronze_snapshot_ingest(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Land every downloaded file under the bronze `root`, with checksums and a manifest."""
     catalogue, downloads = read_catalogue(spark, input_dir), read_downloads(spark, input_dir)
     return ingest_downloads(catalogue, downloads, output_root(spark, root))
 
 
-def bronze_integrity_check(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
-    """Compare the files under the bronze `root` with its manifest; an empty root is landed first."""
+def bronze_integrity_check(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
+    """Compare the files under the bronze `root` with its manifest; without one, land them first."""
     bronze = output_root(spark, root)
     manifest = read_manifest(bronze)
     if manifest is None:
@@ -120,8 +139,9 @@ def bronze_integrity_check(spark: SparkSession, input_dir: str, root: str | None
 def bronze_row_snapshots(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
     """Land delivered revenue rows by download time and year, and describe what is stored."""
     year = F.concat(F.lit("anio="), F.col("ano_doc").cast("string"))
+    category = F.coalesce(year, F.lit("sin_anio"))
     rows = read_reissues(spark, input_dir).withColumns(
-        {"descarga": folder_time("fecha_descarga"), "categoria": F.coalesce(year, F.lit("sin_anio"))}
+        {"descarga": folder_time("fecha_descarga"), "categoria": category}
     )
     folder = output_root(spark, root) / "bronze" / "tables" / "reissues"
     return (

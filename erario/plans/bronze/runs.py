@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.dates import folder_time
-from erario.operators.groups import total
+from erario.operators.groups import keep_latest, total
 from erario.operators.staging import checkpoint, lookup_table
 from erario.plans.bronze.landing import ERROR, OK
 from erario.plans.datasets import read_catalogue, read_downloads
@@ -38,8 +38,9 @@ def _calendar(digests: DataFrame) -> DataFrame:
 
 def _held(digests: DataFrame) -> DataFrame:
     """The file that each run holds of each resource."""
-    latest = (F.max_by(name, "download_id").alias(name) for name in ("tamanio_bytes", "checksum_sha256"))
-    return digests.dropna(subset="checksum_sha256").groupBy(RUN, "resource_id").agg(*latest)
+    fetched = digests.dropna(subset="checksum_sha256")
+    latest = keep_latest(fetched, [RUN, "resource_id"], ["download_id"])
+    return latest.select(RUN, "resource_id", "tamanio_bytes", "checksum_sha256")
 
 
 def expected_resources(catalogue: DataFrame, digests: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def run_log(resources: DataFrame, totals: DataFrame, pages: int) -> DataFrame:
     """Nest each run as its sources, each with its totals and its resources."""
     state = F.when(F.col("checksum_sha256").isNull(), ERROR).otherwise(OK).alias("estado")
     resource = F.struct("resource_id", "nombre_recurso", state, "tamanio_bytes", "checksum_sha256")
-    source = F.struct("nombre_fuente", "total_recursos", "recursos_ok", "recursos_error", "recursos")
+    counts = ("total_recursos", "recursos_ok", "recursos_error")
+    source = F.struct("nombre_fuente", *counts, "recursos")
     page = (F.pmod(F.xxhash64("resource_id"), F.lit(pages)) + 1).alias("pagina")
     return (
         resources.groupBy(RUN, "nombre_fuente", page)
@@ -71,12 +73,13 @@ def bronze_run_summary(spark: SparkSession, input_dir: str, root: str | None = N
     digests = checkpoint(digest(read_downloads(spark, input_dir)))
     resources = checkpoint(expected_resources(catalogue, digests))
     failed = F.col("checksum_sha256").isNull()
+    failed_id = F.when(failed, F.col("resource_id"))
     totals = resources.groupBy(RUN, "nombre_fuente").agg(
         F.count("*").alias("total_recursos"),
         F.count_if(~failed).alias("recursos_ok"),
         F.count_if(failed).alias("recursos_error"),
         total("tamanio_bytes").alias("tamanio_bytes"),
-        F.sort_array(F.collect_list(F.when(failed, F.col("resource_id")))).alias("failed_resource_ids"),
+        F.sort_array(F.collect_list(failed_id)).alias("failed_resource_ids"),
     )
     log = run_log(resources, totals, catalogue.count() // RESOURCES_PER_PAGE + 1)
     with next_version(output_root(spark, root) / "_logs") as folder:
@@ -117,7 +120,7 @@ def bronze_snapshot_diff(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bronze_duplicate_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each content stored more than once, under any name or run, and the space its copies take."""
+    """Each content stored more than once, under any name or run, and the space of its copies."""
     files = digest(read_downloads(spark, input_dir).dropna(subset="contenido"))
     return (
         files.groupBy("checksum_sha256", "tamanio_bytes")

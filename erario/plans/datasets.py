@@ -17,12 +17,18 @@ SOURCE_FILE = "archivo_origen"
 
 # Revenue amounts: opening budget, modified budget and amount collected.
 PIA, PIM, COLLECTED = AMOUNTS = ("monto_pia", "monto_pim", "monto_recaudado")
+TOTALS = {PIA: "total_pia", PIM: "total_pim", COLLECTED: "total_recaudado"}
+
+# The columns that say what a revenue line is for, and where its executing unit lies.
 CLASSIFIER_CODES = ("fuente_financiamiento", "rubro", "generica", "subgenerica")
 CLASSIFIER_NAMES = tuple(f"{code}_nombre" for code in CLASSIFIER_CODES)
 PLACE_CODES = ("departamento_ejecutora", "provincia_ejecutora", "distrito_ejecutora")
 PLACE_NAMES = tuple(f"{code}_nombre" for code in PLACE_CODES)
 BUSINESS_KEY = ("ano_doc", "mes_doc", "sec_ejec", *CLASSIFIER_CODES)
 
+# Questionnaire answers carry no geo key: they meet revenue by executing unit and year.
+UNIT_YEAR = ("sec_ejec", "ano_doc")
+
 # The revenue columns without which a line is of no use.
 CRITICAL_COLUMNS = (
     "nivel_gobierno",
@@ -36,7 +42,11 @@ CRITICAL_COLUMNS = (
 DELIVERY_ORDER = ("fecha_descarga", "reissue_no")
 
 # Revenue catalogues: levels of government, funding sources, heading codes and budget years.
-GOVERNMENT_LEVELS = {"E": "GOBIERNO NACIONAL", "R": "GOBIERNOS REGIONALES", "M": "GOBIERNOS LOCALES"}
+GOVERNMENT_LEVELS = {
+    "E": "GOBIERNO NACIONAL",
+    "R": "GOBIERNOS REGIONALES",
+    "M": "GOBIERNOS LOCALES",
+}
 MUNICIPAL_LEVEL = "M"
 FUNDING_SOURCES = ("1", "2", "3", "4", "5")
 HEADING_PATTERN = "[0-9]{1,2}"
@@ -69,6 +79,10 @@ DECIMAL_ANSWER, INTEGER_ANSWER = ANSWERS = ("respuesta_decimal", "respuesta_ente
 SURVEY_MIRRORS = {name: f"{name}_1" for name in ("sec_ejec", "formulario_id", "estado_registro")}
 SURVEY_YEARS = (2010, 2026)
 
+# The states of a filing, and the classes of municipality that the questionnaire knows.
+ACTIVE, INACTIVE = SURVEY_STATES = ("A", "I")
+SURVEY_CLASSES = ("A", "B", "C", "D", "E")
+
 # Whether the mayor's resolution is attached to a filing, or still pending.
 RESOLUTION_FLAG = "ind_resol_alcal_adjunto"
 ATTACHED, PENDING = "A", "P"
@@ -117,7 +131,8 @@ def read_survey(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, input_dir: str) -> Datasets:
     """The three raw datasets."""
-    return Datasets(*(read(spark, input_dir) for read in (read_revenue, read_registry, read_survey)))
+    readers = (read_revenue, read_registry, read_survey)
+    return Datasets(*(read(spark, input_dir) for read in readers))
 
 
 def read_catalogue(spark: SparkSession, input_dir: str) -> DataFrame:

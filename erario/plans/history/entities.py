@@ -22,6 +22,8 @@ from erario.sources.tables import current_version, publish, read_published
 
 KEY, NAME = "id_entidad", "ejecutora_nombre"
 
+_DELIVERY = "struct<fecha_descarga: timestamp_ntz, reissue_no: bigint>"
+
 
 def usable_name() -> Column:
     """A unit's name, stripped and in upper case; null if it is blank."""
@@ -33,7 +35,9 @@ def _last_names(lines: DataFrame, order: Column) -> DataFrame:
     units = municipal(lines).dropna(subset="sec_ejec")
     spellings = units.groupBy("sec_ejec", NAME).agg(F.max(order).alias("seen"))
     seen = F.when(usable_name().isNotNull(), F.col("seen"))
-    return spellings.groupBy("sec_ejec").agg(F.max_by(usable_name(), seen).alias("name"), F.max(seen).alias("seen"))
+    return spellings.groupBy("sec_ejec").agg(
+        F.max_by(usable_name(), seen).alias("name"), F.max(seen).alias("seen")
+    )
 
 
 def starting_dimension(raw: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def starting_dimension(raw: DataFrame) -> DataFrame:
         F.col("name").alias(NAME),
         F.col("name").alias("previous_name"),
         F.lit(False).alias("inserted"),
-        F.lit(None).cast("struct<fecha_descarga: timestamp_ntz, reissue_no: bigint>").alias("named_by"),
+        F.lit(None).cast(_DELIVERY).alias("named_by"),
     )
     unknown = {NAME: UNSPECIFIED, "previous_name": UNSPECIFIED, "inserted": False}
     return with_unknown_member(surrogate_keys(members, KEY, ["sec_ejec"]), KEY, unknown)
@@ -55,17 +59,19 @@ def merge_units(dimension: DataFrame, reissues: DataFrame) -> DataFrame:
     `named_by` records the delivery that gave each name, so an older one cannot undo it.
     """
     delivered = checkpoint(_last_names(reissues, F.struct(*DELIVERY_ORDER)))
-    newer = F.col("seen").isNotNull() & (F.col("named_by").isNull() | (F.col("seen") > F.col("named_by")))
-    known = dimension.join(delivered, "sec_ejec", "left").withColumns(
-        {NAME: F.when(newer, F.col("name")).otherwise(F.col(NAME)), "named_by": F.greatest("seen", "named_by")}
-    )
+    newest = F.greatest("seen", "named_by")
+    name = F.when(newest.eqNullSafe(F.col("named_by")), F.col(NAME)).otherwise(F.col("name"))
+    matched = dimension.join(delivered, "sec_ejec", "left")
+    known = matched.withColumns({NAME: name, "named_by": newest})
     new = delivered.join(dimension, "sec_ejec", "left_anti").toDF("sec_ejec", NAME, "named_by")
     next_id = max(dimension.agg(F.max(KEY)).first()[0], 0) + 1
     appended = surrogate_keys(new, KEY, ["sec_ejec"], next_id).withColumn("inserted", F.lit(True))
     return union_all([known, appended]).select(*dimension.columns)
 
 
-def entity_dimension_merge(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def entity_dimension_merge(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Update the stored unit dimension from later downloads, keeping the keys that facts use."""
     table = output_root(spark, root) / "current" / "entities"
     if current_version(table) is None:
@@ -80,7 +86,7 @@ def entity_dimension_merge(spark: SparkSession, input_dir: str, root: str | None
 
 
 def entity_name_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The spans of years in which each unit went by each of its names, by its commonest per year."""
+    """The spans of years in which each unit went by each name, taking its commonest per year."""
     lines = read_revenue(spark, input_dir).where(F.col("ano_doc").between(*REVENUE_YEARS))
     yearly = (
         group_sizes(lines.dropna(subset="sec_ejec"), ["sec_ejec", "ano_doc", NAME])

@@ -19,9 +19,9 @@ from erario.sources.tables import current_version, publish, read_published
 
 
 def starting_lines(raw: DataFrame) -> DataFrame:
-    """Each municipal key's first line. `first_amounts` remembers its amounts through later merges."""
+    """Each municipal key's first line. `first_amounts` keeps its amounts through later merges."""
     return (
-        keep_first(municipal(raw).drop(*FINER_CODES), BUSINESS_KEY, ROW_NO)
+        keep_first(municipal(raw).drop(*FINER_CODES), BUSINESS_KEY, [ROW_NO])
         .drop(ROW_NO)
         .withColumns(
             {
@@ -38,12 +38,16 @@ def merge_reissues(current: DataFrame, reissues: DataFrame) -> DataFrame:
 
     The result is therefore the same in whatever order and batches the deliveries are merged.
     """
-    key, version = F.struct(*BUSINESS_KEY).alias("key"), F.struct(*DELIVERY_ORDER)
+    # Inside a struct nulls are equal. The hash in front only makes the join's sorts cheap.
+    key = {"hash": F.xxhash64(*BUSINESS_KEY), "key": F.struct(*BUSINESS_KEY)}
+    version = F.struct(*DELIVERY_ORDER)
     columns = [name for name in current.columns if name != "first_amounts"]
     newest = keep_latest(municipal(reissues), BUSINESS_KEY, DELIVERY_ORDER)
-    changes = newest.select(key, version.alias("new_version"), F.struct(*columns).alias("new_line"))
+    changes = newest.withColumns(key).select(
+        *key, version.alias("new_version"), F.struct(*columns).alias("new_line")
+    )
     line = F.when(F.col("new_version") > version, F.col("new_line")).otherwise(F.struct(*columns))
-    merged = current.select("*", key).join(changes, "key", "full")
+    merged = current.withColumns(key).join(changes, list(key), "full")
     return merged.select(line.alias("line"), "first_amounts").select("line.*", "first_amounts")
 
 
@@ -52,7 +56,9 @@ def upsert_reissues(table: Location, reissues: DataFrame) -> DataFrame:
     return publish(merge_reissues(read_published(table), reissues), table)
 
 
-def revenue_reissue_upsert(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def revenue_reissue_upsert(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Merge later downloads into the current revenue table, and tell what became of each line."""
     table = output_root(spark, root) / "current" / "revenue"
     if current_version(table) is None:
@@ -64,4 +70,5 @@ def revenue_reissue_upsert(spark: SparkSession, input_dir: str, root: str | None
         .otherwise("restated")
     )
     merged = upsert_reissues(table, read_reissues(spark, input_dir))
-    return merged.select(*BUSINESS_KEY, *AMOUNTS, "reissue_no", "fecha_descarga", status.alias("status"))
+    winning_delivery = ("reissue_no", "fecha_descarga")
+    return merged.select(*BUSINESS_KEY, *AMOUNTS, *winning_delivery, status.alias("status"))

@@ -38,8 +38,10 @@ def flatten_survey(parts: SurveyParts) -> DataFrame:
     None is lost either: `missing_parts` names the tables in which an answer found nothing.
     """
     flat = parts.answers
+    found_in = {name: f"_in_{name}" for name in PART_KEYS}
     for name, keys in PART_KEYS.items():
         current = keep_latest(getattr(parts, name), keys, parts.version).drop(*parts.version)
-        flat = lookup_join(flat, current.withColumn(f"_in_{name}", F.lit(True)), keys, validate=False)
-    missing = F.array_compact(F.array(*(F.when(F.isnull(f"_in_{name}"), name) for name in PART_KEYS)))
-    return flat.withColumn("missing_parts", missing).drop(*(f"_in_{name}" for name in PART_KEYS))
+        marked = current.withColumn(found_in[name], F.lit(True))
+        flat = lookup_join(flat, marked, keys, validate=False)
+    missing = F.array(*(F.when(F.isnull(mark), name) for name, mark in found_in.items()))
+    return flat.withColumn("missing_parts", F.array_compact(missing)).drop(*found_in.values())

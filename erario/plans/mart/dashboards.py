@@ -1,32 +1,43 @@
 """The numbers behind the six budget dashboards.
 
-Each dashboard is a function of repaired revenue lines (or of gold), with a job beside it that
-repairs the raw lines first. Sums are decimal, so they do not depend on the order of the rows, and
-a rate is always a ratio of sums, never a mean of the lines' rates.
+Each dashboard is a function of repaired revenue lines, or of gold. `publish_dashboards` stores all
+six from the published gold table; the jobs give one each, straight from the raw tables. Sums are
+decimal, so they do not depend on the order of the rows, and a rate is always a ratio of sums,
+never a mean of the lines' rates.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions.columns import text_array
-from erario.functions.numbers import execution_rate, fine_sum, percent
+from erario.functions.numbers import exact_sum, execution_rate, percent
 from erario.operators.frames import union_labelled
 from erario.operators.staging import checkpoint
-from erario.plans.datasets import AMOUNTS, COLLECTED, MONTHS, PIM, REGISTRY_NAMES, ROW_NO, UNSPECIFIED
-from erario.plans.gold.build import located_lines
+from erario.plans.datasets import (
+    AMOUNTS,
+    COLLECTED,
+    MONTHS,
+    PIM,
+    REGISTRY_NAMES,
+    ROW_NO,
+    TOTALS,
+    UNSPECIFIED,
+)
+from erario.plans.gold.build import gold_table, located
 from erario.plans.mart.dimensions import conformed
 from erario.plans.silver.revenue import repaired_lines
-
-TOTALS = {amount: amount.replace("monto_", "total_") for amount in AMOUNTS}
+from erario.sources.folders import Location
+from erario.sources.tables import publish, read_published
 
 
 def _totals(*amounts: str) -> list[Column]:
-    sums = (fine_sum(amount).alias(TOTALS[amount]) for amount in amounts)
+    sums = (exact_sum(amount).alias(TOTALS[amount]) for amount in amounts)
     return [F.count("*").alias("fact_count"), *sums]
 
 
 def _resummed(*amounts: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("fact_count", *(TOTALS[amount] for amount in amounts))]
+    names = ["fact_count", *(TOTALS[amount] for amount in amounts)]
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _rate() -> Column:
@@ -48,7 +59,9 @@ def national_summary(lines: DataFrame) -> DataFrame:
         F.count_distinct("ubigeo").alias("places"),
         *_resummed(*AMOUNTS),
     )
-    return _as_doubles(periods.select("period", "fact_count", "units", "places", *TOTALS.values(), _rate()))
+    return _as_doubles(
+        periods.select("period", "fact_count", "units", "places", *TOTALS.values(), _rate())
+    )
 
 
 def territory_rollup(gold: DataFrame) -> DataFrame:
@@ -61,17 +74,20 @@ def territory_rollup(gold: DataFrame) -> DataFrame:
     )
     nationwide = per_unit.agg(F.sum("total_recaudado")).scalar()
     share = percent("total_recaudado", nationwide, otherwise=None).alias("share_percent")
-    return _as_doubles(
-        places.select("level", *REGISTRY_NAMES, "fact_count", "units", *TOTALS.values(), _rate(), share)
-    )
+    figures = ["fact_count", "units", *TOTALS.values(), _rate(), share]
+    return _as_doubles(places.select("level", *REGISTRY_NAMES, *figures))
 
 
 def efficiency_ranking(lines: DataFrame, top: int = 10) -> DataFrame:
     """Each year's `top` best and worst units by execution; ties go to the lower unit code."""
-    units = lines.dropna(subset="sec_ejec").groupBy("ano_doc", "sec_ejec").agg(
-        F.min_by("ejecutora_nombre", ROW_NO).alias("ejecutora_nombre"), *_totals(PIM, COLLECTED)
+    units = (
+        lines.dropna(subset="sec_ejec")
+        .groupBy("ano_doc", "sec_ejec", "ejecutora_nombre")
+        .agg(F.min(ROW_NO).alias(ROW_NO), *_totals(PIM, COLLECTED))
+        .groupBy("ano_doc", "sec_ejec")
+        .agg(F.min_by("ejecutora_nombre", ROW_NO).alias("name"), *_resummed(PIM, COLLECTED))
     )
-    rated = checkpoint(_as_doubles(units.where(F.col("total_pim") > 0).select("*", _rate())))
+    rated = _as_doubles(units.where(F.col("total_pim") > 0).select("*", _rate()))
     rate = F.round("execution_rate", 6)
 
     def leading(order: Column) -> DataFrame:
@@ -79,15 +95,9 @@ def efficiency_ranking(lines: DataFrame, top: int = 10) -> DataFrame:
         return rated.withColumn("rank", rank).where(F.col("rank") <= top)
 
     sides = union_labelled("side", {"best": leading(rate.desc()), "worst": leading(rate.asc())})
+    unit = ["sec_ejec", F.col("name").alias("ejecutora_nombre")]
     return sides.select(
-        "ano_doc",
-        "side",
-        "rank",
-        "sec_ejec",
-        "ejecutora_nombre",
-        "total_pim",
-        "total_recaudado",
-        "execution_rate",
+        "ano_doc", "side", "rank", *unit, "total_pim", "total_recaudado", "execution_rate"
     )
 
 
@@ -117,11 +127,12 @@ def monthly_trends(lines: DataFrame) -> DataFrame:
     months = (
         lines.where(F.col("mes_doc").between(*MONTHS))
         .groupBy("ano_doc", "mes_doc")
-        .agg(fine_sum(COLLECTED).alias("total_recaudado"))
+        .agg(exact_sum(COLLECTED).alias("total_recaudado"))
     )
     year = Window.partitionBy("ano_doc")
     # A range frame, unlike lag, does not bridge a missing year.
-    prior = F.max(collected).over(Window.partitionBy("mes_doc").orderBy("ano_doc").rangeBetween(-1, -1))
+    year_before = Window.partitionBy("mes_doc").orderBy("ano_doc").rangeBetween(-1, -1)
+    prior = F.max(collected).over(year_before)
     trends = {
         "year_to_date": F.sum(collected).over(year.orderBy("mes_doc")),
         "share_of_year": percent(collected, F.sum(collected).over(year), otherwise=None),
@@ -139,9 +150,32 @@ def budget_alerts(lines: DataFrame, low: int = 50, high: int = 150) -> DataFrame
         .when(collected * 100 > budget * high, "over_collected")
         .when(collected * 100 < budget * low, "under_collected")
     )
-    units = lines.dropna(subset="sec_ejec").groupBy("sec_ejec", "ano_doc").agg(*_totals(PIM, COLLECTED))
-    judged = units.select("sec_ejec", "ano_doc", alert.alias("alert"), "fact_count", budget, collected, _rate())
-    return _as_doubles(judged.dropna(subset="alert"))
+    return _as_doubles(
+        lines.groupBy("sec_ejec", "ano_doc")
+        .agg(*_totals(PIM, COLLECTED))
+        .withColumn("alert", alert)
+        .dropna(subset=["sec_ejec", "alert"])
+        .select("sec_ejec", "ano_doc", "alert", "fact_count", budget, collected, _rate())
+    )
+
+
+DASHBOARDS = (
+    national_summary,
+    territory_rollup,
+    efficiency_ranking,
+    funding_shares,
+    monthly_trends,
+    budget_alerts,
+)
+
+
+def publish_dashboards(root: Location) -> dict[str, DataFrame]:
+    """Replace the six tables under `dashboards/` with figures from the published gold table."""
+    gold = read_published(gold_table(root))
+    return {
+        dashboard.__name__: publish(dashboard(gold), root / "dashboards" / dashboard.__name__)
+        for dashboard in DASHBOARDS
+    }
 
 
 def mart_national_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -151,7 +185,7 @@ def mart_national_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mart_territory_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """The territorial dashboard: totals from each district up to the country."""
-    return territory_rollup(located_lines(spark, input_dir))
+    return territory_rollup(located(spark, input_dir, repaired_lines))
 
 
 def mart_efficiency_ranking(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ from erario.plans.mart.refresh import STAR_MONTHS
 def check_delivery(delivery: DataFrame, known_lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Count the delivered rows that break each constraint, given the members known so far."""
     widths = {**ENTITY.widths, **FINANCIAL.widths}
+    name_widths = {name: width for name, width in widths.items() if name.endswith("_nombre")}
     checks = {
         "not_null": check_required("ano_doc", "mes_doc", "sec_ejec"),
-        "max_length": check_widths({name: n for name, n in widths.items() if name.endswith("_nombre")}),
+        "max_length": check_widths(name_widths),
         "chk_mes": check_range("mes_doc", *STAR_MONTHS, null_fails=False),
         **{f"chk_{amount}": check_not_negative(amount) for amount in AMOUNTS},
     }
@@ -32,12 +33,12 @@ def check_delivery(delivery: DataFrame, known_lines: DataFrame, registry: DataFr
         "fk_entidad": ForeignKey(["sec_ejec"], known_lines),
         "fk_financiera": ForeignKey(CLASSIFIER_CODES, known_lines),
     }
-    results = check_constraints(delivery.withColumn("ubigeo", geo_key()), "reissue_no", checks, foreign_keys)
+    keyed = delivery.withColumn("ubigeo", geo_key())
+    results = check_constraints(keyed, "reissue_no", checks, foreign_keys)
     return results.withColumnRenamed("first_id", "first_reissue_no")
 
 
 def mart_constraint_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows of later downloads that the star schema's constraints would refuse."""
-    return check_delivery(
-        read_reissues(spark, input_dir), read_revenue(spark, input_dir), read_registry(spark, input_dir)
-    )
+    delivery = read_reissues(spark, input_dir)
+    return check_delivery(delivery, read_revenue(spark, input_dir), read_registry(spark, input_dir))

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from erario.functions.numbers import execution_rate
 from erario.operators.frames import union_all, union_labelled
 from erario.operators.profile import describe, histogram
-from erario.operators.quantiles import QUARTILES, approximate_quantiles, table_quantiles, upper_fence
+from erario.operators.quantiles import (
+    QUARTILES,
+    approximate_quantiles,
+    table_quantiles,
+    upper_fence,
+)
 from erario.plans.datasets import (
     AMOUNTS,
     ANSWERS,
@@ -40,13 +45,22 @@ def revenue_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     lines = _rated_lines(spark, input_dir)
 
     def of_amounts() -> DataFrame:
-        top = table_quantiles(lines, [COLLECTED], {"p95": 0.95})[COLLECTED].p95
+        top = table_quantiles(lines, [COLLECTED], {"p95": 0.95})[COLLECTED]["p95"]
         return histogram(lines, COLLECTED, 40, 0, top)
 
-    amounts, rates = concurrently(spark, of_amounts, lambda: histogram(lines, RATE, 50, *EXECUTION_RATES))
+    def of_rates() -> DataFrame:
+        return histogram(lines, RATE, 50, *EXECUTION_RATES)
+
+    amounts, rates = concurrently(spark, of_amounts, of_rates)
     return union_labelled("measure", {COLLECTED: amounts, RATE: rates})
 
 
+def survey_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Untrimmed histograms of the two numeric answers, which show negatives and extremes."""
+    answers = read_survey(spark, input_dir)
+    return union_labelled("measure", {name: histogram(answers, name, 30) for name in ANSWERS})
+
+
 def approx_group_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """One-pass estimates of each heading's and year's quartiles, 99th percentile and fence."""
     by = ["rubro", "ano_doc"]

@@ -2,17 +2,7 @@ WITH measures AS $_measures,
 kept AS (
     SELECT *, 40 AS bins FROM measures WHERE measure = 'monto_recaudado'
     QUALIFY value BETWEEN 0 AND quantile_cont(value, 0.95) OVER ()
-    UNION ALL SELECT *, 50 FROM measures WHERE measure = 'tasa_ejecucion' AND round(value, 11) BETWEEN 0 AND 150
-), ranges AS (
-    SELECT measure, min(value) AS low, max(value) AS high, if(low = high, 1, max(bins)) AS bins,
-        avg(value) AS mean
-    FROM kept GROUP BY measure
-), edges AS (
-    SELECT measure, bin::INT AS bin, low + (high - low) * (bin - 1) / bins AS lower_edge,
-        low + (high - low) * bin / bins AS upper_edge, bin = bins AS is_last, mean
-    FROM ranges, range(1, 51) numbers(bin) WHERE bin <= bins
+    UNION ALL
+    SELECT *, 50 FROM measures WHERE measure = 'tasa_ejecucion' AND round(value, 11) BETWEEN 0 AND 150
 )
-SELECT e.measure, bin, lower_edge, upper_edge, count(value) AS row_count, mean
-FROM edges e LEFT JOIN kept k ON k.measure = e.measure
-    AND value * (1 + 1e-14) >= lower_edge AND (value * (1 + 1e-14) < upper_edge OR is_last)
-GROUP BY ALL
+SELECT * FROM $_bins

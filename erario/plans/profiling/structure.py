@@ -1,12 +1,14 @@
 """Columns, missing cells, repeats and distinct values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.columns import any_of
 from erario.functions.text import matches
 from erario.operators.frames import union_labelled
-from erario.operators.groups import duplicate_summary
+from erario.operators.groups import duplicate_summary, fingerprint
 from erario.operators.profile import (
     approximate_cardinality,
     completeness_summary,
@@ -16,23 +18,36 @@ from erario.operators.profile import (
 )
 from erario.operators.wide import packed_by_type
 from erario.plans.datasets import (
+    ATTACHED,
     BUSINESS_KEY,
+    DEPARTMENT_RANGE,
     DEPARTMENTS,
     FUNDING_SOURCES,
+    GEO_KEY_WIDTH,
     GOVERNMENT_LEVELS,
     HEAD_COUNT_PATTERN,
     HEADING_PATTERN,
     MONTHS,
+    MUNICIPALITY_TYPES,
+    PENDING,
+    PLACE_NAMES,
+    REGISTRY_YEAR,
+    RESOLUTION_FLAG,
     REVENUE_YEARS,
     ROW_NO,
     SOURCE_FILE,
+    SURVEY_CLASSES,
     SURVEY_KEY,
+    SURVEY_STATES,
+    SURVEY_YEARS,
     columns_except,
     content_columns,
     department_code,
     municipal,
     read_raw,
+    read_registry,
     read_revenue,
+    read_survey,
 )
 from erario.sources.inputs import REGISTRY_FIELDS, read_unchecked
 
@@ -60,21 +75,23 @@ def duplicate_share(spark: SparkSession, input_dir: str) -> DataFrame:
     raw = read_raw(spark, input_dir)
     lines = municipal(raw.revenue)
 
-    def shares(df: DataFrame, row: list, key: list) -> DataFrame:
-        return union_labelled("basis", {"row": duplicate_summary(df, row), "key": duplicate_summary(df, key)})
+    def shares(df: DataFrame, row: Sequence[Column], key: Sequence[str]) -> DataFrame:
+        summaries = {"row": duplicate_summary(df, row), "key": duplicate_summary(df, key)}
+        return union_labelled("basis", summaries)
 
-    whole_registry_row = packed_by_type(raw.registry, content_columns(raw.registry))
+    registry, answers = raw.registry, raw.survey
+    registry_row = packed_by_type(registry, content_columns(registry))
     datasets = {
-        "revenue": shares(lines, content_columns(lines), list(BUSINESS_KEY)),
-        "registry": shares(raw.registry, whole_registry_row, ["ubigeo"]),
-        "survey": shares(raw.survey, content_columns(raw.survey), list(SURVEY_KEY)),
+        "revenue": shares(lines, fingerprint(lines, content_columns(lines)), BUSINESS_KEY),
+        "registry": shares(registry, registry_row, ["ubigeo"]),
+        "survey": shares(answers, fingerprint(answers, content_columns(answers)), SURVEY_KEY),
     }
     return union_labelled("dataset", datasets)
 
 
 def revenue_overview(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size, period and coverage of the revenue data of each level of government."""
-    counted = {"sec_ejec": "units", "departamento_ejecutora_nombre": "departments", SOURCE_FILE: "files"}
+    counted = {"sec_ejec": "units", PLACE_NAMES[0]: "departments", SOURCE_FILE: "files"}
     listed = {"ano_doc": "years", "fuente_financiamiento": "sources"}
     levels = overview(read_revenue(spark, input_dir), "nivel_gobierno", list(counted), list(listed))
     return levels.withColumnsRenamed(counted | listed).select(
@@ -87,23 +104,59 @@ def revenue_overview(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _frequencies(df: DataFrame, catalogues: Mapping[str, Column]) -> DataFrame:
+    """Count the values of the named columns; each column's test of a `value` gives `valid`."""
+    valid = any_of((F.col("field") == name) & listed for name, listed in catalogues.items())
+    return value_counts(df, list(catalogues)).withColumn("valid", valid)
+
+
+def _one_of(catalogue: Iterable[object]) -> Column:
+    return F.col("value").isin(*map(str, catalogue))
+
+
+def _within(low: int, high: int) -> Column:
+    return F.col("value").try_cast("int").between(low, high)
+
+
 def revenue_code_frequencies(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How often each value of the revenue code columns occurs, and whether it is in its catalogue."""
-    value = F.col("value")
+    """How often each value of the revenue code columns occurs, and whether it is catalogued."""
     catalogues = {
-        "nivel_gobierno": value.isin(*GOVERNMENT_LEVELS),
-        "fuente_financiamiento": value.isin(*FUNDING_SOURCES),
-        "rubro": matches(value, HEADING_PATTERN),
-        "ano_doc": value.try_cast("int").between(*REVENUE_YEARS),
-        "mes_doc": value.try_cast("int").between(*MONTHS),
-        "departamento_ejecutora": value.isin(*DEPARTMENTS),
+        "nivel_gobierno": _one_of(GOVERNMENT_LEVELS),
+        "fuente_financiamiento": _one_of(FUNDING_SOURCES),
+        "rubro": matches("value", HEADING_PATTERN),
+        "ano_doc": _within(*REVENUE_YEARS),
+        "mes_doc": _within(*MONTHS),
+        "departamento_ejecutora": _one_of(DEPARTMENTS),
     }
-    fields = {name: F.col(name) for name in catalogues} | {"departamento_ejecutora": department_code()}
-    valid = any_of((F.col("field") == name) & listed for name, listed in catalogues.items())
-    return value_counts(read_revenue(spark, input_dir), fields).withColumn("valid", valid)
+    lines = read_revenue(spark, input_dir).withColumn("departamento_ejecutora", department_code())
+    return _frequencies(lines, catalogues)
+
+
+def registry_code_frequencies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The registry's rows by year, type, department and length of the key, each valid or not."""
+    catalogues = {
+        "anio": _one_of([REGISTRY_YEAR]),
+        "tipomuni": _one_of(MUNICIPALITY_TYPES),
+        "ccdd": _within(*DEPARTMENT_RANGE),
+        "ubigeo_length": _one_of([GEO_KEY_WIDTH]),
+    }
+    measured = read_registry(spark, input_dir).withColumn("ubigeo_length", F.length("ubigeo"))
+    return _frequencies(measured, catalogues)
+
+
+def survey_code_frequencies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The answers by year, state, class and attachment flag, each valid or not."""
+    catalogues = {
+        "ano_aplicacion": _within(*SURVEY_YEARS),
+        "estado": _one_of(SURVEY_STATES),
+        "clasificacion": _one_of(SURVEY_CLASSES),
+        RESOLUTION_FLAG: _one_of([ATTACHED, PENDING]),
+    }
+    return _frequencies(read_survey(spark, input_dir), catalogues)
 
 
 def approx_column_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
-    """A cheap first profile: the estimated distinct values of each revenue column and of the key."""
+    """A cheap first profile: the estimated distinct values of each revenue column and the key."""
     lines = read_revenue(spark, input_dir)
-    return approximate_cardinality(lines, columns_except(lines, ROW_NO), {"business_key": BUSINESS_KEY})
+    columns = columns_except(lines, ROW_NO)
+    return approximate_cardinality(lines, columns, {"business_key": BUSINESS_KEY})

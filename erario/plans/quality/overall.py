@@ -1,23 +1,13 @@
-"""Quality across the three datasets: one score each, their weak spots, and keys that do not meet."""
+"""Quality across the three datasets: a score each, their weak spots, and keys that do not meet."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.frames import union_labelled
-from erario.operators.joins import orphans
+from erario.operators.frames import union_all, union_labelled
+from erario.operators.joins import LEFT, unmatched_keys
 from erario.operators.scorecards import additive_scorecard, global_score, rank_dimensions
 from erario.operators.staging import checkpoint
-from erario.plans.datasets import (
-    ROW_NO,
-    Datasets,
-    geo_key,
-    municipal,
-    padded_geo_key,
-    read_raw,
-    read_registry,
-    read_revenue,
-    read_survey,
-)
+from erario.plans.datasets import ROW_NO, Datasets, geo_key, municipal, padded_geo_key, read_raw
 from erario.plans.quality import registry, revenue, survey
 from erario.session import concurrently
 
@@ -26,11 +16,12 @@ def _scorecards(spark: SparkSession, input_dir: str) -> DataFrame:
     def counts(scorecard: DataFrame) -> DataFrame:
         return checkpoint(scorecard.select("dimension", "total_rows", "problems"))
 
+    raw = read_raw(spark, input_dir)
     cards = concurrently(
         spark,
-        lambda: counts(additive_scorecard(revenue.rule_results(read_revenue(spark, input_dir)))),
-        lambda: counts(registry.faulty_rows_scorecard(read_registry(spark, input_dir))),
-        lambda: counts(additive_scorecard(survey.rule_results(read_survey(spark, input_dir)))),
+        lambda: counts(additive_scorecard(revenue.rule_results(raw.revenue))),
+        lambda: counts(registry.faulty_rows_scorecard(raw.registry)),
+        lambda: counts(additive_scorecard(survey.rule_results(raw.survey))),
     )
     return union_labelled("dataset", Datasets(*cards)._asdict())
 
@@ -49,20 +40,18 @@ def orphan_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """The places and units that one raw dataset uses and another never mentions."""
     raw = read_raw(spark, input_dir)
 
-    def keys(df: DataFrame, key: Column) -> DataFrame:
-        return df.select(ROW_NO, key.alias("key"))
-
-    def missing(child: DataFrame, parent: DataFrame) -> DataFrame:
-        found = orphans(child, parent, ["key"], ROW_NO).withColumn("key", F.col("key").cast("string"))
-        return found.toDF("key_value", "row_count", "first_row_no")
-
-    lines = municipal(raw.revenue)
-    used_places, known_places = keys(lines, geo_key()), keys(raw.registry, padded_geo_key())
-    collecting, answering = keys(lines, F.col("sec_ejec")), keys(raw.survey, F.col("sec_ejec"))
-    links = {
-        "revenue_to_registry": missing(used_places, known_places),
-        "registry_to_revenue": missing(known_places, used_places),
-        "survey_to_revenue": missing(answering, collecting),
-        "revenue_to_survey": missing(collecting, answering),
-    }
-    return union_labelled("link", links)
+    def unmatched(revenue_key: Column, other: str, other_key: Column) -> DataFrame:
+        lines = municipal(raw.revenue).select(revenue_key.alias("key"), ROW_NO)
+        others = getattr(raw, other).select(other_key.alias("key"), ROW_NO)
+        link = F.when(F.col("side") == LEFT, f"revenue_to_{other}").otherwise(f"{other}_to_revenue")
+        return unmatched_keys(lines, others, ["key"], ROW_NO).select(
+            link.alias("link"),
+            F.col("key").cast("string").alias("key_value"),
+            "row_count",
+            F.col("first_id").alias("first_row_no"),
+        )
+
+    unit = F.col("sec_ejec")
+    return union_all(
+        [unmatched(geo_key(), "registry", padded_geo_key()), unmatched(unit, "survey", unit)]
+    )

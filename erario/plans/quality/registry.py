@@ -43,7 +43,7 @@ from erario.operators.wide import (
     check_none_negative,
     check_totals,
     negative_scan,
-    null_cells,
+    null_cells_in_row,
     packed_by_type,
     total_mismatches,
 )
@@ -98,7 +98,9 @@ def additive_rules(raw: DataFrame) -> list[Rule | TableRule]:
     """The rules on keys, codes, types, names, year and indicators whose counts are added up."""
     key = padded_geo_key()
     expected_type = F.when(F.col("ccdi") == 1, PROVINCIAL).otherwise(DISTRICT)
-    stray_code = any_of(check_range(code, *ends, null_fails=False) for code, ends in CODE_RANGES.items())
+    stray_code = any_of(
+        check_range(code, *ends, null_fails=False) for code, ends in CODE_RANGES.items()
+    )
     bad_name = any_of(check_format(strip(name), PLACE_NAME_PATTERN) for name in REGISTRY_NAMES)
     identity = ["anio", "tipomuni", *map(blank_to_null, (*STORED_KEYS, *REGISTRY_NAMES))]
     return [
@@ -131,7 +133,7 @@ def _row_rules(raw: DataFrame) -> list[Rule]:
     head_counts = numeric_indicators(raw, HEAD_COUNT_PATTERN)
     wide_code = any_of(check_range(code, 0, 99, null_fails=True) for code in REGISTRY_CODES)
     return [
-        Rule("any_null", COMPLETENESS, null_cells(raw.columns) > 0),
+        Rule("any_null", COMPLETENESS, null_cells_in_row(raw) > 0),
         Rule("year_value", ACCURACY, _wrong_year()),
         Rule("type_range", ACCURACY, _wrong_type()),
         Rule("codes_unreadable", ACCURACY, check_required(*REGISTRY_CODES) | unreadable_key),
@@ -149,10 +151,16 @@ def _row_rules(raw: DataFrame) -> list[Rule]:
 
 def faulty_rows_scorecard(raw: DataFrame) -> DataFrame:
     """The eight dimensions, each counting a faulty row once."""
+    # The wide rows are reduced to their verdicts before they meet the repeated keys.
+    row_rules = _row_rules(raw)
+    verdicts = raw.select("ubigeo", *(rule.violation.alias(rule.name) for rule in row_rules))
     repeated = F.col("key_rows") > 1
-    repeats = [Rule("ubigeo_repeat", INTEGRITY, repeated), Rule("key_repeat", UNIQUENESS, repeated)]
-    sizes = with_group_size(raw.select(ROW_NO, "ubigeo"), ["ubigeo"], "key_rows").drop("ubigeo")
-    return distinct_scorecard(raw.join(sizes, ROW_NO), [*_row_rules(raw), *repeats])
+    rules = [
+        *(replace(rule, violation=F.col(rule.name)) for rule in row_rules),
+        Rule("ubigeo_repeat", INTEGRITY, repeated),
+        Rule("key_repeat", UNIQUENESS, repeated),
+    ]
+    return distinct_scorecard(with_group_size(verdicts, ["ubigeo"], "key_rows"), rules)
 
 
 def worst_filled_columns(raw: DataFrame, count: int = WORST_COLUMNS) -> DataFrame:
@@ -176,12 +184,13 @@ def registry_extra_rule_results(spark: SparkSession, input_dir: str) -> DataFram
     """The counts of the further registry rules, which the additive scorecard leaves out."""
     raw = read_registry(spark, input_dir)
     scored = {rule.name for rule in additive_rules(raw)}
+    conflicts = {
+        "departamento_codes": dependency_conflicts(raw, ["departamento"], "ccdd"),
+        "provincia_codes": dependency_conflicts(raw, ["provincia"], "ccpp"),
+    }
     rules = [
         *(rule for rule in _row_rules(raw) if rule.name not in scored),
-        *(
-            TableRule(f"{name}_codes", CONSISTENCY, dependency_conflicts(raw, [name], code), unit="names")
-            for name, code in (("departamento", "ccdd"), ("provincia", "ccpp"))
-        ),
+        *(TableRule(name, CONSISTENCY, found, unit="names") for name, found in conflicts.items()),
         Rule("idmunici_positive", INTEGRITY, check_positive(to_number(strip("idmunici")))),
         Rule("type_unknown", REASONABLENESS, check_allowed("tipomuni", MUNICIPALITY_TYPES)),
         Rule("year_future", TIMELINESS, F.col("anio") > REGISTRY_YEAR),
@@ -198,7 +207,9 @@ def registry_null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return worst.select("column_name", "rank", "missing_count", "percent", "severity")
 
 
-def registry_quality_scorecard(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def registry_quality_scorecard(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Add up the registry's rule counts by dimension, and save each rule's own count.
 
     Completeness has one rule for each of the twenty worst-filled columns.
@@ -216,7 +227,8 @@ def registry_quality_scorecard(spark: SparkSession, input_dir: str, root: str |
     )
     results = union_all([column_results, evaluate_rules(raw, additive_rules(raw))])
     saved = save_report(results, output_root(spark, root), "registry_rules")
-    return additive_scorecard(saved).select("dimension", "total_rows", "problems", "percent", "rules_fired")
+    scorecard = additive_scorecard(saved)
+    return scorecard.select("dimension", "total_rows", "problems", "percent", "rules_fired")
 
 
 def registry_distinct_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from erario.operators.checks import (
     check_required,
 )
 from erario.operators.frames import union_labelled
-from erario.operators.groups import dependency_conflicts, number_repeats, with_group_size
+from erario.operators.groups import dependency_conflicts, fingerprint, number_repeats, repeated_keys
+from erario.operators.joins import lookup_join
 from erario.operators.periods import period_coverage
 from erario.operators.profile import missing_profile
 from erario.operators.quantiles import table_quantiles
@@ -49,6 +50,7 @@ from erario.operators.scorecards import (
     additive_scorecard,
     scorecard_matrix,
 )
+from erario.operators.staging import lookup_table, stage
 from erario.plans.datasets import (
     AMOUNTS,
     BUSINESS_KEY,
@@ -76,6 +78,7 @@ from erario.plans.datasets import (
     read_revenue,
 )
 from erario.plans.reports import save_report
+from erario.session import concurrently
 from erario.sources.folders import output_root
 
 # The columns in which a single null is grave: the critical ones, and the codes and names of
@@ -95,14 +98,24 @@ YEARLY_KEY = ("ano_doc", "sec_ejec", "rubro", "generica", "especifica_det")
 NAMED_CODES = ("fuente_financiamiento", "rubro")
 
 
+def null_rules(columns: Sequence[str]) -> list[Rule]:
+    """A rule for the nulls of each column."""
+    severities = {name: HIGH if name in ESSENTIAL_COLUMNS else LOW for name in columns}
+    return [
+        Rule(f"{name}_null", COMPLETENESS, check_required(name), severity)
+        for name, severity in severities.items()
+    ]
+
+
 def accuracy_rules() -> list[Rule]:
     """Amounts that are negative or contradict one another."""
+    doubled = check_compare(COLLECTED, PIM, 2, where=F.col(PIM) > 0)
     return [
         Rule("pia_negativos", ACCURACY, check_not_negative(PIA), HIGH),
         Rule("pim_negativos", ACCURACY, check_not_negative(PIM), HIGH),
         Rule("recaudado_negativos", ACCURACY, check_not_negative(COLLECTED), HIGH),
         Rule("pim_menor_pia", ACCURACY, check_compare(PIA, PIM, where=F.col(PIA) > 0)),
-        Rule("recaudado_mayor_2xpim", ACCURACY, check_compare(COLLECTED, PIM, 2, where=F.col(PIM) > 0)),
+        Rule("recaudado_mayor_2xpim", ACCURACY, doubled),
     ]
 
 
@@ -111,7 +124,7 @@ def amount_rules(lines: DataFrame) -> list[Rule]:
     top = table_quantiles(lines, [PIM, COLLECTED], {"p99": 0.99})
 
     def extreme(amount: str) -> Column:
-        return check_compare(amount, F.lit(top[amount].p99))
+        return check_compare(amount, F.lit(top[amount]["p99"]))
 
     return [
         *accuracy_rules(),
@@ -157,12 +170,15 @@ def _conflicts(lines: DataFrame, code: str) -> DataFrame:
 def rule_results(raw: DataFrame, extras: bool = False) -> DataFrame:
     """The count of every scored rule, and with `extras` of the stricter, unscored ones too."""
     lines = municipal(raw)
-    years = _coverage(lines)
+    years, on_amounts, on_fields = concurrently(
+        raw.sparkSession, lambda: _coverage(lines), lambda: amount_rules(lines), field_rules
+    )
     level = _level_rule()
+    whole_line = fingerprint(lines, content_columns(lines))
     rules = [
-        *(Rule(f"{name}_null", COMPLETENESS, check_required(name), HIGH) for name in CRITICAL_COLUMNS),
-        *amount_rules(lines),
-        *field_rules(),
+        *null_rules(CRITICAL_COLUMNS),
+        *on_amounts,
+        *on_fields,
         TableRule(level.name, level.dimension, raw.where(level.violation)),
         *(
             TableRule(f"inconsist_{code}", CONSISTENCY, _conflicts(lines, code), unit="codes")
@@ -170,7 +186,7 @@ def rule_results(raw: DataFrame, extras: bool = False) -> DataFrame:
         ),
         TableRule("anios_faltantes", TIMELINESS, years.where("missing"), unit="years"),
         TableRule("anios_incompletos", TIMELINESS, years.where("incomplete"), unit="years"),
-        repeat_rule("duplicados_exactos", UNIQUENESS, lines, content_columns(lines)),
+        repeat_rule("duplicados_exactos", UNIQUENESS, lines, whole_line),
         repeat_rule("duplicados_clave_negocio", UNIQUENESS, lines, BUSINESS_KEY),
     ]
     if extras:
@@ -187,7 +203,9 @@ def rule_results(raw: DataFrame, extras: bool = False) -> DataFrame:
     return evaluate_rules(lines, rules)
 
 
-def revenue_quality_scorecard(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def revenue_quality_scorecard(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Grade municipal revenue on the eight dimensions, and save each rule's own count."""
     results = rule_results(read_revenue(spark, input_dir))
     saved = save_report(results, output_root(spark, root), "revenue_rules")
@@ -234,7 +252,8 @@ def revenue_name_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The funding source and heading codes that appear under more than one name."""
     lines = read_municipal_revenue(spark, input_dir)
     columns = ("code", "name_count", "row_count", "top_name", "other_rows")
-    return union_labelled("code_column", {code: _conflicts(lines, code).toDF(*columns) for code in NAMED_CODES})
+    conflicts = {code: _conflicts(lines, code).toDF(*columns) for code in NAMED_CODES}
+    return union_labelled("code_column", conflicts)
 
 
 def revenue_period_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -245,15 +264,17 @@ def revenue_period_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def revenue_duplicate_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each municipal line that shares its business key; `copy_rows` tells exact copies apart."""
     lines = read_municipal_revenue(spark, input_dir)
-    sized = with_group_size(lines, content_columns(lines), "copy_rows")
-    copies = sized.where(F.col("copy_rows") > 1).select(ROW_NO, "copy_rows")
-    repeats = number_repeats(lines.select(ROW_NO, *BUSINESS_KEY), BUSINESS_KEY, ROW_NO)
-    return repeats.join(copies, ROW_NO, "left").select(
+    key, whole_line = ["key_1", "key_2"], ["line_1", "line_2"]
+    hashes = [*fingerprint(lines, BUSINESS_KEY), *fingerprint(lines, content_columns(lines))]
+    hashed = stage(lines.select(ROW_NO, *hashes).toDF(ROW_NO, *key, *whole_line))
+    repeats = number_repeats(hashed, key, ROW_NO)
+    copies = repeated_keys(hashed, whole_line)
+    return lookup_join(repeats, copies, whole_line, validate=False).select(
         ROW_NO,
         "key_rows",
         F.col("first_id").alias("first_row_no"),
         "occurrence",
-        F.coalesce("copy_rows", F.lit(1)).alias("copy_rows"),
+        F.coalesce("row_count", F.lit(1)).alias("copy_rows"),
     )
 
 
@@ -266,42 +287,50 @@ def revenue_rule_report(
     the essential columns, where it is always high.
     """
     lines = read_municipal_revenue(spark, input_dir)
-    null_rules = [
-        Rule(f"{name}_null", COMPLETENESS, check_required(name), HIGH if name in ESSENTIAL_COLUMNS else LOW)
-        for name in map(str.lower, columns_except(lines, ROW_NO))
-    ]
-    rules = [*null_rules, *accuracy_rules(), *extra_rules]
+    on_nulls = null_rules([name.lower() for name in columns_except(lines, ROW_NO)])
+    rules = [*on_nulls, *accuracy_rules(), *extra_rules]
     firsts = (
         sample_violations(lines, rules, ROW_NO, samples)
         .groupBy("rule")
         .agg(F.sort_array(F.collect_list(ROW_NO)).alias("sample_row_nos"))
     )
-    by_share = F.col("rule").isin([rule.name for rule in null_rules if rule.severity == LOW])
+    by_share = F.col("rule").isin([rule.name for rule in on_nulls if rule.severity == LOW])
     severity = F.when(by_share, band("percent", MISSING_SEVERITY)).otherwise(F.col("severity"))
     return (
         evaluate_rules(lines, rules)
         .join(firsts, "rule")
-        .select("rule", "dimension", severity.alias("severity"), "problems", "percent", "sample_row_nos")
+        .withColumn("severity", severity)
+        .select("rule", "dimension", "severity", "problems", "percent", "sample_row_nos")
     )
 
 
+def revenue_violation_samples(spark: SparkSession, input_dir: str, samples: int = 10) -> DataFrame:
+    """The first municipal lines that break each amount or field rule, whole, for review by hand."""
+    lines = read_municipal_revenue(spark, input_dir)
+    firsts = sample_violations(lines, [*amount_rules(lines), *field_rules()], ROW_NO, samples)
+    whole = lines.join(lookup_table(firsts), ROW_NO)
+    return whole.select("rule", "dimension", "place", *lines.columns)
+
+
 def revenue_quality_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The numbers of a heat map: the percentage of each source file's lines faulty in each dimension."""
+    """A heat map's numbers: the percentage of each source file's lines faulty in each dimension."""
     lines = read_municipal_revenue(spark, input_dir)
-    incomplete = Rule("critical_nulls", COMPLETENESS, check_required(*CRITICAL_COLUMNS))
-    matrix = scorecard_matrix(lines, [incomplete, *amount_rules(lines), *field_rules()], SOURCE_FILE)
+    rules = [*null_rules(CRITICAL_COLUMNS), *amount_rules(lines), *field_rules()]
+    matrix = scorecard_matrix(lines, rules, SOURCE_FILE)
 
     # A key that occurs once has one file, so counting those keys needs no join back to the lines.
+    file_id = F.xxhash64(SOURCE_FILE)
     lone_lines = (
         lines.groupBy(*BUSINESS_KEY)
-        .agg(F.count("*").alias("key_rows"), F.max(SOURCE_FILE).alias("file"))
+        .agg(F.count("*").alias("key_rows"), F.max(file_id).alias("file_id"))
         .where(F.col("key_rows") == 1)
-        .groupBy("file")
+        .groupBy("file_id")
         .agg(F.count("*").alias("lone_rows"))
     )
-    repeated = F.col("total_rows") - F.coalesce("lone_rows", F.lit(0))
+    repeated = F.col("total_rows") - F.zeroifnull("lone_rows")
     return (
-        matrix.join(lone_lines, F.col(SOURCE_FILE).eqNullSafe(F.col("file")), "left")
+        matrix.withColumn("file_id", file_id)
+        .join(lone_lines, "file_id", "left")
         .withColumn(UNIQUENESS, percent(repeated, "total_rows"))
         .select(*matrix.columns)
     )

@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.columns import any_of
 from erario.functions.dates import parse_timestamp
+from erario.functions.numbers import band, percent
 from erario.operators.checks import (
     check_allowed,
     check_compare,
@@ -20,6 +21,8 @@ from erario.operators.checks import (
     check_range,
     check_required,
 )
+from erario.operators.groups import fingerprint
+from erario.operators.profile import missing_profile
 from erario.operators.quantiles import table_quantiles
 from erario.operators.rules import (
     ACCURACY,
@@ -36,14 +39,15 @@ from erario.operators.rules import (
     list_violations,
     repeat_rule,
 )
-from erario.operators.scorecards import additive_scorecard
-from erario.functions.numbers import percent
+from erario.operators.scorecards import MISSING_SEVERITY, additive_scorecard
 from erario.plans.datasets import (
+    ACTIVE,
     ANSWERS,
     ATTACHED,
     PENDING,
     RESOLUTION_FLAG,
     ROW_NO,
+    SURVEY_CLASSES,
     SURVEY_KEY,
     SURVEY_MIRRORS,
     SURVEY_YEARS,
@@ -54,12 +58,10 @@ from erario.plans.reports import save_report
 from erario.sources.folders import output_root
 
 # What diagnosis expects: the campaign's year, the years that may be reported on, the largest
-# believable answer, the active state, the classes and the form of a contact address.
+# believable answer and the form of a contact address.
 CAMPAIGN_YEAR = 2022
 STATISTICS_YEARS = (2000, 2030)
 LARGEST_ANSWER = 1_000_000
-ACTIVE = "A"
-CLASSES = ("A", "B", "C", "D", "E")
 EMAIL_PATTERN = r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}"
 
 IDS = ("sec_ejec", "formulario_id", "pregunta_id", "respuesta_id")
@@ -80,52 +82,64 @@ def with_dates(raw: DataFrame) -> DataFrame:
 
 def value_rules() -> list[Rule]:
     """Wrong years, ids, answers, states, addresses and mirror columns."""
+    reported_ahead = check_compare("ano_estadistica", "ano_aplicacion")
+    misdescribed = check_equal("ano_estadistica", "ano_estadistica_desc")
+    stray_year = check_range("ano_estadistica", *STATISTICS_YEARS, null_fails=True)
     unknown_flag = check_allowed(RESOLUTION_FLAG, [ATTACHED, PENDING])
     mirrors_differ = any_of(check_equal(*pair) for pair in SURVEY_MIRRORS.items())
-    extreme = any_of(check_range(name, -LARGEST_ANSWER, LARGEST_ANSWER, null_fails=False) for name in ANSWERS)
-    inactive = any_of(check_allowed(name, [ACTIVE]) for name in ("estado_registro", "estado_registro_1"))
-    unknown_state = check_allowed("estado", [ACTIVE]) | check_allowed("clasificacion", CLASSES)
+    extreme = any_of(F.abs(name) > LARGEST_ANSWER for name in ANSWERS)
+    record_states = ("estado_registro", "estado_registro_1")
+    inactive = any_of(check_allowed(name, [ACTIVE]) for name in record_states)
+    unknown_class = check_allowed("clasificacion", SURVEY_CLASSES)
+    unknown_state = check_allowed("estado", [ACTIVE])
     return [
         Rule("application_year", ACCURACY, check_allowed("ano_aplicacion", [CAMPAIGN_YEAR])),
         Rule("statistics_month", ACCURACY, check_range("mes_estadistica", 1, 12, null_fails=True)),
-        Rule("statistics_ahead", ACCURACY, check_compare("ano_estadistica", "ano_aplicacion"), scored=False),
+        Rule("statistics_ahead", ACCURACY, reported_ahead, scored=False),
         Rule("negative_answer", ACCURACY, check_not_negative(*ANSWERS)),
-        Rule("year_description", CONSISTENCY, check_equal("ano_estadistica", "ano_estadistica_desc")),
+        Rule("year_description", CONSISTENCY, misdescribed),
         Rule("flag_undefined", CONSISTENCY, unknown_flag),
         Rule("mirror_mismatch", CONSISTENCY, mirrors_differ, scored=False),
         Rule("bad_id", INTEGRITY, check_positive(*IDS)),
-        Rule("statistics_year", REASONABLENESS, check_range("ano_estadistica", *STATISTICS_YEARS, null_fails=True)),
+        Rule("statistics_year", REASONABLENESS, stray_year),
         Rule("bad_period", REASONABLENESS, check_positive("periodo")),
         Rule("extreme_answer", REASONABLENESS, extreme),
         Rule("flag_invalid", VALIDITY, unknown_flag),
         Rule("record_state", VALIDITY, inactive),
-        Rule("state_class", VALIDITY, unknown_state, scored=False),
+        Rule("state_class", VALIDITY, unknown_state | unknown_class, scored=False),
         Rule("bad_email", VALIDITY, check_format(F.lower("correo"), EMAIL_PATTERN, optional=True)),
     ]
 
 
 def date_rules() -> list[Rule]:
-    """Dates of `with_dates` that are unreadable, out of order or at odds with the attachment flag."""
+    """Dates of `with_dates` that are unreadable, out of order or at odds with the flag."""
     attached, dated = F.col(RESOLUTION_FLAG) == ATTACHED, F.col("resolved").isNotNull()
-    years = ("ano_estadistica", "ano_aplicacion")
+
+    def misplaced(date: str) -> Column:
+        return check_date_window(date, "ano_estadistica", "ano_aplicacion")
+
     return [
         Rule("flag_without_date", CONSISTENCY, check_implies(attached, dated)),
         Rule("date_without_flag", CONSISTENCY, check_implies(dated, attached)),
         Rule("creation_unreadable", TIMELINESS, check_required("created")),
         Rule("answer_before_creation", TIMELINESS, check_event_order("created", "answered")),
         Rule("resolution_before_creation", TIMELINESS, check_event_order("created", "resolved")),
-        Rule("creation_outside_window", TIMELINESS, check_date_window("created", *years), scored=False),
-        Rule("resolution_outside_window", TIMELINESS, check_date_window("resolved", *years), scored=False),
+        Rule("creation_outside_window", TIMELINESS, misplaced("created"), scored=False),
+        Rule("resolution_outside_window", TIMELINESS, misplaced("resolved"), scored=False),
     ]
 
 
 def _standard_rules(raw: DataFrame) -> list[Rule | TableRule]:
-    missing = [
-        Rule(f"{name}_missing", COMPLETENESS, check_required(name, blank_fails=kind == "string"), unit="cells")
-        for name, kind in raw.drop(ROW_NO).dtypes
+    def missing(name: str, kind: str) -> Rule:
+        unfilled = check_required(name, blank_fails=kind == "string")
+        return Rule(f"{name}_missing", COMPLETENESS, unfilled, unit="cells")
+
+    return [
+        *(missing(name, kind) for name, kind in raw.drop(ROW_NO).dtypes),
+        *value_rules(),
+        *date_rules(),
+        repeat_rule("exact_copies", UNIQUENESS, raw, fingerprint(raw, content_columns(raw))),
     ]
-    copies = repeat_rule("exact_copies", UNIQUENESS, raw, content_columns(raw))
-    return [*missing, *value_rules(), *date_rules(), copies]
 
 
 def _refiled(raw: DataFrame) -> TableRule:
@@ -134,13 +148,14 @@ def _refiled(raw: DataFrame) -> TableRule:
 
 def _stricter_rules(raw: DataFrame, as_of_year: int) -> list[Rule | TableRule]:
     top = table_quantiles(raw, ANSWERS, {"p99": 0.99})
+    extremes = {name: check_compare(name, F.lit(top[name]["p99"])) for name in ANSWERS}
     pending, undated = F.col(RESOLUTION_FLAG) == PENDING, F.col("resolved").isNull()
     option_key = ("sec_ejec", "formulario_id_1", "pregunta_id", "respuesta_id")
     rules = [
         Rule("bad_question", ACCURACY, check_positive("pregunta_id")),
         Rule("pending_with_date", CONSISTENCY, check_implies(pending, undated)),
         Rule("bad_id_or_mirror", INTEGRITY, check_positive(*IDS, "sec_ejec_1", "formulario_id_1")),
-        *(Rule(f"{name}_top", REASONABLENESS, check_compare(name, F.lit(top[name].p99))) for name in ANSWERS),
+        *(Rule(f"{name}_top", REASONABLENESS, extreme) for name, extreme in extremes.items()),
         Rule("future_year", TIMELINESS, F.col("ano_aplicacion") > as_of_year),
         Rule("stale_year", TIMELINESS, F.col("ano_aplicacion") < SURVEY_YEARS[0]),
         repeat_rule("repeated_option", UNIQUENESS, raw, option_key),
@@ -154,7 +169,9 @@ def rule_results(raw: DataFrame) -> DataFrame:
     return evaluate_rules(with_dates(raw), _standard_rules(raw))
 
 
-def survey_quality_scorecard(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def survey_quality_scorecard(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Add up the answers' rule counts by dimension, and save each count, unscored ones too."""
     raw = read_survey(spark, input_dir)
     results = evaluate_rules(with_dates(raw), [*_standard_rules(raw), _refiled(raw)])
@@ -163,7 +180,9 @@ def survey_quality_scorecard(spark: SparkSession, input_dir: str, root: str | No
     return additive_scorecard(saved).select("dimension", "total_rows", "problems", share)
 
 
-def survey_rule_results(spark: SparkSession, input_dir: str, as_of_year: int = SURVEY_YEARS[1]) -> DataFrame:
+def survey_rule_results(
+    spark: SparkSession, input_dir: str, as_of_year: int = SURVEY_YEARS[1]
+) -> DataFrame:
     """The count of each questionnaire rule, including the stricter ones that are not scored.
 
     A year after `as_of_year` lies in the future; no rule reads the clock.
@@ -173,9 +192,23 @@ def survey_rule_results(spark: SparkSession, input_dir: str, as_of_year: int = S
     return evaluate_rules(with_dates(raw), rules).drop("severity")
 
 
+def survey_null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The nulls and blanks of each questionnaire column, graded by their joint share."""
+    raw = read_survey(spark, input_dir)
+    share = percent(F.col("null_count") + F.col("blank_count"), "total_rows")
+    return missing_profile(raw, content_columns(raw)).select(
+        "column_name",
+        "null_count",
+        "blank_count",
+        share.alias("percent"),
+        band(share, MISSING_SEVERITY).alias("severity"),
+    )
+
+
 def survey_value_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each answer with a wrong year, id, value, state, address or mirror, once per rule."""
-    return list_violations(read_survey(spark, input_dir), value_rules(), [ROW_NO]).drop("severity", "unit")
+    answers = read_survey(spark, input_dir)
+    return list_violations(answers, value_rules(), [ROW_NO]).drop("severity", "unit")
 
 
 def survey_date_violations(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.functions.columns import ColumnOrName
 from erario.functions.numbers import MONEY, percent, to_cents
 from erario.operators.cleaning import Cleaning, audit_log, audit_summary, step_report
 from erario.operators.frames import union_labelled
+from erario.operators.groups import fingerprint
 from erario.operators.staging import checkpoint
 from erario.plans.datasets import (
     BUSINESS_KEY,
@@ -78,7 +80,9 @@ def revenue_row_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _collapse(lines: DataFrame, keys: Sequence[str], outcome: str, earlier: Sequence[str]) -> DataFrame:
+def _collapse(
+    lines: DataFrame, keys: Sequence[ColumnOrName], outcome: str, earlier: Sequence[str]
+) -> DataFrame:
     """Keep each group's first line, and book the number and money of the others to `outcome`."""
     kept_money = F.min_by("kept_money", ROW_NO)
     carried = [f"{name}_{part}" for name in earlier for part in ("rows", "money")]
@@ -98,9 +102,10 @@ def revenue_dedup_loss(spark: SparkSession, input_dir: str) -> DataFrame:
     codes, or a `finer_line`: real money that the key is too coarse to tell apart.
     """
     raw = read_municipal_revenue(spark, input_dir)
+    finer_key = [*BUSINESS_KEY, *FINER_CODES]
     grains = {
-        "copy": content_columns(raw),
-        "conflict": [*BUSINESS_KEY, *FINER_CODES],
+        "copy": [*finer_key, *fingerprint(raw, content_columns(raw))],
+        "conflict": finer_key,
         "finer_line": BUSINESS_KEY,
     }
     lines = raw.withColumn("kept_money", to_cents(F.zeroifnull(COLLECTED)))

@@ -1,11 +1,12 @@
 """Each raw dataset beside its three cleaned versions: rows lost, defects left and a score."""
 
-from collections.abc import Mapping, Sequence
-from types import ModuleType
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from erario.operators.checks import check_not_negative, check_range
+from erario.operators.cleaning import Cleaning
 from erario.operators.scorecards import compare_versions
 from erario.operators.wide import null_cells
 from erario.plans.datasets import (
@@ -25,19 +26,19 @@ from erario.plans.datasets import (
 from erario.plans.silver import registry, revenue, survey
 from erario.session import concurrently
 
+TIER_NAMES = ("Simple", "Intermedio", "Avanzado")
+
 
 def _compare_tiers(
-    raw: DataFrame, tiers: ModuleType, keys: Sequence[str], defects: Mapping[str, Column]
+    raw: DataFrame,
+    tiers: Sequence[Callable[[DataFrame], Cleaning]],
+    keys: Sequence[str],
+    defects: Mapping[str, Column],
 ) -> DataFrame:
-    simple, repaired, audited = concurrently(
-        raw.sparkSession,
-        lambda: tiers.clean_simple(raw).rows,
-        lambda: tiers.clean_repair(raw).rows,
-        lambda: tiers.clean_audited(raw).rows,
-    )
-    versions = {"Original": raw, "Simple": simple, "Intermedio": repaired, "Avanzado": audited}
+    cleanings = concurrently(raw.sparkSession, *(partial(tier, raw) for tier in tiers))
+    cleaned = {name: done.rows for name, done in zip(TIER_NAMES, cleanings, strict=True)}
     nulls, *others = defects
-    return compare_versions(versions, keys, defects).select(
+    return compare_versions({"Original": raw, **cleaned}, keys, defects).select(
         "version", "row_count", "loss_percent", nulls, "duplicates", *others, "score", "grade"
     )
 
@@ -50,7 +51,9 @@ def revenue_tier_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
         "negative_pim": check_not_negative(PIM),
         "negative_recaudado": check_not_negative(COLLECTED),
     }
-    return _compare_tiers(read_municipal_revenue(spark, input_dir), revenue, BUSINESS_KEY, defects)
+    repair = partial(revenue.clean_repair, flags=False)
+    tiers = (revenue.clean_simple, repair, revenue.clean_audited)
+    return _compare_tiers(read_municipal_revenue(spark, input_dir), tiers, BUSINESS_KEY, defects)
 
 
 def registry_tier_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,7 +64,8 @@ def registry_tier_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
         "invalid_tipomuni": registry.invalid_type(),
     }
     raw = read_registry(spark, input_dir).select(*registry.IDENTITY)
-    return _compare_tiers(raw, registry, ["ubigeo"], defects)
+    tiers = (registry.clean_simple, registry.clean_repair, registry.clean_audited)
+    return _compare_tiers(raw, tiers, ["ubigeo"], defects)
 
 
 def survey_tier_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,4 +77,5 @@ def survey_tier_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
         "negative_entero": check_not_negative(INTEGER_ANSWER),
         "invalid_years": check_range("ano_aplicacion", *SURVEY_YEARS, null_fails=False),
     }
-    return _compare_tiers(raw, survey, SURVEY_KEY, defects)
+    tiers = (survey.clean_simple, partial(survey.clean_repair, flags=False), survey.clean_audited)
+    return _compare_tiers(raw, tiers, SURVEY_KEY, defects)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from erario.operators.cleaning import Cleaning, step_report
 from erario.plans.reports import save_checks, save_report
 from erario.session import concurrently
-from erario.sources.folders import Location
+from erario.sources.folders import Location, output_root
 from erario.sources.tables import publish
 
+Verification = Callable[[DataFrame], DataFrame]
+
 
 def silver_table(root: Location, name: str) -> Location:
     """Where a silver table, such as `revenue_repair`, is published."""
@@ -17,26 +19,29 @@ def silver_table(root: Location, name: str) -> Location:
 
 
 def publish_silver(
-    rows: DataFrame,
     cleaning: Cleaning,
-    root: Location,
+    root: str | None,
     name: str,
-    verify: Callable[[DataFrame], DataFrame] | None = None,
+    verify: Verification | None = None,
     partition_by: Sequence[str] = (),
+    rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace a silver table with `rows`, and return it as stored.
+    """Replace a silver table with `rows`, by default the cleaning's own; return it as stored.
 
     What each step did goes to the report `<name>_audit`. `verify` recounts defects in the stored
     table, for the report `<name>_checks`; a failed check is logged and stops nothing.
     """
+    rows = cleaning.rows if rows is None else rows
+    folder = output_root(rows.sparkSession, root)
 
     def write() -> DataFrame:
-        stored = publish(rows, silver_table(root, name), partition_by)
+        stored = publish(rows, silver_table(folder, name), partition_by)
         if verify:
-            save_checks(verify(stored), root, f"{name}_checks")
+            save_checks(verify(stored), folder, f"{name}_checks")
         return stored
 
     def account() -> DataFrame:
-        return save_report(step_report(cleaning), root, f"{name}_audit")
+        return save_report(step_report(cleaning), folder, f"{name}_audit")
 
-    return concurrently(root.spark, write, account)[0]
+    stored, _ = concurrently(folder.spark, write, account)
+    return stored

@@ -7,7 +7,6 @@ the identifying columns alone, and the indicators are joined back only to be sto
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from erario.operators import repairs
 from erario.operators.checks import (
@@ -17,7 +16,7 @@ from erario.operators.checks import (
     check_range,
     check_required,
 )
-from erario.operators.cleaning import Cleaning, clean
+from erario.operators.cleaning import Cleaning, Step, clean
 from erario.operators.rules import (
     ACCURACY,
     COMPLETENESS,
@@ -42,8 +41,7 @@ from erario.plans.datasets import (
     padded_geo_key,
     read_registry,
 )
-from erario.plans.silver.publishing import publish_silver
-from erario.sources.folders import Location, output_root
+from erario.plans.silver.publishing import Verification, publish_silver
 from erario.sources.inputs import REGISTRY_FIELDS
 
 IDENTITY = (ROW_NO, *REGISTRY_FIELDS)
@@ -73,9 +71,15 @@ def clean_simple(raw: DataFrame) -> Cleaning:
     return clean(raw.select(*IDENTITY), steps)
 
 
+def _keep_census_year() -> Step:
+    wrong_year = check_allowed("anio", [REGISTRY_YEAR])
+    return repairs.drop_invalid(f"anio_diferente_{REGISTRY_YEAR}", TIMELINESS, wrong_year)
+
+
 def clean_repair(raw: DataFrame) -> Cleaning:
     """Repair names, keys and types. A well-formed key stays even where its codes disagree."""
     composed = geo_key(REGISTRY_CODES)
+    unknown_department = check_range("ccdd", *DEPARTMENT_RANGE, null_fails=True)
     steps = [
         repairs.derive(ubigeo=padded_geo_key()),
         repairs.fill_mode(*REGISTRY_NAMES),
@@ -84,10 +88,8 @@ def clean_repair(raw: DataFrame) -> Cleaning:
         repairs.standardize(*REGISTRY_NAMES),
         repairs.log_only("Ubigeo_vs_codigos", CONSISTENCY, check_equal("ubigeo", composed)),
         repairs.dedup_keys("duplicados_ubigeo", ["ubigeo"], ROW_NO),
-        repairs.drop_invalid(
-            "ccdd_fuera_rango", INTEGRITY, check_range("ccdd", *DEPARTMENT_RANGE, null_fails=True)
-        ),
-        repairs.drop_invalid("anio_diferente_2022", TIMELINESS, check_allowed("anio", [REGISTRY_YEAR])),
+        repairs.drop_invalid("ccdd_fuera_rango", INTEGRITY, unknown_department),
+        _keep_census_year(),
     ]
     return clean(raw.select(*IDENTITY), steps)
 
@@ -95,27 +97,25 @@ def clean_repair(raw: DataFrame) -> Cleaning:
 def clean_audited(raw: DataFrame) -> Cleaning:
     """Clean strictly, forcing every geo key to agree with its codes."""
     composed = geo_key(REGISTRY_CODES)
+    disagrees = check_equal("ubigeo", composed)
+    unknown_department = check_range("ccdd", *DEPARTMENT_RANGE, null_fails=False)
+    copies = repairs.dedup_rows("duplicados_exactos", ROW_NO)
     steps = [
         repairs.derive(ubigeo=padded_geo_key()),
         repairs.drop_nulls(*REGISTRY_NAMES, name="{Column}_null"),
         repairs.rebuild_key("Ubigeo_invalido", ACCURACY, "ubigeo", composed, when=malformed_key()),
         repairs.replace_mode("Tipomuni_invalido", "tipomuni", MUNICIPALITY_TYPES),
-        repairs.rebuild_key(
-            "Ubigeo_vs_codigos", CONSISTENCY, "ubigeo", composed, when=check_equal("ubigeo", composed)
-        ),
+        repairs.rebuild_key("Ubigeo_vs_codigos", CONSISTENCY, "ubigeo", composed, when=disagrees),
         repairs.standardize(*REGISTRY_NAMES),
-        repairs.drop_invalid(
-            "ccdd_fuera_rango", INTEGRITY, check_range("ccdd", *DEPARTMENT_RANGE, null_fails=False)
-        ),
+        repairs.drop_invalid("ccdd_fuera_rango", INTEGRITY, unknown_department),
         repairs.drop_invalid("idmunici_nulo", INTEGRITY, check_required("idmunici")),
-        repairs.drop_invalid("anio_diferente_2022", TIMELINESS, check_allowed("anio", [REGISTRY_YEAR])),
-        repairs.dedup_keys("duplicados_ubigeo", ["ubigeo"], ROW_NO, "duplicados_exactos"),
+        _keep_census_year(),
+        repairs.dedup_keys("duplicados_ubigeo", ["ubigeo"], ROW_NO, after=copies),
         repairs.drop_invalid("Ubigeo_formato_invalido", VALIDITY, malformed_key()),
     ]
-    # Telling exact copies from refiled rows takes the indicators, carried here as one column.
-    arrays = packed_by_type(raw, indicator_columns(raw))
-    rows = raw.select(*IDENTITY, F.struct(*arrays).alias("indicators"))
-    return clean(rows, steps).transform(lambda df: df.drop("indicators"))
+    # Telling exact copies from refiled rows takes the indicators, carried here as a few arrays.
+    rows = raw.select(*IDENTITY, *packed_by_type(raw, indicator_columns(raw)))
+    return clean(rows, steps).transform(lambda df: df.drop(*indicator_columns(rows)))
 
 
 def with_indicators(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
@@ -136,28 +136,33 @@ def verify_repair(silver: DataFrame) -> DataFrame:
 def _publish(
     raw: DataFrame,
     tier: Callable[[DataFrame], Cleaning],
-    root: Location,
+    root: str | None,
     name: str,
-    verify: Callable[[DataFrame], DataFrame] | None = None,
+    verify: Verification | None = None,
 ) -> DataFrame:
+    """Store the tier with all its indicators, and return its identifying columns."""
     cleaning = tier(raw)
-    stored = publish_silver(with_indicators(cleaning.rows, raw), cleaning, root, name, verify)
-    return stored.select(*IDENTITY)
+    whole = with_indicators(cleaning.rows, raw)
+    return publish_silver(cleaning, root, name, verify, rows=whole).select(*IDENTITY)
 
 
-def registry_silver_simple(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the whole registry cleaned by dropping, and return its identifying columns."""
-    raw = read_registry(spark, input_dir)
-    return _publish(raw, clean_simple, output_root(spark, root), "registry_simple")
+def registry_silver_simple(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
+    """Publish the registry cleaned by dropping incomplete, repeated and invalid rows."""
+    return _publish(read_registry(spark, input_dir), clean_simple, root, "registry_simple")
 
 
-def registry_silver_repair(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the whole repaired registry, on which gold is built; return its identifying columns."""
+def registry_silver_repair(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
+    """Publish the repaired registry, with one row per geo key. Gold is built on this table."""
     raw = read_registry(spark, input_dir)
-    return _publish(raw, clean_repair, output_root(spark, root), "registry_repair", verify_repair)
+    return _publish(raw, clean_repair, root, "registry_repair", verify_repair)
 
 
-def registry_silver_audited(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the whole strictly cleaned registry and its log; return its identifying columns."""
-    raw = read_registry(spark, input_dir)
-    return _publish(raw, clean_audited, output_root(spark, root), "registry_audited")
+def registry_silver_audited(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
+    """Publish the strictly cleaned registry, with the log of every action taken."""
+    return _publish(read_registry(spark, input_dir), clean_audited, root, "registry_audited")

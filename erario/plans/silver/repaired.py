@@ -31,11 +31,12 @@ def publish_repaired(raw: Datasets, root: Location) -> Datasets:
 
 def read_repaired(root: Location) -> Datasets:
     """The repaired tables that are published under `root`."""
-    return Datasets(*(read_published(silver_table(root, f"{name}_repair")) for name in Datasets._fields))
+    tables = (silver_table(root, f"{name}_repair") for name in Datasets._fields)
+    return Datasets(*map(read_published, tables))
 
 
 def verify_repaired(silver: Datasets, root: Location) -> DataFrame:
-    """Count the defects left in each table. Failed checks are saved and logged, and stop nothing."""
+    """Count the defects left in each table. A failed check is saved and logged, not raised."""
     checks = {
         "revenue": revenue.verify_repair(silver.revenue),
         "registry": registry.verify_repair(silver.registry),

@@ -18,7 +18,7 @@ from erario.operators.checks import (
     check_required,
 )
 from erario.operators.cleaning import Cleaning, Step, clean
-from erario.operators.groups import unexpected_values
+from erario.operators.groups import fingerprint, unexpected_values
 from erario.operators.rules import (
     ACCURACY,
     COMPLETENESS,
@@ -56,7 +56,6 @@ from erario.plans.datasets import (
     read_revenue,
 )
 from erario.plans.silver.publishing import publish_silver
-from erario.sources.folders import output_root
 from erario.sources.inputs import FINER_CODES
 
 # Outlier fences, in interquartile ranges above the third quartile.
@@ -81,15 +80,13 @@ def clean_simple(raw: DataFrame) -> Cleaning:
 
 def _impute(amounts: Sequence[str]) -> list[Step]:
     """Fill missing amounts and unit names, then replace negative amounts."""
-    steps = []
-    if budgets := [amount for amount in amounts if amount != COLLECTED]:
-        steps.append(repairs.fill_median(budgets, by=["rubro", "ano_doc"]))
-    if COLLECTED in amounts:
-        steps.append(repairs.fill_constant(COLLECTED, 0.0))
-    steps.append(repairs.fill_template("ejecutora_nombre", "EJECUTORA_", "sec_ejec"))
-    if amounts:
-        steps.append(repairs.replace_median("{COLUMN}_negativo", amounts, by=["rubro", "sec_ejec"]))
-    return steps
+    budgets = [amount for amount in amounts if amount != COLLECTED]
+    return [
+        repairs.fill_median(budgets, by=["rubro", "ano_doc"]),
+        *(repairs.fill_constant(amount, 0.0) for amount in amounts if amount not in budgets),
+        repairs.fill_template("ejecutora_nombre", "EJECUTORA_", "sec_ejec"),
+        repairs.replace_median("{COLUMN}_negativo", amounts, by=["rubro", "sec_ejec"]),
+    ]
 
 
 def _relabel_level() -> Step:
@@ -98,70 +95,88 @@ def _relabel_level() -> Step:
     )
 
 
+def _tidy_places() -> list[Step]:
+    """Standardise names and place codes, and compose a geo key that is never null."""
+    padded = {
+        code: F.coalesce(normalize_code(code, PLACE_CODE_WIDTH), F.lit(UNKNOWN_PLACE))
+        for code in PLACE_CODES
+    }
+    return [
+        repairs.standardize(*PLACE_NAMES, "rubro_nombre"),
+        repairs.derive(**padded),
+        repairs.derive(ubigeo=F.concat(*PLACE_CODES)),
+    ]
+
+
 def _add_rate() -> Step:
     return repairs.derive(tasa_ejecucion=rounded_execution_rate(COLLECTED, PIM))
 
 
+def _keep_period() -> Step:
+    wrong_year = check_range("ano_doc", *REVENUE_YEARS, null_fails=True)
+    return repairs.drop_invalid("anio_fuera_rango", TIMELINESS, wrong_year)
+
+
 def clean_repair(raw: DataFrame, amounts: Sequence[str] = AMOUNTS, flags: bool = True) -> Cleaning:
     """Impute and correct amounts, standardise names and codes, and keep a line per business key.
 
     Medians and quartiles cost passes over the data. A caller that needs only some `amounts`, or
     no outlier `flags`, gets the same lines sooner without those columns.
     """
-    padded = {
-        code: F.coalesce(normalize_code(code, PLACE_CODE_WIDTH), F.lit(UNKNOWN_PLACE))
-        for code in PLACE_CODES
-    }
     steps = [
         *_impute(amounts),
         _relabel_level(),
         repairs.dedup_keys("duplicados_clave_negocio", BUSINESS_KEY, ROW_NO),
-        repairs.standardize(*PLACE_NAMES, "rubro_nombre"),
-        repairs.derive(**padded),
-        repairs.derive(ubigeo=F.concat(*PLACE_CODES)),
+        *_tidy_places(),
     ]
     if PIM in amounts and COLLECTED in amounts:
         steps.append(_add_rate())
     if flags:
         steps.append(repairs.flag_outliers(PIM, COLLECTED, spread=FLAG_SPREAD))
-    wrong_year = check_range("ano_doc", *REVENUE_YEARS, null_fails=True)
-    steps.append(repairs.drop_invalid("anio_fuera_rango", TIMELINESS, wrong_year))
 
     unwanted = [amount for amount in AMOUNTS if amount not in amounts]
-    return clean(municipal(raw).drop(*FINER_CODES, *unwanted), steps)
+    return clean(municipal(raw).drop(*FINER_CODES, *unwanted), [*steps, _keep_period()])
 
 
-def repaired_lines(spark: SparkSession, input_dir: str, amounts: Sequence[str] = AMOUNTS) -> DataFrame:
+def repaired_lines(
+    spark: SparkSession, input_dir: str, amounts: Sequence[str] = AMOUNTS
+) -> DataFrame:
     """The repair tier's lines with the given amounts and without flags, not stored."""
     return clean_repair(read_revenue(spark, input_dir), amounts, flags=False).rows
 
 
+def tidied_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The repair tier's lines without amounts, and with the later lines of each key left in.
+
+    This takes no shuffle, and serves whoever asks only for the first line of a month, a unit or a
+    classifier: that line is also the first of its business key, so it would survive.
+    """
+    lines = municipal(read_revenue(spark, input_dir)).drop(*FINER_CODES, *AMOUNTS)
+    return clean(lines, [*_impute(()), _relabel_level(), *_tidy_places(), _keep_period()]).rows
+
+
 def clean_audited(raw: DataFrame) -> Cleaning:
     """Correct or drop by each quality dimension in turn, outliers and invalid codes included."""
-    department = key_prefix("ubigeo", PLACE_CODE_WIDTH)
+    unknown_department = check_allowed(key_prefix("ubigeo", PLACE_CODE_WIDTH), DEPARTMENTS)
+    high_rate = check_ratio(COLLECTED, PIM, *EXECUTION_RATES)
+    wrong_month = check_range("mes_doc", *MONTHS, null_fails=False)
+    unknown_source = check_allowed("fuente_financiamiento", FUNDING_SOURCES)
+    copies = repairs.dedup_rows("duplicados_exactos", ROW_NO, ignore=[SOURCE_FILE])
     steps = [
         repairs.drop_nulls("sec_ejec", "ano_doc"),
         *_impute(AMOUNTS),
         repairs.raise_to_floor("PIM_menor_PIA", PIM, floor=PIA),
         _relabel_level(),
         repairs.standardize(*PLACE_NAMES, "ejecutora_nombre", "rubro_nombre"),
-        repairs.derive(ubigeo=geo_key()),
+        repairs.derive_costly("ubigeo", geo_key()),
         repairs.drop_invalid("UBIGEO_invalido", INTEGRITY, check_length("ubigeo", GEO_KEY_WIDTH)),
-        repairs.drop_invalid("departamento_fuera_rango", INTEGRITY, check_allowed(department, DEPARTMENTS)),
+        repairs.drop_invalid("departamento_fuera_rango", INTEGRITY, unknown_department),
         repairs.drop_outliers(PIM, COLLECTED, spread=DROP_SPREAD),
-        repairs.log_only("tasa_ejecucion_alta", REASONABLENESS, check_ratio(COLLECTED, PIM, *EXECUTION_RATES)),
-        repairs.drop_invalid(
-            "anio_fuera_rango", TIMELINESS, check_range("ano_doc", *REVENUE_YEARS, null_fails=False)
-        ),
-        repairs.drop_invalid("mes_invalido", TIMELINESS, check_range("mes_doc", *MONTHS, null_fails=False)),
-        repairs.dedup_keys(
-            "duplicados_clave_negocio", BUSINESS_KEY, ROW_NO, "duplicados_exactos", [SOURCE_FILE]
-        ),
-        repairs.drop_invalid(
-            "fuente_financiamiento_invalida",
-            VALIDITY,
-            check_allowed("fuente_financiamiento", FUNDING_SOURCES),
-        ),
+        repairs.log_only("tasa_ejecucion_alta", REASONABLENESS, high_rate),
+        _keep_period(),
+        repairs.drop_invalid("mes_invalido", TIMELINESS, wrong_month),
+        repairs.dedup_keys("duplicados_clave_negocio", BUSINESS_KEY, ROW_NO, after=copies),
+        repairs.drop_invalid("fuente_financiamiento_invalida", VALIDITY, unknown_source),
         _add_rate(),
     ]
     return clean(municipal(raw).drop(*FINER_CODES), steps)
@@ -173,7 +188,7 @@ def verify_simple(silver: DataFrame) -> DataFrame:
         "critical_nulls": null_cells(CRITICAL_COLUMNS),
         "negative_values": how_many(map(check_not_negative, AMOUNTS)),
     }
-    return verify_clean(silver, content_columns(silver), defects)
+    return verify_clean(silver, fingerprint(silver, content_columns(silver)), defects)
 
 
 def verify_repair(silver: DataFrame) -> DataFrame:
@@ -188,25 +203,25 @@ def verify_repair(silver: DataFrame) -> DataFrame:
     return verify_clean(silver, BUSINESS_KEY, defects, {"unknown_departments": unknown})
 
 
-def revenue_silver_simple(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def revenue_silver_simple(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Publish revenue cleaned by dropping. Lines that share a business key all stay."""
     cleaning = clean_simple(read_revenue(spark, input_dir))
-    return publish_silver(
-        cleaning.rows, cleaning, output_root(spark, root), "revenue_simple", verify_simple, PARTITION_BY
-    )
+    return publish_silver(cleaning, root, "revenue_simple", verify_simple, PARTITION_BY)
 
 
-def revenue_silver_repair(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def revenue_silver_repair(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Publish revenue cleaned by repairing, with outliers flagged. Gold is built on this table."""
     cleaning = clean_repair(read_revenue(spark, input_dir))
-    return publish_silver(
-        cleaning.rows, cleaning, output_root(spark, root), "revenue_repair", verify_repair, PARTITION_BY
-    )
+    return publish_silver(cleaning, root, "revenue_repair", verify_repair, PARTITION_BY)
 
 
-def revenue_silver_audited(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def revenue_silver_audited(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Publish strictly cleaned revenue, with the log of every action taken."""
     cleaning = clean_audited(read_revenue(spark, input_dir))
-    return publish_silver(
-        cleaning.rows, cleaning, output_root(spark, root), "revenue_audited", partition_by=PARTITION_BY
-    )
+    return publish_silver(cleaning, root, "revenue_audited", partition_by=PARTITION_BY)

@@ -21,8 +21,8 @@ hits(rule) AS (
     (7, 'ccdd_fuera_rango', 'integridad', 'drop the row'),
     (8, 'idmunici_nulo', 'integridad', 'drop the row'),
     (9, 'anio_diferente_2022', 'oportunidad', 'drop the row'),
-    (10, 'duplicados_exactos', 'unicidad', 'drop all but the first row'),
-    (11, 'duplicados_ubigeo', 'unicidad', 'drop all but the first row'),
+    (10, 'duplicados_exactos', 'unicidad', 'drop all but the first copy'),
+    (11, 'duplicados_ubigeo', 'unicidad', 'drop all but the first row of the key'),
     (12, 'Ubigeo_formato_invalido', 'validez', 'drop the row'))
 SELECT (row_number() OVER (ORDER BY place))::INT AS step, rule, dimension, count(*) AS affected_rows, action
 FROM hits JOIN rules USING (rule)

@@ -37,8 +37,8 @@ hits(rule) AS (
     (16, 'tasa_ejecucion_alta', 'razonabilidad', 'log only'),
     (17, 'anio_fuera_rango', 'oportunidad', 'drop the row'),
     (18, 'mes_invalido', 'oportunidad', 'drop the row'),
-    (19, 'duplicados_exactos', 'unicidad', 'drop all but the first row'),
-    (20, 'duplicados_clave_negocio', 'unicidad', 'drop all but the first row'),
+    (19, 'duplicados_exactos', 'unicidad', 'drop all but the first copy'),
+    (20, 'duplicados_clave_negocio', 'unicidad', 'drop all but the first row of the key'),
     (21, 'fuente_financiamiento_invalida', 'validez', 'drop the row'))
 SELECT (row_number() OVER (ORDER BY place))::INT AS step, rule, dimension, count(*) AS affected_rows, action
 FROM hits JOIN rules USING (rule)

@@ -31,8 +31,8 @@ WITH hits(rule) AS (
     (13, 'ANO_APLICACION_fuera_rango', 'integridad', 'drop the row'),
     (14, 'RESPUESTA_DECIMAL_outlier', 'razonabilidad', 'drop the row'),
     (15, 'RESPUESTA_ENTERO_outlier', 'razonabilidad', 'drop the row'),
-    (16, 'duplicados_exactos', 'unicidad', 'drop all but the first row'),
-    (17, 'duplicados_clave_negocio', 'unicidad', 'drop all but the first row'),
+    (16, 'duplicados_exactos', 'unicidad', 'drop all but the first copy'),
+    (17, 'duplicados_clave_negocio', 'unicidad', 'drop all but the first row of the key'),
     (18, 'ESTADO_invalido', 'validez', 'drop the row'),
     (19, 'CLASIFICACION_invalida', 'validez', 'drop the row'))
 SELECT (row_number() OVER (ORDER BY place))::INT AS step, rule, dimension, count(*) AS affected_rows, action

@@ -1,5 +1,7 @@
 """The three tiers of cleaning for the answers to the property-tax questionnaire."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +22,17 @@ from erario.operators.wide import null_cells
 from erario.plans.datasets import (
     ANSWERS,
     DECIMAL_ANSWER,
+    INACTIVE,
     ROW_NO,
     SURVEY_KEY,
     SURVEY_MIRRORS,
+    SURVEY_STATES,
     SURVEY_YEARS,
     read_survey,
 )
 from erario.plans.silver.publishing import publish_silver
-from erario.sources.folders import output_root
 
-# The states and classes that cleaning accepts, and what the repair tier puts in place of others.
-STATES, DEFAULT_STATE = ("A", "I"), "I"
+# The classes that cleaning accepts, and what it puts in place of others and of a missing text.
 CLASSES, DEFAULT_CLASS = ("A", "B"), "A"
 NO_ANSWER = "SIN RESPUESTA"
 
@@ -54,33 +56,33 @@ def clean_simple(raw: DataFrame) -> Cleaning:
     return clean(raw, steps)
 
 
-def clean_repair(raw: DataFrame, statistics: bool = True) -> Cleaning:
+def clean_repair(raw: DataFrame, answers: Sequence[str] = ANSWERS, flags: bool = True) -> Cleaning:
     """Impute by question, sync the mirrors, and keep one answer per unit, year and question.
 
-    Without `statistics` the same rows come sooner, and lack the numeric answers and their flag.
+    A caller that needs only some of the numeric `answers`, or no outlier `flags`, gets the same
+    rows sooner without those columns.
     """
-    impute = [
-        repairs.fill_median(ANSWERS, by=["pregunta_id"]),
-        repairs.replace_median("{COLUMN}_negativa", ANSWERS, by=["pregunta_id"]),
-    ]
-    tidy = [
+    steps = [
+        repairs.fill_median(answers, by=["pregunta_id"]),
+        repairs.replace_median("{COLUMN}_negativa", answers, by=["pregunta_id"]),
         repairs.fill_constant("respuesta_texto", NO_ANSWER),
         repairs.derive(respuesta_texto=strip("respuesta_texto")),
         repairs.standardize("estado", "clasificacion"),
         *(repairs.sync_mirror(master, mirror) for master, mirror in SURVEY_MIRRORS.items()),
-        repairs.replace_default("ESTADO_invalido", "estado", STATES, DEFAULT_STATE),
+        repairs.replace_default("ESTADO_invalido", "estado", SURVEY_STATES, INACTIVE),
         repairs.replace_default("CLASIFICACION_invalida", "clasificacion", CLASSES, DEFAULT_CLASS),
         repairs.dedup_keys("duplicados_clave_negocio", SURVEY_KEY, ROW_NO),
     ]
-    flag = repairs.flag_outliers(DECIMAL_ANSWER, spread=OUTLIER_SPREAD)
-    keep_period = repairs.drop_invalid("ANO_APLICACION_fuera_rango", TIMELINESS, _wrong_year())
-    if not statistics:
-        return clean(raw.drop(*ANSWERS), [*tidy, keep_period])
-    return clean(raw, [*impute, *tidy, flag, keep_period])
+    if flags:
+        steps.append(repairs.flag_outliers(DECIMAL_ANSWER, spread=OUTLIER_SPREAD))
+    steps.append(repairs.drop_invalid("ANO_APLICACION_fuera_rango", TIMELINESS, _wrong_year()))
+    return clean(raw.drop(*(name for name in ANSWERS if name not in answers)), steps)
 
 
 def clean_audited(raw: DataFrame) -> Cleaning:
     """Correct or drop by each quality dimension in turn, outliers and unknown states included."""
+    copies = repairs.dedup_rows("duplicados_exactos", ROW_NO)
+    unknown_class = check_allowed("clasificacion", CLASSES)
     steps = [
         repairs.drop_nulls(*SURVEY_KEY),
         repairs.fill_median(ANSWERS, by=["pregunta_id"]),
@@ -93,9 +95,9 @@ def clean_audited(raw: DataFrame) -> Cleaning:
         repairs.drop_invalid("SEC_EJEC_invalido", INTEGRITY, check_positive("sec_ejec")),
         repairs.drop_invalid("ANO_APLICACION_fuera_rango", INTEGRITY, _wrong_year()),
         repairs.drop_outliers(*ANSWERS, spread=OUTLIER_SPREAD),
-        repairs.dedup_keys("duplicados_clave_negocio", SURVEY_KEY, ROW_NO, "duplicados_exactos"),
-        repairs.drop_invalid("ESTADO_invalido", VALIDITY, check_allowed("estado", STATES)),
-        repairs.drop_invalid("CLASIFICACION_invalida", VALIDITY, check_allowed("clasificacion", CLASSES)),
+        repairs.dedup_keys("duplicados_clave_negocio", SURVEY_KEY, ROW_NO, after=copies),
+        repairs.drop_invalid("ESTADO_invalido", VALIDITY, check_allowed("estado", SURVEY_STATES)),
+        repairs.drop_invalid("CLASIFICACION_invalida", VALIDITY, unknown_class),
     ]
     return clean(raw, steps)
 
@@ -112,17 +114,17 @@ def verify_repair(silver: DataFrame) -> DataFrame:
 
 def survey_silver_simple(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
     """Publish the answers cleaned by dropping. Answers that share a key all stay."""
-    cleaning = clean_simple(read_survey(spark, input_dir))
-    return publish_silver(cleaning.rows, cleaning, output_root(spark, root), "survey_simple")
+    return publish_silver(clean_simple(read_survey(spark, input_dir)), root, "survey_simple")
 
 
 def survey_silver_repair(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the answers cleaned by repairing, with outliers flagged. Gold is built on this table."""
+    """Publish the repaired answers, with outliers flagged. Gold is built on this table."""
     cleaning = clean_repair(read_survey(spark, input_dir))
-    return publish_silver(cleaning.rows, cleaning, output_root(spark, root), "survey_repair", verify_repair)
+    return publish_silver(cleaning, root, "survey_repair", verify_repair)
 
 
-def survey_silver_audited(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def survey_silver_audited(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
     """Publish the strictly cleaned answers, with the log of every action taken."""
-    cleaning = clean_audited(read_survey(spark, input_dir))
-    return publish_silver(cleaning.rows, cleaning, output_root(spark, root), "survey_audited")
+    return publish_silver(clean_audited(read_survey(spark, input_dir)), root, "survey_audited")

@@ -16,14 +16,15 @@ from erario.plans.silver.repaired import publish_repaired, read_repaired, verify
 from erario.session import concurrently
 from erario.sources.folders import Location, output_root
 from erario.sources.snapshots import write_once
-from erario.sources.tables import read_published
+from erario.sources.tables import current_version, is_settled, next_version, read_published
 
 logger = logging.getLogger("erario")
 
 
 def input_fingerprint(raw: Datasets) -> str:
     """A short name for this state of the input, from its files' paths, sizes and times."""
-    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    facts = ("file_path", "file_size", "file_modification_time")
+    stamp = F.xxhash64(*(f"_metadata.{fact}" for fact in facts))
     files = union_all(table.select(stamp.alias("stamp")) for table in raw).distinct()
     combined = files.agg(F.bit_xor("stamp")).first()[0]
     return hashlib.sha256(str(combined).encode()).hexdigest()[:16]
@@ -38,13 +39,14 @@ def land_raw(raw: Datasets, root: Location, snapshot: str) -> Datasets:
     return Datasets(*concurrently(root.spark, *jobs))
 
 
-def _run_stage(progress: Location, name: str, work: Callable[[], object]) -> None:
-    """Do the work unless it is on record as finished. The record is written last."""
-    if (progress / name).exists():
-        logger.info("skipping the finished stage %s", name)
+def _run_stage(record: Location, snapshot: str, work: Callable[[], object]) -> None:
+    """Do the work, unless the stage's last attempt is on record as finished for this snapshot."""
+    if is_settled(record) and (current_version(record) / "snapshot").read_text() == snapshot:
+        logger.info("skipping the finished stage %s", record.path)
         return
-    work()
-    (progress / name).write_text("")
+    with next_version(record) as attempt:
+        (attempt / "snapshot").write_text(snapshot)
+        work()
 
 
 def warehouse_end_to_end(
@@ -58,17 +60,19 @@ def warehouse_end_to_end(
     folder = output_root(spark, root)
     raw = read_raw(spark, input_dir)
     snapshot = snapshot or input_fingerprint(raw)
-    progress = folder / "progress" / snapshot
+    progress = folder / "progress"
 
     def build_gold() -> None:
         silver = read_repaired(folder)
-        concurrently(spark, partial(verify_repaired, silver, folder), partial(publish_gold, silver, folder))
+        concurrently(
+            spark, lambda: verify_repaired(silver, folder), lambda: publish_gold(silver, folder)
+        )
 
     bronze = land_raw(raw, folder, snapshot)
-    _run_stage(progress, "silver", lambda: publish_repaired(bronze, folder))
-    _run_stage(progress, "gold", build_gold)
+    _run_stage(progress / "silver", snapshot, lambda: publish_repaired(bronze, folder))
+    _run_stage(progress / "gold", snapshot, build_gold)
     gold = read_published(gold_table(folder))
-    _run_stage(progress, "mart", lambda: refresh_mart(gold, folder))
+    _run_stage(progress / "mart", snapshot, lambda: refresh_mart(gold, folder))
 
     layers = {
         "bronze": bronze._asdict(),

@@ -1,25 +1,21 @@
 """Delimited files whose encodings, headers and column orders differ from file to file.
 
 `parse_files` takes files as rows of bytes, such as logged downloads or the `binaryFile` source,
-and accounts for every line. `read_csv` and `consolidate_csv` use Spark's splittable reader, for
-files of known encoding that are too large for one row.
+and accounts for every line. Files too large for one row are read by `sources.csv`.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import blank_to_null, matches, strip
-from erario.operators.frames import cast_columns, normalize_headers, project_present, union_all
+from erario.operators.frames import NUMERIC_TYPES, cast_columns, with_costly_column
 from erario.sources.inputs import Schema
 
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
-_NUMERIC_TYPES = ("int", "bigint", "double")
-
-# Python's names for the encodings that Spark knows by another.
-_SPARK_ENCODINGS = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "utf-8-sig": "UTF-8"}
 
 
 @dataclass(frozen=True)
@@ -41,13 +37,16 @@ class FileLayout:
 def decode_text(content: Column) -> Column:
     """Bytes as UTF-8, without a byte order mark, if they are valid as such; else as Latin-1."""
     text = content.cast("string")
-    unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
-    return F.when(F.is_valid_utf8(text), unmarked).otherwise(F.decode(content, "ISO-8859-1"))
+    return (
+        F.when(~F.is_valid_utf8(text), F.decode(content, "ISO-8859-1"))
+        .when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2)))
+        .otherwise(text)
+    )
 
 
 def split_fields(line: Column, separator: str) -> Column:
     """The fields of a line. Double quotes enclose separators and doubled quotes."""
-    mark = rf"\x{{{ord(separator):x}}}"
+    mark = re.escape(separator)
     fields = F.regexp_extract_all(
         F.concat(line, F.lit(separator)), F.lit(f"({_QUOTED_FIELD}|[^{mark}]*+){mark}")
     )
@@ -59,25 +58,18 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, mark))
 
 
-def _position(name: str, layout: FileLayout) -> Column:
-    """Where the field stands in `header`, from 1; null if it is absent."""
-    if name in layout.header_patterns:
-        fits = F.transform("header", lambda header: header.rlike(layout.header_patterns[name]))
-        return F.nullifzero(F.array_position(fits, True)).cast("int")
-    return F.nullifzero(F.array_position("header", name)).cast("int")
-
-
 def read_headers(files: DataFrame, content: str, layout: FileLayout) -> DataFrame:
-    """Replace each file's bytes with its `text`, its cleaned `header` and whether it is `accepted`."""
+    """Replace each file's bytes with its `text`, its `header` and whether it is `accepted`."""
     first_line = F.regexp_extract("text", r"\A([^\n]*?)(?:\r?\n|\z)", 1)
-    names = split_fields(F.col("header"), layout.separator)
-    return (
-        files.withColumn("text", decode_text(F.col(content)))
-        .drop(content)
-        .withColumn("header", first_line)
-        .withColumn("header", F.transform(names, lambda name: F.lower(strip(name))))
-        .withColumn("accepted", _position(layout.required, layout).isNotNull())
+    names = split_fields(F.col("first_line"), layout.separator)
+    texts = with_costly_column(files, "text", decode_text(F.col(content))).drop(content)
+    headed = with_costly_column(
+        texts.withColumn("first_line", first_line),
+        "header",
+        F.transform(names, lambda name: F.lower(strip(name))),
     )
+    accepted = F.expr(f"{_position(layout.required, layout)} IS NOT NULL")
+    return headed.withColumn("accepted", accepted).drop("first_line")
 
 
 def parse_files(files: DataFrame, content: str, layout: FileLayout) -> tuple[DataFrame, DataFrame]:
@@ -87,79 +79,56 @@ def parse_files(files: DataFrame, content: str, layout: FileLayout) -> tuple[Dat
     `raw_value` and a `reason`: `no_header` for a rejected file, `field_count` for a rejected line,
     or `bad_number` for a cell that became null in a row that was kept.
     """
-    lineage = [name for name in files.columns if name != content]
-    positions = F.array(*(_position(name, layout) for name in layout.fields))
-    headed = read_headers(files, content, layout).select(
-        *lineage, "text", "accepted", F.size("header").alias("width"), positions.alias("positions")
+    lineage = [*(name for name in files.columns if name != content), "line_no"]
+    numeric = [name for name, kind in layout.fields.items() if kind in NUMERIC_TYPES]
+    texts = _split_lines(read_headers(files, content, layout), layout).withColumns(
+        {
+            name: F.expr(f"nullif(try_element_at(cells, positions[{number}]), '')")
+            for number, name in enumerate(layout.fields)
+        }
     )
+    if layout.blank_is_null:
+        texts = texts.withColumns({name: blank_to_null(name) for name in layout.fields})
+    texts = texts.withColumns({f"raw_{name}": F.col(name) for name in numeric})
+    typed = cast_columns(texts, layout.fields)
+
+    rows = typed.where("rejection IS NULL").select(*lineage, *layout.fields)
+    return rows, _problems(typed, lineage, numeric)
+
+
+def _position(name: str, layout: FileLayout) -> str:
+    """The SQL for where a field stands in `header`, from 1; null if it is absent."""
+    if name in layout.header_patterns:
+        fits = f"transform(header, name -> name RLIKE r'{layout.header_patterns[name]}')"
+        return f"int(nullif(array_position({fits}, true), 0))"
+    return f"int(nullif(array_position(header, r'{name}'), 0))"
+
+
+def _split_lines(headed: DataFrame, layout: FileLayout) -> DataFrame:
+    """A row per line to account for: `line_no`, `line`, its `cells` and any `rejection`."""
+    positions = ", ".join(_position(name, layout) for name in layout.fields)
     index, line, accepted = F.col("index"), F.col("line"), F.col("accepted")
     lines = (
-        headed.select("*", F.posexplode_outer(F.split("text", r"\r?\n")).alias("index", "line"))
+        headed.withColumns({"width": F.size("header"), "positions": F.expr(f"array({positions})")})
+        .select("*", F.posexplode_outer(F.split("text", r"\r?\n")).alias("index", "line"))
         .where(F.when(accepted, (index > 0) & (line != "")).otherwise(index == 0))
-        .withColumns({"line_no": index.cast("bigint") + 1, "cells": split_fields(line, layout.separator)})
     )
-    rejection = F.when(~accepted, "no_header").when(F.size("cells") != F.col("width"), "field_count")
-    cells = {
-        name: F.try_element_at("cells", F.col("positions")[number])
-        for number, name in enumerate(layout.fields)
-    }
-    lines = lines.withColumns({"rejection": rejection, **cells})
-    no_value = blank_to_null if layout.blank_is_null else lambda name: F.nullif(name, F.lit(""))
-    numeric = [name for name, kind in layout.fields.items() if kind in _NUMERIC_TYPES]
-    lines = lines.withColumns({name: no_value(name) for name in layout.fields})
-    lines = lines.withColumns({f"raw_{name}": F.col(name) for name in numeric})
-    typed = cast_columns(lines, layout.fields)
-
-    rows = typed.where(F.col("rejection").isNull()).select(*lineage, "line_no", *layout.fields)
-    return rows, _problems(typed, [*lineage, "line_no"], numeric)
+    wrong_width = F.size("cells") != F.col("width")
+    return with_costly_column(lines, "cells", split_fields(line, layout.separator)).withColumns(
+        {
+            "line_no": index.cast("bigint") + 1,
+            "rejection": F.when(~accepted, "no_header").when(wrong_width, "field_count"),
+        }
+    )
 
 
 def _problems(lines: DataFrame, keep: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     def problem(column: str, reason: Column, raw: str) -> Column:
-        return F.struct(
-            F.lit(column).alias("column_name"), reason.alias("reason"), F.col(raw).alias("raw_value")
-        )
+        name = F.lit(column).alias("column_name")
+        return F.struct(name, reason.alias("reason"), F.col(raw).alias("raw_value"))
 
-    kept = F.col("rejection").isNull()
     candidates = [problem("*", F.col("rejection"), "line")]
     for name in numeric:
-        unreadable = kept & F.col(name).isNull() & F.col(f"raw_{name}").isNotNull()
+        unreadable = F.isnull("rejection") & F.isnull(name) & F.isnotnull(f"raw_{name}")
         candidates.append(problem(name, F.when(unreadable, "bad_number"), f"raw_{name}"))
-    return lines.select(*keep, F.inline_outer(F.array(*candidates))).where(F.col("reason").isNotNull())
-
-
-def read_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    layout: FileLayout,
-    encoding: str = "utf-8",
-    null_tokens: Sequence[str] = (),
-) -> DataFrame:
-    """Read headered files that share one header, with each row's file name as `archivo_origen`.
-
-    Everything is read as text and then typed, so that codes keep their leading zeros. Blanks
-    and `null_tokens` become null. Only the layout's fields that the header has are returned.
-    """
-    raw = spark.read.csv(
-        [paths] if isinstance(paths, str) else list(paths),
-        header=True,
-        enforceSchema=False,
-        sep=layout.separator,
-        escape='"',
-        encoding=_SPARK_ENCODINGS.get(encoding.lower(), encoding),
-    ).withColumn("archivo_origen", F.col("_metadata.file_name"))
-    named = normalize_headers(raw, layout.header_patterns)
-    if layout.required not in named.columns:
-        raise ValueError(f"no {layout.required} column in {paths}")
-    known = project_present(named, [*layout.fields, "archivo_origen"])
-    nulled = known.withColumns({name: blank_to_null(name, null_tokens) for name in known.columns})
-    return cast_columns(nulled, layout.fields)
-
-
-def consolidate_csv(spark: SparkSession, encodings: Mapping[str, str], layout: FileLayout) -> DataFrame:
-    """Stack files whose columns differ, given as path (or glob) and encoding, into the layout."""
-    stacked = union_all(read_csv(spark, path, layout, encoding) for path, encoding in encodings.items())
-    absent = {
-        name: F.lit(None).cast(kind) for name, kind in layout.fields.items() if name not in stacked.columns
-    }
-    return stacked.withColumns(absent).select(*layout.fields, "archivo_origen")
+    return lines.select(*keep, F.inline_outer(F.array(*candidates))).where("reason IS NOT NULL")

@@ -1,6 +1,7 @@
 """Folders on the cluster's file system, and the shared place for intermediate data."""
 
 import tempfile
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from erario.session import is_single_process
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -72,24 +75,26 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by `spark.checkpoint.dir`, which every executor can reach.
+    """This application's own folder inside `spark.checkpoint.dir`, which every executor can reach.
 
     Only a single-process session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not is_single_process(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="erario-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return Location(spark, path)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    with _CHOOSING_FOLDER:
+        current = context.getCheckpointDir() or ""
+        if named and not current.startswith(Location(spark, named).uri()):
+            context.setCheckpointDir(named)
+        elif not named and not current:
+            if not is_single_process(spark):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="erario-"))
+        return Location(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession) -> Location:
     """An unused name in the shared folder."""
-    return shared_folder(spark) / f"erario-{uuid.uuid4().hex}"
+    return shared_folder(spark) / f"scratch-{uuid.uuid4().hex}"
 
 
 def output_root(spark: SparkSession, root: str | None) -> Location:

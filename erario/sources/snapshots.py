@@ -8,7 +8,7 @@ streaming checkpoints do.
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,10 +20,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from erario.sources.folders import Location
 from erario.sources.tables import read_parquet
 
-# Spark cannot hold a larger file in one binary value.
-_MAX_BINARY_BYTES = 2**31 - 1
+# A file's size and SHA-256, or two nulls where there is no file.
+Description = tuple[int | None, str | None]
 
 _ESCAPING_PATH = r"(\A|/)\.{0,2}(/|\z)"
+_READ_BYTES = 8 * 1024 * 1024
 
 
 def land_files(files: DataFrame, root: Location, path: str, content: str) -> DataFrame:
@@ -33,58 +34,83 @@ def land_files(files: DataFrame, root: Location, path: str, content: str) -> Dat
     are null where there is no content. Files are written when the result is computed, and
     computing it again, as a retried task does, changes none of them.
     """
+    return _visit_files(files, root, path, _land_file, [content])
+
+
+def describe_files(files: DataFrame, root: Location, path: str) -> DataFrame:
+    """Add the `size` and `sha256` of the file at each relative `path`; null where there is none.
+
+    Files are hashed as streams, so unlike with Spark's binary source they may be of any size.
+    """
+    return _visit_files(files, root, path, _describe_file, [])
+
+
+def list_files(root: Location, path: str) -> DataFrame:
+    """The relative `path` of each file under `root` that Spark sees: neither hidden nor empty."""
+    files = root.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
+    return files.select(F.substr("path", F.lit(len(root.uri()) + 2)).alias(path))
+
+
+def _visit_files(
+    files: DataFrame,
+    root: Location,
+    path: str,
+    visit: Callable[..., Description],
+    consumed: Sequence[str],
+) -> DataFrame:
+    """Replace the `consumed` columns with what `visit` makes of them and of the row's file."""
     root_uri = quote(root.uri(), safe=":/@")
 
-    def land(storage: fs.FileSystem, target: str, data: bytes) -> bytes:
-        if storage.get_file_info(target).type != fs.FileType.NotFound:
-            with storage.open_input_stream(target, compression=None) as stream:
-                return stream.read()
-        folder = posixpath.dirname(target)
-        draft = f"{folder}/.{uuid.uuid4().hex}.part"
-        storage.create_dir(folder)
-        with storage.open_output_stream(draft, compression=None) as stream:
-            stream.write(data)
-        storage.move(draft, target)
-        return data
-
-    def land_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = fs.FileSystem.from_uri(root_uri)
         for batch in batches:
-            sizes, digests = [], []
-            for name, data in zip(batch[path], batch[content], strict=True):
-                stored = land(storage, f"{base}/{name.as_py()}", data.as_py()) if data.is_valid else None
-                sizes.append(None if stored is None else len(stored))
-                digests.append(None if stored is None else hashlib.sha256(stored).hexdigest())
+            rows = zip(*(batch[name].to_pylist() for name in (path, *consumed)), strict=True)
+            found = [visit(storage, f"{base}/{name}", *values) for name, *values in rows]
             yield (
-                batch.drop_columns(content)
-                .append_column("size", pa.array(sizes, pa.int64()))
-                .append_column("sha256", pa.array(digests, pa.string()))
+                batch.drop_columns(list(consumed))
+                .append_column("size", pa.array([size for size, _ in found], pa.int64()))
+                .append_column("sha256", pa.array([digest for _, digest in found], pa.string()))
             )
 
     refusal = F.raise_error(F.concat(F.lit("not a plain relative path: "), path))
-    checked = files.withColumn(path, F.when(F.col(path).rlike(_ESCAPING_PATH), refusal).otherwise(F.col(path)))
-    described = [StructField("size", LongType()), StructField("sha256", StringType())]
-    return checked.mapInArrow(land_batches, StructType([*checked.drop(content).schema, *described]))
-
-
-def file_manifest(root: Location) -> DataFrame:
-    """Each visible file under `root`: its relative `path`, `size` and `sha256`.
-
-    A file too large for a binary value is listed with a null checksum.
-    """
-    files = root.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
-    relative = F.substr("path", F.lit(len(root.uri()) + 2)).alias("path")
-    size = F.col("length").alias("size")
-    small = F.col("length") <= _MAX_BINARY_BYTES
-    hashed = files.where(small).select(relative, size, F.sha2("content", 256).alias("sha256"))
-    return hashed.unionByName(files.where(~small).select(relative, size), allowMissingColumns=True)
+    safe_path = F.when(F.col(path).rlike(_ESCAPING_PATH), refusal).otherwise(F.col(path))
+    checked = files.withColumn(path, safe_path)
+    added = [StructField("size", LongType()), StructField("sha256", StringType())]
+    return checked.mapInArrow(visit_batches, StructType([*checked.drop(*consumed).schema, *added]))
+
+
+def _land_file(storage: fs.FileSystem, target: str, data: bytes | None) -> Description:
+    if data is None:
+        return None, None
+    if storage.get_file_info(target).is_file:
+        return _describe_file(storage, target)
+    folder = posixpath.dirname(target)
+    draft = f"{folder}/.{uuid.uuid4().hex}.part"
+    storage.create_dir(folder)
+    with storage.open_output_stream(draft, compression=None) as stream:
+        stream.write(data)
+    storage.move(draft, target)
+    return len(data), hashlib.sha256(data).hexdigest()
+
+
+def _describe_file(storage: fs.FileSystem, target: str) -> Description:
+    found = storage.get_file_info(target)
+    if not found.is_file:
+        return None, None
+    checksum = hashlib.sha256()
+    with storage.open_input_stream(target, compression=None) as stream:
+        while chunk := stream.read(min(found.size, _READ_BYTES)):
+            checksum.update(chunk)
+    return found.size, checksum.hexdigest()
 
 
 def _draft_folder(root: Location) -> Location:
     return root / "_drafts" / uuid.uuid4().hex
 
 
-def land_rows(df: DataFrame, root: Location, snapshot: str, categories: Sequence[str] = ()) -> DataFrame:
+def land_rows(
+    df: DataFrame, root: Location, snapshot: str, categories: Sequence[str] = ()
+) -> DataFrame:
     """Store the rows of each new snapshot in its own folder, and return all that `root` holds.
 
     `snapshot` names a text column whose values are safe as folder names. Rows of a snapshot
@@ -103,7 +129,7 @@ def land_rows(df: DataFrame, root: Location, snapshot: str, categories: Sequence
 
 
 def write_once(df: DataFrame, root: Location, name: str) -> DataFrame:
-    """Store `df` as the folder `name` in `root` unless that exists, and return the folder's rows."""
+    """Store `df` as the folder `name` in `root` unless that exists, and return its rows."""
     if not (root / name).exists():
         draft = _draft_folder(root)
         df.write.parquet(draft.path)

@@ -54,6 +54,11 @@ def current_version(table: Location) -> Location | None:
     return None
 
 
+def is_settled(table: Location) -> bool:
+    """Whether the last attempt to replace the table ended with its publication."""
+    return any((table / name / _PUBLISHED_FILE).exists() for name in _versions(table)[-1:])
+
+
 @contextmanager
 def next_version(table: Location) -> Iterator[Location]:
     """A new folder that replaces the table once the block ends without an error.

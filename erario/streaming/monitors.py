@@ -9,7 +9,7 @@ from erario.plans.bronze.runs import RUN, digest
 from erario.plans.datasets import ANSWERS, PENDING, RESOLUTION_FLAG
 from erario.sources.folders import output_root
 from erario.sources.inputs import stream_input
-from erario.streaming.sinks import maintain_summary, read_state, run_available, upsert
+from erario.streaming.sinks import maintain_aggregate, maintain_summary
 
 
 def daily_quality(answers: DataFrame) -> DataFrame:
@@ -34,9 +34,7 @@ def stream_survey_daily_quality(
     """Keep a table of daily defect counts up to date as questionnaire answers arrive."""
     folder = output_root(spark, root) / "streams" / "daily_quality"
     days = daily_quality(stream_input(spark, input_dir, "survey_answers", files_per_batch))
-    table = folder / "table"
-    run_available(days, folder / "checkpoint", lambda changed, _: upsert(changed, table, ["filing_day"]), "update")
-    return read_state(table, days.schema)
+    return maintain_aggregate(days, folder, ["filing_day"])
 
 
 def _per_run(attempts: DataFrame) -> DataFrame:
@@ -49,10 +47,12 @@ def _per_run(attempts: DataFrame) -> DataFrame:
 
 
 def resource_states(attempts: DataFrame) -> DataFrame:
-    """Each resource's attempts, versions and current checksum, in order of run and not of arrival."""
+    """Each resource's attempts, versions and current checksum, in order of run, not of arrival."""
     checksum = F.col("checksum_sha256")
-    earlier = Window.partitionBy("resource_id").orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1)
-    changed = checksum.isNotNull() & ~checksum.eqNullSafe(F.last(checksum, ignorenulls=True).over(earlier))
+    history = Window.partitionBy("resource_id").orderBy(RUN)
+    earlier_runs = history.rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(checksum, ignorenulls=True).over(earlier_runs)
+    changed = checksum.isNotNull() & ~checksum.eqNullSafe(previous)
     changed_at = F.when(F.col("changed"), F.col(RUN))
     return (
         _per_run(attempts)
@@ -73,7 +73,8 @@ def stream_download_changes(
     spark: SparkSession, input_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each source file's checksum, number of versions and failure state up to date."""
-    attempts = digest(stream_input(spark, input_dir, "source_downloads", files_per_batch)).withColumns(
+    downloads = stream_input(spark, input_dir, "source_downloads", files_per_batch)
+    attempts = digest(downloads).withColumns(
         {"attempts": F.lit(1), "failures": F.col("tamanio_bytes").isNull().cast("int")}
     )
     folder = output_root(spark, root) / "streams" / "download_changes"

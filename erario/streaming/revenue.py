@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.numbers import money_sum
 from erario.operators.checks import check_allowed, check_not_negative, check_range, check_required
+from erario.operators.frames import union_all
 from erario.operators.groups import keep_latest
 from erario.operators.joins import lookup_join
 from erario.plans.datasets import (
@@ -17,6 +18,7 @@ from erario.plans.datasets import (
     MUNICIPAL_LEVEL,
     PIM,
     REVENUE_YEARS,
+    UNIT_YEAR,
     geo_key,
     municipal,
     padded_geo_key,
@@ -31,8 +33,9 @@ ACCEPTED = "accepted"
 
 def judge_deliveries(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
     """Add each line's `ubigeo` and its `outcome`: the first reason to refuse it, or `accepted`."""
-    places = registry.select(padded_geo_key().alias("ubigeo"), F.lit(True).alias("registered")).distinct()
-    located = lookup_join(deliveries.withColumn("ubigeo", geo_key()), places, ["ubigeo"], validate=False)
+    places = registry.select(padded_geo_key().alias("ubigeo"), F.lit(True).alias("registered"))
+    keyed = deliveries.withColumn("ubigeo", geo_key())
+    located = lookup_join(keyed, places.distinct(), ["ubigeo"], validate=False)
     wrong_year = check_range("ano_doc", *REVENUE_YEARS, null_fails=True)
     outcome = (
         F.when(check_allowed("nivel_gobierno", [MUNICIPAL_LEVEL]), "out_of_scope")
@@ -51,9 +54,11 @@ def stream_revenue_quality_gate(
 ) -> DataFrame:
     """Append each sound delivery once to silver and the rest to quarantine; return all outcomes."""
     folder = output_root(spark, root)
-    silver, quarantine = folder / "silver" / "revenue_deliveries", folder / "quarantine" / "revenue_deliveries"
-    deliveries = stream_input(spark, input_dir, "revenue_reissues", files_per_batch)
-    judged = judge_deliveries(deliveries.dropDuplicates(["reissue_no"]), read_registry(spark, input_dir))
+    silver = folder / "silver" / "revenue_deliveries"
+    quarantine = folder / "quarantine" / "revenue_deliveries"
+    arriving = stream_input(spark, input_dir, "revenue_reissues", files_per_batch)
+    deliveries = arriving.dropDuplicates(["reissue_no"])
+    judged = judge_deliveries(deliveries, read_registry(spark, input_dir))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         # Counting consumes the batch even where a replay finds both folders written, as it must
@@ -66,7 +71,7 @@ def stream_revenue_quality_gate(
             batch.unpersist()
 
     run_available(judged, folder / "streams" / "quality_gate" / "checkpoint", route)
-    routed = read_batches(silver, judged.schema).unionByName(read_batches(quarantine, judged.schema))
+    routed = union_all(read_batches(log, judged.schema) for log in (silver, quarantine))
     return routed.select("reissue_no", "fecha_descarga", "sec_ejec", "ubigeo", *AMOUNTS, "outcome")
 
 
@@ -78,7 +83,7 @@ def current_totals(deliveries: DataFrame) -> DataFrame:
     """Each unit's yearly totals over the newest version of each of its lines."""
     return (
         _current_lines(deliveries)
-        .groupBy("sec_ejec", "ano_doc")
+        .groupBy(*UNIT_YEAR)
         .agg(
             F.count("*").alias("line_count"),
             money_sum(PIM).alias("total_pim"),
@@ -98,4 +103,4 @@ def stream_reissue_current_totals(
         .select(*BUSINESS_KEY, *DELIVERY_ORDER, PIM, COLLECTED)
     )
     folder = output_root(spark, root) / "streams" / "current_totals"
-    return maintain_summary(deliveries, folder, ["sec_ejec", "ano_doc"], _current_lines, current_totals)
+    return maintain_summary(deliveries, folder, UNIT_YEAR, _current_lines, current_totals)

@@ -3,18 +3,20 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from erario.functions.columns import all_of
+from erario.operators.joins import null_safe_join
 from erario.operators.staging import checkpoint, lookup_table
 from erario.sources.folders import Location
 from erario.sources.snapshots import write_once
 from erario.sources.tables import current_version, publish, read_parquet
 
+BatchSink = Callable[[DataFrame, int], object]
+Transformation = Callable[[DataFrame], DataFrame]
+
 
 def run_available(
-    stream: DataFrame, progress: Location, sink: Callable[[DataFrame, int], object], mode: str = "append"
+    stream: DataFrame, progress: Location, sink: BatchSink, mode: str = "append"
 ) -> None:
     """Pass everything that has arrived since the checkpoint at `progress` to `sink`, then stop."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(availableNow=True)
@@ -37,26 +39,30 @@ def read_state(table: Location, schema: StructType) -> DataFrame:
     return read_parquet(folder, schema) if folder else table.spark.createDataFrame([], schema)
 
 
-def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    same_key = all_of(F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in keys)
-    return rows.alias("rows").join(others.alias("others"), same_key, how)
-
-
 def upsert(changed: DataFrame, table: Location, keys: Sequence[str]) -> None:
-    """Replace or add the changed rows. They hold totals, not increments, so a replay is harmless."""
+    """Replace or add the changed rows. They are totals, not increments, so a replay is safe."""
     if folder := current_version(table):
         changed = checkpoint(changed)
-        untouched = _matching(read_parquet(folder, changed.schema), changed, keys, "left_anti")
+        untouched = null_safe_join(read_parquet(folder, changed.schema), changed, keys, "left_anti")
         changed = untouched.unionByName(changed)
     publish(changed, table)
 
 
+def maintain_aggregate(aggregate: DataFrame, folder: Location, keys: Sequence[str]) -> DataFrame:
+    """Keep a streaming aggregation by `keys` stored as a table, and return its current rows."""
+    table = folder / "table"
+    run_available(
+        aggregate, folder / "checkpoint", lambda changed, _: upsert(changed, table, keys), "update"
+    )
+    return read_state(table, aggregate.schema)
+
+
 def maintain_summary(
     stream: DataFrame,
     folder: Location,
     keys: Sequence[str],
-    compact: Callable[[DataFrame], DataFrame],
-    summarise: Callable[[DataFrame], DataFrame],
+    compact: Transformation,
+    summarise: Transformation,
 ) -> DataFrame:
     """Keep a summary by `keys` up to date where a late row can overturn earlier ones; return it.
 
@@ -69,7 +75,8 @@ def maintain_summary(
         added = append_batch(compact(batch), log, batch_id)
         history = read_batches(log, added.schema)
         if batch_id > 0:
-            history = _matching(history, lookup_table(added.select(*keys).distinct()), keys, "left_semi")
+            touched = lookup_table(added.select(*keys).distinct())
+            history = null_safe_join(history, touched, keys, "left_semi")
         upsert(summarise(history), table, keys)
 
     run_available(stream, folder / "checkpoint", absorb)

@@ -1,11 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
-import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,7 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 
 def write_input(folder: Path, table: str, rows: Sequence[Mapping], part: str = "part-0") -> None:
-    """Add a file to an input table. Columns that a row lacks are null; undeclared ones are doubles."""
+    """Add a file to an input table. What a row lacks is null; undeclared columns are doubles."""
     types = dict(INPUT_SCHEMAS[table])
     for row in rows:
         types |= {name: "double" for name in row if name not in types}
@@ -65,30 +65,30 @@ def run_sql(input_dir: str | Path, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def order(row: tuple) -> list:
-        exact = [(v is not None, v) for v, inexact in zip(row, floats, strict=True) if not inexact]
-        return exact + [(v is not None, v) for v, inexact in zip(row, floats, strict=True) if inexact]
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that float rounding cannot change the order."""
+    sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    keys = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in keys])
 
-    floats = [pa.types.is_floating(kind) for kind in table.schema.types]
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=order)
 
-
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-7)
-    return left == right
+def _element_type(kind: pa.DataType) -> pa.DataType:
+    return kind.value_type if pa.types.is_list(kind) else kind
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal columns, types and rows, in any row order and allowing for float rounding."""
     assert actual.column_names == expected.column_names
-    assert [str(kind).replace("element", "l").replace(" not null", "") for kind in actual.schema.types] == [
-        str(kind) for kind in expected.schema.types
-    ]
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert found == wanted or all(map(_same, found, wanted)), f"{found} is not {wanted}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        found, wanted = actual[name], expected[name]
+        assert _element_type(found.type) == _element_type(wanted.type), name
+        if pa.types.is_floating(found.type):
+            assert found.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-7, err_msg=name)
+        else:
+            assert found.equals(wanted) or found.to_pylist() == wanted.to_pylist(), name
 
 
 def assert_matches_sql(result: DataFrame, job: str, input_dir: str | Path) -> None:
