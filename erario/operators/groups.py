@@ -26,14 +26,12 @@ def fingerprint(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     Finding copies then shuffles 16 bytes a row and not the row. Among a trillion rows, the chance
     that any two different ones are taken for copies is about one in 10**15.
     """
-    types = dict(df.dtypes)
-    parts = []
-    for name in columns:
-        # The hash skips nulls, so where they are has to be hashed too.
-        parts += [f"isnull({quoted(name)})", quoted(name)]
-        if types[name].startswith("array"):
-            parts.append(f"transform({quoted(name)}, item -> isnull(item))")
-    return [F.expr(f"xxhash64({seed}, {', '.join(parts)})") for seed in (1, 2)]
+    arrays = {name for name, kind in df.dtypes if kind.startswith("array")}
+    values = [quoted(name) for name in columns]
+    # The hash skips nulls, so its second half also takes in where they are.
+    nulls = [f"isnull({value})" for value in values]
+    nulls += [f"transform({quoted(name)}, v -> isnull(v))" for name in columns if name in arrays]
+    return [F.expr(f"xxhash64({', '.join(parts)})") for parts in (values, nulls + values)]
 
 
 def group_sizes(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:

@@ -101,6 +101,16 @@ def holdout_errors(predicted: DataFrame) -> DataFrame:
     )
 
 
+def estimate_budgets(lines: DataFrame) -> DataFrame:
+    """Learn from the training years; predict the lines whose `role` is `missing` or `holdout`."""
+    lines = lines.select(ROW_NO, "ano_doc", "rubro", *AMOUNTS)
+    year, budget = F.col("ano_doc"), F.col(PIM)
+    model = BudgetModel.fit(lines.where(year.between(*TRAINING_YEARS) & (budget >= 0)))
+    held_out = year.between(*HOLDOUT_YEARS) & (budget >= 0)
+    role = F.when(budget.isNull(), "missing").when(held_out, "holdout")
+    return model.predict(lines.withColumn("role", role).dropna(subset="role"))
+
+
 def learned_amount_imputation(
     spark: SparkSession, input_dir: str, root: str | None = None
 ) -> DataFrame:
@@ -108,13 +118,7 @@ def learned_amount_imputation(
 
     The error on those held-out years is saved beside that of the heading's median.
     """
-    lines = read_municipal_revenue(spark, input_dir).select(ROW_NO, "ano_doc", "rubro", *AMOUNTS)
-    year, budget = F.col("ano_doc"), F.col(PIM)
-    model = BudgetModel.fit(lines.where(year.between(*TRAINING_YEARS) & (budget >= 0)))
-
-    held_out = year.between(*HOLDOUT_YEARS) & (budget >= 0)
-    role = F.when(budget.isNull(), "missing").when(held_out, "holdout")
-    predicted = model.predict(lines.withColumn("role", role).dropna(subset="role"))
+    predicted = estimate_budgets(read_municipal_revenue(spark, input_dir))
     errors = holdout_errors(predicted.where(F.col("role") == "holdout"))
     save_report(errors, output_root(spark, root), "imputation_error")
     return predicted.select(ROW_NO, "role", PIM, "predicted_pim")

@@ -3,6 +3,6 @@ WITH lines AS (
     SELECT monto_pia, monto_pim, monto_recaudado,
         CASE WHEN monto_pim > 0 THEN monto_recaudado / monto_pim * 100 END AS tasa_ejecucion
     FROM $_municipal
-), answers AS (SELECT respuesta_decimal, respuesta_entero FROM survey_answers)
+)
 SELECT * FROM (UNPIVOT lines ON COLUMNS(*) INTO NAME measure VALUE value)
-UNION ALL SELECT * FROM (UNPIVOT answers ON COLUMNS(*) INTO NAME measure VALUE value)
+UNION ALL SELECT * FROM $_answers

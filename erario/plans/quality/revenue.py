@@ -264,9 +264,11 @@ def revenue_period_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def revenue_duplicate_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each municipal line that shares its business key; `copy_rows` tells exact copies apart."""
     lines = read_municipal_revenue(spark, input_dir)
-    key, whole_line = ["key_1", "key_2"], ["line_1", "line_2"]
-    hashes = [*fingerprint(lines, BUSINESS_KEY), *fingerprint(lines, content_columns(lines))]
-    hashed = stage(lines.select(ROW_NO, *hashes).toDF(ROW_NO, *key, *whole_line))
+    key = ["key_1", "key_2"]
+    whole_line = [*key, "rest_1", "rest_2"]
+    rest = content_columns(lines.drop(*BUSINESS_KEY))
+    hashes = [*fingerprint(lines, BUSINESS_KEY), *fingerprint(lines, rest)]
+    hashed = stage(lines.select(ROW_NO, *hashes).toDF(ROW_NO, *whole_line))
     repeats = number_repeats(hashed, key, ROW_NO)
     copies = repeated_keys(hashed, whole_line)
     return lookup_join(repeats, copies, whole_line, validate=False).select(

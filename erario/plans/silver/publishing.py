@@ -1,6 +1,6 @@
 """Storing a cleaned table together with the account of its cleaning."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +23,6 @@ def publish_silver(
     root: str | None,
     name: str,
     verify: Verification | None = None,
-    partition_by: Sequence[str] = (),
     rows: DataFrame | None = None,
 ) -> DataFrame:
     """Replace a silver table with `rows`, by default the cleaning's own; return it as stored.
@@ -35,7 +34,7 @@ def publish_silver(
     folder = output_root(rows.sparkSession, root)
 
     def write() -> DataFrame:
-        stored = publish(rows, silver_table(folder, name), partition_by)
+        stored = publish(rows, silver_table(folder, name))
         if verify:
             save_checks(verify(stored), folder, f"{name}_checks")
         return stored

@@ -16,8 +16,7 @@ def publish_repaired(raw: Datasets, root: Location) -> Datasets:
     """Repair and publish the three datasets side by side, and return them as stored."""
 
     def lines() -> DataFrame:
-        rows = revenue.clean_repair(raw.revenue).rows
-        return publish(rows, silver_table(root, "revenue_repair"), revenue.PARTITION_BY)
+        return publish(revenue.clean_repair(raw.revenue).rows, silver_table(root, "revenue_repair"))
 
     def municipalities() -> DataFrame:
         rows = registry.with_indicators(registry.clean_repair(raw.registry).rows, raw.registry)

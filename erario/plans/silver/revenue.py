@@ -62,8 +62,6 @@ from erario.sources.inputs import FINER_CODES
 FLAG_SPREAD = 6
 DROP_SPREAD = 3
 
-PARTITION_BY = ("ano_doc",)
-
 
 def clean_simple(raw: DataFrame) -> Cleaning:
     """Keep the complete, distinct, non-negative municipal lines, and add the geo key."""
@@ -208,7 +206,7 @@ def revenue_silver_simple(
 ) -> DataFrame:
     """Publish revenue cleaned by dropping. Lines that share a business key all stay."""
     cleaning = clean_simple(read_revenue(spark, input_dir))
-    return publish_silver(cleaning, root, "revenue_simple", verify_simple, PARTITION_BY)
+    return publish_silver(cleaning, root, "revenue_simple", verify_simple)
 
 
 def revenue_silver_repair(
@@ -216,7 +214,7 @@ def revenue_silver_repair(
 ) -> DataFrame:
     """Publish revenue cleaned by repairing, with outliers flagged. Gold is built on this table."""
     cleaning = clean_repair(read_revenue(spark, input_dir))
-    return publish_silver(cleaning, root, "revenue_repair", verify_repair, PARTITION_BY)
+    return publish_silver(cleaning, root, "revenue_repair", verify_repair)
 
 
 def revenue_silver_audited(
@@ -224,4 +222,4 @@ def revenue_silver_audited(
 ) -> DataFrame:
     """Publish strictly cleaned revenue, with the log of every action taken."""
     cleaning = clean_audited(read_revenue(spark, input_dir))
-    return publish_silver(cleaning, root, "revenue_audited", partition_by=PARTITION_BY)
+    return publish_silver(cleaning, root, "revenue_audited")

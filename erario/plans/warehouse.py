@@ -39,7 +39,7 @@ def land_raw(raw: Datasets, root: Location, snapshot: str) -> Datasets:
     return Datasets(*concurrently(root.spark, *jobs))
 
 
-def _run_stage(record: Location, snapshot: str, work: Callable[[], object]) -> None:
+def run_stage(record: Location, snapshot: str, work: Callable[[], object]) -> None:
     """Do the work, unless the stage's last attempt is on record as finished for this snapshot."""
     if is_settled(record) and (current_version(record) / "snapshot").read_text() == snapshot:
         logger.info("skipping the finished stage %s", record.path)
@@ -69,10 +69,10 @@ def warehouse_end_to_end(
         )
 
     bronze = land_raw(raw, folder, snapshot)
-    _run_stage(progress / "silver", snapshot, lambda: publish_repaired(bronze, folder))
-    _run_stage(progress / "gold", snapshot, build_gold)
+    run_stage(progress / "silver", snapshot, lambda: publish_repaired(bronze, folder))
+    run_stage(progress / "gold", snapshot, build_gold)
     gold = read_published(gold_table(folder))
-    _run_stage(progress / "mart", snapshot, lambda: refresh_mart(gold, folder))
+    run_stage(progress / "mart", snapshot, lambda: refresh_mart(gold, folder))
 
     layers = {
         "bronze": bronze._asdict(),

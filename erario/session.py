@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles hundreds of plans, many of them alike; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # The JVM leaves larger methods uncompiled; Spark then does better with several small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams keep their state without a time limit, so it belongs on disk and off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from erario.sources.folders import Location
-from erario.sources.tables import read_parquet
+from erario.sources.tables import read_parquet, write_parquet
 
 # A file's size and SHA-256, or two nulls where there is no file.
 Description = tuple[int | None, str | None]
@@ -119,9 +119,7 @@ def land_rows(
     prefix = f"{snapshot}="
     finished = [name.removeprefix(prefix) for name in root.children() if name.startswith(prefix)]
     draft = _draft_folder(root)
-    # Rebalancing gives a small folder one file, and spreads a large one over many tasks.
-    pending = df.where(~F.col(snapshot).isin(finished)).hint("rebalance", snapshot, *categories)
-    pending.write.partitionBy(snapshot, *categories).parquet(draft.path)
+    write_parquet(df.where(~F.col(snapshot).isin(finished)), draft, [snapshot, *categories])
     for name in draft.children():
         if name.startswith(prefix):
             (draft / name).move_to(root / name)

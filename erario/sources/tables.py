@@ -18,10 +18,13 @@ _VERSION = re.compile(r"v[0-9]{8}")
 
 def write_parquet(df: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write to a folder that does not exist yet, and return the rows as stored."""
-    df.write.partitionBy(*partition_by).parquet(folder.path)
     if partition_by:
+        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder.path)
         # Folder names carry no types, and an empty partitioned table has no files at all.
         (folder / _SCHEMA_FILE).write_text(df.schema.json())
+    else:
+        df.write.parquet(folder.path)
     return read_parquet(folder, df.schema)
 
 

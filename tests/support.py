@@ -1,5 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
+import io
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -8,7 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,11 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def given_table(name: str, table: str) -> pa.Table:
+    """A table of one of the given data folders."""
+    return pq.read_table(os.path.join(data_dir(name), f"{table}.parquet"))
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame from tuples. It goes through Arrow, so reading it starts no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -43,15 +50,39 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def write_input(folder: Path, table: str, rows: Sequence[Mapping], part: str = "part-0") -> None:
-    """Add a file to an input table. What a row lacks is null; undeclared columns are doubles."""
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable) -> list:
+    """The expression's value for each row, in order. A row of one column may be a bare value."""
+    tuples = (row if isinstance(row, tuple) else (row,) for row in rows)
+    return [value for (value,) in frame(spark, schema, tuples).select(expression).collect()]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def write_table(folder: Path, table: str, rows: pa.Table, part: str = "part-0") -> None:
+    """Add a file to an input table."""
+    target = folder / f"{table}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, target / f"{part}.parquet")
+
+
+def write_input(
+    folder: Path,
+    table: str,
+    rows: Sequence[Mapping],
+    part: str = "part-0",
+    schema: pa.Schema | None = None,
+) -> None:
+    """`write_table` for dicts. What a row lacks is null; undeclared columns are doubles."""
     types = dict(INPUT_SCHEMAS[table])
     for row in rows:
         types |= {name: "double" for name in row if name not in types}
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in types.items()])
-    target = folder / f"{table}.parquet"
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"{part}.parquet")
+    schema = schema or pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in types.items()])
+    write_table(folder, table, pa.Table.from_pylist(list(rows), schema), part)
 
 
 def run_sql(input_dir: str | Path, sql: str) -> pa.Table:
