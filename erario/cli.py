@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Sequence
 
 from erario.jobs import AREAS, JOBS
@@ -10,6 +11,7 @@ from erario.plans.loading.imports import EXPORT_LAYOUTS, import_export
 from erario.plans.mart.dashboards import publish_dashboards
 from erario.session import build_session
 from erario.sources.csv import CsvFiles
+from erario.sources.database import Database
 from erario.sources.folders import Location
 
 
@@ -32,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="the folder of input tables")
     run.add_argument("--root", help="the warehouse folder, for jobs that store something")
+    run.add_argument("--database", help="the JDBC URL, for the database load")
     run.add_argument("--output", help="a new folder for the result, as Parquet")
     run.add_argument("--show", type=int, default=20, help="how many rows to show otherwise")
     run.set_defaults(command=_run_job)
@@ -60,16 +63,26 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    stores = "root" in inspect.signature(job).parameters
-    if options.root and not stores:
-        raise SystemExit(f"{options.job} stores nothing; use --output to save its result")
-    result = job(build_session(), options.input, **({"root": options.root} if stores else {}))
+    given = {name: value for name in ("root", "database") if (value := getattr(options, name))}
+    for name in given:
+        if name not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} takes no --{name}; --output saves any job's result")
+    spark = build_session()
+    if options.database:
+        given["database"] = Database(spark, options.database, _database_login())
+    result = job(spark, options.input, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.show, truncate=False)
 
 
+def _database_login() -> dict[str, str]:
+    """The JDBC user and password from the environment, which keeps them off the command line."""
+    login = {name: os.getenv(f"ERARIO_DATABASE_{name.upper()}") for name in ("user", "password")}
+    return {name: value for name, value in login.items() if value}
+
+
 def _import_csv(options: argparse.Namespace) -> None:
     sources = [
         CsvFiles(path, options.encoding, options.null_token, options.multiline)

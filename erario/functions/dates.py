@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName, as_column
-from erario.functions.text import matches, strip
 
 _YEAR = "(?!0000)[0-9]{4}"
 _YEAR_FIRST = _YEAR + "-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-_DAY_FIRST = "([0-9]{1,2})/([0-9]{1,2})/(" + _YEAR + ") ([0-9]{1,2}:[0-9]{2}:[0-9]{2})"
+_DAY_FIRST = "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR + " [0-9]{1,2}:[0-9]{2}:[0-9]{2}"
+_TIMESTAMP = rf"(?U)\A\s*({_YEAR_FIRST}|{_DAY_FIRST})\s*\z"
 
 
 def parse_timestamp(column: ColumnOrName) -> Column:
@@ -16,10 +16,8 @@ def parse_timestamp(column: ColumnOrName) -> Column:
 
     Anything else gives null, placeholders such as `0` and impossible dates included.
     """
-    text = strip(column)
-    year_first = F.when(matches(text, _YEAR_FIRST), text).when(
-        matches(text, _DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1 $4")
-    )
+    written = F.get(F.regexp_extract_all(as_column(column), F.lit(_TIMESTAMP)), 0)
+    year_first = F.regexp_replace(written, r"\A([0-9]+)/([0-9]+)/([0-9]+)", "$3-$2-$1")
     return year_first.try_cast("timestamp_ntz")
 
 

@@ -26,7 +26,7 @@ def strip(column: ColumnOrName) -> Column:
 def is_blank(column: ColumnOrName) -> Column:
     """Whether the text is empty once stripped. Null is not blank."""
     text = as_column(column)
-    return (~text.between("!", "~") & (F.ltrim(text, F.lit(WHITE_SPACE)) == "")).eqNullSafe(True)
+    return (~text.between("!", "~") & (F.btrim(text, F.lit(WHITE_SPACE)) == "")).eqNullSafe(True)
 
 
 def blank_to_null(column: ColumnOrName, tokens: Sequence[str] = ()) -> Column:

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,13 @@ NUMERIC_TYPES = ("int", "bigint", "double")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name; a column that one lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    """Stack one or more tables by column name; a column that one lacks is null in its rows."""
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Spark analyses the whole plan at every union, so halving is cheaper than adding one by one.
+    top, bottom = frames[: len(frames) // 2], frames[len(frames) // 2 :]
+    return union_all(top).unionByName(union_all(bottom), allowMissingColumns=True)
 
 
 def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,9 +10,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions.columns import ColumnOrName, as_column, quoted
+from erario.functions.columns import ColumnOrName, as_column, quoted, sql_array
 from erario.functions.numbers import percent
 from erario.operators.staging import lookup_table
+from erario.operators.wide import columns_by_type, packed
 
 
 def total(column: ColumnOrName) -> Column:
@@ -20,18 +21,29 @@ def total(column: ColumnOrName) -> Column:
     return F.coalesce(F.sum(as_column(column)), F.lit(0))
 
 
+def count_where(condition: Column) -> Column:
+    """Aggregate: `count_if`, for use by the dozen.
+
+    Spark compiles the conditions of all `count_if`s into one method, which can outgrow what the
+    JVM will optimise. These get a method each.
+    """
+    return F.count(F.when(condition, 1))
+
+
 def fingerprint(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     """A 128-bit hash of the columns, as two bigints that can stand in for them as a key.
 
     Finding copies then shuffles 16 bytes a row and not the row. Among a trillion rows, the chance
     that any two different ones are taken for copies is about one in 10**15.
     """
-    arrays = {name for name, kind in df.dtypes if kind.startswith("array")}
-    values = [quoted(name) for name in columns]
+    by_type = columns_by_type(df, columns)
+    values = [packed(names) for names in by_type.values()]
     # The hash skips nulls, so its second half also takes in where they are.
-    nulls = [f"isnull({value})" for value in values]
-    nulls += [f"transform({quoted(name)}, v -> isnull(v))" for name in columns if name in arrays]
-    return [F.expr(f"xxhash64({', '.join(parts)})") for parts in (values, nulls + values)]
+    nulls = [sql_array(f"isnull({quoted(name)})" for name in columns)]
+    for kind, names in by_type.items():
+        if kind.startswith("array"):
+            nulls += [F.transform(quoted(name), F.isnull) for name in names]
+    return [F.xxhash64(*values), F.xxhash64(*nulls, *values)]
 
 
 def group_sizes(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:

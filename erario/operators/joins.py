@@ -12,8 +12,8 @@ from erario.functions.columns import quoted
 from erario.functions.numbers import percent
 from erario.operators.checks import check_required
 from erario.operators.frames import union_labelled
-from erario.operators.groups import repeated_keys, total
-from erario.operators.staging import lookup_table
+from erario.operators.groups import total
+from erario.operators.staging import lookup_table, measured_lookup
 
 LEFT, RIGHT = "left", "right"
 
@@ -29,11 +29,28 @@ def lookup_join(
 
     Raises if a key repeats in `right`; pass `validate=False` where it was just grouped by `on`.
     """
-    lookup = lookup_table(right.dropna(subset=list(on)))
-    if validate and (repeat := repeated_keys(lookup, on).first()):
-        raise RepeatedKeyError(f"a lookup key repeats: {repeat.asDict()}")
+    keyed = right.dropna(subset=list(on))
+    lookup = _unique_lookup(keyed, on) if validate else lookup_table(keyed)
+    # Spark splits the hot keys of a shuffled join only if no later step reuses its partitioning.
+    # Joining on a hash as well rules that out.
+    types = dict(left.dtypes)
+    key_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
+    rows, matches = (side.withColumn("_hash", key_hash) for side in (left, lookup))
+    joined = rows.join(matches, ["_hash", *on], "left")
     added = [name for name in right.columns if name not in on]
-    return left.join(lookup, list(on), "left").selectExpr(*map(quoted, [*left.columns, *added]))
+    return joined.selectExpr(*map(quoted, [*left.columns, *added]))
+
+
+def _unique_lookup(df: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`lookup_table`, finding out in the same pass whether a key repeats."""
+    values = (F.first(quoted(name)).alias(name) for name in df.columns if name not in on)
+    repeated = F.when(F.col("_rows") > 1, F.to_json(F.struct(*on)))
+    lookup, measured = measured_lookup(
+        df.groupBy(*on).agg(F.count("*").alias("_rows"), *values), repeated=F.min(repeated)
+    )
+    if measured["repeated"]:
+        raise RepeatedKeyError(f"a lookup key repeats: {measured['repeated']}")
+    return lookup.drop("_rows")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

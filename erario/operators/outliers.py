@@ -1,15 +1,22 @@
-"""Outliers judged within their own group. Rows with a null in their group key are left out."""
+"""Extreme values, within a table or within their own group. A null group key matches nothing."""
 
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from erario.functions.numbers import ROUNDING_NOISE, exceeds
 from erario.operators.cells import CellIndex, count_cells, split_cells
-from erario.operators.quantiles import QUARTILES, group_quantiles, stack_measures, upper_fence
+from erario.operators.checks import check_compare
+from erario.operators.quantiles import (
+    QUARTILES,
+    group_quantiles,
+    stack_measures,
+    table_quantiles,
+    upper_fence,
+)
 from erario.operators.staging import lookup_table, measured_checkpoint
 
 _TRIM_FIELDS = "cuts int, first_fence double, final_fence double, limit double, doubtful boolean"
@@ -18,6 +25,14 @@ _TRIM_FIELDS = "cuts int, first_fence double, final_fence double, limit double,
 _TRIM_PARTS = 256
 
 
+def check_percentile(
+    df: DataFrame, measures: Sequence[str], probability: float = 0.99
+) -> dict[str, Column]:
+    """For each measure, the row check of lying strictly above that quantile of `df`."""
+    limits = table_quantiles(df, measures, {"limit": probability})
+    return {name: check_compare(name, F.lit(found["limit"])) for name, found in limits.items()}
+
+
 def group_fences(
     df: DataFrame, measures: Sequence[str], by: Sequence[str], spread: float
 ) -> DataFrame:

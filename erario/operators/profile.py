@@ -3,19 +3,20 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.columns import quoted, sql_array, text_array
 from erario.functions.numbers import exceeds, percent
 from erario.functions.text import is_blank
 from erario.operators.frames import numbers_table, union_all, values_table
-from erario.operators.groups import group_sizes, total
+from erario.operators.groups import count_where, group_sizes, total
 from erario.operators.quantiles import QUARTILES, table_quantiles
 from erario.operators.wide import null_cells, null_cells_in_row
 
-# Spark compiles a scan, and reads it column by column, only up to a hundred fields.
-_COUNTS_PER_SCAN = 96
+# How many columns one scan profiles. With more, Spark and the JVM would not compile its code.
+_TEXTS_PER_SCAN = 24
+_OTHERS_PER_SCAN = 96
 
 # A value this close below a bin's edge, in bin widths, lies on it but for rounding.
 _EDGE_NOISE = 1e-12
@@ -27,30 +28,31 @@ def missing_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Columns: lower-case `column_name`, `position` from 1, `total_rows`, `null_count` and
     `blank_count`. Each column is read once, in a scan of its own few neighbours.
     """
-    positions = {name: position for position, name in enumerate(columns, start=1)}
     types = dict(df.dtypes)
+    texts = [name for name in columns if types[name] == "string"]
+    others = [name for name in columns if types[name] != "string"]
+    scans = [*_chunks(texts, _TEXTS_PER_SCAN), *_chunks(others, _OTHERS_PER_SCAN)]
+    positions = {name: position for position, name in enumerate(columns, start=1)}
 
-    def count_missing(names: Sequence[str], blanks: Column) -> DataFrame:
-        counts = F.arrays_zip(
-            text_array(name.lower() for name in names).alias("column_name"),
+    def count_filled(names: Sequence[str]) -> DataFrame:
+        blanks = [count_where(is_blank(name)) for name in names if types[name] == "string"]
+        return df.agg(
+            F.count("*").alias("total_rows"),
             sql_array(str(positions[name]) for name in names).alias("position"),
-            F.array_repeat(F.count("*"), len(names)).alias("total_rows"),
-            sql_array(f"count(*) - count({quoted(name)})" for name in names).alias("null_count"),
-            blanks.alias("blank_count"),
+            sql_array(f"count({quoted(name)})" for name in names).alias("filled"),
+            F.array(*blanks).cast("array<bigint>").alias("blank"),
         )
-        return df.agg(counts.alias("counts")).select(F.inline_outer("counts"))
 
-    texts = [name for name in columns if types[name] == "string"]
-    others = [name for name in columns if types[name] != "string"]
-    of_texts = [
-        count_missing(names, F.array(*(F.count_if(is_blank(name)) for name in names)))
-        for names in _chunks(texts, _COUNTS_PER_SCAN // 2)
-    ]
-    of_others = [
-        count_missing(names, sql_array(["0L"] * len(names)))
-        for names in _chunks(others, _COUNTS_PER_SCAN)
-    ]
-    return union_all([*of_texts, *of_others])
+    per_column = F.inline(F.arrays_zip("position", "filled", "blank"))
+    counts = union_all(map(count_filled, scans)).select("total_rows", per_column)
+    name = F.element_at(text_array(name.lower() for name in columns), F.col("position"))
+    return counts.select(
+        name.alias("column_name"),
+        "position",
+        "total_rows",
+        (F.col("total_rows") - F.col("filled")).alias("null_count"),
+        F.zeroifnull("blank").alias("blank_count"),
+    )
 
 
 def _chunks(names: Sequence[str], size: int) -> list[Sequence[str]]:

@@ -2,8 +2,8 @@
 
 Spark's `percentile` gathers all the values of a group in one task. Here that happens only to
 groups that have been counted and found small. All others are narrowed down by counting passes
-(see `cells`), which read just the columns concerned: two passes for millions of values, and one
-more for each 8,000-fold growth.
+(see `cells`), which read just the columns concerned: two passes for half a million values, and
+at most one more for each thousandfold growth.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -26,10 +26,12 @@ Probabilities = Mapping[str, float]
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # The most rows of one group that a single task is asked to sort.
-SORT_LIMIT = 50_000
+SORT_LIMIT = 200_000
 
-# Into how many cells a counting pass splits each cell that holds a wanted rank.
-SPLIT_PARTS = 8_192
+# Into how many parts a counting pass splits each cell that holds a wanted rank. The parts of a
+# whole table's cells are collected, so there are fewer of them.
+_GROUP_PARTS = 8_192
+_TABLE_PARTS = 1_024
 
 
 def stack_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +46,7 @@ def upper_fence(q1: Number, q3: Number, spread: float) -> Number:
 
 
 def table_quantiles(
-    df: DataFrame, measures: Sequence[str], probabilities: Probabilities, parts: int = SPLIT_PARTS
+    df: DataFrame, measures: Sequence[str], probabilities: Probabilities, parts: int = _TABLE_PARTS
 ) -> dict[str, dict[str, float | None]]:
     """Each measure's named quantiles over the whole table; None where it has no values.
 
@@ -86,7 +88,7 @@ def group_quantiles(
     small = null_safe_join(df, large_groups, by, "left_anti")
     large = null_safe_join(df, large_groups, by, "left_semi")
     return _by_sorting(small, measures, probabilities, by).unionByName(
-        _by_counting(large, measures, probabilities, by, min(sort_limit, SPLIT_PARTS))
+        _by_counting(large, measures, probabilities, by, min(sort_limit, _GROUP_PARTS))
     )
 
 
@@ -95,17 +97,30 @@ def approximate_quantiles(
     measures: Sequence[str],
     probabilities: Probabilities,
     by: Sequence[str],
-    accuracy: int = 10_000,
+    accuracy: int = 4_000,
 ) -> DataFrame:
     """Like `group_quantiles` in one pass, each off by at most 1/`accuracy` of the group's ranks."""
-    estimates = F.percentile_approx("value", list(probabilities.values()), accuracy)
+    points = ", ".join(f"{float(probability)}D" for probability in probabilities.values())
+
+    def sketch(value: str) -> str:
+        estimates = f"percentile_approx({value}, array({points}), {accuracy})"
+        return f"struct(count({value}) AS value_count, {estimates} AS estimates)"
+
+    named = {name: F.col("estimates")[index] for index, name in enumerate(probabilities)}
+    return _per_measure(df, measures, by, sketch).withColumns(named).drop("estimates")
+
+
+def _per_measure(
+    df: DataFrame, measures: Sequence[str], by: Sequence[str], summary: Callable[[str], str]
+) -> DataFrame:
+    """A row per group and measure with values, holding the fields of the SQL struct `summary`."""
+    summaries = sql_array(summary(_as_double(name)) for name in measures)
     return (
-        stack_measures(df, measures, by)
-        .groupBy(*by, "measure")
-        .agg(
-            F.count("*").alias("value_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(probabilities)),
-        )
+        df.groupBy(*by)
+        .agg(F.map_from_arrays(text_array(measures), summaries).alias("_summaries"))
+        .select(*by, F.explode_outer("_summaries").alias("measure", "_summary"))
+        .select(*by, "measure", "_summary.*")
+        .where("value_count > 0")
     )
 
 
@@ -113,16 +128,13 @@ def _by_sorting(
     df: DataFrame, measures: Sequence[str], probabilities: Probabilities, by: Sequence[str]
 ) -> DataFrame:
     """The quantiles of groups that are known to be small."""
-    in_order = sql_array(f"sort_array(collect_list({_as_double(name)}))" for name in measures)
-    return (
-        df.groupBy(*by)
-        .agg(F.map_from_arrays(text_array(measures), in_order).alias("_sorted"))
-        .select(*by, F.explode("_sorted").alias("measure", "_values"))
-        .withColumn("value_count", F.expr("bigint(size(_values))"))
-        .where("value_count > 0")
-        .select("*", *_interpolated(probabilities, lambda rank: f"_values[int({rank})]"))
-        .drop("_values")
-    )
+
+    def in_order(value: str) -> str:
+        values = f"sort_array(collect_list({value}))"
+        return f"struct(count({value}) AS value_count, {values} AS _values)"
+
+    picked = _interpolated(probabilities, lambda rank: f"_values[int({rank})]")
+    return _per_measure(df, measures, by, in_order).select("*", *picked).drop("_values")
 
 
 def _by_counting(
@@ -149,9 +161,8 @@ def _by_counting(
             cells.where(wanted), largest=F.expr("max(if(low < high, size, 0))")
         )
         single_values = (measured["largest"] or 0) <= parts
-        finer = split_cells(values, cells.where("low < high"), group, parts)
         before = F.col("before") + _size_of_lower_cells([*group, "before"])
-        cells = finer.withColumn("before", before).unionByName(cells.where("low = high"))
+        cells = split_cells(values, cells, group, parts).withColumn("before", before)
     return cells.groupBy(*group, "value_count").agg(
         *_interpolated(probabilities, lambda rank: f"max(if({_holds(rank)}, low, NULL))")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from erario.functions.columns import ColumnOrName, sql_array, text_array
 from erario.functions.numbers import percent
 from erario.operators.frames import union_all
-from erario.operators.groups import key_counts, total
+from erario.operators.groups import count_where, key_counts, total
 
 # The eight quality dimensions, in reporting order.
 COMPLETENESS = "completitud"
@@ -77,7 +77,7 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule | TableRule]) -> DataFram
     Columns: `rule`, `dimension`, `severity`, `scored`, `unit`, `problems`, `total_rows` and
     the unrounded `percent`.
     """
-    counts = [F.count_if(rule.violation) if isinstance(rule, Rule) else F.lit(0) for rule in rules]
+    counts = [count_where(rule.violation) if isinstance(rule, Rule) else F.lit(0) for rule in rules]
     results = df.agg(F.count("*").alias("total_rows"), F.array(*counts).alias("counts")).select(
         "total_rows", F.posexplode("counts").alias("_rule", "problems")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erario.functions.columns import ColumnOrName, any_of, text_array
 from erario.functions.numbers import Scale, band, percent, rounded_percent
 from erario.operators.frames import union_labelled
-from erario.operators.groups import total
+from erario.operators.groups import count_where, total
 from erario.operators.rules import DIMENSIONS, SEVERITIES, Rule
 
 # Grading scales. The first three grade a percentage of problems, the last two a score.
@@ -50,7 +50,7 @@ def additive_scorecard(results: DataFrame) -> DataFrame:
 def _faulty_rows(rules: Sequence[Rule]) -> dict[str, Column]:
     """Aggregates: for each dimension, the rows that break at least one of its scored rules."""
     return {
-        dimension: F.count_if(
+        dimension: count_where(
             any_of(rule.violation for rule in rules if rule.scored and rule.dimension == dimension)
         )
         for dimension in DIMENSIONS

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.numbers import exceeds, money_sum
+from erario.operators.joins import lookup_join
 from erario.operators.outliers import fence_outliers, group_outliers, trim_limits
-from erario.operators.staging import lookup_table
 from erario.plans.datasets import (
     ANSWERS,
     COLLECTED,
@@ -44,7 +44,7 @@ def iterative_outlier_trim(spark: SparkSession, input_dir: str) -> DataFrame:
     lines = read_municipal_revenue(spark, input_dir).select("rubro", COLLECTED).dropna()
     removed = exceeds(COLLECTED, "limit")
     return (
-        lines.join(lookup_table(trim_limits(lines, COLLECTED, ["rubro"])), "rubro")
+        lookup_join(lines, trim_limits(lines, COLLECTED, ["rubro"]), ["rubro"], validate=False)
         .groupBy("rubro")
         .agg(
             F.max("cuts").alias("rounds"),

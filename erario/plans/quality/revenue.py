@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.codes import extract_year, map_codes
@@ -23,9 +23,9 @@ from erario.operators.checks import (
 from erario.operators.frames import union_labelled
 from erario.operators.groups import dependency_conflicts, fingerprint, number_repeats, repeated_keys
 from erario.operators.joins import lookup_join
+from erario.operators.outliers import check_percentile
 from erario.operators.periods import period_coverage
 from erario.operators.profile import missing_profile
-from erario.operators.quantiles import table_quantiles
 from erario.operators.rules import (
     ACCURACY,
     COMPLETENESS,
@@ -121,16 +121,12 @@ def accuracy_rules() -> list[Rule]:
 
 def amount_rules(lines: DataFrame) -> list[Rule]:
     """The accuracy rules, and amounts that are implausible beside the rest of `lines`."""
-    top = table_quantiles(lines, [PIM, COLLECTED], {"p99": 0.99})
-
-    def extreme(amount: str) -> Column:
-        return check_compare(amount, F.lit(top[amount]["p99"]))
-
+    extreme = check_percentile(lines, [PIM, COLLECTED])
     return [
         *accuracy_rules(),
         Rule("pia_cero", REASONABLENESS, check_not_zero(PIA)),
-        Rule("pim_extremo", REASONABLENESS, extreme(PIM)),
-        Rule("recaudado_extremo", REASONABLENESS, extreme(COLLECTED)),
+        Rule("pim_extremo", REASONABLENESS, extreme[PIM]),
+        Rule("recaudado_extremo", REASONABLENESS, extreme[COLLECTED]),
         Rule("ejecucion_invalida", REASONABLENESS, check_ratio(COLLECTED, PIM, *EXECUTION_RATES)),
     ]
 

@@ -22,8 +22,8 @@ from erario.operators.checks import (
     check_required,
 )
 from erario.operators.groups import fingerprint
+from erario.operators.outliers import check_percentile
 from erario.operators.profile import missing_profile
-from erario.operators.quantiles import table_quantiles
 from erario.operators.rules import (
     ACCURACY,
     COMPLETENESS,
@@ -147,8 +147,7 @@ def _refiled(raw: DataFrame) -> TableRule:
 
 
 def _stricter_rules(raw: DataFrame, as_of_year: int) -> list[Rule | TableRule]:
-    top = table_quantiles(raw, ANSWERS, {"p99": 0.99})
-    extremes = {name: check_compare(name, F.lit(top[name]["p99"])) for name in ANSWERS}
+    extremes = check_percentile(raw, ANSWERS)
     pending, undated = F.col(RESOLUTION_FLAG) == PENDING, F.col("resolved").isNull()
     option_key = ("sec_ejec", "formulario_id_1", "pregunta_id", "respuesta_id")
     rules = [

@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.functions.columns import ColumnOrName
-from erario.functions.numbers import MONEY, percent, to_cents
+from erario.functions.columns import text_array
+from erario.functions.numbers import MONEY, money_sum, percent
 from erario.operators.cleaning import Cleaning, audit_log, audit_summary, step_report
-from erario.operators.frames import union_labelled
+from erario.operators.frames import union_all, union_labelled
 from erario.operators.groups import fingerprint
 from erario.operators.staging import checkpoint
 from erario.plans.datasets import (
     BUSINESS_KEY,
     COLLECTED,
     ROW_NO,
+    UNIT_YEAR,
     Datasets,
     content_columns,
     read_municipal_revenue,
@@ -28,6 +29,8 @@ from erario.session import concurrently
 from erario.sources.folders import Location, output_root
 from erario.sources.inputs import FINER_CODES
 
+DEDUP_OUTCOMES = ("copy", "conflict", "finer_line", "kept")
+
 
 def _saved_log(cleaning: Cleaning, root: Location, dataset: str) -> DataFrame:
     return save_report(audit_log(step_report(cleaning)), root, f"{dataset}_audit_log")
@@ -80,54 +83,35 @@ def revenue_row_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _collapse(
-    lines: DataFrame, keys: Sequence[ColumnOrName], outcome: str, earlier: Sequence[str]
-) -> DataFrame:
-    """Keep each group's first line, and book the number and money of the others to `outcome`."""
-    kept_money = F.min_by("kept_money", ROW_NO)
-    carried = [f"{name}_{part}" for name in earlier for part in ("rows", "money")]
-    return lines.groupBy(*keys).agg(
-        F.min(ROW_NO).alias(ROW_NO),
-        kept_money.alias("kept_money"),
-        (F.count("*") - 1).alias(f"{outcome}_rows"),
-        (F.sum("kept_money") - kept_money).alias(f"{outcome}_money"),
-        *(F.sum(name).alias(name) for name in carried),
-    )
-
-
 def revenue_dedup_loss(spark: SparkSession, input_dir: str) -> DataFrame:
     """The lines and money that one line per business key keeps and discards, by year.
 
     A discarded line is a `copy` of an earlier one, in `conflict` with one that has the same finer
-    codes, or a `finer_line`: real money that the key is too coarse to tell apart.
+    codes, or a `finer_line`: real money that the key is too coarse to tell apart. The lines are
+    thinned to ever coarser grains, and each outcome is what is lost from one grain to the next.
     """
     raw = read_municipal_revenue(spark, input_dir)
-    finer_key = [*BUSINESS_KEY, *FINER_CODES]
-    grains = {
-        "copy": [*finer_key, *fingerprint(raw, content_columns(raw))],
-        "conflict": finer_key,
-        "finer_line": BUSINESS_KEY,
-    }
-    lines = raw.withColumn("kept_money", to_cents(F.zeroifnull(COLLECTED)))
-    for done, (outcome, keys) in enumerate(grains.items()):
-        lines = _collapse(lines, keys, outcome, list(grains)[:done])
-
-    outcomes = (
-        F.struct(
-            F.lit(outcome).alias("outcome"),
-            F.col(f"{outcome}_rows").alias("rows"),
-            F.col(f"{outcome}_money").alias("money"),
-        )
-        for outcome in [*grains, "kept"]
+
+    def first_of_each(grain: Sequence[str]) -> DataFrame:
+        alike = raw.groupBy(*UNIT_YEAR, *fingerprint(raw, grain))
+        return alike.agg(F.min_by(COLLECTED, ROW_NO).alias(COLLECTED))
+
+    grains = [content_columns(raw), [*BUSINESS_KEY, *FINER_CODES], BUSINESS_KEY]
+    remaining = union_all(
+        lines.groupBy(*UNIT_YEAR)
+        .agg(F.count("*").alias("rows"), money_sum(COLLECTED).alias("money"))
+        .withColumn("level", F.lit(level))
+        for level, lines in enumerate([raw, *map(first_of_each, grains)])
     )
+    levels = Window.partitionBy(*UNIT_YEAR).orderBy("level")
+    lost = {name: F.col(name) - F.lead(name, default=0).over(levels) for name in ("rows", "money")}
     return (
-        lines.withColumn("kept_rows", F.lit(1).cast("bigint"))
-        .select("ano_doc", "sec_ejec", F.inline(F.array(*outcomes)))
+        remaining.withColumns(lost)
         .where(F.col("rows") > 0)
-        .groupBy("ano_doc", "outcome")
+        .groupBy("ano_doc", text_array(DEDUP_OUTCOMES)[F.col("level")].alias("outcome"))
         .agg(
             F.sum("rows").alias("row_count"),
-            F.count_distinct("sec_ejec").alias("units"),
+            F.count("sec_ejec").alias("units"),
             F.sum("money").cast(MONEY).alias("total_recaudado"),
         )
     )

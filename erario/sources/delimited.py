@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.columns import sql_array
 from erario.functions.text import blank_to_null, matches, strip
 from erario.operators.frames import NUMERIC_TYPES, cast_columns, with_costly_column
 from erario.sources.inputs import Schema
@@ -81,16 +82,10 @@ def parse_files(files: DataFrame, content: str, layout: FileLayout) -> tuple[Dat
     """
     lineage = [*(name for name in files.columns if name != content), "line_no"]
     numeric = [name for name, kind in layout.fields.items() if kind in NUMERIC_TYPES]
-    texts = _split_lines(read_headers(files, content, layout), layout).withColumns(
-        {
-            name: F.expr(f"nullif(try_element_at(cells, positions[{number}]), '')")
-            for number, name in enumerate(layout.fields)
-        }
-    )
-    if layout.blank_is_null:
-        texts = texts.withColumns({name: blank_to_null(name) for name in layout.fields})
-    texts = texts.withColumns({f"raw_{name}": F.col(name) for name in numeric})
-    typed = cast_columns(texts, layout.fields)
+    lines = _split_lines(read_headers(files, content, layout), layout)
+    texts = {name: F.get("fields", number) for number, name in enumerate(layout.fields)}
+    unparsed = {f"raw_{name}": texts[name] for name in numeric}
+    typed = cast_columns(lines.withColumns(texts | unparsed), layout.fields)
 
     rows = typed.where("rejection IS NULL").select(*lineage, *layout.fields)
     return rows, _problems(typed, lineage, numeric)
@@ -105,11 +100,16 @@ def _position(name: str, layout: FileLayout) -> str:
 
 
 def _split_lines(headed: DataFrame, layout: FileLayout) -> DataFrame:
-    """A row per line to account for: `line_no`, `line`, its `cells` and any `rejection`."""
-    positions = ", ".join(_position(name, layout) for name in layout.fields)
+    """A row per line: `line_no`, `line`, its `fields` in the layout's order and any `rejection`."""
+
+    def field_at(position: Column) -> Column:
+        cell = F.try_element_at("cells", position)
+        return blank_to_null(cell) if layout.blank_is_null else F.when(cell != "", cell)
+
+    positions = sql_array(_position(name, layout) for name in layout.fields)
     index, line, accepted = F.col("index"), F.col("line"), F.col("accepted")
     lines = (
-        headed.withColumns({"width": F.size("header"), "positions": F.expr(f"array({positions})")})
+        headed.withColumns({"width": F.size("header"), "positions": positions})
         .select("*", F.posexplode_outer(F.split("text", r"\r?\n")).alias("index", "line"))
         .where(F.when(accepted, (index > 0) & (line != "")).otherwise(index == 0))
     )
@@ -117,6 +117,7 @@ def _split_lines(headed: DataFrame, layout: FileLayout) -> DataFrame:
     return with_costly_column(lines, "cells", split_fields(line, layout.separator)).withColumns(
         {
             "line_no": index.cast("bigint") + 1,
+            "fields": F.transform("positions", field_at),
             "rejection": F.when(~accepted, "no_header").when(wrong_width, "field_count"),
         }
     )

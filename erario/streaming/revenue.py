@@ -26,7 +26,13 @@ from erario.plans.datasets import (
 )
 from erario.sources.folders import output_root
 from erario.sources.inputs import stream_input
-from erario.streaming.sinks import append_batch, maintain_summary, read_batches, run_available
+from erario.streaming.sinks import (
+    append_batch,
+    first_arrivals,
+    maintain_summary,
+    read_batches,
+    run_available,
+)
 
 ACCEPTED = "accepted"
 
@@ -57,22 +63,19 @@ def stream_revenue_quality_gate(
     silver = folder / "silver" / "revenue_deliveries"
     quarantine = folder / "quarantine" / "revenue_deliveries"
     arriving = stream_input(spark, input_dir, "revenue_reissues", files_per_batch)
-    deliveries = arriving.dropDuplicates(["reissue_no"])
-    judged = judge_deliveries(deliveries, read_registry(spark, input_dir))
+    judged = judge_deliveries(arriving, read_registry(spark, input_dir))
+
+    def routed() -> DataFrame:
+        return union_all(read_batches(log, judged.schema) for log in (silver, quarantine))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        # Counting consumes the batch even where a replay finds both folders written, as it must
-        # for the deduplication state to be committed.
-        batch.persist().count()
-        try:
-            append_batch(batch.where(F.col("outcome") == ACCEPTED), silver, batch_id)
-            append_batch(batch.where(F.col("outcome") != ACCEPTED), quarantine, batch_id)
-        finally:
-            batch.unpersist()
+        new = first_arrivals(batch, "reissue_no", routed() if batch_id > 0 else None)
+        append_batch(new.where(F.col("outcome") == ACCEPTED), silver, batch_id)
+        append_batch(new.where(F.col("outcome") != ACCEPTED), quarantine, batch_id)
 
     run_available(judged, folder / "streams" / "quality_gate" / "checkpoint", route)
-    routed = union_all(read_batches(log, judged.schema) for log in (silver, quarantine))
-    return routed.select("reissue_no", "fecha_descarga", "sec_ejec", "ubigeo", *AMOUNTS, "outcome")
+    delivery = ("reissue_no", "fecha_descarga")
+    return routed().select(*delivery, "sec_ejec", "ubigeo", *AMOUNTS, "outcome")
 
 
 def _current_lines(deliveries: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from erario.operators.groups import keep_first
 from erario.operators.joins import null_safe_join
-from erario.operators.staging import checkpoint, lookup_table
+from erario.operators.staging import checkpoint, lookup_table, measured_checkpoint
 from erario.sources.folders import Location
 from erario.sources.snapshots import write_once
 from erario.sources.tables import current_version, publish, read_parquet
@@ -33,6 +35,21 @@ def read_batches(log: Location, schema: StructType) -> DataFrame:
     return read_parquet(log, schema) if log.exists() else log.spark.createDataFrame([], schema)
 
 
+def first_arrivals(batch: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
+    """One row for each `key` of the batch that is not `stored` yet, saved for several writes.
+
+    Spark's streaming `dropDuplicates` would send all copies of a row to one task, and keep every
+    key in its state for ever. Here only the stored files whose keys overlap the batch's are read.
+    """
+    distinct, keys = measured_checkpoint(
+        keep_first(batch, [key], [key]), lowest=F.min(key), highest=F.max(key)
+    )
+    if stored is None:
+        return distinct
+    overlapping = stored.where(F.col(key).between(keys["lowest"], keys["highest"]))
+    return checkpoint(distinct.join(overlapping, key, "left_anti").select(*batch.columns))
+
+
 def read_state(table: Location, schema: StructType) -> DataFrame:
     """The current rows of a table kept by `upsert`; none before the first batch."""
     folder = current_version(table)

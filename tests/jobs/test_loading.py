@@ -82,5 +82,5 @@ def test_the_command_line_saves_a_result(spark, odd_input, folder):
 
 
 def test_the_command_line_refuses_a_root_that_would_stay_empty(odd_input, tmp_path):
-    with pytest.raises(SystemExit, match="stores nothing"):
+    with pytest.raises(SystemExit, match="takes no --root"):
         main(["run", "revenue_overview", "--input", str(odd_input), "--root", str(tmp_path)])

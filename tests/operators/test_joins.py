@@ -22,6 +22,11 @@ def test_a_lookup_keeps_every_row_once_and_nulls_match_nothing(lines, names):
     assert found == [(1, "A"), (2, "A"), (3, None), (3, None), (4, None)]
 
 
+def test_a_lookup_matches_integers_of_different_widths(spark, lines):
+    labels = frame(spark, "id bigint, label string", [(1, "one"), (2**40, "too wide")])
+    assert rows_of(joins.lookup_join(lines, labels, ["id"]).dropna()) == [(1, "a", "one")]
+
+
 def test_a_repeated_lookup_key_is_refused(lines, names):
     with pytest.raises(joins.RepeatedKeyError):
         joins.lookup_join(names, lines, ["k"])

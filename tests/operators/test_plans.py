@@ -58,6 +58,7 @@ def test_tidied_lines_need_no_shuffle(session):
 def test_a_lookup_too_large_to_broadcast_is_shuffled_and_its_hot_key_split(session):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
@@ -68,7 +69,8 @@ def test_a_lookup_too_large_to_broadcast_is_shuffled_and_its_hot_key_split(sessi
     assert "BroadcastHashJoin" in plan_of(lookup_join(facts, labels, ["k"]))
 
     session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
-    shuffled = lookup_join(facts, labels, ["k"])
+    # A later step by the same key must not keep Spark from splitting it.
+    shuffled = keep_first(lookup_join(facts, labels, ["k"]), ["k", "id"], ["id"])
     assert shuffled.toArrow().num_rows == 60_000
     assert "Broadcast" not in plan_of(shuffled)
     assert "skew=true" in plan_of(shuffled)
