@@ -38,6 +38,7 @@ from erario.plans.loading.files import (
     revenue_header_drift,
     survey_file_load,
 )
+from erario.plans.loading.flatten import survey_flatten_sources
 from erario.plans.mart.dashboards import (
     mart_budget_alerts,
     mart_efficiency_ranking,
@@ -156,6 +157,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         survey_file_load,
         revenue_file_rejects,
         revenue_header_drift,
+        survey_flatten_sources,
     ),
     "profiling": (
         amount_distribution,

@@ -1,47 +1,101 @@
-"""Joining the questionnaire's separately published tables into the flat table of answers."""
+"""Joining the questionnaire's separately published tables into the flat table of answers.
 
+A file is recognised by its header, not by its name: it belongs to every table whose columns it
+has. A file that is flat already therefore belongs to all five.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.functions.columns import any_of, text_array
 from erario.operators.groups import keep_latest
 from erario.operators.joins import lookup_join
+from erario.operators.numbering import number_rows
+from erario.operators.staging import stage
+from erario.plans.datasets import ROW_NO
+from erario.plans.loading.files import LINE, RAW_SURVEY_LAYOUT, latest_files, quarantine
+from erario.session import concurrently
+from erario.sources.delimited import parse_lines, read_headers
+from erario.sources.folders import output_root
+from erario.sources.inputs import SURVEY_FIELDS
+from erario.sources.tables import publish
+
+
+@dataclass(frozen=True)
+class Part:
+    """A table that describes answers: the `key` by which they find it, and the `fields` it adds."""
+
+    key: Sequence[str]
+    fields: Sequence[str]
+
 
-FILING_KEY = ("sec_ejec", "ano_aplicacion", "periodo", "formulario_id")
+_UNIT = ("sec_ejec", "ano_aplicacion", "periodo")
+_FILING = (*_UNIT, "formulario_id")
+_RESOLUTION = ("ind_resol_alcal_adjunto", "fecha_resol_alcal_adjunto")
 
-# The columns by which an answer finds its row in each of the other tables.
-PART_KEYS = {
-    "questions": ("formulario_id", "pregunta_id"),
-    "forms": FILING_KEY,
-    "statistics": FILING_KEY,
-    "units": ("sec_ejec", "ano_aplicacion", "periodo"),
+PARTS = {
+    "questions": Part(("formulario_id", "pregunta_id"), ("estado_registro_1",)),
+    "forms": Part(_FILING, ("usuario_creacion_fecha", "usuario_fecha_envio", "estado_registro")),
+    "statistics": Part(_FILING, ("ano_estadistica", "ano_estadistica_desc", "mes_estadistica")),
+    "units": Part(_UNIT, ("estado", "clasificacion", "correo", *_RESOLUTION)),
 }
 
+# Any of these beside the question's id tells a file of answers from the list of questions.
+ANSWER_COLUMNS = ("sec_ejec", *(name for name in SURVEY_FIELDS if name.startswith("respuesta_")))
 
-@dataclass(frozen=True)
-class SurveyParts:
-    """The published tables. Each has the `version` columns, which order its rows in time."""
+# A row that was published again counts in its last version.
+VERSION_ORDER = ("fecha_descarga", *LINE)
+
+
+def recognise_tables(headed: DataFrame) -> DataFrame:
+    """Mark each file with `holds_answers` and `holds_<part>`; one that holds none is rejected."""
 
-    answers: DataFrame
-    questions: DataFrame
-    forms: DataFrame
-    statistics: DataFrame
-    units: DataFrame
-    version: tuple[str, ...] = ("resource_id", "line_no")
+    def has_all(columns: Sequence[str]) -> Column:
+        return F.size(F.array_except(text_array(columns), "header")) == 0
 
+    holds = {f"holds_{name}": has_all([*part.key, *part.fields]) for name, part in PARTS.items()}
+    answered = F.arrays_overlap("header", text_array(ANSWER_COLUMNS))
+    holds["holds_answers"] = has_all(["pregunta_id"]) & answered
+    return headed.withColumns({**holds, "accepted": any_of(holds.values())})
 
-def flatten_survey(parts: SurveyParts) -> DataFrame:
-    """One row per answer, with the fields of its question, form, statistics period and unit.
 
-    A row that was published again counts in its last version only, so no answer is multiplied.
-    None is lost either: `missing_parts` names the tables in which an answer found nothing.
+def flatten_answers(lines: DataFrame) -> DataFrame:
+    """From the lines of all recognised files, one row per answer with what its file left out.
+
+    No answer is multiplied and none is lost: `missing_parts` names the tables in which it found
+    nothing. The lines are read five times, so they should be stored.
     """
-    flat = parts.answers
-    found_in = {name: f"_in_{name}" for name in PART_KEYS}
-    for name, keys in PART_KEYS.items():
-        current = keep_latest(getattr(parts, name), keys, parts.version).drop(*parts.version)
-        marked = current.withColumn(found_in[name], F.lit(True))
-        flat = lookup_join(flat, marked, keys, validate=False)
-    missing = F.array(*(F.when(F.isnull(mark), name) for name, mark in found_in.items()))
-    return flat.withColumn("missing_parts", F.array_compact(missing)).drop(*found_in.values())
+    flat = lines.where("holds_answers")
+    for name, part in PARTS.items():
+        holds = f"holds_{name}"
+        current = keep_latest(lines.where(holds), part.key, VERSION_ORDER)
+        described = current.select(*part.key, F.struct(*part.fields).alias("found"))
+        filled = {
+            field: F.coalesce(field, F.when(~F.col(holds), F.col("found")[field]))
+            for field in part.fields
+        }
+        flat = (
+            lookup_join(flat, described, part.key, validate=False)
+            .withColumns({**filled, holds: F.col(holds) | F.isnotnull("found")})
+            .drop("found")
+        )
+    missing = F.array(*(F.when(~F.col(f"holds_{name}"), name) for name in PARTS))
+    return flat.select(*SURVEY_FIELDS, *LINE, F.array_compact(missing).alias("missing_parts"))
+
+
+def survey_flatten_sources(
+    spark: SparkSession, input_dir: str, root: str | None = None
+) -> DataFrame:
+    """Publish the questionnaire's downloaded tables as the flat answers that cleaning reads."""
+    folder = output_root(spark, root)
+    headed = read_headers(latest_files(spark, input_dir, "survey"), "contenido", RAW_SURVEY_LAYOUT)
+    lines, problems = parse_lines(recognise_tables(headed), RAW_SURVEY_LAYOUT)
+    stored_lines, _ = concurrently(
+        spark, lambda: stage(lines), lambda: quarantine(problems, folder, "survey_tables")
+    )
+    flat = flatten_answers(stored_lines)
+    numbered = number_rows(flat, LINE, ROW_NO).select(ROW_NO, *flat.columns)
+    return publish(numbered, folder / "loaded" / "survey_answers")

@@ -15,8 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A job compiles hundreds of plans, many of them alike; the default cache holds 100.
+    # A job compiles hundreds of plans, many of them alike; these two let it reuse their code.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # The JVM leaves larger methods uncompiled; Spark then does better with several small ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams keep their state without a time limit, so it belongs on disk and off the heap.

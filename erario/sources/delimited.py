@@ -1,7 +1,7 @@
 """Delimited files whose encodings, headers and column orders differ from file to file.
 
-`parse_files` takes files as rows of bytes, such as logged downloads or the `binaryFile` source,
-and accounts for every line. Files too large for one row are read by `sources.csv`.
+`read_headers` takes files as rows of bytes, such as logged downloads or the `binaryFile` source.
+`parse_lines` then accounts for every line. Files too large for one row are read by `sources.csv`.
 """
 
 import re
@@ -73,16 +73,16 @@ def read_headers(files: DataFrame, content: str, layout: FileLayout) -> DataFram
     return headed.withColumn("accepted", accepted).drop("first_line")
 
 
-def parse_files(files: DataFrame, content: str, layout: FileLayout) -> tuple[DataFrame, DataFrame]:
-    """Parse files into typed rows and problems. Both keep the files' other columns and `line_no`.
+def parse_lines(headed: DataFrame, layout: FileLayout) -> tuple[DataFrame, DataFrame]:
+    """From `read_headers`, typed rows and problems, with the files' own columns and `line_no`.
 
     The header is line 1; empty lines are numbered but skipped. A problem has a `column_name`, a
     `raw_value` and a `reason`: `no_header` for a rejected file, `field_count` for a rejected line,
     or `bad_number` for a cell that became null in a row that was kept.
     """
-    lineage = [*(name for name in files.columns if name != content), "line_no"]
+    lineage = [*headed.drop("text", "header", "accepted").columns, "line_no"]
     numeric = [name for name, kind in layout.fields.items() if kind in NUMERIC_TYPES]
-    lines = _split_lines(read_headers(files, content, layout), layout)
+    lines = _split_lines(headed, layout)
     texts = {name: F.get("fields", number) for number, name in enumerate(layout.fields)}
     unparsed = {f"raw_{name}": texts[name] for name in numeric}
     typed = cast_columns(lines.withColumns(texts | unparsed), layout.fields)

@@ -15,6 +15,8 @@ from tests.support import given_table, write_input, write_table
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Tiny jobs end before the JVM's optimising compiler would pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the time zone, so the tests run in one that is not UTC.

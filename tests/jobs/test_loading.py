@@ -1,12 +1,18 @@
 """CSV import, flattening the questionnaire, and the command line. All data is made up."""
 
+from datetime import datetime
+
 import pytest
 
 from erario.cli import main
+from erario.expected_sql import expected_sql
 from erario.jobs import JOBS
 from erario.plans.datasets import read_registry, read_revenue, read_survey
-from erario.plans.loading.flatten import SurveyParts, flatten_survey
-from tests.support import assert_matches_sql, frame, rows_of
+from erario.plans.loading.flatten import PARTS, survey_flatten_sources
+from erario.sources.inputs import INPUT_SCHEMAS, check_schema
+from erario.sources.tables import read_published
+from tests.odd_rows import ANSWER
+from tests.support import assert_matches_sql, assert_same_table, rows_of, run_sql, write_input
 
 
 def import_csv(folder, table, files, *options, encoding="utf-8"):
@@ -49,25 +55,53 @@ def test_the_questionnaire_export_keeps_line_breaks_blanks_and_raw_dates(spark,
     ]
 
 
-def test_flattening_neither_loses_nor_multiplies_answers(spark):
-    unit = "line int, sec_ejec int, ano_aplicacion int, periodo int"
-    filing = f"{unit}, formulario_id int"
-    answers = [(1, 7, 2022, 1, 3, 10), (2, 7, 2022, 1, 3, 11), (3, None, 2022, 1, 3, 10)]
-    units = [(1, 7, 2022, 1, "A"), (2, None, 2022, 1, "?")]
-    question = "line int, formulario_id int, pregunta_id int, wording string"
-    parts = SurveyParts(
-        answers=frame(spark, f"{filing}, pregunta_id int", answers),
-        questions=frame(spark, question, [(2, 3, 10, "new"), (1, 3, 10, "old")]),
-        forms=frame(spark, f"{filing}, sent string", [(1, 7, 2022, 1, 3, "May")]),
-        statistics=frame(spark, f"{filing}, month int", []),
-        units=frame(spark, f"{unit}, state string", units),
-        version=("line",),
-    )
-    assert rows_of(flatten_survey(parts), "line", "wording", "sent", "state", "missing_parts") == [
-        (1, "new", "May", "A", ["statistics"]),
-        (2, None, "May", "A", ["questions", "statistics"]),
-        (3, "new", None, None, ["forms", "statistics", "units"]),
+def write_questionnaire_downloads(folder, files):
+    """Each file is a list of dicts with equal keys. A later one is of a later download."""
+    catalogue, downloads = [], []
+    for number, rows in enumerate(files):
+        text = "\n".join(",".join(map(str, line)) for line in [rows[0], *map(dict.values, rows)])
+        ids = {"resource_id": number}
+        catalogue.append({**ids, "nombre_fuente": "survey", "tipo_recurso": "data"})
+        fetched = {"fecha_descarga": datetime(2026, 1, number + 1), "contenido": text.encode()}
+        downloads.append({**ids, "download_id": number, **fetched})
+    write_input(folder, "resource_catalog", catalogue)
+    write_input(folder, "source_downloads", downloads)
+
+
+def test_separate_tables_flatten_without_losing_or_multiplying_answers(spark, folder, tmp_path):
+    whole = {**ANSWER, "respuesta_texto": "sí"}
+    parts = {
+        name: {column: whole[column] for column in (*part.key, *part.fields)}
+        for name, part in PARTS.items()
+    }
+    moved = [field for part in PARTS.values() for field in part.fields]
+    answer = {column: value for column, value in whole.items() if column not in moved}
+    files = [
+        [answer, answer, {**answer, "pregunta_id": 1}, {**answer, "sec_ejec": ""}],
+        [{**parts["units"], "estado": "superseded"}],
+        *([row, row] for row in parts.values()),
+        [{"<html>": "error page"}],
+    ]
+    write_questionnaire_downloads(tmp_path, files)
+
+    flat = survey_flatten_sources(spark, str(tmp_path), folder.path)
+    check_schema(flat, INPUT_SCHEMAS["survey_answers"], "flattened answers")
+    assert rows_of(flat.where("row_no <= 2"), *whole) == [tuple(whole.values())] * 2
+    assert rows_of(flat, "row_no", "missing_parts") == [
+        (1, []),
+        (2, []),
+        (3, ["questions"]),
+        (4, ["forms", "statistics", "units"]),
     ]
+    refused = read_published(folder / "quarantine" / "survey_tables")
+    assert rows_of(refused, "reason", "raw_value") == [("no_header", "<html>")]
+
+
+def test_files_that_are_flat_already_keep_their_answers(spark, mixed_input):
+    columns = ["resource_id", "line_no", "sec_ejec", "pregunta_id", "respuesta_decimal"]
+    flat = survey_flatten_sources(spark, str(mixed_input)).select(*columns)
+    loaded = run_sql(mixed_input, expected_sql("survey_file_load")).select(columns)
+    assert_same_table(flat.toArrow(), loaded)
 
 
 def test_the_command_line_lists_every_job(capsys):

@@ -3,14 +3,15 @@
 import pytest
 
 from erario.sources.csv import CsvFiles, infer_numbers, read_csv
-from erario.sources.delimited import FileLayout, parse_files
+from erario.sources.delimited import FileLayout, parse_lines, read_headers
 from tests.support import frame, rows_of
 
 LAYOUT = FileLayout({"year": "int", "code": "string", "amount": "double"}, required="year")
 
 
 def parsed(spark, content, layout=LAYOUT):
-    rows, problems = parse_files(frame(spark, "bytes binary", [(content,)]), "bytes", layout)
+    headed = read_headers(frame(spark, "bytes binary", [(content,)]), "bytes", layout)
+    rows, problems = parse_lines(headed, layout)
     return rows_of(rows), rows_of(problems)
 
 
