@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, import CSV exports and publish the dashboards."""
+"""The command line: list and run jobs, import CSV exports and rebuild single layers."""
 
 import argparse
 import inspect
@@ -6,14 +6,17 @@ import logging
 import os
 from collections.abc import Sequence
 
-from erario.jobs import AREAS, JOBS
+from erario.jobs import AREAS, JOBS, accepts
 from erario.plans.loading.imports import EXPORT_LAYOUTS, import_export
 from erario.plans.mart.dashboards import publish_dashboards
+from erario.plans.warehouse import rebuild_gold, rebuild_mart
 from erario.session import build_session
 from erario.sources.csv import CsvFiles
 from erario.sources.database import Database
 from erario.sources.folders import Location
 
+LAYERS = {"gold": rebuild_gold, "mart": rebuild_mart, "dashboards": publish_dashboards}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The cluster and its settings come from `spark-submit`."""
@@ -48,9 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
     load.set_defaults(command=_import_csv)
 
-    dashboards = commands.add_parser("dashboards", help="publish all dashboards from gold")
-    dashboards.add_argument("--root", required=True, help="the warehouse folder")
-    dashboards.set_defaults(command=_publish_dashboards)
+    rebuild = commands.add_parser("rebuild", help="replace one layer from the layer before it")
+    rebuild.add_argument("layer", choices=LAYERS)
+    rebuild.add_argument("--root", required=True, help="the warehouse folder")
+    rebuild.set_defaults(command=_rebuild_layer)
     return parser
 
 
@@ -65,7 +69,7 @@ def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     given = {name: value for name in ("root", "database") if (value := getattr(options, name))}
     for name in given:
-        if name not in inspect.signature(job).parameters:
+        if not accepts(job, name):
             raise SystemExit(f"{options.job} takes no --{name}; --output saves any job's result")
     spark = build_session()
     if options.database:
@@ -92,6 +96,6 @@ def _import_csv(options: argparse.Namespace) -> None:
     print(f"{options.table}: {table.count()} rows")
 
 
-def _publish_dashboards(options: argparse.Namespace) -> None:
-    for name, table in publish_dashboards(Location(build_session(), options.root)).items():
-        print(f"{name}: {table.count()} rows")
+def _rebuild_layer(options: argparse.Namespace) -> None:
+    LAYERS[options.layer](Location(build_session(), options.root))
+    print(f"published {options.layer} under {options.root}")

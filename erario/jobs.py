@@ -1,5 +1,6 @@
 """The catalogue of jobs, by area of work."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -269,3 +270,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in AREAS.values() for job in jobs}
+
+
+def accepts(job: Job, option: str) -> bool:
+    """Whether the job takes an option, such as `root`."""
+    return option in inspect.signature(job).parameters

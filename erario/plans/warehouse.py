@@ -39,6 +39,19 @@ def land_raw(raw: Datasets, root: Location, snapshot: str) -> Datasets:
     return Datasets(*concurrently(root.spark, *jobs))
 
 
+def rebuild_gold(root: Location) -> None:
+    """Recheck the published silver tables, and replace gold with their join."""
+    silver = read_repaired(root)
+    concurrently(
+        root.spark, lambda: verify_repaired(silver, root), lambda: publish_gold(silver, root)
+    )
+
+
+def rebuild_mart(root: Location) -> None:
+    """Replace the star schema from the published gold table."""
+    refresh_mart(read_published(gold_table(root)), root)
+
+
 def run_stage(record: Location, snapshot: str, work: Callable[[], object]) -> None:
     """Do the work, unless the stage's last attempt is on record as finished for this snapshot."""
     if is_settled(record) and (current_version(record) / "snapshot").read_text() == snapshot:
@@ -62,22 +75,15 @@ def warehouse_end_to_end(
     snapshot = snapshot or input_fingerprint(raw)
     progress = folder / "progress"
 
-    def build_gold() -> None:
-        silver = read_repaired(folder)
-        concurrently(
-            spark, lambda: verify_repaired(silver, folder), lambda: publish_gold(silver, folder)
-        )
-
     bronze = land_raw(raw, folder, snapshot)
     run_stage(progress / "silver", snapshot, lambda: publish_repaired(bronze, folder))
-    run_stage(progress / "gold", snapshot, build_gold)
-    gold = read_published(gold_table(folder))
-    run_stage(progress / "mart", snapshot, lambda: refresh_mart(gold, folder))
+    run_stage(progress / "gold", snapshot, lambda: rebuild_gold(folder))
+    run_stage(progress / "mart", snapshot, lambda: rebuild_mart(folder))
 
     layers = {
         "bronze": bronze._asdict(),
         "silver": read_repaired(folder)._asdict(),
-        "gold": {"municipalidades": gold},
+        "gold": {"municipalidades": read_published(gold_table(folder))},
         "mart": read_mart(folder),
     }
     return union_labelled("layer", {layer: _row_counts(tables) for layer, tables in layers.items()})

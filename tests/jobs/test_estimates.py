@@ -5,10 +5,13 @@ import unicodedata
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from erario.expected_sql import expected_sql
 from erario.jobs import JOBS
+from erario.plans.analysis.anomalies import SIGNALS
 from erario.plans.analysis.imputation import estimate_budgets
 from erario.plans.datasets import (
     AMOUNTS,
@@ -19,16 +22,21 @@ from erario.plans.datasets import (
 )
 from erario.sources.tables import read_published
 from tests.brute_force import edit_distance
-from tests.odd_rows import ANSWER, LINE, MUNICIPALITY, numbered
+from tests.odd_rows import ANSWER, LINE, MUNICIPALITY, ODD_TABLES, numbered
 from tests.support import data_dir, given_table, rows_of, run_sql, write_input, write_table
 
 MUNICIPAL = "SELECT * FROM revenue_lines WHERE nivel_gobierno = 'M'"
 
 
-def test_distinct_counts_are_close_and_ignore_repeated_rows(spark, tmp_path):
-    lines = given_table("sf0.01", "revenue_lines")
+@pytest.fixture(params=["odd rows", "sf0.01"])
+def input_dir(request, odd_input):
+    return str(odd_input) if request.param == "odd rows" else data_dir(request.param)
+
+
+def test_distinct_counts_are_close_and_ignore_repeated_rows(spark, input_dir, tmp_path):
+    lines = run_sql(input_dir, "SELECT * FROM revenue_lines")
     table = lines.to_pandas()
-    found = JOBS["approx_column_cardinality"](spark, data_dir("sf0.01"))
+    found = JOBS["approx_column_cardinality"](spark, input_dir)
     expected = {name: (table[name].count(), table[name].nunique()) for name in table.columns[1:]}
     expected["business_key"] = (len(table), len(table.drop_duplicates(list(BUSINESS_KEY))))
     assert rows_of(found) == [
@@ -42,11 +50,16 @@ def test_distinct_counts_are_close_and_ignore_repeated_rows(spark, tmp_path):
     assert rows_of(repeated.drop("value_count")) == rows_of(found.drop("value_count"))
 
 
-def test_approximate_quantiles_are_within_a_thousandth_of_the_ranks(spark):
-    lines = run_sql(data_dir("sf0.1"), MUNICIPAL).to_pandas()
+def test_approximate_quantiles_are_within_a_thousandth_of_the_ranks(spark, tmp_path):
+    write_input(tmp_path, "revenue_lines", ODD_TABLES["revenue_lines"])
+    for part, amounts in enumerate(np.random.default_rng(1).lognormal(8, 2, (3, 10_000))):
+        one_group = [{**LINE, "monto_pim": amount} for amount in amounts]
+        write_input(tmp_path, "revenue_lines", one_group, f"hot-{part}")
+
+    lines = run_sql(tmp_path, MUNICIPAL).to_pandas()
     values = lines.melt(["rubro", "ano_doc"], list(AMOUNTS), "measure").dropna()
     groups = values.groupby(["rubro", "ano_doc", "measure"])["value"]
-    found = JOBS["approx_group_quantiles"](spark, data_dir("sf0.1")).collect()
+    found = JOBS["approx_group_quantiles"](spark, str(tmp_path)).collect()
     assert len(found) == groups.ngroups
     for row in found:
         ordered = np.sort(groups.get_group((row.rubro, row.ano_doc, row.measure)))
@@ -110,6 +123,20 @@ def test_learned_budgets_beat_the_median_on_held_out_years(spark, folder, scale)
     assert saved.baseline_error == pytest.approx(error(baseline))
 
 
+def test_a_learned_proportion_is_not_pulled_by_typos(spark, tmp_path):
+    def line(opening, modified):
+        amounts = {"monto_pia": opening, "monto_recaudado": opening, "monto_pim": modified}
+        return {**LINE, **amounts}
+
+    doubled = [line(1e4 * n, 2e4 * n) for n in range(1, 20)]
+    hundredfold = [line(1e4, 2e6)] * 3
+    unknown = [line(7e6, None), line(None, None), line(-5.0, None)]
+    write_input(tmp_path, "revenue_lines", numbered("row_no", doubled + hundredfold + unknown))
+    found = rows_of(JOBS["learned_amount_imputation"](spark, str(tmp_path)))
+    heading_median = np.median([row["monto_pim"] for row in doubled + hundredfold])
+    assert [row[-1] for row in found] == pytest.approx([1.4e7, heading_median, 5], rel=1e-3)
+
+
 def test_budget_estimates_are_sound_and_never_see_held_out_budgets(spark, mixed_input):
     lines = read_municipal_revenue(spark, str(mixed_input))
     altered = lines.withColumn("monto_pim", F.expr("monto_pim * if(ano_doc > 2024, 9, 1)"))
@@ -140,6 +167,19 @@ def test_funding_segments_are_tight_and_do_not_depend_on_the_files(spark, tmp_pa
     assert rows_of(JOBS["entity_funding_segments"](spark, str(tmp_path))) == found
 
 
+def test_units_with_one_main_source_are_segmented_by_it(spark, tmp_path):
+    def line(unit, source, collected):
+        changes = {"sec_ejec": unit, "fuente_financiamiento": source, "monto_recaudado": collected}
+        return {**LINE, **changes}
+
+    main = [line(unit, str(4 - unit % 4), 1000.0) for unit in range(20)]
+    minor = [line(unit, "5", float(unit)) for unit in range(20)]
+    ignored = [line(None, "1", 1.0), line(0, " 1", 9e9), line(77, "1", -1.0), line(78, "1", None)]
+    write_input(tmp_path, "revenue_lines", numbered("row_no", main + minor + ignored))
+    found = JOBS["entity_funding_segments"](spark, str(tmp_path))
+    assert rows_of(found, "sec_ejec", "segment") == [(unit, unit % 4 + 1) for unit in range(20)]
+
+
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
     lines = [{**LINE, "sec_ejec": unit, "monto_recaudado": 900.0 + unit} for unit in range(1, 41)]
     answers = [{**ANSWER, "sec_ejec": unit} for unit in range(1, 31)]
@@ -155,10 +195,17 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
     assert [rank for rank, _, _ in found] == list(range(1, 41))
 
 
-def test_every_unit_and_year_gets_a_finite_anomaly_score(spark, odd_input):
-    scored = JOBS["budget_anomaly_ranking"](spark, str(odd_input)).collect()
-    in_scope = f"{MUNICIPAL} AND sec_ejec IS NOT NULL AND ano_doc BETWEEN 2012 AND 2026"
-    lines = run_sql(odd_input, in_scope).to_pylist()
-    unit_years = {(line["sec_ejec"], line["ano_doc"]) for line in lines}
-    assert sorted((row.sec_ejec, row.ano_doc) for row in scored) == sorted(unit_years)
-    assert all(math.isfinite(row.anomaly_score) for row in scored)
+def test_every_unit_and_year_is_scored_against_its_years_peers(spark, mixed_input):
+    found = JOBS["budget_anomaly_ranking"](spark, str(mixed_input)).toPandas().sort_values("rank")
+    silver = run_sql(mixed_input, expected_sql("revenue_silver_repair")).to_pandas()
+    budgets = silver.groupby(["sec_ejec", "ano_doc"]).monto_pim.sum().to_dict()
+    assert found.set_index(["sec_ejec", "ano_doc"]).total_pim.to_dict() == pytest.approx(budgets)
+
+    ratios = {name: (1 + found[top]) / (1 + found[low]) for name, (top, low) in SIGNALS.items()}
+    signals = np.log(pd.DataFrame(ratios))
+    peers = signals.groupby(found.ano_doc)
+    q1, median, q3 = (peers.transform("quantile", p) for p in (0.25, 0.5, 0.75))
+    z_scores = (signals - median) / ((q3 - q1) / 1.349).clip(lower=0.05)
+    expected = np.sqrt((z_scores**2).mean(axis=1))
+    assert found.anomaly_score.to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-5)
+    assert found.anomaly_score.is_monotonic_decreasing

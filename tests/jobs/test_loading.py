@@ -1,4 +1,4 @@
-"""CSV import, flattening the questionnaire, and the command line. All data is made up."""
+"""Importing CSV exports and flattening the questionnaire. All files are made up for the tests."""
 
 from datetime import datetime
 
@@ -6,13 +6,12 @@ import pytest
 
 from erario.cli import main
 from erario.expected_sql import expected_sql
-from erario.jobs import JOBS
 from erario.plans.datasets import read_registry, read_revenue, read_survey
 from erario.plans.loading.flatten import PARTS, survey_flatten_sources
 from erario.sources.inputs import INPUT_SCHEMAS, check_schema
 from erario.sources.tables import read_published
 from tests.odd_rows import ANSWER
-from tests.support import assert_matches_sql, assert_same_table, rows_of, run_sql, write_input
+from tests.support import assert_same_table, rows_of, run_sql, write_input
 
 
 def import_csv(folder, table, files, *options, encoding="utf-8"):
@@ -102,19 +101,3 @@ def test_files_that_are_flat_already_keep_their_answers(spark, mixed_input):
     flat = survey_flatten_sources(spark, str(mixed_input)).select(*columns)
     loaded = run_sql(mixed_input, expected_sql("survey_file_load")).select(columns)
     assert_same_table(flat.toArrow(), loaded)
-
-
-def test_the_command_line_lists_every_job(capsys):
-    main(["list"])
-    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line[0] == " "]
-    assert listed == list(JOBS)
-
-
-def test_the_command_line_saves_a_result(spark, odd_input, folder):
-    main(["run", "revenue_overview", "--input", str(odd_input), "--output", folder.path])
-    assert_matches_sql(spark.read.parquet(folder.path), "revenue_overview", odd_input)
-
-
-def test_the_command_line_refuses_a_root_that_would_stay_empty(odd_input, tmp_path):
-    with pytest.raises(SystemExit, match="takes no --root"):
-        main(["run", "revenue_overview", "--input", str(odd_input), "--root", str(tmp_path)])

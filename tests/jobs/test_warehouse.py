@@ -73,6 +73,6 @@ def test_the_period_summary_reads_the_published_mart(spark, root, odd_input, tmp
 
 
 def test_dashboards_from_gold_equal_those_from_the_raw_tables(root, odd_input):
-    main(["dashboards", "--root", root.path])
+    main(["rebuild", "dashboards", "--root", root.path])
     for name in (dashboard.__name__ for dashboard in DASHBOARDS):
         assert_matches_sql(read_published(root / "dashboards" / name), f"mart_{name}", odd_input)
