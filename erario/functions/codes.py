@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName, as_column, let
-from erario.functions.text import WHITE_SPACE, matches
+from erario.functions.text import WHITE_SPACE, ends_within
 
 # What exporters write in a code column in place of a missing value.
 MISSING_CODES = ("", "nan", "None")
@@ -18,14 +18,15 @@ def normalize_code(column: ColumnOrName, width: int) -> Column:
     A code that is too long is never cut, which would turn a bad code into a valid one.
     """
 
+    def padded(code: Column) -> Column:
+        return F.lpad(code, F.greatest(F.length(code), F.lit(width)), "0")
+
     def repaired(code: Column) -> Column:
-        bare = F.regexp_replace(code, r"\.0\z", "")
-        padded = F.lpad(bare, F.greatest(F.length(bare), F.lit(width)), "0")
-        return F.when(~code.isin(*MISSING_CODES), padded)
+        return F.when(~code.isin(*MISSING_CODES), padded(F.regexp_replace(code, r"\.0\z", "")))
 
     text = as_column(column).cast("string")
     # Nearly all codes are plain digits, and take this cheap branch.
-    plain = F.when(matches(text, f"[0-9]{{1,{width}}}"), F.lpad(text, width, "0"))
+    plain = F.when(ends_within(text, "0", "9") & ~text.endswith(".0"), padded(text))
     return plain.otherwise(let(F.btrim(text, F.lit(WHITE_SPACE)), repaired))
 
 

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName, as_column
 
-_YEAR = "(?!0000)[0-9]{4}"
-_YEAR_FIRST = _YEAR + "-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-_DAY_FIRST = "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR + " [0-9]{1,2}:[0-9]{2}:[0-9]{2}"
-_TIMESTAMP = rf"(?U)\A\s*({_YEAR_FIRST}|{_DAY_FIRST})\s*\z"
+_YEAR = "((?!0000)[0-9]{4})"
+_YEAR_FIRST = _YEAR + "-([0-9]{2})-([0-9]{2})(?= [0-9]{2})"
+_DAY_FIRST = "([0-9]{1,2})/([0-9]{1,2})/" + _YEAR
+_TIME = "([0-9]{1,2}:[0-9]{2}:[0-9]{2})"
+
+# One replacement rewrites both forms year first: the groups of the form that did not match are
+# empty. Any other text matches the last alternative, and is left without a digit.
+_ANY_TEXT = rf"(?sU)\A(?:\s*(?:{_YEAR_FIRST}|{_DAY_FIRST}) {_TIME}\s*|.*)\z"
+_REWRITTEN = "$1$6-$2$5-$3$4 $7"
+_SHORTEST = len("1/1/2000 0:00:00")
 
 
 def parse_timestamp(column: ColumnOrName) -> Column:
@@ -16,9 +22,9 @@ def parse_timestamp(column: ColumnOrName) -> Column:
 
     Anything else gives null, placeholders such as `0` and impossible dates included.
     """
-    written = F.get(F.regexp_extract_all(as_column(column), F.lit(_TIMESTAMP)), 0)
-    year_first = F.regexp_replace(written, r"\A([0-9]+)/([0-9]+)/([0-9]+)", "$3-$2-$1")
-    return year_first.try_cast("timestamp_ntz")
+    text = as_column(column)
+    long_enough = F.when(F.octet_length(text) >= _SHORTEST, text)
+    return F.regexp_replace(long_enough, _ANY_TEXT, _REWRITTEN).try_cast("timestamp_ntz")
 
 
 def month_start(year: ColumnOrName, month: ColumnOrName) -> Column:

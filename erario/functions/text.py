@@ -14,19 +14,29 @@ WHITE_SPACE = (
 )
 
 
+def ends_within(column: ColumnOrName, lowest: str, highest: str) -> Column:
+    """Whether the first and the last character both lie in a range of ASCII characters.
+
+    This is several times cheaper than trimming or matching, and spares most texts both.
+    """
+    text = as_column(column)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    first_fits = (text >= lowest) & (text < chr(ord(highest) + 1))
+    return first_fits & last_byte.between(lowest.encode(), highest.encode())
+
+
 def strip(column: ColumnOrName) -> Column:
     """Remove Unicode white space, tabs and no-break spaces included, from both ends."""
     text = as_column(column)
-    # Most texts begin and end in visible ASCII, which is four times cheaper to see than to trim.
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    trimmed_already = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(trimmed_already, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(ends_within(text, "!", "~"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(column: ColumnOrName) -> Column:
     """Whether the text is empty once stripped. Null is not blank."""
     text = as_column(column)
-    return (~text.between("!", "~") & (F.btrim(text, F.lit(WHITE_SPACE)) == "")).eqNullSafe(True)
+    # Visible first characters and plain spaces are told apart without the costly Unicode trim.
+    only_space = (F.trim(text) == "") | (F.btrim(text, F.lit(WHITE_SPACE)) == "")
+    return (~text.between("!", "~") & only_space).eqNullSafe(True)
 
 
 def blank_to_null(column: ColumnOrName, tokens: Sequence[str] = ()) -> Column:

@@ -1,10 +1,9 @@
 """Questions about groups of equal rows: repeats, first and last members, modes and conflicts.
 
-Nulls are equal throughout. Each operator reduces its groups before it shuffles them, or cuts them
-into blocks, so no task receives a whole group however large it is.
+Nulls are equal throughout. Each operator reduces its groups before it shuffles them, so no task
+receives a whole group however large it is.
 """
 
-import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -109,41 +108,6 @@ def fetch_first(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     return df.join(lookup_table(ids), row_id, "left_semi")
 
 
-def number_repeats(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """The rows whose key repeats, with `key_rows`, `first_id` and their `occurrence` from 1.
-
-    The range of the unique `row_id` is cut into as many blocks as a block has ids. Rows are
-    numbered inside their block, and blocks inside their key, so neither window sees more than
-    the square root of that range.
-    """
-    lowest, highest = df.agg(F.min(row_id), F.max(row_id)).first()
-    width = math.isqrt((highest or 0) - (lowest or 0)) + 1
-    rows = df.withColumns(
-        {
-            "_hash": F.xxhash64(*keys),
-            "_key": F.struct(*keys),
-            "_block": F.expr(f"{quoted(row_id)} div {width}"),
-        }
-    )
-    block = ["_hash", "_key", "_block"]
-    blocks_so_far = Window.partitionBy("_hash", "_key").orderBy("_block")
-    all_blocks = blocks_so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = (
-        rows.groupBy(*block)
-        .agg(F.count("*").alias("rows"), F.min(row_id).alias("first_id"))
-        .select(
-            *block,
-            F.sum("rows").over(all_blocks).alias("key_rows"),
-            F.min("first_id").over(all_blocks).alias("first_id"),
-            (F.sum("rows").over(blocks_so_far) - F.col("rows")).alias("_before"),
-        )
-        .where(F.col("key_rows") > 1)
-    )
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy(row_id))
-    numbered = rows.join(blocks, block).withColumn("occurrence", F.col("_before") + in_block)
-    return numbered.drop(*block, "_before")
-
-
 def most_frequent(value: ColumnOrName, count: ColumnOrName = "row_count") -> Column:
     """Aggregate over counted values: the commonest non-null one, the smallest on ties."""
     value = as_column(value)

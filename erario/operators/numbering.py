@@ -1,14 +1,21 @@
 """Numbering rows in a given order without sending them all to one task."""
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName, quoted
 from erario.operators.staging import stage
 
+# A shuffle partition gets several ranges of ids, so that hashing shares them out evenly.
+_RANGES_PER_PARTITION = 8
+_DRAWS_PER_RANGE = 4
+
 
 def number_rows(
     df: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1
@@ -35,6 +42,72 @@ def number_blocks(df: DataFrame, block: Sequence[str], name: str, start: int = 1
     return saved.join(shifted, list(block)).selectExpr(*map(quoted, df.columns), number)
 
 
+def range_edges(df: DataFrame, row_id: str) -> list[float]:
+    """Edges that cut the unique, numeric `row_id` into ranges of roughly equal numbers of rows.
+
+    As for Spark's own sort, they are drawn from the ids, so gaps between those do no harm. The
+    draw decides only how work is shared, and its size follows the number of shuffle partitions.
+    """
+    ranges = _RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = _DRAWS_PER_RANGE * ranges
+    ids = df.select(F.col(row_id).cast("double"))
+    drawn = ids.sample(fraction=draws / max(ids.count(), draws), seed=0).toArrow()[0].to_numpy()
+    return np.unique(drawn)[::_DRAWS_PER_RANGE].tolist() or [0.0]
+
+
+def with_range(df: DataFrame, row_id: str, edges: Sequence[float], name: str) -> DataFrame:
+    """Add the column `name`: how many of the ascending `edges` lie at or below `row_id`."""
+    ranges = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=row_id, outputCol=name)
+    return ranges.transform(df).withColumn(name, F.col(name).cast("int"))
+
+
+def number_by_id(df: DataFrame, row_id: str, name: str, ids: DataFrame | None = None) -> DataFrame:
+    """`number_rows` in the order of the unique, numeric `row_id`, without saving the rows first.
+
+    The ids are read beforehand to count their ranges. `ids` may be a table with exactly the same
+    ones that is cheaper to read, such as the stored source of `df`.
+    """
+    ids = (df if ids is None else ids).select(row_id)
+    edges = range_edges(ids, row_id)
+    counts = with_range(ids, row_id, edges, "_range").groupBy("_range").count().toArrow()
+    counts = counts.sort_by("_range")
+    sizes = counts["count"].to_numpy()
+    offsets = pa.table({"_range": counts["_range"], "_before": sizes.cumsum() - sizes})
+    # There is one offset for each range, however many rows there are.
+    ranged = with_range(df, row_id, edges, "_range").join(
+        F.broadcast(df.sparkSession.createDataFrame(offsets)), "_range"
+    )
+    in_range = F.row_number().over(Window.partitionBy("_range").orderBy(row_id))
+    return ranged.select(*map(quoted, df.columns), (F.col("_before") + in_range).alias(name))
+
+
+def number_repeats(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The rows whose key repeats, with `key_rows`, `first_id` and their `occurrence` from 1.
+
+    Nulls are equal. A key's rows are cut into blocks by ranges of the unique `row_id`. Rows are
+    numbered inside their block, and blocks inside their key, so no task sees a whole hot key.
+    """
+    ranged = with_range(df, row_id, range_edges(df, row_id), "_range")
+    rows = ranged.withColumns({"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)})
+    block = ["_hash", "_key", "_range"]
+    blocks_so_far = Window.partitionBy("_hash", "_key").orderBy("_range")
+    all_blocks = blocks_so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = (
+        rows.groupBy(*block)
+        .agg(F.count("*").alias("rows"), F.min(row_id).alias("first_id"))
+        .select(
+            *block,
+            F.sum("rows").over(all_blocks).alias("key_rows"),
+            F.min("first_id").over(all_blocks).alias("first_id"),
+            (F.sum("rows").over(blocks_so_far) - F.col("rows")).alias("_before"),
+        )
+        .where(F.col("key_rows") > 1)
+    )
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy(row_id))
+    numbered = rows.join(blocks, block).withColumn("occurrence", F.col("_before") + in_block)
+    return numbered.drop(*block, "_before")
+
+
 def top_rows(df: DataFrame, order_by: Sequence[ColumnOrName], count: int, name: str) -> DataFrame:
     """The first `count` rows in ascending order of `order_by`, numbered from 1 in column `name`."""
     entry = F.struct(F.struct(*order_by).alias("order"), F.struct("*").alias("row"))

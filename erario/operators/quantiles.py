@@ -28,9 +28,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # The most rows of one group that a single task is asked to sort.
 SORT_LIMIT = 200_000
 
-# Into how many parts a counting pass splits each cell that holds a wanted rank. The parts of a
-# whole table's cells are collected, so there are fewer of them.
-_GROUP_PARTS = 8_192
+# Into how many parts a counting pass splits each cell of a whole table that holds a wanted rank.
+# These parts are collected; those of a group stay on the cluster, and may be as many as it can sort.
 _TABLE_PARTS = 1_024
 
 
@@ -86,9 +85,8 @@ def group_quantiles(
     if not measured["groups"]:
         return _by_sorting(df, measures, probabilities, by)
     small = null_safe_join(df, large_groups, by, "left_anti")
-    large = null_safe_join(df, large_groups, by, "left_semi")
     return _by_sorting(small, measures, probabilities, by).unionByName(
-        _by_counting(large, measures, probabilities, by, min(sort_limit, _GROUP_PARTS))
+        _by_counting(df, large_groups, measures, probabilities, by, sort_limit)
     )
 
 
@@ -139,28 +137,33 @@ def _by_sorting(
 
 def _by_counting(
     df: DataFrame,
+    groups: DataFrame,
     measures: Sequence[str],
     probabilities: Probabilities,
     by: Sequence[str],
     parts: int,
 ) -> DataFrame:
-    """The quantiles of any number of large groups. Each cell knows how many values lie `before`."""
+    """The quantiles of any number of large `groups`. A cell knows how many values lie `before`."""
     group = [*by, "measure"]
-    values = stack_measures(df, measures, by)
     ranks = [f"{end}({_position(p)})" for p in probabilities.values() for end in ("floor", "ceil")]
     wanted = " OR ".join(map(_holds, ranks))
-    cells = count_cells(values, group).withColumns(
+    members = null_safe_join(df, groups, by, "left_semi")
+    cells = count_cells(stack_measures(members, measures, by), group).withColumns(
         {
             "value_count": F.sum("size").over(Window.partitionBy(*group)),
             "before": _size_of_lower_cells(group),
         }
     )
+    # From here on, the join with the cells is what leaves out the other groups.
+    values = stack_measures(df, measures, by)
     single_values = False
     while not single_values:
         cells, measured = measured_lookup(
             cells.where(wanted), largest=F.expr("max(if(low < high, size, 0))")
         )
-        single_values = (measured["largest"] or 0) <= parts
+        if not measured["largest"]:
+            break
+        single_values = measured["largest"] <= parts
         before = F.col("before") + _size_of_lower_cells([*group, "before"])
         cells = split_cells(values, cells, group, parts).withColumn("before", before)
     return cells.groupBy(*group, "value_count").agg(

@@ -21,8 +21,9 @@ from erario.operators.checks import (
     check_required,
 )
 from erario.operators.frames import union_labelled
-from erario.operators.groups import dependency_conflicts, fingerprint, number_repeats, repeated_keys
+from erario.operators.groups import dependency_conflicts, fingerprint, repeated_keys
 from erario.operators.joins import lookup_join
+from erario.operators.numbering import number_repeats
 from erario.operators.outliers import check_percentile
 from erario.operators.periods import period_coverage
 from erario.operators.profile import missing_profile
