@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName, quoted
 from erario.operators.staging import stage
+from erario.session import shuffle_partitions
 
 # A shuffle partition gets several ranges of ids, so that hashing shares them out evenly.
 _RANGES_PER_PARTITION = 8
@@ -48,8 +49,7 @@ def range_edges(df: DataFrame, row_id: str) -> list[float]:
     As for Spark's own sort, they are drawn from the ids, so gaps between those do no harm. The
     draw decides only how work is shared, and its size follows the number of shuffle partitions.
     """
-    ranges = _RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draws = _DRAWS_PER_RANGE * ranges
+    draws = _DRAWS_PER_RANGE * _RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     ids = df.select(F.col(row_id).cast("double"))
     drawn = ids.sample(fraction=draws / max(ids.count(), draws), seed=0).toArrow()[0].to_numpy()
     return np.unique(drawn)[::_DRAWS_PER_RANGE].tolist() or [0.0]

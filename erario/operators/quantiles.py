@@ -29,7 +29,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SORT_LIMIT = 200_000
 
 # Into how many parts a counting pass splits each cell of a whole table that holds a wanted rank.
-# These parts are collected; those of a group stay on the cluster, and may be as many as it can sort.
+# They are few because they are collected. A group's parts stay on the cluster, and may be many.
 _TABLE_PARTS = 1_024
 
 

@@ -91,8 +91,9 @@ def survey_flatten_sources(
 ) -> DataFrame:
     """Publish the questionnaire's downloaded tables as the flat answers that cleaning reads."""
     folder = output_root(spark, root)
-    headed = read_headers(latest_files(spark, input_dir, "survey"), "contenido", RAW_SURVEY_LAYOUT)
-    lines, problems = parse_lines(recognise_tables(headed), RAW_SURVEY_LAYOUT)
+    files, largest_bytes = latest_files(spark, input_dir, "survey")
+    headed = recognise_tables(read_headers(files, "contenido", RAW_SURVEY_LAYOUT))
+    lines, problems = parse_lines(headed, RAW_SURVEY_LAYOUT, largest_bytes)
     stored_lines, _ = concurrently(
         spark, lambda: stage(lines), lambda: quarantine(problems, folder, "survey_tables")
     )

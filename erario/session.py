@@ -7,16 +7,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that Spark reads once, as the application starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job compiles hundreds of plans, many of them alike.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Rule packs build thousands of column expressions; recording each call site is slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply only where the cluster, `spark-submit` and the caller say nothing.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # A lookup that is too large to broadcast is shuffled; its hot keys must then be split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A job compiles hundreds of plans, many of them alike; these two let it reuse their code.
-    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Without an id in their names, stages that are alike share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     # The JVM leaves larger methods uncompiled; Spark then does better with several small ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -24,8 +32,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Rule packs build thousands of column expressions; recording each call site is slow.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -36,7 +42,16 @@ def build_session(
     builder = SparkSession.builder.appName("erario")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    return with_defaults(spark)
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Give a running session, such as a notebook's, each recommended setting that it has not set."""
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -45,6 +60,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together, so that one fills the cores another leaves idle.
 

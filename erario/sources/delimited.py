@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from erario.functions.columns import sql_array
 from erario.functions.text import blank_to_null, matches, strip
 from erario.operators.frames import NUMERIC_TYPES, cast_columns, with_costly_column
+from erario.session import shuffle_partitions
 from erario.sources.inputs import Schema
 
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
+# The most bytes of one file that a single task is asked to parse.
+PARSE_LIMIT = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -73,16 +77,21 @@ def read_headers(files: DataFrame, content: str, layout: FileLayout) -> DataFram
     return headed.withColumn("accepted", accepted).drop("first_line")
 
 
-def parse_lines(headed: DataFrame, layout: FileLayout) -> tuple[DataFrame, DataFrame]:
+def parse_lines(
+    headed: DataFrame, layout: FileLayout, largest_bytes: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """From `read_headers`, typed rows and problems, with the files' own columns and `line_no`.
 
     The header is line 1; empty lines are numbered but skipped. A problem has a `column_name`, a
     `raw_value` and a `reason`: `no_header` for a rejected file, `field_count` for a rejected line,
     or `bad_number` for a cell that became null in a row that was kept.
+
+    Files are parsed where they are read, unless the one of `largest_bytes` would hold up its
+    task. The lines are then shared out first.
     """
     lineage = [*headed.drop("text", "header", "accepted").columns, "line_no"]
     numeric = [name for name, kind in layout.fields.items() if kind in NUMERIC_TYPES]
-    lines = _split_lines(headed, layout)
+    lines = _split_lines(headed, layout, share_out=largest_bytes > PARSE_LIMIT)
     texts = {name: F.get("fields", number) for number, name in enumerate(layout.fields)}
     unparsed = {f"raw_{name}": texts[name] for name in numeric}
     typed = cast_columns(lines.withColumns(texts | unparsed), layout.fields)
@@ -99,7 +108,7 @@ def _position(name: str, layout: FileLayout) -> str:
     return f"int(nullif(array_position(header, r'{name}'), 0))"
 
 
-def _split_lines(headed: DataFrame, layout: FileLayout) -> DataFrame:
+def _split_lines(headed: DataFrame, layout: FileLayout, share_out: bool) -> DataFrame:
     """A row per line: `line_no`, `line`, its `fields` in the layout's order and any `rejection`."""
 
     def field_at(position: Column) -> Column:
@@ -112,7 +121,10 @@ def _split_lines(headed: DataFrame, layout: FileLayout) -> DataFrame:
         headed.withColumns({"width": F.size("header"), "positions": positions})
         .select("*", F.posexplode_outer(F.split("text", r"\r?\n")).alias("index", "line"))
         .where(F.when(accepted, (index > 0) & (line != "")).otherwise(index == 0))
+        .drop("text", "header")
     )
+    if share_out:
+        lines = lines.repartition(shuffle_partitions(lines.sparkSession))
     wrong_width = F.size("cells") != F.col("width")
     return with_costly_column(lines, "cells", split_fields(line, layout.separator)).withColumns(
         {

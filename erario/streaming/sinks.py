@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from erario.operators.groups import keep_first
 from erario.operators.joins import null_safe_join
-from erario.operators.staging import checkpoint, lookup_table, measured_checkpoint
+from erario.operators.staging import checkpoint, measured_checkpoint, measured_lookup
 from erario.sources.folders import Location
 from erario.sources.snapshots import write_once
 from erario.sources.tables import current_version, publish, read_parquet
@@ -74,6 +74,19 @@ def maintain_aggregate(aggregate: DataFrame, folder: Location, keys: Sequence[st
     return read_state(table, aggregate.schema)
 
 
+def history_of(batch: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `log` that share their `keys` with a row of the batch, nulls equal.
+
+    The batch's range of the first key reaches the scan, which skips what is stored outside it.
+    """
+    leading = F.col(keys[0])
+    touched, ends = measured_lookup(
+        batch.select(*keys).distinct(), lowest=F.min(leading), highest=F.max(leading)
+    )
+    nearby = log.where(leading.between(ends["lowest"], ends["highest"]) | leading.isNull())
+    return null_safe_join(nearby, touched, keys, "left_semi")
+
+
 def maintain_summary(
     stream: DataFrame,
     folder: Location,
@@ -84,16 +97,14 @@ def maintain_summary(
     """Keep a summary by `keys` up to date where a late row can overturn earlier ones; return it.
 
     Each batch is reduced by `compact` and appended to a log that is never rewritten. Only the
-    keys that it touches are then summarised again, from their whole history.
+    keys that it touches are then summarised again, from their whole history. The log's files are
+    sorted by the first key, which should be the one in which a batch varies least.
     """
     log, table = folder / "log", folder / "table"
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        added = append_batch(compact(batch), log, batch_id)
-        history = read_batches(log, added.schema)
-        if batch_id > 0:
-            touched = lookup_table(added.select(*keys).distinct())
-            history = null_safe_join(history, touched, keys, "left_semi")
+        added = append_batch(compact(batch).sortWithinPartitions(keys[0]), log, batch_id)
+        history = history_of(added, read_batches(log, added.schema), keys) if batch_id else added
         upsert(summarise(history), table, keys)
 
     run_available(stream, folder / "checkpoint", absorb)

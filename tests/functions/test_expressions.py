@@ -1,5 +1,6 @@
 """Column expressions for text, codes, numbers and dates. Damaged texts are made up."""
 
+import itertools
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -48,6 +49,17 @@ def test_codes_are_padded_and_never_cut(spark):
     assert_maps(spark, codes.normalize_code("v", 6), cases | missing)
 
 
+def test_the_shortcuts_for_plain_text_change_no_result(spark):
+    letters = ["", "0", "9", ".", " ", "\xa0", ":", "~", "ñ"]
+    texts = sorted({"".join(chosen) for chosen in itertools.product(letters, repeat=4)})
+    found = F.struct(text.strip("v"), text.is_blank("v"), codes.normalize_code("v", 3))
+    expected = [
+        (bare, not bare, bare.removesuffix(".0").rjust(3, "0") if bare else None)
+        for bare in map(str.strip, texts)
+    ]
+    assert list(map(tuple, evaluate(spark, found, "v string", texts))) == expected
+
+
 @pytest.mark.parametrize(("missing", "expected"), [(None, None), ("00", "0100")])
 def test_a_missing_part_voids_or_fills_a_composed_key(spark, missing, expected):
     cases = {(1, "2.0"): "0102", (1, " "): expected}
@@ -111,6 +123,23 @@ def test_timestamps_are_read_in_two_formats_and_no_zone(spark):
     assert_maps(spark, dates.parse_timestamp("v"), cases | dict.fromkeys(refused))
 
 
+def test_text_that_only_resembles_a_timestamp_is_refused(spark):
+    refused = [
+        "2022-03-13 2:30:00",
+        "2022-3-13 02:30:00",
+        "2022-03-13T02:30:00",
+        "2022-03-13 02:30:00.5",
+        "2022-03-13 24:00:00",
+        "0000-03-13 02:30:00",
+        "13/03/22 02:30:00",
+        "x\n2022-03-13 02:30:00",
+        "2022-03-13 02:30:00\nx",
+        " " * 20,
+    ]
+    shortest = {"1/2/2022 3:04:05": datetime(2022, 2, 1, 3, 4, 5)}
+    assert_maps(spark, dates.parse_timestamp("v"), shortest | dict.fromkeys(refused))
+
+
 def test_an_impossible_month_has_no_start(spark):
     cases = {(2022, 7): date(2022, 7, 1), (2022, 13): None, (None, 1): None}
     assert_maps(spark, dates.month_start("y", "m"), cases, "y int, m int")

@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from erario.jobs import JOBS
+from erario.operators.staging import stage
+from erario.streaming.sinks import history_of
 from tests.odd_rows import ODD_TABLES
-from tests.support import assert_matches_sql, rows_of, write_input
+from tests.support import assert_matches_sql, frame, plan_of, rows_of, write_input
 
 SOURCE_OF_STREAM = {
     "stream_revenue_quality_gate": "revenue_reissues",
@@ -49,6 +51,15 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling_rows(spark, folder,
     assert_matches_sql(arrive_and_run(2), job, tmp_path)
 
 
+def test_a_batch_reads_only_its_own_range_of_the_log(spark):
+    logged = [(2019, 1), (2024, 1), (2024, 2), (2025, 1), (2025, 2), (None, 1), (None, 2)]
+    log = stage(frame(spark, "y int, unit int", logged))
+    touched = [(None, 2), (2024, 1), (2025, 2)]
+    history = history_of(frame(spark, "y int, unit int", touched), log, ["y", "unit"])
+    assert "GreaterThanOrEqual(y,2024),LessThanOrEqual(y,2025)" in plan_of(history)
+    assert rows_of(history) == touched
+
+
 def test_the_gate_stores_sound_rows_whole_and_quarantines_the_rest(spark, odd_input, folder):
     JOBS["stream_revenue_quality_gate"](spark, str(odd_input), folder.path)
     silver, quarantine = (

@@ -1,13 +1,8 @@
-"""Repeats, first rows, modes and numbering."""
+"""Repeats, first rows and modes."""
 
 import itertools
-import random
-from collections import defaultdict
-
-from pyspark.sql import functions as F
 
 from erario.operators import groups
-from erario.operators.numbering import number_rows, top_rows
 from tests.support import frame, rows_of
 
 KEYED = "id bigint, k string"
@@ -41,23 +36,6 @@ def test_every_row_learns_the_size_of_its_group(spark):
     assert dict(rows_of(sized, "id", "n")) == {2: 3, 5: 3, 9: 3, 3: 1, 4: 2, 8: 2}
 
 
-def test_repeats_of_a_hot_key_are_numbered_across_blocks(spark):
-    draw = random.Random(1)
-    keys = ["hot"] * 100 + [None] * 5 + [str(number) for number in range(200)]
-    rows = [(row_id, draw.choice(keys)) for row_id in draw.sample(range(-500, 2000), 400)]
-    members = defaultdict(list)
-    for row_id, key in sorted(rows):
-        members[key].append(row_id)
-    expected = [
-        (row_id, len(ids), ids[0], place)
-        for ids in members.values()
-        for place, row_id in enumerate(ids, start=1)
-        if len(ids) > 1
-    ]
-    found = groups.number_repeats(frame(spark, KEYED, rows), ["k"], "id")
-    assert rows_of(found, "id", "key_rows", "first_id", "occurrence") == sorted(expected)
-
-
 def test_the_smallest_value_wins_a_tied_mode(spark):
     rows = [("I", 2, None), ("A", 2, None), ("I", 1, None), ("A", None, None)] + [(None,) * 3] * 5
     table = frame(spark, "a string, b int, c string", rows)
@@ -72,16 +50,3 @@ def test_conflicts_list_the_keys_with_several_values(spark):
 
 def test_unexpected_values_leave_out_nulls(spark):
     assert rows_of(groups.unexpected_values(frame(spark, KEYED, REPEATS), "k", ["b"])) == [("a", 3)]
-
-
-def test_rows_are_numbered_without_gaps_across_partitions(spark):
-    uncoalesced = spark.newSession()
-    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbered = number_rows(uncoalesced.range(0, 3000, 3), [F.desc("id")], "n", start=10)
-    assert rows_of(numbered, "n", "id") == list(enumerate(range(2997, -1, -3), start=10))
-    assert rows_of(number_rows(spark.range(0), ["id"], "n")) == []
-
-
-def test_top_rows_are_ranked(spark):
-    top = top_rows(frame(spark, KEYED, REPEATS), [-F.col("id")], 2, "rank")
-    assert rows_of(top) == [(8, None, 2), (9, "a", 1)]

@@ -1,9 +1,10 @@
 """Reading delimited files. All contents, the damaged ones included, are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from erario.sources.csv import CsvFiles, infer_numbers, read_csv
-from erario.sources.delimited import FileLayout, parse_lines, read_headers
+from erario.sources.delimited import PARSE_LIMIT, FileLayout, parse_lines, read_headers
 from tests.support import frame, rows_of
 
 LAYOUT = FileLayout({"year": "int", "code": "string", "amount": "double"}, required="year")
@@ -45,6 +46,15 @@ def test_a_garbled_header_is_found_by_its_pattern(spark):
     assert parsed(spark, "code|AÃ±o\n |2022".encode(), layout) == ([(2, 2022, None, None)], [])
 
 
+def test_the_lines_of_a_large_file_are_shared_among_tasks(spark):
+    content = ("year,amount\n" + "".join(f"{n},{n}.5\n" for n in range(400)) + "1\nx,1\n").encode()
+    headed = read_headers(frame(spark, "bytes binary", [(content,)]), "bytes", LAYOUT)
+    rows, problems = parse_lines(headed, LAYOUT, largest_bytes=PARSE_LIMIT + 1)
+    assert (rows_of(rows), rows_of(problems)) == parsed(spark, content)
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in per_task.collect()) < 100
+
+
 def test_csv_rows_are_numbered_in_file_order_across_splits(spark, tmp_path):
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1000")
