@@ -116,6 +116,12 @@ from erario.plans.silver.audits import (
     revenue_row_funnel,
     survey_audit_log,
 )
+from erario.plans.silver.changes import (
+    registry_dropped_rows,
+    revenue_amount_corrections,
+    revenue_dropped_rows,
+    survey_dropped_rows,
+)
 from erario.plans.silver.comparison import (
     registry_tier_comparison,
     revenue_tier_comparison,
@@ -207,6 +213,10 @@ AREAS: dict[str, tuple[Job, ...]] = {
         registry_audit_log,
         survey_audit_log,
         audit_dimension_summary,
+        revenue_dropped_rows,
+        registry_dropped_rows,
+        survey_dropped_rows,
+        revenue_amount_corrections,
         revenue_row_funnel,
         revenue_dedup_loss,
         revenue_tier_comparison,

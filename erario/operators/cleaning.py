@@ -47,6 +47,11 @@ class Cleaning:
         """The rows that are left, with their current values."""
         return self.marked.where(_LIVE).drop(_LIVE, *_marks(self.marked))
 
+    @property
+    def stretches(self) -> tuple[DataFrame, ...]:
+        """The marked rows before each deduplication, and after the last."""
+        return (*self.earlier_stretches, self.marked)
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Cleaning":
         """Add, change or remove columns, unlogged. `change` must keep every row."""
         return replace(self, marked=change(self.marked))
@@ -72,7 +77,7 @@ class Cleaning:
         return Cleaning(
             _all_live(survivors),
             (*self.actions, Action(rule, dimension, action, drops=True, affected=lost)),
-            (*self.earlier_stretches, self.marked),
+            self.stretches,
         )
 
     def _act(
@@ -152,6 +157,33 @@ def audit_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def dropped_rows(cleaning: Cleaning, row_id: str) -> DataFrame:
+    """The unique `row_id` of each row that was removed, with the `rule` and its `dimension`.
+
+    Each stretch tells how far its rows got: to the step that dropped them, or else to its own end.
+    The farthest counts, which takes one shuffle of ids where joining the stretches takes several.
+    """
+    actions = cleaning.actions
+    progress, first = [], 0
+    for marked in cleaning.stretches:
+        end = first + len(_marks(marked))
+        drops = (F.when(F.col(f"{_MARK}{n}"), n) for n in range(first, end) if actions[n].drops)
+        progress.append(marked.select(row_id, F.coalesce(*drops, F.lit(end)).alias("reached")))
+        first = end + 1
+    reached = F.col("reached")
+    return (
+        union_all(progress)
+        .groupBy(row_id)
+        .agg(F.max(reached).alias("reached"))
+        .where(reached < len(actions))
+        .select(
+            row_id,
+            text_array(action.rule for action in actions)[reached].alias("rule"),
+            text_array(action.dimension for action in actions)[reached].alias("dimension"),
+        )
+    )
+
+
 def _all_live(df: DataFrame) -> DataFrame:
     return df.withColumn(_LIVE, F.lit(True))
 
@@ -168,6 +200,6 @@ def _stretch_counts(cleaning: Cleaning) -> DataFrame:
             f"count_if({_LIVE}) AS left_{stretch}",
             *(f"count_if({mark}) AS {mark}" for mark in _marks(marked)),
         )
-        for stretch, marked in enumerate([*cleaning.earlier_stretches, cleaning.marked])
+        for stretch, marked in enumerate(cleaning.stretches)
     )
     return counts.selectExpr(*(f"max({name}) AS {name}" for name in counts.columns))

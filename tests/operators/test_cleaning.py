@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from erario.functions.codes import compose_key
 from erario.operators import repairs
 from erario.operators.checks import check_length, check_not_negative
-from erario.operators.cleaning import audit_log, audit_summary, clean, step_report
+from erario.operators.cleaning import audit_log, audit_summary, clean, dropped_rows, step_report
 from erario.operators.rules import ACCURACY, COMPLETENESS, UNIQUENESS, VALIDITY
 from tests.support import frame, rows_of
 
@@ -131,3 +131,12 @@ def test_the_summary_accounts_for_every_lost_row(cleaning):
         (ACCURACY, 2, 1, 2),
         (UNIQUENESS, 2, 2, 2),
     ]
+
+
+def test_each_lost_row_is_listed_once_with_the_rule_that_removed_it(cleaning):
+    assert rows_of(dropped_rows(cleaning, "id")) == [
+        (1, "K_null", COMPLETENESS),
+        (3, "copies", UNIQUENESS),
+        (4, "keys", UNIQUENESS),
+        (5, "negative", ACCURACY),
+    ]
