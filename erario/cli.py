@@ -17,6 +17,9 @@ from erario.sources.folders import Location
 
 LAYERS = {"gold": rebuild_gold, "mart": rebuild_mart, "dashboards": publish_dashboards}
 
+# The options of `run` that are passed on to the jobs that take them.
+JOB_OPTIONS = ("root", "database", "snapshot", "files_per_batch")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The cluster and its settings come from `spark-submit`."""
@@ -38,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder of input tables")
     run.add_argument("--root", help="the warehouse folder, for jobs that store something")
     run.add_argument("--database", help="the JDBC URL, for the database load")
+    run.add_argument("--snapshot", help="a name for the warehouse run, under which it resumes")
+    run.add_argument("--files-per-batch", type=int, help="how many files a stream takes at a time")
     run.add_argument("--output", help="a new folder for the result, as Parquet")
     run.add_argument("--show", type=int, default=20, help="how many rows to show otherwise")
     run.set_defaults(command=_run_job)
@@ -67,10 +72,11 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    given = {name: value for name in ("root", "database") if (value := getattr(options, name))}
+    given = {name: value for name in JOB_OPTIONS if (value := getattr(options, name))}
     for name in given:
         if not accepts(job, name):
-            raise SystemExit(f"{options.job} takes no --{name}; --output saves any job's result")
+            hint = "; --output saves any job's result" if name == "root" else ""
+            raise SystemExit(f"{options.job} takes no --{name.replace('_', '-')}{hint}")
     spark = build_session()
     if options.database:
         given["database"] = Database(spark, options.database, _database_login())

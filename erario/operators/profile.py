@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,17 @@ from erario.functions.text import is_blank
 from erario.operators.frames import numbers_table, union_all, values_table
 from erario.operators.groups import count_where, group_sizes, total
 from erario.operators.quantiles import QUARTILES, table_quantiles
+from erario.operators.staging import checkpoint
 from erario.operators.wide import null_cells, null_cells_in_row
+from erario.session import concurrently
 
 # How many columns one scan profiles. With more, Spark and the JVM would not compile its code.
 _TEXTS_PER_SCAN = 24
 _OTHERS_PER_SCAN = 96
 
+# More scans than these are slow to plan as one query, so each becomes a job of its own.
+_SCANS_PER_PLAN = 4
+
 # A value this close below a bin's edge, in bin widths, lies on it but for rounding.
 _EDGE_NOISE = 1e-12
 
@@ -43,8 +49,15 @@ def missing_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.array(*blanks).cast("array<bigint>").alias("blank"),
         )
 
+    def count_now(names: Sequence[str]) -> DataFrame:
+        return checkpoint(count_filled(names))
+
+    if len(scans) > _SCANS_PER_PLAN:
+        counted = concurrently(df.sparkSession, *(partial(count_now, names) for names in scans))
+    else:
+        counted = map(count_filled, scans)
     per_column = F.inline(F.arrays_zip("position", "filled", "blank"))
-    counts = union_all(map(count_filled, scans)).select("total_rows", per_column)
+    counts = union_all(counted).select("total_rows", per_column)
     name = F.element_at(text_array(name.lower() for name in columns), F.col("position"))
     return counts.select(
         name.alias("column_name"),

@@ -18,7 +18,8 @@ from erario.functions.columns import quoted, sql_array, text_array
 from erario.operators.cells import CellIndex, count_cells, split_cells
 from erario.operators.groups import group_sizes
 from erario.operators.joins import null_safe_join
-from erario.operators.staging import measured_lookup
+from erario.operators.staging import checkpoint, measured_lookup
+from erario.session import concurrently
 
 Number = TypeVar("Number", Column, float)
 Probabilities = Mapping[str, float]
@@ -85,9 +86,12 @@ def group_quantiles(
     if not measured["groups"]:
         return _by_sorting(df, measures, probabilities, by)
     small = null_safe_join(df, large_groups, by, "left_anti")
-    return _by_sorting(small, measures, probabilities, by).unionByName(
-        _by_counting(df, large_groups, measures, probabilities, by, sort_limit)
+    of_small, of_large = concurrently(
+        df.sparkSession,
+        lambda: checkpoint(_by_sorting(small, measures, probabilities, by)),
+        lambda: _by_counting(df, large_groups, measures, probabilities, by, sort_limit),
     )
+    return of_small.unionByName(of_large)
 
 
 def approximate_quantiles(

@@ -47,7 +47,7 @@ def build_session(
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:
-    """Give a running session, such as a notebook's, each recommended setting that it has not set."""
+    """Give a running session, such as a notebook's, the recommended settings that it lacks."""
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

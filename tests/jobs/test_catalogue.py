@@ -7,7 +7,8 @@ import pytest
 
 from erario.cli import main
 from erario.jobs import JOBS, accepts
-from tests.support import assert_matches_sql
+from tests.odd_rows import ODD_TABLES
+from tests.support import assert_matches_sql, write_input
 
 GUIDE = Path(__file__).parents[2] / "docs" / "jobs.md"
 
@@ -30,6 +31,14 @@ def test_the_command_line_saves_a_result(spark, odd_input, folder):
     assert_matches_sql(spark.read.parquet(folder.path), "revenue_overview", odd_input)
 
 
+def test_the_command_line_sets_the_size_of_a_streams_batches(spark, tmp_path, folder):
+    for part in (0, 1):
+        write_input(tmp_path, "survey_answers", ODD_TABLES["survey_answers"][part::2], f"p{part}")
+    folders = ["--input", str(tmp_path), "--root", folder.path]
+    main(["run", "stream_survey_daily_quality", *folders, "--files-per-batch", "1"])
+    assert (folder / "streams/daily_quality/checkpoint/commits").children() == ["0", "1"]
+
+
 def test_the_command_line_refuses_a_root_that_would_stay_empty(odd_input, tmp_path):
     with pytest.raises(SystemExit, match="takes no --root"):
         main(["run", "revenue_overview", "--input", str(odd_input), "--root", str(tmp_path)])

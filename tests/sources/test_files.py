@@ -47,7 +47,7 @@ def test_a_garbled_header_is_found_by_its_pattern(spark):
 
 
 def test_the_lines_of_a_large_file_are_shared_among_tasks(spark):
-    content = ("year,amount\n" + "".join(f"{n},{n}.5\n" for n in range(400)) + "1\nx,1\n").encode()
+    content = "\n".join(["year,amount", *(f"{n},{n}.5" for n in range(400)), "1", "x,1"]).encode()
     headed = read_headers(frame(spark, "bytes binary", [(content,)]), "bytes", LAYOUT)
     rows, problems = parse_lines(headed, LAYOUT, largest_bytes=PARSE_LIMIT + 1)
     assert (rows_of(rows), rows_of(problems)) == parsed(spark, content)
