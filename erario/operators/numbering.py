@@ -61,26 +61,6 @@ def with_range(df: DataFrame, row_id: str, edges: Sequence[float], name: str) ->
     return ranges.transform(df).withColumn(name, F.col(name).cast("int"))
 
 
-def number_by_id(df: DataFrame, row_id: str, name: str, ids: DataFrame | None = None) -> DataFrame:
-    """`number_rows` in the order of the unique, numeric `row_id`, without saving the rows first.
-
-    The ids are read beforehand to count their ranges. `ids` may be a table with exactly the same
-    ones that is cheaper to read, such as the stored source of `df`.
-    """
-    ids = (df if ids is None else ids).select(row_id)
-    edges = range_edges(ids, row_id)
-    counts = with_range(ids, row_id, edges, "_range").groupBy("_range").count().toArrow()
-    counts = counts.sort_by("_range")
-    sizes = counts["count"].to_numpy()
-    offsets = pa.table({"_range": counts["_range"], "_before": sizes.cumsum() - sizes})
-    # There is one offset for each range, however many rows there are.
-    ranged = with_range(df, row_id, edges, "_range").join(
-        F.broadcast(df.sparkSession.createDataFrame(offsets)), "_range"
-    )
-    in_range = F.row_number().over(Window.partitionBy("_range").orderBy(row_id))
-    return ranged.select(*map(quoted, df.columns), (F.col("_before") + in_range).alias(name))
-
-
 def number_repeats(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """The rows whose key repeats, with `key_rows`, `first_id` and their `occurrence` from 1.
 

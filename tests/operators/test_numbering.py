@@ -55,7 +55,7 @@ def test_no_range_holds_much_of_the_table_however_its_ids_are_spaced(spark, spac
 @pytest.mark.parametrize("ids", [*ROW_IDS.values(), [7], []], ids=[*ROW_IDS, "single", "none"])
 def test_rows_are_numbered_by_their_ids(uncoalesced, ids):
     table = frame(uncoalesced, "id bigint", zip(ids)).repartition(3)
-    numbered = numbering.number_by_id(table, "id", "n")
+    numbered = numbering.number_rows(table, ["id"], "n")
     assert numbered.dtypes == [("id", "bigint"), ("n", "bigint")]
     assert rows_of(numbered, "n", "id") == list(enumerate(sorted(ids), start=1))
 
