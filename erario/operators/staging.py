@@ -3,18 +3,21 @@
 Everything is saved in the shared checkpoint folder, so it survives the loss of any executor.
 """
 
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from erario.functions.columns import quoted
-from erario.sources.folders import scratch_folder, shared_folder
+from erario.session import session_setting, shuffle_partitions
+from erario.sources.folders import ScratchFolder, scratch_folder, shared_folder
 from erario.sources.tables import write_parquet
 
 BROADCAST_LIMIT_SETTING = "spark.erario.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -28,6 +31,26 @@ def stage(df: DataFrame) -> DataFrame:
     return write_parquet(df, scratch_folder(df.sparkSession))
 
 
+class Relay:
+    """Saves the steps of an iteration so that its disk use does not grow with their number.
+
+    Once a step is saved, its shuffle files and the step before it are removed.
+    """
+
+    def __init__(self) -> None:
+        self._folder: ScratchFolder | None = None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Like `stage`. What the previous call returned cannot be read afterwards."""
+        folder = scratch_folder(df.sparkSession)
+        with session_setting(df.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
+            saved = write_parquet(df, folder)
+        if self._folder:
+            self._folder.discard()
+        self._folder = folder
+        return saved
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan among all cores before costly per-row work; one with enough splits is left."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -44,9 +67,13 @@ def measured_checkpoint(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
 def measured_lookup(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `lookup_table`, also returning the aggregate `metrics` of `df`."""
     saved, measured = measured_checkpoint(df, size_in_bytes=F.sum(_row_bytes(df)), **metrics)
-    limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    fits = (measured["size_in_bytes"] or 0) <= int(limit)
-    return (F.broadcast(saved) if fits else saved), measured
+    return (F.broadcast(saved) if is_broadcast(df.sparkSession, measured) else saved), measured
+
+
+def is_broadcast(spark: SparkSession, measured: dict[str, Any]) -> bool:
+    """Whether the table that `measured_lookup` measured is within the broadcast limit."""
+    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    return (measured["size_in_bytes"] or 0) <= int(limit)
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -57,6 +84,24 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return measured_lookup(df)[0]
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join `table`, which has one row per key, to `rows` in which any key may be hot.
+
+    Within the broadcast limit nothing is shuffled. Beyond it, a key's rows are dealt over all
+    partitions by the columns `spread_by`, and its table row is copied to those that got any.
+    That reads `rows` twice, so they should be saved.
+    """
+    spark = rows.sparkSession
+    saved, measured = measured_lookup(table)
+    if is_broadcast(spark, measured):
+        return rows.join(saved, list(on), "left")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shuffle_partitions(spark)))
+    copies = salted.select(*on, "_salt").distinct().join(saved, list(on))
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """A row's size in memory: a slot per field, plus whatever has a variable length."""
     sizes = [f"{8 * (len(df.columns) + 1)}L"]

@@ -74,6 +74,15 @@ class Location:
             stream.close()
 
 
+class ScratchFolder(Location):
+    """A folder that this run named and made for itself, and so the only kind it may remove."""
+
+    def discard(self) -> None:
+        """Remove the folder with all that was written into it."""
+        files, path = self._hadoop()
+        files.delete(path, True)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """This application's own folder inside `spark.checkpoint.dir`, which every executor can reach.
 
@@ -92,9 +101,9 @@ def shared_folder(spark: SparkSession) -> Location:
         return Location(spark, context.getCheckpointDir())
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """An unused name in the shared folder."""
-    return shared_folder(spark) / f"scratch-{uuid.uuid4().hex}"
+    return ScratchFolder(spark, (shared_folder(spark) / f"scratch-{uuid.uuid4().hex}").path)
 
 
 def output_root(spark: SparkSession, root: str | None) -> Location:
