@@ -1,15 +1,22 @@
 """Small NumPy and Arrow helpers for the work inside tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 
+# How much text a task works on at a time.
+BYTES_AT_ONCE = 4 << 20
+
+_ROWS_AT_ONCE = 512
+_ROW_BYTES = 512
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of Spark columns. Call it before the tasks start."""
@@ -31,10 +38,41 @@ def chunked(
         yield chunk
 
 
+def values_in(*columns: pa.Array) -> Iterator[tuple]:
+    """The rows of Arrow columns as tuples of Python values, converted a few at a time."""
+    for at in range(0, len(columns[0]), _ROWS_AT_ONCE):
+        parts = (column.slice(at, _ROWS_AT_ONCE).to_pylist() for column in columns)
+        yield from zip(*parts, strict=True)
+
+
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of record batches, as tuples of Python values."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        yield from values_in(*batch.columns)
+
+
+def batch_of(rows: Sequence[Sequence], fields: pa.Schema) -> pa.RecordBatch:
+    """A record batch of at least one row."""
+    return pa.record_batch(list(map(list, zip(*rows, strict=True))), fields)
+
+
+def map_records(
+    df: DataFrame, work: Callable[[Iterator[tuple]], Iterable[Sequence]], columns: str
+) -> DataFrame:
+    """Stream each task's rows through `work`, for rows as large as a file's record or a block.
+
+    Output leaves in batches of a few megabytes, counting the bytes of its last column.
+    """
+    fields = arrow_schema(columns)
+
+    def size(row: Sequence) -> int:
+        return _ROW_BYTES + (len(row[-1]) if isinstance(row[-1], bytes) else 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunked(work(rows_in(batches)), BYTES_AT_ONCE, size):
+            yield batch_of(chunk, fields)
+
+    return df.mapInArrow(run, columns)
 
 
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
