@@ -135,8 +135,13 @@ def host_of(source: Column) -> Column:
     return F.nullif(F.regexp_replace(domain, r"\Awww\.", ""), F.lit(""))
 
 
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
+    return F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
+
+
 def text_signals(text: Column) -> Column:
-    """A struct of counts for a text that is not null. ASCII white space separates words.
+    """A struct of counts for a text that is not null.
 
     `n_words` and their `word_chars`; `n_symbols`; `n_lines` that hold a word, and `n_dup_lines`
     among them that equal an earlier one; `n_repeat_words` in runs of eight words found twice.
@@ -155,9 +160,8 @@ def text_signals(text: Column) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in signals.items()))
 
-    all_words = F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
+    return let(words_of(text), lambda words: let(all_lines, lambda lines: counts(words, lines)))
 
 
 def _windows(words: Column) -> Column:

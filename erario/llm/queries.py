@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm.mixing import schedule_sources
+from erario.llm.neighbours import nearest_neighbours
 from erario.llm.pii import BASE_KINDS, find_pii
-from erario.llm.quality import judge_documents
+from erario.llm.quality import judge_documents, words_of
 from erario.llm.secret_scan import BASE_RULES, find_secrets
 from erario.llm.sentence_pieces import encode_documents, read_model
 from erario.llm.simhash import near_duplicate_groups
+from erario.llm.substring_dedup import remove_repeated_passages
+from erario.llm.suffix_dedup import remove_repeated_bytes
+from erario.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
+from erario.sources.folders import output_root
 from erario.sources.inputs import read_unchecked
 
 
@@ -77,3 +82,51 @@ def sentencepiece_nbest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode each document in its four best ways, and check that its ids decode to its text."""
     encoded = encode_documents(_documents(spark, input_dir), read_model(), n_best=4)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+
+
+def _removed_count() -> Column:
+    sizes = F.transform("removed_spans", lambda span: span["end"] - span["start"])
+    return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+
+
+def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report what each document loses when all repeated strings of 400 bytes are removed."""
+    return remove_repeated_bytes(_documents(spark, input_dir), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        _removed_count().alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report what each document loses when runs of 50 words keep only their first document."""
+    shortened = remove_repeated_passages(_documents(spark, input_dir), min_words=50)
+    kept = shortened.withColumn("words", words_of(F.coalesce("text", F.lit(""))))
+    return kept.select(
+        "doc_id",
+        (F.size("words") + _removed_count()).alias("n_words"),
+        _removed_count().alias("n_removed"),
+        F.sha2(F.concat_ws(" ", "words"), 256).alias("kept_sha256"),
+    )
+
+
+def warc_revisits(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+    """Archive the pages, deduplicate the archives, and report each page as it is read back."""
+    folder = output_root(spark, root)
+    captured = write_archives(read_unchecked(spark, input_dir, "pages"), folder / "captured")
+    deduplicate_archives(captured, folder / "deduplicated", min_bytes=100)
+    return resolve_revisits(read_archives(folder / "deduplicated")).select(
+        "page_id",
+        "payload_bytes",
+        F.col("payload_sha256").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Search all embeddings for the 20 nearest to each one whose id is a multiple of 20."""
+    vectors = read_unchecked(spark, input_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
