@@ -40,9 +40,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 def unnested(rows: DataFrame, **outputs: Column) -> DataFrame:
     """The columns of `row` again, with `outputs` in place of their namesakes or after them."""
     own = rows.schema["row"].dataType.names
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in own}
-    columns |= {name: output.alias(name) for name, output in outputs.items()}
-    return rows.select(*columns.values())
+    columns = {name.lower(): (name, F.col("row")[name]) for name in own}
+    columns |= {name: (name, output) for name, output in outputs.items()}
+    names, values = zip(*columns.values(), strict=True)
+    # Naming them within the select would let an output mistake one of them for a working column.
+    return rows.select(*(value.alias(f"_{at}") for at, value in enumerate(values))).toDF(*names)
 
 
 def with_fresh_length(docs: DataFrame) -> DataFrame:
