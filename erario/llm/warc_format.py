@@ -62,7 +62,7 @@ def parse_records(stream: BinaryIO) -> Iterator[WarcRecord]:
         fields, name = {}, ""
         while (line := stream.readline(_MAX_LINE_BYTES)).strip():
             if line[:1] in b" \t" and name:
-                fields[name] += " " + line.strip().decode(errors="replace")
+                fields[name] = f"{fields[name]} {line.strip().decode(errors='replace')}".lstrip()
                 continue
             written, _, value = line.partition(b":")
             name = spellings.get(written) or spellings.setdefault(written, _usual_case(written))
