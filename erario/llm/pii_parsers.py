@@ -151,4 +151,4 @@ def identifier(text: str, start: int, end: int, floor: int) -> Match | None:
         return None
     grouped = _skip_groups(text, first, DIGITS, _GROUP_MARKS)
     last = max(grouped, _skip_groups(text, first, _ALPHANUMERIC, frozenset("-")))
-    return Match(first, last, True) if 6 <= len(_digits(text[first:last])) <= 20 else None
+    return Match(first, last, 6 <= len(_digits(text[first:last])) <= 20)
