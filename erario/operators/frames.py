@@ -71,7 +71,7 @@ def project_present(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def normalize_headers(df: DataFrame, patterns: Mapping[str, str] | None = None) -> DataFrame:
-    """Strip and lower-case the column names.
+    """Strip and lower-case the column names. An empty or repeated one gets its position added.
 
     For each name in `patterns`, the first header in which its pattern occurs takes that name,
     which recovers a header garbled by a wrong encoding. Raises if no header fits.
@@ -82,6 +82,10 @@ def normalize_headers(df: DataFrame, patterns: Mapping[str, str] | None = None)
         if position is None:
             raise ValueError(f"no header can be read as {wanted!r}")
         names[position] = wanted
+    seen = {""}
+    for position, name in enumerate(names):
+        names[position] = f"{name}_c{position}" if name in seen else name
+        seen.add(name)
     return df.toDF(*names)
 
 

@@ -45,9 +45,12 @@ def fingerprint(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [F.xxhash64(*values), F.xxhash64(*nulls, *values)]
 
 
-def group_sizes(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
-    """The distinct keys, each with its `row_count`."""
-    return df.groupBy(*map(as_column, keys)).agg(F.count("*").alias("row_count"))
+def group_sizes(
+    df: DataFrame, keys: Sequence[ColumnOrName], weight: str | None = None
+) -> DataFrame:
+    """The distinct keys, each with its `row_count`. A row counts for its `weight`, or else 1."""
+    size = F.sum(weight) if weight else F.count("*")
+    return df.groupBy(*map(as_column, keys)).agg(size.alias("row_count"))
 
 
 def key_counts(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
@@ -61,6 +64,25 @@ def repeated_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     return group_sizes(df, keys).where(F.col("row_count") > 1)
 
 
+def repeated_rows(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """Every row whose key occurs more than once, the first included."""
+    parts = (as_column(key).alias(f"key_{number}") for number, key in enumerate(keys))
+    keyed = df.withColumn("_key", F.struct(*parts))
+    return keyed.join(lookup_table(repeated_keys(keyed, ["_key"])), "_key", "left_semi").drop("_key")
+
+
+def repeat_totals(df: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:
+    """One row from one scan: the rows that `share_key`, and the `copies` that share `others` too."""
+    size = F.col("row_count")
+    per_key = (
+        group_sizes(df, [*keys, *fingerprint(df, others)])
+        .groupBy(*keys)
+        .agg(F.sum(size).alias("key_rows"), total(F.when(size > 1, size)).alias("copies"))
+    )
+    sharing = F.when(F.col("key_rows") > 1, F.col("key_rows"))
+    return per_key.agg(total(sharing).alias("share_key"), total("copies").alias("copies"))
+
+
 def with_group_size(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the column `name`: how many rows, itself included, share each row's key.
 
@@ -108,6 +130,13 @@ def fetch_first(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     return df.join(lookup_table(ids), row_id, "left_semi")
 
 
+def fetch_firsts(df: DataFrame, key_sets: Sequence[Sequence[str]], row_id: str) -> DataFrame:
+    """The rows that `fetch_first` gives for any of several keys, in two scans for all of them."""
+    columns = dict.fromkeys(name for keys in key_sets for name in keys)
+    firsts = df.groupingSets(list(map(list, key_sets)), *columns).agg(F.min(row_id).alias(row_id))
+    return df.join(lookup_table(firsts.select(row_id)), row_id, "left_semi")
+
+
 def most_frequent(value: ColumnOrName, count: ColumnOrName = "row_count") -> Column:
     """Aggregate over counted values: the commonest non-null one, the smallest on ties."""
     value = as_column(value)
@@ -122,12 +151,14 @@ def table_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
     return counted.agg(*(most_frequent(name).alias(name) for name in columns)).first().asDict()
 
 
-def dependency_conflicts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def dependency_conflicts(
+    df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """The keys that should determine `value` but occur with several; nulls are ignored.
 
     Columns: `keys`, `value_count`, `row_count`, `top_value`, and `other_rows` without that value.
     """
-    pairs = group_sizes(df.dropna(subset=[*keys, value]), [*keys, value])
+    pairs = group_sizes(df.dropna(subset=[*keys, value]), [*keys, value], weight)
     return (
         pairs.groupBy(*keys)
         .agg(

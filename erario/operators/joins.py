@@ -23,26 +23,38 @@ class RepeatedKeyError(ValueError):
 
 
 def lookup_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], validate: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    validate: bool = True,
+    needed: Column | None = None,
 ) -> DataFrame:
     """Append the columns of each row's match in `right`, null without one.
 
     Raises if a key repeats in `right`; pass `validate=False` where it was just grouped by `on`.
+    Rows for which `needed` is false may go without their match, and then stay out of any shuffle.
     """
     keyed = right.dropna(subset=list(on))
-    lookup = _unique_lookup(keyed, on) if validate else lookup_table(keyed)
+    lookup, measured = _unique_lookup(keyed, on) if validate else measured_lookup(keyed)
+    if needed is None or measured["is_broadcast"]:
+        return _append_matches(left, lookup, on)
+    matched = _append_matches(left.where(needed), lookup, on)
+    return matched.unionByName(left.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
+
+
+def _append_matches(left: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     # Spark splits the hot keys of a shuffled join only if no later step reuses its partitioning.
     # Joining on a hash as well rules that out.
     types = dict(left.dtypes)
     key_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
     rows, matches = (side.withColumn("_hash", key_hash) for side in (left, lookup))
     joined = rows.join(matches, ["_hash", *on], "left")
-    added = [name for name in right.columns if name not in on]
+    added = [name for name in lookup.columns if name not in on]
     return joined.selectExpr(*map(quoted, [*left.columns, *added]))
 
 
-def _unique_lookup(df: DataFrame, on: Sequence[str]) -> DataFrame:
-    """`lookup_table`, finding out in the same pass whether a key repeats."""
+def _unique_lookup(df: DataFrame, on: Sequence[str]) -> tuple[DataFrame, dict[str, object]]:
+    """`measured_lookup`, finding out in the same pass whether a key repeats."""
     values = (F.first(quoted(name)).alias(name) for name in df.columns if name not in on)
     repeated = F.when(F.col("_rows") > 1, F.to_json(F.struct(*on)))
     lookup, measured = measured_lookup(
@@ -50,7 +62,7 @@ def _unique_lookup(df: DataFrame, on: Sequence[str]) -> DataFrame:
     )
     if measured["repeated"]:
         raise RepeatedKeyError(f"a lookup key repeats: {measured['repeated']}")
-    return lookup.drop("_rows")
+    return lookup.drop("_rows"), measured
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

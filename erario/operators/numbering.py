@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName, quoted
-from erario.operators.staging import stage
+from erario.operators.joins import lookup_join
+from erario.operators.staging import fits_broadcast, stage
 from erario.session import shuffle_partitions
 
 # A shuffle partition gets several ranges of ids, so that hashing shares them out evenly.
 _RANGES_PER_PARTITION = 8
 _DRAWS_PER_RANGE = 4
 
+# A file that fits into one row has fewer lines than this many bits can count.
+_LINE_BITS = 32
+
 
 def number_rows(
     df: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1
@@ -34,13 +38,40 @@ def number_blocks(df: DataFrame, block: Sequence[str], name: str, start: int = 1
     first, so a retried task cannot renumber them.
     """
     saved = stage(df.withColumn("_place", F.monotonically_increasing_id()))
-    extents = saved.groupBy(*block).agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
+    return _number_places(saved, block, name, start)
+
+
+def number_stored(table: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number all rows of a Parquet table by file and position, without a shuffle or a copy.
+
+    Only the files' row counts are collected. The table must not have been filtered.
+    """
+    place = {"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")}
+    return _number_places(table.withColumns(place), ["_file"], name, start).drop("_file")
+
+
+def _number_places(placed: DataFrame, block: Sequence[str], name: str, start: int) -> DataFrame:
+    """Replace `_place`, which counts up within each block, by a number that runs through them."""
+    extents = placed.groupBy(*block).agg(
+        F.count("*").alias("rows"), F.min("_place").alias("first"), F.max("_place").alias("last")
+    )
     blocks = extents.toArrow().sort_by([(column, "ascending") for column in block])
-    sizes = blocks["rows"].to_numpy()
-    shifts = pa.array(start + sizes.cumsum() - sizes - blocks["first"].to_numpy())
-    shifted = df.sparkSession.createDataFrame(blocks.select(block).append_column("_shift", shifts))
-    number = f"_place + _shift AS {quoted(name)}"
-    return saved.join(shifted, list(block)).selectExpr(*map(quoted, df.columns), number)
+    sizes, first, last = (blocks[column].to_numpy() for column in ("rows", "first", "last"))
+    if np.any(last - first + 1 != sizes):
+        raise ValueError("the rows of a block are not one unbroken run")
+    shifts = pa.array(start + sizes.cumsum() - sizes - first)
+    shifted = placed.sparkSession.createDataFrame(blocks.select(block).append_column("_shift", shifts))
+    if fits_broadcast(placed.sparkSession, blocks.nbytes):
+        shifted = F.broadcast(shifted)
+    kept = map(quoted, placed.drop("_place").columns)
+    return placed.join(shifted, list(block)).selectExpr(*kept, f"_place + _shift AS {quoted(name)}")
+
+
+def number_lines(lines: DataFrame, file: Sequence[str], line: str, name: str) -> DataFrame:
+    """Add a unique bigint that ascends, with gaps, by `file` and `line`. Only files are sorted."""
+    files = number_rows(lines.select(*file).distinct(), file, "_file", start=0)
+    numbered = lookup_join(lines, files, file, validate=False)
+    return numbered.withColumn(name, F.shiftleft("_file", _LINE_BITS) + F.col(line)).drop("_file")
 
 
 def range_edges(df: DataFrame, row_id: str) -> list[float]:

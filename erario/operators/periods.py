@@ -16,14 +16,16 @@ def period_coverage(
     last_year: int,
     expected_months: int = 12,
     thin_below: float = 0.5,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per year that occurs or should, with its `row_count`, `months` and four flags.
 
     A year is `missing` without rows and `out_of_range` outside the bounds. A year with rows is
     `incomplete` with too few distinct months, valid or not, and of `low_volume` with fewer rows
-    than `thin_below` times the mean of the years that have any.
+    than `thin_below` times the mean of the years that have any. Rows may be counted already, in
+    the column `weight`.
     """
-    months = group_sizes(df.where(F.col(year).isNotNull()), [year, month])
+    months = group_sizes(df.where(F.col(year).isNotNull()), [year, month], weight)
     expected = numbers_table(df.sparkSession, year, first_year, last_year)
     years = checkpoint(
         union_all([months, expected])

@@ -16,7 +16,7 @@ from erario.sources.folders import ScratchFolder, scratch_folder, shared_folder
 from erario.sources.tables import write_parquet
 
 BROADCAST_LIMIT_SETTING = "spark.erario.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = str(64 * 1024 * 1024)
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,15 +65,15 @@ def measured_checkpoint(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
 
 
 def measured_lookup(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `lookup_table`, also returning the aggregate `metrics` of `df`."""
+    """Like `lookup_table`, also returning the aggregate `metrics` and `is_broadcast`."""
     saved, measured = measured_checkpoint(df, size_in_bytes=F.sum(_row_bytes(df)), **metrics)
-    return (F.broadcast(saved) if is_broadcast(df.sparkSession, measured) else saved), measured
+    fits = fits_broadcast(df.sparkSession, measured["size_in_bytes"] or 0)
+    return (F.broadcast(saved) if fits else saved), {**measured, "is_broadcast": fits}
 
 
-def is_broadcast(spark: SparkSession, measured: dict[str, Any]) -> bool:
-    """Whether the table that `measured_lookup` measured is within the broadcast limit."""
-    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return (measured["size_in_bytes"] or 0) <= int(limit)
+def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether a table of this measured size is within the broadcast limit."""
+    return size_in_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT))
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def salted_lookup(
     """
     spark = rows.sparkSession
     saved, measured = measured_lookup(table)
-    if is_broadcast(spark, measured):
+    if measured["is_broadcast"]:
         return rows.join(saved, list(on), "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shuffle_partitions(spark)))
     copies = salted.select(*on, "_salt").distinct().join(saved, list(on))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario.operators import numbering
+from erario.operators.staging import stage
 from tests.support import frame, rows_of
 
 KEYED = "id bigint, k string"
@@ -66,6 +67,13 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, uncoalesced):
     assert rows_of(numbering.number_rows(spark.range(0), ["id"], "n")) == []
 
 
+def test_stored_rows_are_numbered_without_gaps_unless_they_were_filtered(spark):
+    stored = stage(spark.range(100, numPartitions=7))
+    assert rows_of(numbering.number_stored(stored, "n"), "n") == list(zip(range(1, 101)))
+    with pytest.raises(ValueError, match="unbroken"):
+        numbering.number_stored(stored.where("id % 2 = 0"), "n")
+
+
 def test_top_rows_are_ranked(spark):
     rows = [(5, "a"), (2, "a"), (9, "a"), (3, "b"), (8, None), (4, None)]
     top = numbering.top_rows(frame(spark, KEYED, rows), [-F.col("id")], 2, "rank")
