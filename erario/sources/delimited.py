@@ -11,16 +11,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.columns import sql_array
+from erario.functions.columns import ColumnOrName, sql_array
 from erario.functions.text import blank_to_null, matches, strip
 from erario.operators.frames import NUMERIC_TYPES, cast_columns, with_costly_column
+from erario.operators.staging import stage
 from erario.session import shuffle_partitions
 from erario.sources.inputs import Schema
 
-_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
-# The most bytes of one file that a single task is asked to parse.
+# The most bytes of one file that a single task is asked to parse, unless the session sets it.
 PARSE_LIMIT = 8 * 1024 * 1024
+PARSE_LIMIT_SETTING = "spark.erario.parseLimitBytes"
 
 
 @dataclass(frozen=True)
@@ -53,12 +55,12 @@ def split_fields(line: Column, separator: str) -> Column:
     """The fields of a line. Double quotes enclose separators and doubled quotes."""
     mark = re.escape(separator)
     fields = F.regexp_extract_all(
-        F.concat(line, F.lit(separator)), F.lit(f"({_QUOTED_FIELD}|[^{mark}]*+){mark}")
+        F.concat(line, F.lit(separator)), F.lit(f"({QUOTED_FIELD}|[^{mark}]*+){mark}")
     )
 
     def unquote(text: Column) -> Column:
         inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.startswith('"') & matches(text, _QUOTED_FIELD), inner).otherwise(text)
+        return F.when(text.startswith('"') & matches(text, QUOTED_FIELD), inner).otherwise(text)
 
     return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, mark))
 
@@ -78,7 +80,7 @@ def read_headers(files: DataFrame, content: str, layout: FileLayout) -> DataFram
 
 
 def parse_lines(
-    headed: DataFrame, layout: FileLayout, largest_bytes: int = 0
+    headed: DataFrame, layout: FileLayout, largest_bytes: int = 0, save: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """From `read_headers`, typed rows and problems, with the files' own columns and `line_no`.
 
@@ -87,17 +89,42 @@ def parse_lines(
     or `bad_number` for a cell that became null in a row that was kept.
 
     Files are parsed where they are read, unless the one of `largest_bytes` would hold up its
-    task. The lines are then shared out first.
+    task. The lines are then shared out first. With `save` they are parsed now, once for both
+    results however often those are read.
     """
     lineage = [*headed.drop("text", "header", "accepted").columns, "line_no"]
-    numeric = [name for name, kind in layout.fields.items() if kind in NUMERIC_TYPES]
-    lines = _split_lines(headed, layout, share_out=largest_bytes > PARSE_LIMIT)
+    limit = int(headed.sparkSession.conf.get(PARSE_LIMIT_SETTING, str(PARSE_LIMIT)))
+    lines = _split_lines(headed, layout, share_out=largest_bytes > limit)
     texts = {name: F.get("fields", number) for number, name in enumerate(layout.fields)}
-    unparsed = {f"raw_{name}": texts[name] for name in numeric}
-    typed = cast_columns(lines.withColumns(texts | unparsed), layout.fields)
+    typed = type_fields(lines.withColumns(texts), layout, F.col("rejection"), F.col("line"))
+    if save:
+        typed = stage(typed.select(*lineage, *layout.fields, "_kept", "_problems"))
+    return typed.where("_kept").select(*lineage, *layout.fields), list_problems(typed, lineage)
+
+
+def type_fields(
+    records: DataFrame, layout: FileLayout, rejection: Column, text: Column
+) -> DataFrame:
+    """Give the layout's text columns their types; add whether a row is `_kept`, and `_problems`."""
+
+    def problem(column: str, reason: Column, raw: Column) -> Column:
+        parts = (F.lit(column).alias("column_name"), reason.alias("reason"), raw.alias("raw_value"))
+        return F.when(reason.isNotNull(), F.struct(*parts))
 
-    rows = typed.where("rejection IS NULL").select(*lineage, *layout.fields)
-    return rows, _problems(typed, lineage, numeric)
+    numeric = [name for name, kind in layout.fields.items() if kind in NUMERIC_TYPES]
+    found = [problem("*", rejection, text)]
+    for name in numeric:
+        unreadable = rejection.isNull() & F.isnull(name) & F.isnotnull(f"_raw_{name}")
+        found.append(problem(name, F.when(unreadable, "bad_number"), F.col(f"_raw_{name}")))
+    unparsed = records.withColumns({f"_raw_{name}": F.col(name) for name in numeric})
+    return cast_columns(unparsed, layout.fields).withColumns(
+        {"_kept": rejection.isNull(), "_problems": F.array_compact(F.array(*found))}
+    )
+
+
+def list_problems(typed: DataFrame, keep: Sequence[ColumnOrName]) -> DataFrame:
+    """From `type_fields`, a row per problem: `keep`, `column_name`, `reason` and `raw_value`."""
+    return typed.select(*keep, F.inline_outer("_problems")).where("reason IS NOT NULL")
 
 
 def _position(name: str, layout: FileLayout) -> str:
@@ -133,15 +160,3 @@ def _split_lines(headed: DataFrame, layout: FileLayout, share_out: bool) -> Data
             "rejection": F.when(~accepted, "no_header").when(wrong_width, "field_count"),
         }
     )
-
-
-def _problems(lines: DataFrame, keep: Sequence[str], numeric: Sequence[str]) -> DataFrame:
-    def problem(column: str, reason: Column, raw: str) -> Column:
-        name = F.lit(column).alias("column_name")
-        return F.struct(name, reason.alias("reason"), F.col(raw).alias("raw_value"))
-
-    candidates = [problem("*", F.col("rejection"), "line")]
-    for name in numeric:
-        unreadable = F.isnull("rejection") & F.isnull(name) & F.isnotnull(f"raw_{name}")
-        candidates.append(problem(name, F.when(unreadable, "bad_number"), f"raw_{name}"))
-    return lines.select(*keep, F.inline_outer(F.array(*candidates))).where("reason IS NOT NULL")

@@ -121,6 +121,13 @@ INPUT_SCHEMAS: Mapping[str, Schema] = {
         "mensaje": "string",
         "contenido": "binary",
     },
+    "survey_downloads": {
+        "download_id": "bigint",
+        "resource_id": "bigint",
+        "tabla": "string",
+        "fecha_descarga": "timestamp_ntz",
+        "contenido": "binary",
+    },
 }
 
 

@@ -275,6 +275,53 @@ def _downloads() -> list[dict]:
     ]
 
 
+_UNIT_HEADER = (
+    "SEC_EJEC,ANO_APLICACION,PERIODO,CLASIFICACION,USUARIO_CREACION_FECHA,USUARIO_FECHA_ENVIO,"
+    "IND_RESOL_ALCAL_ADJUNTO,FECHA_RESOL_ALCAL_ADJUNTO,ESTADO"
+)
+_ANSWER_FILE = (
+    "SEC_EJEC,ANO_APLICACION,PERIODO,FORMULARIO_ID, pregunta_id ,RESPUESTA_ID,RESPUESTA_TEXTO,"
+    "RESPUESTA_DECIMAL,RESPUESTA_ENTERO,RESPUESTA_FECHA,ESTADO_REGISTRO\n"
+    "7,2022,1,3,11,1,sí,2.5,1,0,A\n"
+    "7,2022,1,3,11,1,sí,2.5,1,0,A\n"
+    "7,2022,1,3,12,1, ,2.5,1,0,A\n"
+    "8,2022,1,3,11,1,no,2.5,1,0,A\n"
+    "a short line\n"
+    "9,2022,1,5,13,1,no,2.5,1,0,A\n"
+)
+
+# Each questionnaire file's table, and its content in the three runs. Unit 8 is published again, in
+# a file without the address column and with an empty state. Unit 9 has nothing but an answer.
+_SURVEY_FILES = [
+    ("respuestas", ["PREGUNTA_ID\n1\n", _ANSWER_FILE, None]),
+    ("respuestas", ["<html>"]),
+    ("entidad_estado", [None, f"{_UNIT_HEADER}\n8,2022,1,A,x,y,P,0,\n,2022,1,A,x,y,P,0,I\n"]),
+    (
+        "entidad_estado",
+        [f"{_UNIT_HEADER},CORREO\n7,2022,1,B,x,y,P,0,A,a@x.example\n8,2022,1,B,x,y,P,0,A,b@x.example"],
+    ),
+    (
+        "estadistica",
+        [
+            "MES_ESTADISTICA,ANO_ESTADISTICA,ANO_ESTADISTICA_DESC,SEC_EJEC,ANO_APLICACION,PERIODO,"
+            "FORMULARIO_ID\n1,2021,2021,7,2022,1,3\n2,2021,2021,7,2022,1,3\n3,2021,2021,8,2022,1,3"
+        ],
+    ),
+    ("preguntas", ["ANO_APLICACION,PREGUNTA_ID,FORMULARIO_ID\n2022,11,3\n2022,12,4\n2021,13,5\n"]),
+    ("formulario", ["ANO_APLICACION,FORMULARIO_ID,TITULO,ESTADO_REGISTRO\n2022,3,Año,A\n"]),
+    ("diccionario", ["PREGUNTA_ID\n99\n"]),
+]
+
+
+def _survey_downloads() -> list[dict]:
+    files = numbered("resource_id", ({"tabla": table} for table, _ in _SURVEY_FILES))
+    return [
+        {**file, "fecha_descarga": run, "contenido": text and text.encode("latin-1")}
+        for file, (_, contents) in zip(files, _SURVEY_FILES, strict=True)
+        for run, text in zip(RUNS, contents, strict=False)
+    ]
+
+
 ODD_TABLES = {
     "revenue_lines": numbered("row_no", _lines()),
     "revenue_reissues": _reissues(),
@@ -282,4 +329,5 @@ ODD_TABLES = {
     "municipal_registry": numbered("row_no", _municipalities()),
     "resource_catalog": numbered("resource_id", _resources()),
     "source_downloads": numbered("download_id", _downloads()),
+    "survey_downloads": numbered("download_id", _survey_downloads()),
 }

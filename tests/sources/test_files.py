@@ -1,5 +1,8 @@
 """Reading delimited files. All contents, the damaged ones included, are made up for the tests."""
 
+import csv
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,16 +58,57 @@ def test_the_lines_of_a_large_file_are_shared_among_tasks(spark):
     assert max(row["count"] for row in per_task.collect()) < 100
 
 
-def test_csv_rows_are_numbered_in_file_order_across_splits(spark, tmp_path):
-    small_splits = spark.newSession()
-    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    small_splits.conf.set("spark.sql.files.openCostInBytes", "1")
+@pytest.fixture
+def small_splits(spark):
+    """A session that cuts even a small file into many splits."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    own.conf.set("spark.sql.files.openCostInBytes", "1")
+    return own
+
+
+def test_quoted_line_breaks_are_read_whole_across_splits(small_splits, tmp_path):
+    draw = random.Random(0)
+    pieces = ["\n", "\r\n", '"', ",", "ñ", "1,2,3"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 8))) for _ in range(1600)]
+    written = list(zip(range(800), texts[::2], texts[1::2], strict=True))
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("year", "code", "note"), *written])
+    rows, problems = read_csv(small_splits, [CsvFiles(str(tmp_path))], LAYOUT, "row", "file")
+    assert [row[1:] for row in rows_of(rows, "row", "year", "code", "note")] == written
+    assert problems.isEmpty()
+
+
+def test_every_csv_record_is_loaded_intact_or_refused_with_a_reason(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(
+        b'year,code\n1,a,b\n2\n3,"open\n4,5" pipe?x"y\n\n5,"two\nlines"\n6,\xff\n7,"open too\n8,z'
+    )
+    (tmp_path / "b.csv").write_bytes(b'year,code\n9,inch"\n')
+    rows, problems = read_csv(spark, [CsvFiles(str(tmp_path))], LAYOUT, "row", "file")
+    assert rows_of(rows, "year", "code") == [
+        (4, '5" pipe?x"y'),
+        (5, "two\nlines"),
+        (8, "z"),
+        (9, 'inch"'),
+    ]
+    assert rows_of(problems, "line_no", "reason", "raw_value") == [
+        (2, "field_count", "1,a,b"),
+        (3, "field_count", "2"),
+        (4, "unclosed_quote", '3,"open'),
+        (9, "bad_encoding", "6,\N{REPLACEMENT CHARACTER}"),
+        (10, "unclosed_quote", '7,"open too'),
+    ]
+
+
+def test_csv_rows_are_numbered_in_file_order_across_splits(small_splits, tmp_path):
     older, newer = tmp_path / "z-older.csv", tmp_path / "a-newer.csv"
     older.write_text("YEAR,CODE\n" + "".join(f"2021,0{n}\n" for n in range(500)), "utf-8-sig")
     newer.write_text("Amount,Year,Code\n1.5,2022,Ñ\n12d,2022,NA\n", "latin-1")
     sources = [CsvFiles(str(older), "utf-8-sig"), CsvFiles(str(newer), "latin-1", ["NA"])]
 
-    assert rows_of(read_csv(small_splits, sources, LAYOUT, "row", "file")) == [
+    rows, problems = read_csv(small_splits, sources, LAYOUT, "row", "file")
+    assert rows_of(problems) == [("a-newer.csv", 3, "amount", "bad_number", "12d")]
+    assert rows_of(rows) == [
         *((n + 1, 2021, f"0{n}", None, "z-older.csv") for n in range(500)),
         (501, 2022, "Ñ", 1.5, "a-newer.csv"),
         (502, 2022, None, None, "a-newer.csv"),
