@@ -1,102 +1,125 @@
-"""Joining the questionnaire's separately published tables into the flat table of answers.
+"""Joining the questionnaire's five separately published tables into the flat table of answers.
 
-A file is recognised by its header, not by its name: it belongs to every table whose columns it
-has. A file that is flat already therefore belongs to all five.
+Every line of an answer file becomes one row. The unit, statistics, question and form tables
+describe it further, and also give it the `_1` columns that should mirror its own values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.columns import any_of, text_array
-from erario.operators.groups import keep_latest
+from erario.functions.columns import text_array
 from erario.operators.joins import lookup_join
-from erario.operators.numbering import number_rows
-from erario.operators.staging import stage
-from erario.plans.datasets import ROW_NO
-from erario.plans.loading.files import LINE, RAW_SURVEY_LAYOUT, latest_files, quarantine
+from erario.operators.numbering import number_lines
+from erario.plans.datasets import ROW_NO, SOURCE_FILE, SURVEY_MIRRORS
+from erario.plans.loading.files import LINE, newest_downloads, quarantine
 from erario.session import concurrently
-from erario.sources.delimited import parse_lines, read_headers
+from erario.sources.delimited import FileLayout, parse_lines, read_headers
 from erario.sources.folders import output_root
-from erario.sources.inputs import SURVEY_FIELDS
+from erario.sources.inputs import SURVEY_FIELDS, read_input
 from erario.sources.tables import publish
 
 
 @dataclass(frozen=True)
 class Part:
-    """A table that describes answers: the `key` by which they find it, and the `fields` it adds."""
+    """A table that describes answers: the `key` they find it by, and its headers by flat column."""
 
     key: Sequence[str]
-    fields: Sequence[str]
+    headers: Mapping[str, str]
+
+
+def _same_names(*names: str) -> dict[str, str]:
+    return {name: name for name in names}
 
 
 _UNIT = ("sec_ejec", "ano_aplicacion", "periodo")
-_FILING = (*_UNIT, "formulario_id")
-_RESOLUTION = ("ind_resol_alcal_adjunto", "fecha_resol_alcal_adjunto")
 
+ANSWER_TABLE = "respuestas"
 PARTS = {
-    "questions": Part(("formulario_id", "pregunta_id"), ("estado_registro_1",)),
-    "forms": Part(_FILING, ("usuario_creacion_fecha", "usuario_fecha_envio", "estado_registro")),
-    "statistics": Part(_FILING, ("ano_estadistica", "ano_estadistica_desc", "mes_estadistica")),
-    "units": Part(_UNIT, ("estado", "clasificacion", "correo", *_RESOLUTION)),
+    "entidad_estado": Part(
+        _UNIT,
+        _same_names("estado", "clasificacion", "correo")
+        | _same_names("usuario_creacion_fecha", "usuario_fecha_envio")
+        | _same_names("ind_resol_alcal_adjunto", "fecha_resol_alcal_adjunto")
+        | {"sec_ejec_1": "sec_ejec"},
+    ),
+    "estadistica": Part(
+        (*_UNIT, "formulario_id"),
+        _same_names("ano_estadistica", "ano_estadistica_desc", "mes_estadistica"),
+    ),
+    "preguntas": Part(("ano_aplicacion", "pregunta_id"), {"formulario_id_1": "formulario_id"}),
+    "formulario": Part(
+        ("ano_aplicacion", "formulario_id"), {"estado_registro_1": "estado_registro"}
+    ),
 }
 
-# Any of these beside the question's id tells a file of answers from the list of questions.
-ANSWER_COLUMNS = ("sec_ejec", *(name for name in SURVEY_FIELDS if name.startswith("respuesta_")))
+# Blanks and unreadable dates are left in, so that diagnosis can count them.
+LAYOUT = FileLayout(
+    {name: kind for name, kind in SURVEY_FIELDS.items() if name not in SURVEY_MIRRORS.values()},
+    required="pregunta_id",
+)
 
-# A row that was published again counts in its last version.
-VERSION_ORDER = ("fecha_descarga", *LINE)
+# A key that was published again counts in its last version.
+VERSION_ORDER = ("fecha_descarga", "download_id", "line_no")
 
 
-def recognise_tables(headed: DataFrame) -> DataFrame:
-    """Mark each file with `holds_answers` and `holds_<part>`; one that holds none is rejected."""
+def check_headers(headed: DataFrame) -> DataFrame:
+    """Accept a file only with the headers that identify its lines; note which others it `lacks`."""
 
-    def has_all(columns: Sequence[str]) -> Column:
-        return F.size(F.array_except(text_array(columns), "header")) == 0
+    def absent(by_table: Mapping[str, Sequence[str]]) -> Column:
+        expected = F.array(*map(text_array, by_table.values()))
+        own = F.map_from_arrays(text_array(by_table), expected)[F.col("tabla")]
+        return F.array_except(own, "header")
 
-    holds = {f"holds_{name}": has_all([*part.key, *part.fields]) for name, part in PARTS.items()}
-    answered = F.arrays_overlap("header", text_array(ANSWER_COLUMNS))
-    holds["holds_answers"] = has_all(["pregunta_id"]) & answered
-    return headed.withColumns({**holds, "accepted": any_of(holds.values())})
+    keys = {ANSWER_TABLE: [LAYOUT.required]} | {name: part.key for name, part in PARTS.items()}
+    further = {name: list(part.headers.values()) for name, part in PARTS.items()}
+    return headed.withColumns({"accepted": F.size(absent(keys)) == 0, "lacks": absent(further)})
 
 
 def flatten_answers(lines: DataFrame) -> DataFrame:
-    """From the lines of all recognised files, one row per answer with what its file left out.
+    """From the stored lines of all five tables: one row per answer, none multiplied and none lost.
 
-    No answer is multiplied and none is lost: `missing_parts` names the tables in which it found
-    nothing. The lines are read five times, so they should be stored.
+    A column takes its value from the last line of its key in a file that has the header, so an
+    empty cell stays null. `missing_parts` names the tables in which an answer found no line.
     """
-    flat = lines.where("holds_answers")
+    described = {column for part in PARTS.values() for column in part.headers}
+    own = [name for name in SURVEY_FIELDS if name not in described]
+    answers = lines.where(F.col("tabla") == ANSWER_TABLE).select(*LINE, *own)
+    flat = number_lines(answers, ["resource_id"], "line_no", ROW_NO)
+
+    def newest(header: str) -> Column:
+        version = F.when(~F.array_contains("lacks", header), F.struct(*VERSION_ORDER))
+        return F.max_by(header, version)
+
     for name, part in PARTS.items():
-        holds = f"holds_{name}"
-        current = keep_latest(lines.where(holds), part.key, VERSION_ORDER)
-        described = current.select(*part.key, F.struct(*part.fields).alias("found"))
-        filled = {
-            field: F.coalesce(field, F.when(~F.col(holds), F.col("found")[field]))
-            for field in part.fields
-        }
-        flat = (
-            lookup_join(flat, described, part.key, validate=False)
-            .withColumns({**filled, holds: F.col(holds) | F.isnotnull("found")})
-            .drop("found")
-        )
-    missing = F.array(*(F.when(~F.col(f"holds_{name}"), name) for name in PARTS))
-    return flat.select(*SURVEY_FIELDS, *LINE, F.array_compact(missing).alias("missing_parts"))
+        values = (newest(header).alias(column) for column, header in part.headers.items())
+        current = lines.where(F.col("tabla") == name).groupBy(*part.key).agg(*values)
+        flat = lookup_join(flat, current.withColumn(name, F.lit(True)), part.key, validate=False)
+    missing = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in PARTS)))
+    return flat.select(ROW_NO, *SURVEY_FIELDS, *LINE, missing.alias("missing_parts"))
 
 
 def survey_flatten_sources(
     spark: SparkSession, input_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Publish the questionnaire's downloaded tables as the flat answers that cleaning reads."""
+    """Publish the questionnaire's downloaded tables as the flat answers that cleaning reads.
+
+    They have exactly the columns of `survey_answers`, so cleaning takes no lineage for data. Each
+    row's file, line and `missing_parts` are published beside them, as `survey_lineage`.
+    """
     folder = output_root(spark, root)
-    files, largest_bytes = latest_files(spark, input_dir, "survey")
-    headed = recognise_tables(read_headers(files, "contenido", RAW_SURVEY_LAYOUT))
-    lines, problems = parse_lines(headed, RAW_SURVEY_LAYOUT, largest_bytes)
-    stored_lines, _ = concurrently(
-        spark, lambda: stage(lines), lambda: quarantine(problems, folder, "survey_tables")
+    downloads = read_input(spark, input_dir, "survey_downloads")
+    of_tables = downloads.where(F.col("tabla").isin(ANSWER_TABLE, *PARTS))
+    files, largest_bytes = newest_downloads(of_tables, keep=["tabla"])
+    headed = check_headers(read_headers(files, "contenido", LAYOUT))
+    lines, problems = parse_lines(headed, LAYOUT, largest_bytes, save=True)
+    flat = flatten_answers(lines)
+    answers, *_ = concurrently(
+        spark,
+        lambda: publish(flat.select(ROW_NO, *SURVEY_FIELDS), folder / "loaded" / "survey_answers"),
+        lambda: publish(flat.drop(*SURVEY_FIELDS), folder / "loaded" / "survey_lineage"),
+        lambda: quarantine(problems.withColumnRenamed("tabla", SOURCE_FILE), folder, "survey_tables"),
     )
-    flat = flatten_answers(stored_lines)
-    numbered = number_rows(flat, LINE, ROW_NO).select(ROW_NO, *flat.columns)
-    return publish(numbered, folder / "loaded" / "survey_answers")
+    return answers
