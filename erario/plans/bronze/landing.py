@@ -11,7 +11,7 @@ from erario.operators.wide import null_cells
 from erario.plans.datasets import AMOUNTS, COLLECTED, read_catalogue, read_downloads, read_reissues
 from erario.session import concurrently
 from erario.sources.folders import Location, output_root
-from erario.sources.snapshots import describe_files, land_files, land_rows, list_files
+from erario.sources.snapshots import describe_files, land_files, land_rows, list_files, stored_path
 from erario.sources.tables import (
     current_version,
     next_version,
@@ -87,10 +87,11 @@ def ingest_downloads(catalogue: DataFrame, downloads: DataFrame, bronze: Locatio
         .join(lookup_table(catalogue), "resource_id")
         .withColumn("snapshot_id", _snapshot_id(folder_time("fecha_descarga")))
         .withColumn("archivo_bronze", path)
+        .withColumn("stored_at", stored_path("archivo_bronze"))
         .drop("fecha_descarga")
     )
     landed = checkpoint(
-        land_files(files, bronze, "archivo_bronze", "contenido")
+        land_files(files, bronze, "stored_at", "contenido")
         .withColumn("estado", F.when(F.col("sha256").isNull(), ERROR).otherwise(OK))
         .withColumnsRenamed({"size": "tamanio_bytes", "sha256": "checksum_sha256"})
         .select(*MANIFEST_COLUMNS)
@@ -101,12 +102,17 @@ def ingest_downloads(catalogue: DataFrame, downloads: DataFrame, bronze: Locatio
 
 def check_integrity(manifest: DataFrame, bronze: Location) -> DataFrame:
     """Hash the stored files again: each is `intact`, `altered`, `missing` or `unlisted`."""
-    expected = manifest.where(F.col("estado") == OK).select("archivo_bronze", "checksum_sha256")
-    paths = expected.join(list_files(bronze, "archivo_bronze"), "archivo_bronze", "full")
+    expected = manifest.where(F.col("estado") == OK).select(
+        "archivo_bronze", "checksum_sha256", stored_path("archivo_bronze").alias("path")
+    )
+    paths = expected.join(list_files(bronze, "path", skipped=[MANIFESTS]), "path", "full")
     # A path is a few bytes but stands for a whole file, so Spark must not merge these tasks.
-    shared_out = paths.repartition(bronze.spark.sparkContext.defaultParallelism, "archivo_bronze")
-    stored = describe_files(shared_out, bronze, "archivo_bronze").withColumnsRenamed(
-        {"size": "stored_bytes", "sha256": "stored_sha256"}
+    shared_out = paths.repartition(bronze.spark.sparkContext.defaultParallelism, "path")
+    stored = describe_files(shared_out, bronze, "path").select(
+        F.coalesce("archivo_bronze", "path").alias("archivo_bronze"),
+        "checksum_sha256",
+        F.col("size").alias("stored_bytes"),
+        F.col("sha256").alias("stored_sha256"),
     )
     status = (
         F.when(F.col("stored_bytes").isNull(), "missing")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.dates import folder_time
 from erario.operators.groups import keep_latest, total
+from erario.operators.joins import lookup_join
 from erario.operators.staging import checkpoint, lookup_table
 from erario.plans.bronze.landing import ERROR, OK
 from erario.plans.datasets import read_catalogue, read_downloads
@@ -16,9 +17,6 @@ from erario.sources.tables import next_version, write_json
 
 RUN = "fecha_descarga"
 
-# A run's log is one JSON document, or several pages of about this many resources each.
-RESOURCES_PER_PAGE = 10_000
-
 
 def digest(downloads: DataFrame) -> DataFrame:
     """The downloads with a size and a checksum in place of their bytes; both null on failure."""
@@ -51,20 +49,18 @@ def expected_resources(catalogue: DataFrame, digests: DataFrame) -> DataFrame:
     return expected.join(_held(digests), [RUN, "resource_id"], "left")
 
 
-def run_log(resources: DataFrame, totals: DataFrame, pages: int) -> DataFrame:
-    """Nest each run as its sources, each with its totals and its resources."""
+def run_log(resources: DataFrame, totals: DataFrame) -> DataFrame:
+    """One record per run and resource, nested in its source beside that source's totals.
+
+    Nothing is gathered into a list, so the log has the same shape for a catalogue of any size.
+    """
     state = F.when(F.col("checksum_sha256").isNull(), ERROR).otherwise(OK).alias("estado")
     resource = F.struct("resource_id", "nombre_recurso", state, "tamanio_bytes", "checksum_sha256")
-    counts = ("total_recursos", "recursos_ok", "recursos_error")
-    source = F.struct("nombre_fuente", *counts, "recursos")
-    page = (F.pmod(F.xxhash64("resource_id"), F.lit(pages)) + 1).alias("pagina")
-    return (
-        resources.groupBy(RUN, "nombre_fuente", page)
-        .agg(F.sort_array(F.collect_list(resource)).alias("recursos"))
-        .join(totals, [RUN, "nombre_fuente"])
-        .groupBy(RUN, "pagina")
-        .agg(F.lit(pages).alias("paginas"), F.sort_array(F.collect_list(source)).alias("fuentes"))
-    )
+    described = ("nombre_fuente", "total_recursos", "recursos_ok", "recursos_error")
+    source = F.struct(*described, resource.alias("recurso"))
+    sources = totals.select(RUN, *described)
+    counted = lookup_join(resources, sources, [RUN, "nombre_fuente"], validate=False)
+    return counted.select(RUN, source.alias("fuente"))
 
 
 def bronze_run_summary(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
@@ -81,7 +77,7 @@ def bronze_run_summary(spark: SparkSession, input_dir: str, root: str | None = N
         total("tamanio_bytes").alias("tamanio_bytes"),
         F.sort_array(F.collect_list(failed_id)).alias("failed_resource_ids"),
     )
-    log = run_log(resources, totals, catalogue.count() // RESOURCES_PER_PAGE + 1)
+    log = run_log(resources, totals)
     with next_version(output_root(spark, root) / "_logs") as folder:
         write_json(log.withColumn("descarga", folder_time(RUN)), folder, ["descarga"])
     return totals

@@ -8,22 +8,27 @@ streaming checkpoints do.
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from erario.functions.columns import any_of
+from erario.operators.frames import union_all, values_table
+from erario.operators.staging import checkpoint
 from erario.sources.folders import Location
 from erario.sources.tables import read_parquet, write_parquet
 
 # A file's size and SHA-256, or two nulls where there is no file.
 Description = tuple[int | None, str | None]
 
-_ESCAPING_PATH = r"(\A|/)\.{0,2}(/|\z)"
+# A path that is absolute, has a `.` or `..` segment, or names no file.
+_ESCAPING_PATH = r"\A/|(\A|/)(\.{1,2}(/|\z)|\z)"
+_DRAFT_FILE = r"(\A|/)\.[0-9a-f]{32}\.part\z"
 _READ_BYTES = 8 * 1024 * 1024
 
 
@@ -45,10 +50,34 @@ def describe_files(files: DataFrame, root: Location, path: str) -> DataFrame:
     return _visit_files(files, root, path, _describe_file, [])
 
 
-def list_files(root: Location, path: str) -> DataFrame:
-    """The relative `path` of each file under `root` that Spark sees: neither hidden nor empty."""
-    files = root.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
-    return files.select(F.substr("path", F.lit(len(root.uri()) + 2)).alias(path))
+def list_files(root: Location, path: str, skipped: Collection[str] = ()) -> DataFrame:
+    """The relative `path` of every file under `root`, empty and hidden ones included.
+
+    The executors list one level of folders at a time. Left out are only the `skipped` folders and
+    the drafts of `land_files`.
+    """
+    root_uri, tasks = quote(root.uri(), safe=":/@"), root.spark.sparkContext.defaultParallelism
+    fields = pa.schema({"path": pa.string(), "is_file": pa.bool_()})
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = fs.FileSystem.from_uri(root_uri)
+        for folder in (name for batch in batches for name in batch["path"].to_pylist()):
+            found = storage.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+            names = [posixpath.join(folder, entry.base_name) for entry in found]
+            yield pa.record_batch([names, [entry.is_file for entry in found]], fields)
+
+    folders, levels = values_table(root.spark, "path", [""]), []
+    while not levels or not folders.isEmpty():
+        shared_out = folders.repartition(tasks)
+        levels.append(checkpoint(shared_out.mapInArrow(list_folders, "path string, is_file boolean")))
+        folders = levels[-1].where(~F.col("is_file") & ~F.col("path").isin(*skipped)).select("path")
+    files = union_all(levels).where(F.col("is_file") & ~F.col("path").rlike(_DRAFT_FILE))
+    return files.select(F.col("path").alias(path))
+
+
+def stored_path(path: str) -> Column:
+    """A relative path as the file system keeps it: without its empty segments."""
+    return F.regexp_replace(path, r"(?<![^/])/", "")
 
 
 def _visit_files(
@@ -73,7 +102,8 @@ def _visit_files(
             )
 
     refusal = F.raise_error(F.concat(F.lit("not a plain relative path: "), path))
-    safe_path = F.when(F.col(path).rlike(_ESCAPING_PATH), refusal).otherwise(F.col(path))
+    is_refused = F.col(path).rlike(_ESCAPING_PATH) & ~any_of(map(F.isnull, consumed))
+    safe_path = F.when(is_refused, refusal).otherwise(F.col(path))
     checked = files.withColumn(path, safe_path)
     added = [StructField("size", LongType()), StructField("sha256", StringType())]
     return checked.mapInArrow(visit_batches, StructType([*checked.drop(*consumed).schema, *added]))

@@ -1,6 +1,7 @@
 """What landing leaves on disk, and that it can be repeated and resumed."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 from erario.plans.bronze.landing import (
@@ -60,19 +61,45 @@ def test_the_integrity_check_finds_tampering(spark, odd_input, folder):
     (altered,), (moved,), *_ = rows_of(manifest.where("tamanio_bytes > 0"), "archivo_bronze")
     Path(folder.path, altered).write_bytes(b"")
     Path(folder.path, moved).rename(Path(folder.path, "stray file.csv"))
+    planted = {"empty.csv": b"", "revenue/_late.csv": b"x", ".hidden": b"x", "_new/.a/b.csv": b"x"}
+    for name, content in {**planted, f"revenue/.{'0' * 32}.part": b"a draft"}.items():
+        Path(folder.path, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder.path, name).write_bytes(content)
 
     checked = bronze_integrity_check(spark, str(odd_input), folder.path)
     faults = dict(rows_of(checked.where("status <> 'intact'"), "archivo_bronze", "status"))
-    assert faults == {altered: "altered", moved: "missing", "stray file.csv": "unlisted"}
+    unlisted = dict.fromkeys([*planted, "stray file.csv"], "unlisted")
+    assert faults == {altered: "altered", moved: "missing", **unlisted}
+
+
+def test_an_empty_category_or_the_path_of_a_failed_download_stops_nothing(spark, folder, tmp_path):
+    sound = ODD_TABLES["resource_catalog"][0]
+    catalogue = [{**sound, "resource_id": n, "categoria": c} for n, c in enumerate(["", "../.."])]
+    downloads = [
+        {"download_id": number, "resource_id": number, "fecha_descarga": RUNS[0], "contenido": data}
+        for number, data in enumerate([b"x", None])
+    ]
+    write_input(tmp_path, "resource_catalog", catalogue)
+    write_input(tmp_path, "source_downloads", downloads)
+    manifest = bronze_snapshot_ingest(spark, str(tmp_path), folder.path)
+    assert rows_of(manifest, "download_id", "estado") == [(0, "ok"), (1, "error")]
+    checked = bronze_integrity_check(spark, str(tmp_path), folder.path)
+    assert rows_of(checked, "archivo_bronze", "status") == [
+        ("revenue/fecha_descarga=2026-09-01_071500//2022 año.csv", "intact")
+    ]
 
 
 def test_each_run_is_logged_as_its_sources_and_their_resources(spark, odd_input, folder):
     bronze_run_summary(spark, str(odd_input), folder.path)
-    logs = json_lines(current_version(folder / "_logs"))
-    assert len(logs) == len(RUNS)
-    for log in logs:
-        resources = [resource for source in log["fuentes"] for resource in source["recursos"]]
-        assert len(resources) == len(ODD_TABLES["resource_catalog"])
+    logs = current_version(folder / "_logs")
+    runs = [name for name in logs.children() if name.startswith("descarga=")]
+    assert len(runs) == len(RUNS)
+    for run in runs:
+        sources = [record["fuente"] for record in json_lines(logs / run)]
+        assert len(sources) == len(ODD_TABLES["resource_catalog"])
+        listed = Counter(source["nombre_fuente"] for source in sources)
+        assert all(source["total_recursos"] == listed[source["nombre_fuente"]] for source in sources)
+        resources = [source["recurso"] for source in sources]
         states = {(entry["estado"], entry["checksum_sha256"] is None) for entry in resources}
         assert states == {("ok", False), ("error", True)}
 
