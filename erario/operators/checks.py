@@ -76,8 +76,14 @@ def check_parsable(column: ColumnOrName, parse: Callable[[ColumnOrName], Column]
 def check_compare(
     value: ColumnOrName, limit: ColumnOrName, factor: float = 1, where: Column | None = None
 ) -> Column:
-    """The value is above `factor` times the limit, in the rows for which `where` holds."""
-    above = exceeds(as_column(value).cast("double"), as_column(limit).cast("double") * factor)
+    """The value is above `factor` times the limit, in the rows for which `where` holds.
+
+    A stored limit, given by its name, is compared exactly. A computed one allows for rounding.
+    """
+    if factor == 1 and isinstance(limit, str):
+        above = as_column(value) > as_column(limit)
+    else:
+        above = exceeds(as_column(value).cast("double"), as_column(limit).cast("double") * factor)
     return _null_passes(above if where is None else where & above)
 
 

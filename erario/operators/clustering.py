@@ -16,7 +16,10 @@ Point = Sequence[float]
 
 _POINTS_PER_TASK = 1_000_000
 _SEEDS = (1, 2, 3)
-_MAX_ITERATIONS = 200
+
+
+class ConvergenceError(RuntimeError):
+    """The centres were still moving after the last iteration that was allowed."""
 
 
 def nearest_centre(features: Sequence[str], centres: Sequence[Point]) -> Column:
@@ -29,11 +32,14 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Point]) -> Column:
     return F.array_min(F.array(*options).cast("array<struct<distance: double, index: int>>"))
 
 
-def fit_centres(df: DataFrame, features: Sequence[str], count: int) -> list[Point]:
+def fit_centres(
+    df: DataFrame, features: Sequence[str], count: int, max_iterations: int = 10_000
+) -> list[Point]:
     """The centres of `count` non-empty clusters; fewer only if there are fewer distinct points.
 
     MLlib seeds its centres partition by partition, so the points are first laid out by their own
-    values. The best of a few seeded starts wins.
+    values. The best of a few seeded starts wins. Each runs until it converges, and raises if it has
+    not done so before `max_iterations`.
     """
     points = checkpoint(group_sizes(df, features))
     distinct = points.count()
@@ -47,8 +53,10 @@ def fit_centres(df: DataFrame, features: Sequence[str], count: int) -> list[Poin
     )
 
     def fit(seed: int) -> tuple[float, list[Point]]:
-        search = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6)
+        search = KMeans(k=count, seed=seed, maxIter=max_iterations, tol=1e-6)
         model = search.setWeightCol("row_count").fit(vectors)
+        if model.summary.numIter >= max_iterations:
+            raise ConvergenceError(f"k-means did not converge in {max_iterations} iterations")
         # Rounded, so that the order in which tasks added up their sums cannot decide anything.
         centres = [centre.round(12).tolist() for centre in model.clusterCenters()]
         return round(model.summary.trainingCost, 9), centres

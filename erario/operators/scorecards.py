@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,10 +138,16 @@ def compare_versions(
     """`count_defects` for each version of a table, with its loss against the first, and a score.
 
     The score is the percentage of rows left after taking away one for each defect, at least 0.
+    A version that lacks a column of a defect, or of the key, has none of that defect.
     """
-    counts = union_labelled(
-        "version", {name: count_defects(df, keys, defects) for name, df in versions.items()}
-    )
+
+    def count_present(df: DataFrame) -> DataFrame:
+        present = {name: own if _resolves(df, own) else F.lit(0) for name, own in defects.items()}
+        if _resolves(df, *keys):
+            return count_defects(df, keys, present)
+        return count_defects(df, [], present).withColumn("duplicates", F.lit(0).cast("bigint"))
+
+    counts = union_labelled("version", {name: count_present(df) for name, df in versions.items()})
     rows, base = F.col("row_count"), F.col("base_rows")
     with_base = counts.agg(
         F.collect_list(F.struct("*")).alias("versions"),
@@ -157,6 +164,17 @@ def compare_versions(
     ).drop("base_rows")
 
 
+def _resolves(df: DataFrame, *columns: ColumnOrName) -> bool:
+    """Whether the table has every column that these expressions read."""
+    try:
+        df.select(*columns)
+    except AnalysisException as error:
+        if error.getCondition().startswith("UNRESOLVED_COLUMN"):
+            return False
+        raise
+    return True
+
+
 def verify_clean(
     df: DataFrame,
     keys: Sequence[ColumnOrName],

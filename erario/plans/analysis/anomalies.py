@@ -1,5 +1,7 @@
 """A review queue for auditors: the units and years whose figures fit together least."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +52,10 @@ def unit_years(lines: DataFrame, staff: DataFrame, answers: DataFrame) -> DataFr
             *(F.sum(amount).cast("double").alias(name) for amount, name in TOTALS.items()),
         )
     )
+    # Answers are not money: any double may occur, and even their sum may be too large for one.
+    answered = F.least(F.sum(DECIMAL_ANSWER), F.lit(sys.float_info.max))
     declared = answers.groupBy("sec_ejec", F.col("ano_aplicacion").alias("ano_doc")).agg(
-        F.nullifzero(exact_sum(DECIMAL_ANSWER)).cast("double").alias("declared")
+        F.nullifzero(answered).alias("declared")
     )
     return lookup_join(units, staff, ["ubigeo"]).join(declared, list(UNIT_YEAR), "left")
 

@@ -59,6 +59,12 @@ def test_raising_to_a_floor_leaves_nulls(spark):
     assert [value for value, _ in found] == [5, None, 1, -3]
 
 
+def test_stored_amounts_are_compared_to_the_cent_however_large(spark):
+    rows = [(2_000_000_000_000.00, 2_000_000_000_000.01)]
+    found = cleaned(spark, "v double, low double", rows, repairs.raise_to_floor("r", "v", "low"))
+    assert found == [(2_000_000_000_000.01,) * 2]
+
+
 def test_mirrors_labels_and_keys_follow_their_sources(spark):
     rows = [("1", "x", "wrong", "bad"), (None, "x", "wrong", "07")]
     steps = [

@@ -101,6 +101,16 @@ def test_versions_are_compared_with_the_first(table):
     ]
 
 
+def test_a_version_that_lacks_a_column_has_none_of_its_defects(table):
+    versions = {"raw": table, "no value": table.drop("v"), "no key": table.drop("k")}
+    compared = scorecards.compare_versions(versions, ["k"], {"below": check_not_negative("v")})
+    assert rows_of(compared, "version", "row_count", "duplicates", "below") == [
+        ("no key", 2, 0, 1),
+        ("no value", 2, 1, 0),
+        ("raw", 2, 1, 1),
+    ]
+
+
 def test_verification_reports_passed_and_failed_checks(table):
     defects, findings = {"below": check_not_negative("v")}, {"late": table.where("id > 2")}
     checks = scorecards.verify_clean(table, ["k"], defects, findings)
