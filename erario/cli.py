@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from erario.jobs import AREAS, JOBS, accepts
 from erario.plans.loading.imports import EXPORT_LAYOUTS, import_export
 from erario.plans.mart.dashboards import publish_dashboards
+from erario.plans.settings import STANDARD
 from erario.plans.warehouse import rebuild_gold, rebuild_mart
 from erario.session import build_session
 from erario.sources.csv import CsvFiles
@@ -18,7 +19,7 @@ from erario.sources.folders import Location
 LAYERS = {"gold": rebuild_gold, "mart": rebuild_mart, "dashboards": publish_dashboards}
 
 # The options of `run` that are passed on to the jobs that take them.
-JOB_OPTIONS = ("root", "database", "snapshot", "files_per_batch")
+JOB_OPTIONS = ("root", "database", "snapshot", "files_per_batch", "settings")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--files-per-batch", type=int, help="how many files a stream takes at a time")
     run.add_argument("--output", help="a new folder for the result, as Parquet")
     run.add_argument("--show", type=int, default=20, help="how many rows to show otherwise")
+    _add_settings(run)
     run.set_defaults(command=_run_job)
 
     load = commands.add_parser("import-csv", help="turn CSV exports into an input table")
@@ -53,16 +55,34 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--input", required=True, help="the folder of input tables")
     load.add_argument("--encoding", default="utf-8")
     load.add_argument("--null-token", action="append", default=[], help="a text that means null")
-    load.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
     load.set_defaults(command=_import_csv)
 
     rebuild = commands.add_parser("rebuild", help="replace one layer from the layer before it")
     rebuild.add_argument("layer", choices=LAYERS)
     rebuild.add_argument("--root", required=True, help="the warehouse folder")
+    _add_settings(rebuild)
     rebuild.set_defaults(command=_rebuild_layer)
     return parser
 
 
+class _ChangeSetting(argparse.Action):
+    def __call__(self, parser, options, assignment, option_string=None) -> None:
+        try:
+            options.settings = (options.settings or STANDARD).updated([assignment])
+        except ValueError as error:
+            parser.error(f"--set {assignment}: {error}")
+
+
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--set",
+        action=_ChangeSetting,
+        dest="settings",
+        metavar="NAME=VALUES",
+        help="change a key, range or catalogue of cleaning, as in revenue_years=2012,2030",
+    )
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for area, jobs in AREAS.items():
         print(f"{area}:")
@@ -76,7 +96,8 @@ def _run_job(options: argparse.Namespace) -> None:
     for name in given:
         if not accepts(job, name):
             hint = "; --output saves any job's result" if name == "root" else ""
-            raise SystemExit(f"{options.job} takes no --{name.replace('_', '-')}{hint}")
+            flag = "set" if name == "settings" else name.replace("_", "-")
+            raise SystemExit(f"{options.job} takes no --{flag}{hint}")
     spark = build_session()
     if options.database:
         given["database"] = Database(spark, options.database, _database_login())
@@ -94,14 +115,14 @@ def _database_login() -> dict[str, str]:
 
 
 def _import_csv(options: argparse.Namespace) -> None:
-    sources = [
-        CsvFiles(path, options.encoding, options.null_token, options.multiline)
-        for path in options.files
-    ]
-    table = import_export(build_session(), options.table, sources, options.input)
-    print(f"{options.table}: {table.count()} rows")
+    sources = [CsvFiles(path, options.encoding, options.null_token) for path in options.files]
+    rows, problems = import_export(build_session(), options.table, sources, options.input)
+    print(f"{options.table}: {rows.count()} rows, {problems.count()} problems in quarantine")
 
 
 def _rebuild_layer(options: argparse.Namespace) -> None:
-    LAYERS[options.layer](Location(build_session(), options.root))
+    given = {"settings": options.settings} if options.settings else {}
+    if given and not accepts(LAYERS[options.layer], "settings"):
+        raise SystemExit(f"{options.layer} takes no --set")
+    LAYERS[options.layer](Location(build_session(), options.root), **given)
     print(f"published {options.layer} under {options.root}")

@@ -18,6 +18,7 @@ from erario.functions.numbers import percent
 from erario.operators.frames import union_all
 from erario.operators.groups import total
 from erario.operators.rules import Rule
+from erario.operators.staging import stage
 
 _LIVE = "_live"
 _MARK = "_mark_"
@@ -41,6 +42,7 @@ class Cleaning:
     marked: DataFrame
     actions: tuple[Action, ...] = ()
     earlier_stretches: tuple[DataFrame, ...] = ()
+    is_saved: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -56,6 +58,10 @@ class Cleaning:
         """Add, change or remove columns, unlogged. `change` must keep every row."""
         return replace(self, marked=change(self.marked))
 
+    def saved(self) -> "Cleaning":
+        """Store this stretch, once, so that the deduplication before it never runs again."""
+        return self if self.is_saved else replace(self, marked=stage(self.marked), is_saved=True)
+
     def log(self, rule: Rule) -> "Cleaning":
         """Count the live rows that break the rule, and leave them as they are."""
         return self._act(rule, "log only", drops=False, values={})

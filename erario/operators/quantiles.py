@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from erario.functions.columns import quoted, sql_array, text_array
 from erario.operators.cells import CellIndex, count_cells, split_cells
-from erario.operators.groups import group_sizes
 from erario.operators.joins import null_safe_join
-from erario.operators.staging import checkpoint, measured_lookup
+from erario.operators.staging import checkpoint, lookup_table, measured_lookup
 from erario.session import concurrently
 
 Number = TypeVar("Number", Column, float)
@@ -26,8 +25,9 @@ Probabilities = Mapping[str, float]
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The most rows of one group that a single task is asked to sort.
+# The most rows of one group that a single task is asked to sort, unless the session sets it.
 SORT_LIMIT = 200_000
+SORT_LIMIT_SETTING = "spark.erario.sortLimitRows"
 
 # Into how many parts a counting pass splits each cell of a whole table that holds a wanted rank.
 # They are few because they are collected. A group's parts stay on the cluster, and may be many.
@@ -74,22 +74,35 @@ def group_quantiles(
     measures: Sequence[str],
     probabilities: Probabilities,
     by: Sequence[str],
-    sort_limit: int = SORT_LIMIT,
+    sort_limit: int | None = None,
+    needed: Column | None = None,
 ) -> DataFrame:
     """One row per group and measure that has values; a null key is a group like any other.
 
-    Columns: `by`, `measure`, `value_count`, and one for each name in `probabilities`.
+    Columns: `by`, `measure`, `value_count`, and one for each name in `probabilities`. With
+    `needed`, groups in which that holds for no row may be left out.
     """
-    large_groups, measured = measured_lookup(
-        group_sizes(df, by).where(F.col("row_count") > sort_limit), groups=F.count("*")
-    )
-    if not measured["groups"]:
-        return _by_sorting(df, measures, probabilities, by)
-    small = null_safe_join(df, large_groups, by, "left_anti")
+    spark = df.sparkSession
+    sort_limit = sort_limit or int(spark.conf.get(SORT_LIMIT_SETTING, str(SORT_LIMIT)))
+    is_large, is_wanted = F.col("row_count") > sort_limit, F.col("_wanted")
+    wanted = F.bool_or(F.lit(True) if needed is None else needed).alias("_wanted")
+    sizes = df.groupBy(*by).agg(F.count("*").alias("row_count"), wanted)
+    listed = sizes.where(is_large if needed is None else is_large | is_wanted)
+    groups, measured = measured_lookup(listed, large=F.count_if(is_large))
+
+    large = groups.where(is_large)
+    if not measured["is_broadcast"]:
+        large = lookup_table(large)
+    if needed is not None and measured["is_broadcast"]:
+        small = null_safe_join(df, groups.where(~is_large), by, "left_semi")
+    else:
+        small = null_safe_join(df, large, by, "left_anti") if measured["large"] else df
+    if not measured["large"]:
+        return _by_sorting(small, measures, probabilities, by)
     of_small, of_large = concurrently(
-        df.sparkSession,
+        spark,
         lambda: checkpoint(_by_sorting(small, measures, probabilities, by)),
-        lambda: _by_counting(df, large_groups, measures, probabilities, by, sort_limit),
+        lambda: _by_counting(df, large.where(is_wanted), measures, probabilities, by, sort_limit),
     )
     return of_small.unionByName(of_large)
 

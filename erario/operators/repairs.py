@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.codes import map_codes
+from erario.functions.columns import any_of
 from erario.functions.text import normalize_text
 from erario.operators.checks import (
     check_allowed,
@@ -52,6 +53,11 @@ def derive_costly(name: str, value: Column) -> Step:
     return lambda cleaning: cleaning.transform(lambda df: with_costly_column(df, name, value))
 
 
+def discard(*columns: str) -> Step:
+    """Remove columns, unlogged."""
+    return lambda cleaning: cleaning.transform(lambda df: df.drop(*columns))
+
+
 def standardize(*columns: str) -> Step:
     """Strip and uppercase text columns, unlogged."""
     return derive(**{column: normalize_text(column) for column in columns})
@@ -134,18 +140,22 @@ def fill_mode(*columns: str) -> Step:
 
 
 def _with_medians(
-    df: DataFrame, valid: DataFrame, by: Sequence[str], names: Mapping[str, str]
+    df: DataFrame, rows: DataFrame, by: Sequence[str], invalid: Mapping[str, Column]
 ) -> DataFrame:
-    """Add the median that each column of `valid` has in the row's group, under its new name."""
+    """Add `_median_<column>`, at least where one is `invalid`: that of its group's valid `rows`."""
+    needy = any_of(invalid.values())
+    sound = (F.when(~faulty, F.col(column)).alias(column) for column, faulty in invalid.items())
+    valid = rows.select(*by, needy.alias("_needy"), *sound)
     if not by:
-        found = table_quantiles(valid, list(names), _MEDIAN)
-        return df.withColumns({new: F.lit(found[old]["median"]) for old, new in names.items()})
-    found = group_quantiles(valid.dropna(subset=list(by)), list(names), _MEDIAN, by)
+        found = table_quantiles(valid, list(invalid), _MEDIAN)
+        return df.withColumns({f"_median_{name}": F.lit(found[name]["median"]) for name in invalid})
+    keyed = valid.dropna(subset=list(by))
+    found = group_quantiles(keyed, list(invalid), _MEDIAN, by, needed=F.col("_needy"))
     side_by_side = (
-        F.max(F.when(F.col("measure") == old, F.col("median"))).alias(new)
-        for old, new in names.items()
+        F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"_median_{name}")
+        for name in invalid
     )
-    return lookup_join(df, found.groupBy(*by).agg(*side_by_side), by, validate=False)
+    return lookup_join(df, found.groupBy(*by).agg(*side_by_side), by, validate=False, needed=needy)
 
 
 def _to_median(
@@ -164,10 +174,8 @@ def _to_median(
     def step(cleaning: Cleaning) -> Cleaning:
         if not columns:
             return cleaning
-        valid = cleaning.rows.select(*by, *columns).withColumns(
-            {column: F.when(~rule.violation, F.col(column)) for column, rule in rules.items()}
-        )
-        cleaning = cleaning.transform(lambda df: _with_medians(df, valid, by, medians))
+        rows, faults = cleaning.rows, {column: rule.violation for column, rule in rules.items()}
+        cleaning = cleaning.transform(lambda df: _with_medians(df, rows, by, faults))
         for column, rule in rules.items():
             median = F.coalesce(medians[column], F.lit(float(fallback)))
             cleaning = cleaning.correct(rule, column, median, action)
@@ -235,7 +243,7 @@ def rebuild_key(name: str, dimension: str, key: str, composed: Column, when: Col
 
 
 def _outlier_rules(values: DataFrame, columns: Sequence[str], spread: float) -> dict[str, Rule]:
-    """Each column's outlier rule. Callers stage `values`, so earlier steps do not run per pass."""
+    """Each column's outlier rule. Callers store `values`, so earlier steps do not run per pass."""
     rules = {}
     for column, found in table_quantiles(values, columns, {"q1": 0.25, "q3": 0.75}).items():
         fence = None if found["q1"] is None else upper_fence(found["q1"], found["q3"], spread)
@@ -248,8 +256,8 @@ def flag_outliers(*columns: str, spread: float) -> Step:
     """Add `outlier_<column>`: 1 above the column's upper quartile fence, else 0."""
 
     def step(cleaning: Cleaning) -> Cleaning:
-        values = stage(cleaning.rows.select(*columns))
-        for column, rule in _outlier_rules(values, columns, spread).items():
+        cleaning = cleaning.saved()
+        for column, rule in _outlier_rules(cleaning.rows, columns, spread).items():
             flag = derive(**{f"outlier_{column}": rule.violation.cast("int")})
             cleaning = flag(cleaning).log(rule)
         return cleaning

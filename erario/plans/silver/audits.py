@@ -24,6 +24,7 @@ from erario.plans.datasets import (
     read_survey,
 )
 from erario.plans.reports import save_report
+from erario.plans.settings import STANDARD, CleaningSettings
 from erario.plans.silver import registry, revenue, survey
 from erario.session import concurrently
 from erario.sources.folders import Location, output_root
@@ -36,21 +37,36 @@ def _saved_log(cleaning: Cleaning, root: Location, dataset: str) -> DataFrame:
     return save_report(audit_log(step_report(cleaning)), root, f"{dataset}_audit_log")
 
 
-def revenue_audit_log(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def revenue_audit_log(
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
+) -> DataFrame:
     """Save what each rule of the strict revenue cleaning did, and to how many lines."""
-    cleaning = revenue.clean_audited(read_revenue(spark, input_dir))
+    cleaning = revenue.clean_audited(read_revenue(spark, input_dir), settings)
     return _saved_log(cleaning, output_root(spark, root), "revenue")
 
 
-def registry_audit_log(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def registry_audit_log(
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
+) -> DataFrame:
     """Save what each rule of the strict registry cleaning did, and to how many rows."""
-    cleaning = registry.clean_audited(read_registry(spark, input_dir))
+    cleaning = registry.clean_audited(read_registry(spark, input_dir), settings)
     return _saved_log(cleaning, output_root(spark, root), "registry")
 
 
-def survey_audit_log(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def survey_audit_log(
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
+) -> DataFrame:
     """Save what each rule of the strict questionnaire cleaning did, and to how many answers."""
-    cleaning = survey.clean_audited(read_survey(spark, input_dir))
+    cleaning = survey.clean_audited(read_survey(spark, input_dir), settings)
     return _saved_log(cleaning, output_root(spark, root), "survey")
 
 

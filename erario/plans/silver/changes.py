@@ -14,6 +14,7 @@ from erario.plans.datasets import (
     read_revenue,
     read_survey,
 )
+from erario.plans.settings import STANDARD, CleaningSettings
 from erario.plans.silver import registry, revenue, survey
 from erario.sources.folders import output_root
 from erario.sources.tables import publish
@@ -24,23 +25,36 @@ def _quarantine(cleaning: Cleaning, root: str | None, table: str) -> DataFrame:
     return publish(dropped, output_root(dropped.sparkSession, root) / "quarantine" / table)
 
 
-def revenue_dropped_rows(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def revenue_dropped_rows(
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
+) -> DataFrame:
     """Publish which rule of the strict cleaning removes each municipal line that it loses."""
-    cleaning = revenue.clean_audited(read_revenue(spark, input_dir))
+    cleaning = revenue.clean_audited(read_revenue(spark, input_dir), settings)
     return _quarantine(cleaning, root, "revenue_audited")
 
 
 def registry_dropped_rows(
-    spark: SparkSession, input_dir: str, root: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
 ) -> DataFrame:
     """Publish which rule of the strict cleaning removes each registry row that it loses."""
-    cleaning = registry.clean_audited(read_registry(spark, input_dir))
+    cleaning = registry.clean_audited(read_registry(spark, input_dir), settings)
     return _quarantine(cleaning, root, "registry_audited")
 
 
-def survey_dropped_rows(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def survey_dropped_rows(
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
+) -> DataFrame:
     """Publish which rule of the strict cleaning removes each answer that it loses."""
-    cleaning = survey.clean_audited(read_survey(spark, input_dir))
+    cleaning = survey.clean_audited(read_survey(spark, input_dir), settings)
     return _quarantine(cleaning, root, "survey_audited")
 
 

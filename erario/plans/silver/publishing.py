@@ -23,14 +23,15 @@ def publish_silver(
     root: str | None,
     name: str,
     verify: Verification | None = None,
-    rows: DataFrame | None = None,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Replace a silver table with `rows`, by default the cleaning's own; return it as stored.
+    """Replace a silver table with the cleaned rows, after any `widen`; return it as stored.
 
     What each step did goes to the report `<name>_audit`. `verify` recounts defects in the stored
     table, for the report `<name>_checks`; a failed check is logged and stops nothing.
     """
-    rows = cleaning.rows if rows is None else rows
+    cleaning = cleaning.saved()
+    rows = widen(cleaning.rows) if widen else cleaning.rows
     folder = output_root(rows.sparkSession, root)
 
     def write() -> DataFrame:

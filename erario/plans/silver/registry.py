@@ -4,7 +4,7 @@ No rule changes an indicator, and there are over a thousand of them. The steps t
 the identifying columns alone, and the indicators are joined back only to be stored.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -29,18 +29,16 @@ from erario.operators.scorecards import verify_clean
 from erario.operators.staging import lookup_table
 from erario.operators.wide import null_cells, packed_by_type
 from erario.plans.datasets import (
-    DEPARTMENT_RANGE,
     GEO_KEY_PATTERN,
-    MUNICIPALITY_TYPES,
     REGISTRY_CODES,
     REGISTRY_NAMES,
-    REGISTRY_YEAR,
     ROW_NO,
     geo_key,
     indicator_columns,
     padded_geo_key,
     read_registry,
 )
+from erario.plans.settings import STANDARD, CleaningSettings
 from erario.plans.silver.publishing import Verification, publish_silver
 from erario.sources.inputs import REGISTRY_FIELDS
 
@@ -53,63 +51,63 @@ def malformed_key() -> Column:
     return check_format("ubigeo", GEO_KEY_PATTERN)
 
 
-def invalid_type() -> Column:
+def invalid_type(settings: CleaningSettings = STANDARD) -> Column:
     """True where `tipomuni` is null or not a kind of municipality."""
-    return check_allowed("tipomuni", MUNICIPALITY_TYPES)
+    return check_allowed("tipomuni", settings.municipality_types)
 
 
-def clean_simple(raw: DataFrame) -> Cleaning:
+def clean_simple(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Cleaning:
     """Drop incomplete, repeated and invalid rows. Keys get their leading zero back first."""
     steps = [
         repairs.derive(ubigeo=padded_geo_key()),
         repairs.drop_invalid("critical_nulls", COMPLETENESS, check_required(*CRITICAL_COLUMNS)),
         repairs.dedup_keys("repeated_keys", ["ubigeo"], ROW_NO),
         repairs.drop_invalid("malformed_keys", VALIDITY, malformed_key()),
-        repairs.drop_invalid("invalid_types", VALIDITY, invalid_type()),
+        repairs.drop_invalid("invalid_types", VALIDITY, invalid_type(settings)),
         repairs.standardize(*REGISTRY_NAMES),
     ]
     return clean(raw.select(*IDENTITY), steps)
 
 
-def _keep_census_year() -> Step:
-    wrong_year = check_allowed("anio", [REGISTRY_YEAR])
-    return repairs.drop_invalid(f"anio_diferente_{REGISTRY_YEAR}", TIMELINESS, wrong_year)
+def _keep_census_year(year: int) -> Step:
+    wrong_year = check_allowed("anio", [year])
+    return repairs.drop_invalid(f"anio_diferente_{year}", TIMELINESS, wrong_year)
 
 
-def clean_repair(raw: DataFrame) -> Cleaning:
+def clean_repair(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Cleaning:
     """Repair names, keys and types. A well-formed key stays even where its codes disagree."""
     composed = geo_key(REGISTRY_CODES)
-    unknown_department = check_range("ccdd", *DEPARTMENT_RANGE, null_fails=True)
+    unknown_department = check_range("ccdd", *settings.departments, null_fails=True)
     steps = [
         repairs.derive(ubigeo=padded_geo_key()),
         repairs.fill_mode(*REGISTRY_NAMES),
         repairs.rebuild_key("Ubigeo_invalido", ACCURACY, "ubigeo", composed, when=malformed_key()),
-        repairs.replace_mode("Tipomuni_invalido", "tipomuni", MUNICIPALITY_TYPES),
+        repairs.replace_mode("Tipomuni_invalido", "tipomuni", settings.municipality_types),
         repairs.standardize(*REGISTRY_NAMES),
         repairs.log_only("Ubigeo_vs_codigos", CONSISTENCY, check_equal("ubigeo", composed)),
         repairs.dedup_keys("duplicados_ubigeo", ["ubigeo"], ROW_NO),
         repairs.drop_invalid("ccdd_fuera_rango", INTEGRITY, unknown_department),
-        _keep_census_year(),
+        _keep_census_year(settings.registry_year),
     ]
     return clean(raw.select(*IDENTITY), steps)
 
 
-def clean_audited(raw: DataFrame) -> Cleaning:
+def clean_audited(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Cleaning:
     """Clean strictly, forcing every geo key to agree with its codes."""
     composed = geo_key(REGISTRY_CODES)
     disagrees = check_equal("ubigeo", composed)
-    unknown_department = check_range("ccdd", *DEPARTMENT_RANGE, null_fails=False)
+    unknown_department = check_range("ccdd", *settings.departments, null_fails=False)
     copies = repairs.dedup_rows("duplicados_exactos", ROW_NO)
     steps = [
         repairs.derive(ubigeo=padded_geo_key()),
         repairs.drop_nulls(*REGISTRY_NAMES, name="{Column}_null"),
         repairs.rebuild_key("Ubigeo_invalido", ACCURACY, "ubigeo", composed, when=malformed_key()),
-        repairs.replace_mode("Tipomuni_invalido", "tipomuni", MUNICIPALITY_TYPES),
+        repairs.replace_mode("Tipomuni_invalido", "tipomuni", settings.municipality_types),
         repairs.rebuild_key("Ubigeo_vs_codigos", CONSISTENCY, "ubigeo", composed, when=disagrees),
         repairs.standardize(*REGISTRY_NAMES),
         repairs.drop_invalid("ccdd_fuera_rango", INTEGRITY, unknown_department),
         repairs.drop_invalid("idmunici_nulo", INTEGRITY, check_required("idmunici")),
-        _keep_census_year(),
+        _keep_census_year(settings.registry_year),
         repairs.dedup_keys("duplicados_ubigeo", ["ubigeo"], ROW_NO, after=copies),
         repairs.drop_invalid("Ubigeo_formato_invalido", VALIDITY, malformed_key()),
     ]
@@ -123,46 +121,57 @@ def with_indicators(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
     return lookup_table(cleaned).join(raw.drop(*REGISTRY_FIELDS), ROW_NO)
 
 
-def verify_repair(silver: DataFrame) -> DataFrame:
+def verify_repair(silver: DataFrame, settings: CleaningSettings = STANDARD) -> DataFrame:
     """Count the defects left in the repaired registry."""
     defects = {
         "null_cells": null_cells(CRITICAL_COLUMNS),
         "bad_ubigeo": malformed_key(),
-        "bad_type": invalid_type(),
+        "bad_type": invalid_type(settings),
     }
     return verify_clean(silver.select(*IDENTITY), ["ubigeo"], defects)
 
 
 def _publish(
     raw: DataFrame,
-    tier: Callable[[DataFrame], Cleaning],
+    cleaning: Cleaning,
     root: str | None,
     name: str,
     verify: Verification | None = None,
 ) -> DataFrame:
     """Store the tier with all its indicators, and return its identifying columns."""
-    cleaning = tier(raw)
-    whole = with_indicators(cleaning.rows, raw)
-    return publish_silver(cleaning, root, name, verify, rows=whole).select(*IDENTITY)
+    widen = partial(with_indicators, raw=raw)
+    return publish_silver(cleaning, root, name, verify, widen).select(*IDENTITY)
 
 
 def registry_silver_simple(
-    spark: SparkSession, input_dir: str, root: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
 ) -> DataFrame:
     """Publish the registry cleaned by dropping incomplete, repeated and invalid rows."""
-    return _publish(read_registry(spark, input_dir), clean_simple, root, "registry_simple")
+    raw = read_registry(spark, input_dir)
+    return _publish(raw, clean_simple(raw, settings), root, "registry_simple")
 
 
 def registry_silver_repair(
-    spark: SparkSession, input_dir: str, root: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
 ) -> DataFrame:
     """Publish the repaired registry, with one row per geo key. Gold is built on this table."""
     raw = read_registry(spark, input_dir)
-    return _publish(raw, clean_repair, root, "registry_repair", verify_repair)
+    verify = partial(verify_repair, settings=settings)
+    return _publish(raw, clean_repair(raw, settings), root, "registry_repair", verify)
 
 
 def registry_silver_audited(
-    spark: SparkSession, input_dir: str, root: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
 ) -> DataFrame:
     """Publish the strictly cleaned registry, with the log of every action taken."""
-    return _publish(read_registry(spark, input_dir), clean_audited, root, "registry_audited")
+    raw = read_registry(spark, input_dir)
+    return _publish(raw, clean_audited(raw, settings), root, "registry_audited")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.operators.frames import union_labelled
 from erario.plans.datasets import Datasets, read_raw
 from erario.plans.reports import save_checks
+from erario.plans.settings import STANDARD, CleaningSettings
 from erario.plans.silver import registry, revenue, survey
 from erario.plans.silver.publishing import silver_table
 from erario.session import concurrently
@@ -12,18 +13,23 @@ from erario.sources.folders import Location, output_root
 from erario.sources.tables import publish, read_published
 
 
-def publish_repaired(raw: Datasets, root: Location) -> Datasets:
+def publish_repaired(
+    raw: Datasets, root: Location, settings: CleaningSettings = STANDARD
+) -> Datasets:
     """Repair and publish the three datasets side by side, and return them as stored."""
 
     def lines() -> DataFrame:
-        return publish(revenue.clean_repair(raw.revenue).rows, silver_table(root, "revenue_repair"))
+        rows = revenue.clean_repair(raw.revenue, settings=settings).rows
+        return publish(rows, silver_table(root, "revenue_repair"))
 
     def municipalities() -> DataFrame:
-        rows = registry.with_indicators(registry.clean_repair(raw.registry).rows, raw.registry)
+        identities = registry.clean_repair(raw.registry, settings).rows
+        rows = registry.with_indicators(identities, raw.registry)
         return publish(rows, silver_table(root, "registry_repair"))
 
     def answers() -> DataFrame:
-        return publish(survey.clean_repair(raw.survey).rows, silver_table(root, "survey_repair"))
+        rows = survey.clean_repair(raw.survey, settings=settings).rows
+        return publish(rows, silver_table(root, "survey_repair"))
 
     return Datasets(*concurrently(root.spark, lines, municipalities, answers))
 
@@ -34,17 +40,25 @@ def read_repaired(root: Location) -> Datasets:
     return Datasets(*map(read_published, tables))
 
 
-def verify_repaired(silver: Datasets, root: Location) -> DataFrame:
+def verify_repaired(
+    silver: Datasets, root: Location, settings: CleaningSettings = STANDARD
+) -> DataFrame:
     """Count the defects left in each table. A failed check is saved and logged, not raised."""
     checks = {
-        "revenue": revenue.verify_repair(silver.revenue),
-        "registry": registry.verify_repair(silver.registry),
-        "survey": survey.verify_repair(silver.survey),
+        "revenue": revenue.verify_repair(silver.revenue, settings),
+        "registry": registry.verify_repair(silver.registry, settings),
+        "survey": survey.verify_repair(silver.survey, settings),
     }
     return save_checks(union_labelled("dataset", checks), root, "silver_verification")
 
 
-def silver_verification(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def silver_verification(
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
+) -> DataFrame:
     """Publish the three repaired tables and recheck them, as written, before they feed gold."""
     folder = output_root(spark, root)
-    return verify_repaired(publish_repaired(read_raw(spark, input_dir), folder), folder)
+    silver = publish_repaired(read_raw(spark, input_dir), folder, settings)
+    return verify_repaired(silver, folder, settings)

@@ -1,8 +1,9 @@
 """The three tiers of revenue cleaning."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.codes import key_prefix, normalize_code
@@ -31,12 +32,9 @@ from erario.operators.scorecards import verify_clean
 from erario.operators.wide import null_cells
 from erario.plans.datasets import (
     AMOUNTS,
-    BUSINESS_KEY,
     COLLECTED,
     CRITICAL_COLUMNS,
-    DEPARTMENTS,
     EXECUTION_RATES,
-    FUNDING_SOURCES,
     GEO_KEY_WIDTH,
     GOVERNMENT_LEVELS,
     MONTHS,
@@ -46,7 +44,6 @@ from erario.plans.datasets import (
     PLACE_CODE_WIDTH,
     PLACE_CODES,
     PLACE_NAMES,
-    REVENUE_YEARS,
     ROW_NO,
     SOURCE_FILE,
     UNKNOWN_PLACE,
@@ -55,6 +52,7 @@ from erario.plans.datasets import (
     municipal,
     read_revenue,
 )
+from erario.plans.settings import STANDARD, CleaningSettings
 from erario.plans.silver.publishing import publish_silver
 from erario.sources.inputs import FINER_CODES
 
@@ -76,17 +74,26 @@ def clean_simple(raw: DataFrame) -> Cleaning:
     return clean(raw, steps)
 
 
-def _impute(amounts: Sequence[str]) -> list[Step]:
-    """Fill missing amounts and unit names, then replace negative amounts."""
+def fill_steps(amounts: Sequence[str] = AMOUNTS) -> list[Step]:
+    """Fill missing amounts and unit names."""
     budgets = [amount for amount in amounts if amount != COLLECTED]
     return [
         repairs.fill_median(budgets, by=["rubro", "ano_doc"]),
         *(repairs.fill_constant(amount, 0.0) for amount in amounts if amount not in budgets),
         repairs.fill_template("ejecutora_nombre", "EJECUTORA_", "sec_ejec"),
-        repairs.replace_median("{COLUMN}_negativo", amounts, by=["rubro", "sec_ejec"]),
     ]
 
 
+def correction_step(amounts: Sequence[str] = AMOUNTS) -> Step:
+    """Replace negative amounts."""
+    return repairs.replace_median("{COLUMN}_negativo", amounts, by=["rubro", "sec_ejec"])
+
+
+def _surplus_codes(settings: CleaningSettings) -> list[str]:
+    """The finer codes that say nothing about a line once only one line per key is left."""
+    return [code for code in FINER_CODES if code not in settings.revenue_key]
+
+
 def _relabel_level() -> Step:
     return repairs.relabel(
         "nivel_nombre_incorrecto", "nivel_gobierno", "nivel_gobierno_nombre", GOVERNMENT_LEVELS
@@ -106,41 +113,65 @@ def _tidy_places() -> list[Step]:
     ]
 
 
+def _department() -> Column:
+    return key_prefix("ubigeo", PLACE_CODE_WIDTH)
+
+
 def _add_rate() -> Step:
     return repairs.derive(tasa_ejecucion=rounded_execution_rate(COLLECTED, PIM))
 
 
-def _keep_period() -> Step:
-    wrong_year = check_range("ano_doc", *REVENUE_YEARS, null_fails=True)
+def period_step(settings: CleaningSettings) -> Step:
+    """Drop the lines outside the range of years."""
+    wrong_year = check_range("ano_doc", *settings.revenue_years, null_fails=True)
     return repairs.drop_invalid("anio_fuera_rango", TIMELINESS, wrong_year)
 
 
-def clean_repair(raw: DataFrame, amounts: Sequence[str] = AMOUNTS, flags: bool = True) -> Cleaning:
-    """Impute and correct amounts, standardise names and codes, and keep a line per business key.
-
-    Medians and quartiles cost passes over the data. A caller that needs only some `amounts`, or
-    no outlier `flags`, gets the same lines sooner without those columns.
-    """
+def consolidation_steps(
+    settings: CleaningSettings, amounts: Sequence[str] = AMOUNTS, flags: bool = True
+) -> list[Step]:
+    """After imputing: keep a line per key, tidy its names and codes, and add its rate and flags."""
     steps = [
-        *_impute(amounts),
+        repairs.discard(*_surplus_codes(settings)),
         _relabel_level(),
-        repairs.dedup_keys("duplicados_clave_negocio", BUSINESS_KEY, ROW_NO),
+        repairs.dedup_keys("duplicados_clave_negocio", settings.revenue_key, ROW_NO),
         *_tidy_places(),
     ]
     if PIM in amounts and COLLECTED in amounts:
         steps.append(_add_rate())
     if flags:
         steps.append(repairs.flag_outliers(PIM, COLLECTED, spread=FLAG_SPREAD))
+    return steps
 
-    unwanted = [amount for amount in AMOUNTS if amount not in amounts]
-    return clean(municipal(raw).drop(*FINER_CODES, *unwanted), [*steps, _keep_period()])
+
+def clean_repair(
+    raw: DataFrame,
+    amounts: Sequence[str] = AMOUNTS,
+    flags: bool = True,
+    settings: CleaningSettings = STANDARD,
+) -> Cleaning:
+    """Impute and correct amounts, standardise names and codes, and keep a line per business key.
+
+    Medians and quartiles cost passes over the data. A caller that needs only some `amounts`, or
+    no outlier `flags`, gets the same lines sooner without those columns.
+    """
+    steps = [
+        *fill_steps(amounts),
+        correction_step(amounts),
+        *consolidation_steps(settings, amounts, flags),
+        period_step(settings),
+    ]
+    return clean(municipal(raw).drop(*(name for name in AMOUNTS if name not in amounts)), steps)
 
 
 def repaired_lines(
-    spark: SparkSession, input_dir: str, amounts: Sequence[str] = AMOUNTS
+    spark: SparkSession,
+    input_dir: str,
+    amounts: Sequence[str] = AMOUNTS,
+    settings: CleaningSettings = STANDARD,
 ) -> DataFrame:
     """The repair tier's lines with the given amounts and without flags, not stored."""
-    return clean_repair(read_revenue(spark, input_dir), amounts, flags=False).rows
+    return clean_repair(read_revenue(spark, input_dir), amounts, False, settings).rows
 
 
 def tidied_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -150,19 +181,21 @@ def tidied_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     classifier: that line is also the first of its business key, so it would survive.
     """
     lines = municipal(read_revenue(spark, input_dir)).drop(*FINER_CODES, *AMOUNTS)
-    return clean(lines, [*_impute(()), _relabel_level(), *_tidy_places(), _keep_period()]).rows
+    steps = [*fill_steps(()), _relabel_level(), *_tidy_places(), period_step(STANDARD)]
+    return clean(lines, steps).rows
 
 
-def clean_audited(raw: DataFrame) -> Cleaning:
+def clean_audited(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Cleaning:
     """Correct or drop by each quality dimension in turn, outliers and invalid codes included."""
-    unknown_department = check_allowed(key_prefix("ubigeo", PLACE_CODE_WIDTH), DEPARTMENTS)
+    unknown_department = check_allowed(_department(), settings.department_codes)
     high_rate = check_ratio(COLLECTED, PIM, *EXECUTION_RATES)
     wrong_month = check_range("mes_doc", *MONTHS, null_fails=False)
-    unknown_source = check_allowed("fuente_financiamiento", FUNDING_SOURCES)
+    unknown_source = check_allowed("fuente_financiamiento", settings.funding_sources)
     copies = repairs.dedup_rows("duplicados_exactos", ROW_NO, ignore=[SOURCE_FILE])
     steps = [
         repairs.drop_nulls("sec_ejec", "ano_doc"),
-        *_impute(AMOUNTS),
+        *fill_steps(),
+        correction_step(),
         repairs.raise_to_floor("PIM_menor_PIA", PIM, floor=PIA),
         _relabel_level(),
         repairs.standardize(*PLACE_NAMES, "ejecutora_nombre", "rubro_nombre"),
@@ -171,13 +204,13 @@ def clean_audited(raw: DataFrame) -> Cleaning:
         repairs.drop_invalid("departamento_fuera_rango", INTEGRITY, unknown_department),
         repairs.drop_outliers(PIM, COLLECTED, spread=DROP_SPREAD),
         repairs.log_only("tasa_ejecucion_alta", REASONABLENESS, high_rate),
-        _keep_period(),
+        period_step(settings),
         repairs.drop_invalid("mes_invalido", TIMELINESS, wrong_month),
-        repairs.dedup_keys("duplicados_clave_negocio", BUSINESS_KEY, ROW_NO, after=copies),
+        repairs.dedup_keys("duplicados_clave_negocio", settings.revenue_key, ROW_NO, after=copies),
         repairs.drop_invalid("fuente_financiamiento_invalida", VALIDITY, unknown_source),
         _add_rate(),
     ]
-    return clean(municipal(raw).drop(*FINER_CODES), steps)
+    return clean(municipal(raw).drop(*_surplus_codes(settings)), steps)
 
 
 def verify_simple(silver: DataFrame) -> DataFrame:
@@ -189,7 +222,7 @@ def verify_simple(silver: DataFrame) -> DataFrame:
     return verify_clean(silver, fingerprint(silver, content_columns(silver)), defects)
 
 
-def verify_repair(silver: DataFrame) -> DataFrame:
+def verify_repair(silver: DataFrame, settings: CleaningSettings = STANDARD) -> DataFrame:
     """Count the defects left in the repaired lines."""
     defects = {
         "null_cells": null_cells(silver.columns),
@@ -197,8 +230,8 @@ def verify_repair(silver: DataFrame) -> DataFrame:
         "bad_ubigeo": check_length("ubigeo", GEO_KEY_WIDTH),
         "outliers": any_of(F.col(f"outlier_{amount}") == 1 for amount in (PIM, COLLECTED)),
     }
-    unknown = unexpected_values(silver, key_prefix("ubigeo", PLACE_CODE_WIDTH), DEPARTMENTS)
-    return verify_clean(silver, BUSINESS_KEY, defects, {"unknown_departments": unknown})
+    unknown = unexpected_values(silver, _department(), settings.department_codes)
+    return verify_clean(silver, settings.revenue_key, defects, {"unknown_departments": unknown})
 
 
 def revenue_silver_simple(
@@ -210,16 +243,23 @@ def revenue_silver_simple(
 
 
 def revenue_silver_repair(
-    spark: SparkSession, input_dir: str, root: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
 ) -> DataFrame:
     """Publish revenue cleaned by repairing, with outliers flagged. Gold is built on this table."""
-    cleaning = clean_repair(read_revenue(spark, input_dir))
-    return publish_silver(cleaning, root, "revenue_repair", verify_repair)
+    cleaning = clean_repair(read_revenue(spark, input_dir), settings=settings)
+    verify = partial(verify_repair, settings=settings)
+    return publish_silver(cleaning, root, "revenue_repair", verify)
 
 
 def revenue_silver_audited(
-    spark: SparkSession, input_dir: str, root: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
 ) -> DataFrame:
     """Publish strictly cleaned revenue, with the log of every action taken."""
-    cleaning = clean_audited(read_revenue(spark, input_dir))
+    cleaning = clean_audited(read_revenue(spark, input_dir), settings)
     return publish_silver(cleaning, root, "revenue_audited")

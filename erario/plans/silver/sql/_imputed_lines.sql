@@ -1,12 +1,6 @@
 -- The enclosing statement's `scope` with its nulls filled and then its negative amounts replaced.
-WITH filled AS (
-    SELECT * REPLACE (
-        coalesce(monto_pia, median(monto_pia) FILTER (rubro || ano_doc IS NOT NULL) OVER w, 0) AS monto_pia,
-        coalesce(monto_pim, median(monto_pim) FILTER (rubro || ano_doc IS NOT NULL) OVER w, 0) AS monto_pim,
-        coalesce(monto_recaudado, 0) AS monto_recaudado,
-        coalesce(ejecutora_nombre, 'EJECUTORA_' || sec_ejec) AS ejecutora_nombre)
-    FROM scope WINDOW w AS (PARTITION BY rubro, ano_doc)
-), medians AS (
+WITH filled AS $_filled_lines,
+medians AS (
     SELECT rubro, sec_ejec,
         median(monto_pia) FILTER (monto_pia >= 0) AS pia,
         median(monto_pim) FILTER (monto_pim >= 0) AS pim,

@@ -1,6 +1,7 @@
 """The three tiers of cleaning for the answers to the property-tax questionnaire."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,44 +25,48 @@ from erario.plans.datasets import (
     DECIMAL_ANSWER,
     INACTIVE,
     ROW_NO,
-    SURVEY_KEY,
     SURVEY_MIRRORS,
-    SURVEY_STATES,
-    SURVEY_YEARS,
     read_survey,
 )
+from erario.plans.settings import STANDARD, CleaningSettings
 from erario.plans.silver.publishing import publish_silver
 
-# The classes that cleaning accepts, and what it puts in place of others and of a missing text.
-CLASSES, DEFAULT_CLASS = ("A", "B"), "A"
+# What cleaning puts in place of an unknown class and of a missing text.
+DEFAULT_CLASS = "A"
 NO_ANSWER = "SIN RESPUESTA"
 
 # The outlier fence, in interquartile ranges above the third quartile.
 OUTLIER_SPREAD = 3
 
 
-def _wrong_year() -> Column:
-    return check_range("ano_aplicacion", *SURVEY_YEARS, null_fails=True)
+def _wrong_year(settings: CleaningSettings) -> Column:
+    return check_range("ano_aplicacion", *settings.survey_years, null_fails=True)
 
 
-def clean_simple(raw: DataFrame) -> Cleaning:
+def clean_simple(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Cleaning:
     """Drop incomplete, copied, negative and out-of-period answers."""
     steps = [
         repairs.drop_invalid("nulls", COMPLETENESS, check_required(*raw.columns)),
         repairs.dedup_rows("exact_copies", ROW_NO),
         repairs.drop_invalid("negative_answers", ACCURACY, check_not_negative(*ANSWERS)),
-        repairs.drop_invalid("out_of_period", TIMELINESS, _wrong_year()),
+        repairs.drop_invalid("out_of_period", TIMELINESS, _wrong_year(settings)),
         repairs.standardize("estado"),
     ]
     return clean(raw, steps)
 
 
-def clean_repair(raw: DataFrame, answers: Sequence[str] = ANSWERS, flags: bool = True) -> Cleaning:
+def clean_repair(
+    raw: DataFrame,
+    answers: Sequence[str] = ANSWERS,
+    flags: bool = True,
+    settings: CleaningSettings = STANDARD,
+) -> Cleaning:
     """Impute by question, sync the mirrors, and keep one answer per unit, year and question.
 
     A caller that needs only some of the numeric `answers`, or no outlier `flags`, gets the same
     rows sooner without those columns.
     """
+    states, classes = settings.survey_states, settings.survey_classes
     steps = [
         repairs.fill_median(answers, by=["pregunta_id"]),
         repairs.replace_median("{COLUMN}_negativa", answers, by=["pregunta_id"]),
@@ -69,22 +74,24 @@ def clean_repair(raw: DataFrame, answers: Sequence[str] = ANSWERS, flags: bool =
         repairs.derive(respuesta_texto=strip("respuesta_texto")),
         repairs.standardize("estado", "clasificacion"),
         *(repairs.sync_mirror(master, mirror) for master, mirror in SURVEY_MIRRORS.items()),
-        repairs.replace_default("ESTADO_invalido", "estado", SURVEY_STATES, INACTIVE),
-        repairs.replace_default("CLASIFICACION_invalida", "clasificacion", CLASSES, DEFAULT_CLASS),
-        repairs.dedup_keys("duplicados_clave_negocio", SURVEY_KEY, ROW_NO),
+        repairs.replace_default("ESTADO_invalido", "estado", states, INACTIVE),
+        repairs.replace_default("CLASIFICACION_invalida", "clasificacion", classes, DEFAULT_CLASS),
+        repairs.dedup_keys("duplicados_clave_negocio", settings.survey_key, ROW_NO),
     ]
     if flags:
         steps.append(repairs.flag_outliers(DECIMAL_ANSWER, spread=OUTLIER_SPREAD))
-    steps.append(repairs.drop_invalid("ANO_APLICACION_fuera_rango", TIMELINESS, _wrong_year()))
+    wrong_year = _wrong_year(settings)
+    steps.append(repairs.drop_invalid("ANO_APLICACION_fuera_rango", TIMELINESS, wrong_year))
     return clean(raw.drop(*(name for name in ANSWERS if name not in answers)), steps)
 
 
-def clean_audited(raw: DataFrame) -> Cleaning:
+def clean_audited(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Cleaning:
     """Correct or drop by each quality dimension in turn, outliers and unknown states included."""
     copies = repairs.dedup_rows("duplicados_exactos", ROW_NO)
-    unknown_class = check_allowed("clasificacion", CLASSES)
+    unknown_state = check_allowed("estado", settings.survey_states)
+    unknown_class = check_allowed("clasificacion", settings.survey_classes)
     steps = [
-        repairs.drop_nulls(*SURVEY_KEY),
+        repairs.drop_nulls(*settings.survey_key),
         repairs.fill_median(ANSWERS, by=["pregunta_id"]),
         repairs.fill_constant("respuesta_texto", NO_ANSWER),
         repairs.replace_median("{COLUMN}_negativa", ANSWERS),
@@ -93,38 +100,54 @@ def clean_audited(raw: DataFrame) -> Cleaning:
         repairs.sync_mirror("formulario_id", "formulario_id_1"),
         repairs.standardize("estado", "clasificacion"),
         repairs.drop_invalid("SEC_EJEC_invalido", INTEGRITY, check_positive("sec_ejec")),
-        repairs.drop_invalid("ANO_APLICACION_fuera_rango", INTEGRITY, _wrong_year()),
+        repairs.drop_invalid("ANO_APLICACION_fuera_rango", INTEGRITY, _wrong_year(settings)),
         repairs.drop_outliers(*ANSWERS, spread=OUTLIER_SPREAD),
-        repairs.dedup_keys("duplicados_clave_negocio", SURVEY_KEY, ROW_NO, after=copies),
-        repairs.drop_invalid("ESTADO_invalido", VALIDITY, check_allowed("estado", SURVEY_STATES)),
+        repairs.dedup_keys("duplicados_clave_negocio", settings.survey_key, ROW_NO, after=copies),
+        repairs.drop_invalid("ESTADO_invalido", VALIDITY, unknown_state),
         repairs.drop_invalid("CLASIFICACION_invalida", VALIDITY, unknown_class),
     ]
     return clean(raw, steps)
 
 
-def verify_repair(silver: DataFrame) -> DataFrame:
+def verify_repair(silver: DataFrame, settings: CleaningSettings = STANDARD) -> DataFrame:
     """Count the defects left in the repaired answers."""
     defects = {
         "null_cells": null_cells(silver.columns),
         "negative_values": how_many(map(check_not_negative, ANSWERS)),
         "outliers": F.col(f"outlier_{DECIMAL_ANSWER}"),
     }
-    return verify_clean(silver, SURVEY_KEY, defects)
+    return verify_clean(silver, settings.survey_key, defects)
 
 
-def survey_silver_simple(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def survey_silver_simple(
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
+) -> DataFrame:
     """Publish the answers cleaned by dropping. Answers that share a key all stay."""
-    return publish_silver(clean_simple(read_survey(spark, input_dir)), root, "survey_simple")
+    cleaning = clean_simple(read_survey(spark, input_dir), settings)
+    return publish_silver(cleaning, root, "survey_simple")
 
 
-def survey_silver_repair(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+def survey_silver_repair(
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
+) -> DataFrame:
     """Publish the repaired answers, with outliers flagged. Gold is built on this table."""
-    cleaning = clean_repair(read_survey(spark, input_dir))
-    return publish_silver(cleaning, root, "survey_repair", verify_repair)
+    cleaning = clean_repair(read_survey(spark, input_dir), settings=settings)
+    verify = partial(verify_repair, settings=settings)
+    return publish_silver(cleaning, root, "survey_repair", verify)
 
 
 def survey_silver_audited(
-    spark: SparkSession, input_dir: str, root: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    settings: CleaningSettings = STANDARD,
 ) -> DataFrame:
     """Publish the strictly cleaned answers, with the log of every action taken."""
-    return publish_silver(clean_audited(read_survey(spark, input_dir)), root, "survey_audited")
+    cleaning = clean_audited(read_survey(spark, input_dir), settings)
+    return publish_silver(cleaning, root, "survey_audited")

@@ -12,6 +12,7 @@ from erario.operators.frames import union_all, union_labelled
 from erario.plans.datasets import Datasets, read_raw
 from erario.plans.gold.build import gold_table, publish_gold
 from erario.plans.mart.refresh import read_mart, refresh_mart
+from erario.plans.settings import STANDARD, CleaningSettings
 from erario.plans.silver.repaired import publish_repaired, read_repaired, verify_repaired
 from erario.session import concurrently
 from erario.sources.folders import Location, output_root
@@ -39,11 +40,13 @@ def land_raw(raw: Datasets, root: Location, snapshot: str) -> Datasets:
     return Datasets(*concurrently(root.spark, *jobs))
 
 
-def rebuild_gold(root: Location) -> None:
+def rebuild_gold(root: Location, settings: CleaningSettings = STANDARD) -> None:
     """Recheck the published silver tables, and replace gold with their join."""
     silver = read_repaired(root)
     concurrently(
-        root.spark, lambda: verify_repaired(silver, root), lambda: publish_gold(silver, root)
+        root.spark,
+        lambda: verify_repaired(silver, root, settings),
+        lambda: publish_gold(silver, root),
     )
 
 
@@ -63,22 +66,27 @@ def run_stage(record: Location, snapshot: str, work: Callable[[], object]) -> No
 
 
 def warehouse_end_to_end(
-    spark: SparkSession, input_dir: str, root: str | None = None, snapshot: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    root: str | None = None,
+    snapshot: str | None = None,
+    settings: CleaningSettings = STANDARD,
 ) -> DataFrame:
     """Build every layer from the one before, and count the rows of the twelve published tables.
 
     A run is named by `snapshot`, by default a fingerprint of the input files. Started again, it
     skips its finished stages; with changed input it lands a new snapshot and rebuilds the rest.
+    With changed `settings` it rebuilds them from the snapshot that it has.
     """
     folder = output_root(spark, root)
     raw = read_raw(spark, input_dir)
     snapshot = snapshot or input_fingerprint(raw)
-    progress = folder / "progress"
+    progress, run = folder / "progress", f"{snapshot} {settings}"
 
     bronze = land_raw(raw, folder, snapshot)
-    run_stage(progress / "silver", snapshot, lambda: publish_repaired(bronze, folder))
-    run_stage(progress / "gold", snapshot, lambda: rebuild_gold(folder))
-    run_stage(progress / "mart", snapshot, lambda: rebuild_mart(folder))
+    run_stage(progress / "silver", run, lambda: publish_repaired(bronze, folder, settings))
+    run_stage(progress / "gold", run, lambda: rebuild_gold(folder, settings))
+    run_stage(progress / "mart", run, lambda: rebuild_mart(folder))
 
     layers = {
         "bronze": bronze._asdict(),
