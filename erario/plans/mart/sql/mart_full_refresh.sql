@@ -1,3 +1,4 @@
+-- The facts may be numbered in any order; this is one of them.
 SELECT row_no, row_number() OVER (ORDER BY row_no) AS id_fact_presupuesto,
     if(dated, dense_rank() OVER (PARTITION BY dated ORDER BY ano_doc, mes_doc), -1)::INT AS id_tiempo,
     (dense_rank() OVER (ORDER BY ubigeo))::INT AS id_ubicacion,

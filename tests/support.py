@@ -1,20 +1,22 @@
 """Helpers for building small inputs and comparing results."""
 
 import contextlib
-import io
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as SessionFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from erario.expected_sql import expected_sql
+from erario.plans.mart.refresh import FACT_KEY
 from erario.sources.inputs import INPUT_SCHEMAS
 
 _ARROW_TYPES = {
@@ -57,10 +59,27 @@ def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterabl
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan, as `explain` prints it."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    """The physical plan, as `explain` prints it. Unlike capturing that, it is safe in threads."""
+    return df._jdf.queryExecution().simpleString()
+
+
+@contextlib.contextmanager
+def watching_plans(inspect: Callable[[str], object]) -> Iterator[None]:
+    """Show `inspect` the plan of everything that is written, checkpointed or fetched meanwhile."""
+
+    def watched(action: Callable) -> Callable:
+        def act(target, *arguments, **options):
+            inspect(plan_of(target._df if isinstance(target, DataFrameWriter) else target))
+            return action(target, *arguments, **options)
+
+        return act
+
+    actions = {DataFrameWriter: ("parquet", "json"), SessionFrame: ("checkpoint", "toArrow", "collect")}
+    with contextlib.ExitStack() as patches:
+        for owner, names in actions.items():
+            for name in names:
+                patches.enter_context(mock.patch.object(owner, name, watched(getattr(owner, name))))
+        yield
 
 
 def write_table(folder: Path, table: str, rows: pa.Table, part: str = "part-0") -> None:
@@ -111,6 +130,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal columns, types and rows, in any row order and allowing for float rounding."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
+    if FACT_KEY in actual.column_names:
+        # Facts may be numbered in any order, as long as they get the same numbers.
+        assert actual[FACT_KEY].sort().equals(expected[FACT_KEY].sort())
+        actual, expected = actual.drop_columns(FACT_KEY), expected.drop_columns(FACT_KEY)
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]
