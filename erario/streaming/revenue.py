@@ -106,6 +106,6 @@ def stream_reissue_current_totals(
         .select(*BUSINESS_KEY, *DELIVERY_ORDER, PIM, COLLECTED)
     )
     folder = output_root(spark, root) / "streams" / "current_totals"
-    # The year leads, so a delivery of recent lines does not read the history of older years.
-    keys = ["ano_doc", "sec_ejec"]
-    return maintain_summary(deliveries, folder, keys, _current_lines, current_totals)
+    return maintain_summary(
+        deliveries, folder, UNIT_YEAR, _current_lines, current_totals, period="ano_doc"
+    )

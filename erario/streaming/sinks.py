@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 
 from erario.operators.groups import keep_first
 from erario.operators.joins import null_safe_join
-from erario.operators.staging import checkpoint, measured_checkpoint, measured_lookup
+from erario.operators.staging import checkpoint, measured_checkpoint
 from erario.sources.folders import Location
 from erario.sources.snapshots import write_once
-from erario.sources.tables import current_version, publish, read_parquet
+from erario.sources.tables import current_version, publish, read_parquet, write_parquet
+from erario.streaming.state import BUCKET, BucketedState
 
 BatchSink = Callable[[DataFrame, int], object]
 Transformation = Callable[[DataFrame], DataFrame]
@@ -74,39 +75,35 @@ def maintain_aggregate(aggregate: DataFrame, folder: Location, keys: Sequence[st
     return read_state(table, aggregate.schema)
 
 
-def history_of(batch: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `log` that share their `keys` with a row of the batch, nulls equal.
-
-    The batch's range of the first key reaches the scan, which skips what is stored outside it.
-    """
-    leading = F.col(keys[0])
-    touched, ends = measured_lookup(
-        batch.select(*keys).distinct(), lowest=F.min(leading), highest=F.max(leading)
-    )
-    nearby = log.where(leading.between(ends["lowest"], ends["highest"]) | leading.isNull())
-    return null_safe_join(nearby, touched, keys, "left_semi")
-
-
 def maintain_summary(
     stream: DataFrame,
     folder: Location,
     keys: Sequence[str],
     compact: Transformation,
     summarise: Transformation,
+    period: str | None = None,
 ) -> DataFrame:
     """Keep a summary by `keys` up to date where a late row can overturn earlier ones; return it.
 
-    Each batch is reduced by `compact` and appended to a log that is never rewritten. Only the
-    keys that it touches are then summarised again, from their whole history. The log's files are
-    sorted by the first key, which should be the one in which a batch varies least.
+    `compact` reduces rows, its own output included, to the history that a summary needs. History
+    and summary are stored in buckets of keys, and a batch reads and replaces only those that it
+    touches. If one key is a `period`, a late row costs a single bucket of its own period.
     """
-    log, table = folder / "log", folder / "table"
+    table = folder / "state"
+    nothing = compact(folder.spark.createDataFrame([], stream.schema))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        added = append_batch(compact(batch).sortWithinPartitions(keys[0]), log, batch_id)
-        history = history_of(added, read_batches(log, added.schema), keys) if batch_id else added
-        upsert(summarise(history), table, keys)
+        state = BucketedState.open(table)
+        if batch_id <= state.last_batch:
+            return
+        bucket = state.bucket_of(keys, period)
+        added, touched = measured_checkpoint(compact(batch), buckets=F.collect_set(bucket))
+        earlier = state.read("history", nothing.schema, touched["buckets"])
+        history = compact(earlier.unionByName(added)) if state.holders else added
+        with state.replacing(touched["buckets"], batch_id) as new:
+            stored = write_parquet(history.withColumn(BUCKET, bucket), new / "history", [BUCKET])
+            summary = summarise(stored.drop(BUCKET))
+            write_parquet(summary.withColumn(BUCKET, bucket), new / "summary", [BUCKET])
 
     run_available(stream, folder / "checkpoint", absorb)
-    nothing = folder.spark.createDataFrame([], stream.schema)
-    return read_state(table, summarise(compact(nothing)).schema)
+    return BucketedState.open(table).read("summary", summarise(nothing).schema)

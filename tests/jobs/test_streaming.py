@@ -1,17 +1,18 @@
 """Streams give the batch result whatever the arrival order, the batches and the stops."""
 
 import random
+from itertools import product
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql.streaming import DataStreamWriter
 
 from erario.jobs import JOBS
-from erario.operators.staging import stage
-from erario.streaming.sinks import history_of
-from tests.odd_rows import ODD_TABLES
-from tests.support import assert_matches_sql, frame, plan_of, rows_of, write_input
+from tests.odd_rows import ODD_TABLES, RUNS
+from tests.support import assert_matches_sql, rows_of, write_input
 
 SOURCE_OF_STREAM = {
     "stream_revenue_quality_gate": "revenue_reissues",
@@ -51,13 +52,29 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling_rows(spark, folder,
     assert_matches_sql(arrive_and_run(2), job, tmp_path)
 
 
-def test_a_batch_reads_only_its_own_range_of_the_log(spark):
-    logged = [(2019, 1), (2024, 1), (2024, 2), (2025, 1), (2025, 2), (None, 1), (None, 2)]
-    log = stage(frame(spark, "y int, unit int", logged))
-    touched = [(None, 2), (2024, 1), (2025, 2)]
-    history = history_of(frame(spark, "y int, unit int", touched), log, ["y", "unit"])
-    assert "GreaterThanOrEqual(y,2024),LessThanOrEqual(y,2025)" in plan_of(history)
-    assert rows_of(history) == touched
+def test_a_small_late_batch_reads_and_writes_only_the_buckets_it_touches(spark, folder, tmp_path):
+    def deliver(name, keys, run):
+        sound = {**ODD_TABLES["revenue_reissues"][0], "fecha_descarga": run, "monto_pim": run.day}
+        rows = [{**sound, "ano_doc": year, "sec_ejec": unit} for year, unit in keys]
+        write_input(tmp_path, "revenue_reissues", rows, name)
+        return JOBS["stream_reissue_current_totals"](spark, str(tmp_path), folder.path)
+
+    deliver("history", product((2012, 2019, 2026), range(40)), RUNS[0])
+    reading = mock.patch.object(DataFrameReader, "parquet", autospec=True)
+    read_parquet = DataFrameReader.parquet
+    with reading as reads:
+        reads.side_effect = read_parquet
+        totals = deliver("late", [(2012, 1), (2026, 2)], RUNS[1])
+    assert_matches_sql(totals, "stream_reissue_current_totals", tmp_path)
+
+    first, second = (folder / f"streams/current_totals/state/v{number:08d}" for number in (1, 2))
+    stored, *rewritten = (
+        {name for name in part.children() if name.startswith("bucket=")}
+        for part in (first / "history", second / "history", second / "summary")
+    )
+    paths = [path for call in reads.call_args_list for path in call.args[1:]]
+    reread = {Path(path).name for path in paths if path.startswith((first / "history").path)}
+    assert (len(stored), len(reread)) == (12, 2) and rewritten == [reread, reread]
 
 
 def test_the_gate_stores_sound_rows_whole_and_quarantines_the_rest(spark, odd_input, folder):
