@@ -12,9 +12,10 @@ from erario.functions.numbers import exceeds, percent
 from erario.functions.text import is_blank
 from erario.operators.frames import numbers_table, union_all, values_table
 from erario.operators.groups import count_where, group_sizes, total
-from erario.operators.quantiles import QUARTILES, table_quantiles
-from erario.operators.staging import checkpoint
-from erario.operators.wide import null_cells, null_cells_in_row
+from erario.operators.numbering import number_rows, top_rows
+from erario.operators.quantiles import QUARTILES, group_quantiles, table_quantiles
+from erario.operators.staging import checkpoint, stage
+from erario.operators.wide import null_cells, null_cells_in_row, packed_numbers
 from erario.session import concurrently
 
 # How many columns one scan profiles. With more, Spark and the JVM would not compile its code.
@@ -139,6 +140,23 @@ def value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def ranked_values(df: DataFrame, field: str, top: int | None = None) -> DataFrame:
+    """One `field`'s non-null values by falling `row_count`, then by `value`: all, or the `top`.
+
+    `rank` counts from 1, and `field_rows` counts the rows of all values, listed or not.
+    """
+    values = df.select(F.col(field).cast("string").alias("value")).dropna()
+    counts, order = checkpoint(group_sizes(values, ["value"])), [-F.col("row_count"), "value"]
+    ranked = top_rows(counts, order, top, "rank") if top else number_rows(counts, order, "rank")
+    return ranked.select(
+        F.lit(field).alias("field"),
+        "value",
+        F.col("rank").cast("int"),
+        "row_count",
+        counts.agg(total("row_count")).scalar().alias("field_rows"),
+    )
+
+
 def approximate_cardinality(
     df: DataFrame, columns: Sequence[str], keys: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -192,6 +210,31 @@ def describe(df: DataFrame, measures: Sequence[str], whisker: float = 1.5) -> Da
     return df.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def describe_wide(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like `describe` without whiskers, for hundreds of columns: each is a group of stacked cells.
+
+    A column without values keeps its row, under its lower-case `column_name`.
+    """
+    cells = df.select(F.posexplode_outer(packed_numbers(columns)).alias("index", "cell"))
+    cells = stage(cells.where(F.col("cell").isNotNull()))
+    every_column = numbers_table(df.sparkSession, "index", 0, len(columns) - 1)
+    moments = union_all([cells, every_column]).groupBy("index").agg(
+        F.count("cell").alias("value_count"),
+        F.avg("cell").alias("mean"),
+        F.stddev_samp("cell").alias("stddev"),
+        F.min("cell").alias("minimum"),
+        F.max("cell").alias("maximum"),
+    )
+    quartiles = group_quantiles(cells, ["cell"], QUARTILES, ["index"]).select("index", *QUARTILES)
+    is_constant = (F.col("value_count") > 1) & (F.col("minimum") == F.col("maximum"))
+    return moments.join(quartiles, "index", "left").select(
+        text_array(name.lower() for name in columns)[F.col("index")].alias("column_name"),
+        *("value_count", "mean"),
+        F.when(is_constant, 0.0).otherwise(F.col("stddev")).alias("stddev"),
+        *("minimum", *QUARTILES, "maximum"),
+    )
+
+
 def histogram(
     df: DataFrame, measure: str, bins: int, low: float = -math.inf, high: float | None = math.inf
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Quality rules: counting them in one scan, and listing the rows that break them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from erario.functions.columns import ColumnOrName, sql_array, text_array
 from erario.functions.numbers import percent
 from erario.operators.frames import union_all
-from erario.operators.groups import count_where, key_counts, total
+from erario.operators.groups import count_where, key_counts, repeated_rows, total
 
 # The eight quality dimensions, in reporting order.
 COMPLETENESS = "completitud"
@@ -51,7 +52,8 @@ class Rule:
 class TableRule:
     """A condition on groups of rows, such as repeated keys or missing years.
 
-    Each row of `findings` is one problem, or as many as its `weight` column says.
+    Each row of `findings` is one problem, or as many as its `weight` column says. Where the
+    problems are rows, `offenders` finds those, so that they can be listed.
     """
 
     name: str
@@ -61,6 +63,7 @@ class TableRule:
     severity: str = MEDIUM
     scored: bool = True
     unit: str = "rows"
+    offenders: Callable[[], DataFrame] | None = None
 
 
 def repeat_rule(
@@ -68,7 +71,8 @@ def repeat_rule(
 ) -> TableRule:
     """The rule that every row breaks whose key occurs again, nulls equal."""
     repeats = key_counts(df, keys).where(F.col("row_count") > 1)
-    return TableRule(name, dimension, repeats, "row_count", **details)
+    members = partial(repeated_rows, df, keys)
+    return TableRule(name, dimension, repeats, "row_count", offenders=members, **details)
 
 
 def evaluate_rules(df: DataFrame, rules: Sequence[Rule | TableRule]) -> DataFrame:
@@ -100,20 +104,34 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule | TableRule]) -> DataFram
     return results.select(*_describe(rules), "problems", "total_rows", share)
 
 
-def list_violations(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
-    """One row per row and rule that it breaks: the `keep` columns, then the rule's description."""
-    verdicts = (F.when(rule.violation, index).otherwise(-1) for index, rule in enumerate(rules))
+def list_violations(
+    df: DataFrame, rules: Sequence[Rule | TableRule], keep: Sequence[str]
+) -> DataFrame:
+    """One row per row and rule that it breaks: the `keep` columns, then the rule's description.
+
+    Table rules whose problems are not rows, such as missing years, give nothing.
+    """
+    verdicts, found = [F.lit(-1)], []
+    for index, rule in enumerate(rules):
+        if isinstance(rule, Rule):
+            verdicts.append(F.when(rule.violation, index).otherwise(-1))
+        elif rule.offenders:
+            found.append(rule.offenders().select(*keep, F.lit(index).alias("_rule")))
     # A plain explode would make Spark add a filter that evaluates every rule a second time.
-    return (
+    by_row = (
         df.select(*keep, F.array_remove(F.array(*verdicts), -1).alias("_broken"))
         .select(*keep, F.explode_outer("_broken").alias("_rule"))
         .where(F.col("_rule").isNotNull())
-        .select(*keep, *_describe(rules))
     )
+    return union_all([by_row, *found]).select(*keep, *_describe(rules))
 
 
 def sample_violations(
-    df: DataFrame, rules: Sequence[Rule], order_by: str, size: int, keep: Sequence[str] = ()
+    df: DataFrame,
+    rules: Sequence[Rule | TableRule],
+    order_by: str,
+    size: int,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The first `size` offending rows of each rule. Each task passes on no more than that."""
     place = F.row_number().over(Window.partitionBy("rule").orderBy(order_by))

@@ -4,14 +4,16 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from erario.functions.columns import any_of
 from erario.functions.text import matches
-from erario.operators.frames import union_labelled
+from erario.operators.frames import columns_by, union_labelled
 from erario.operators.groups import duplicate_summary, fingerprint
 from erario.operators.profile import (
     approximate_cardinality,
     completeness_summary,
+    describe_wide,
     overview,
     schema_report,
     value_counts,
@@ -59,6 +61,12 @@ def registry_schema_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return report.withColumn("is_head_count", F.col("column_name").rlike(HEAD_COUNT_PATTERN))
 
 
+def registry_numeric_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The count, mean, deviation, extremes and exact quartiles of each numeric registry column."""
+    raw = read_registry(spark, input_dir)
+    return describe_wide(raw, columns_by(raw, NumericType, exclude=[ROW_NO]))
+
+
 def row_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each dataset's incomplete rows, rows without a full key, and null cells."""
     raw = read_raw(spark, input_dir)

@@ -36,6 +36,7 @@ from erario.operators.rules import (
     Rule,
     TableRule,
     evaluate_rules,
+    list_violations,
     repeat_rule,
 )
 from erario.operators.scorecards import MISSING_SEVERITY, additive_scorecard, distinct_scorecard
@@ -180,6 +181,13 @@ def registry_rule_results(spark: SparkSession, input_dir: str) -> DataFrame:
     return evaluate_rules(raw, additive_rules(raw)).select("rule", "dimension", "problems")
 
 
+def registry_rule_violations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each registry row with each rule that it breaks, and the columns that identify it."""
+    raw = read_registry(spark, input_dir)
+    violations = list_violations(raw, additive_rules(raw), [ROW_NO, *REGISTRY_FIELDS])
+    return violations.select(ROW_NO, "rule", "dimension", *REGISTRY_FIELDS)
+
+
 def registry_extra_rule_results(spark: SparkSession, input_dir: str) -> DataFrame:
     """The counts of the further registry rules, which the additive scorecard leaves out."""
     raw = read_registry(spark, input_dir)

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.codes import extract_year, map_codes
+from erario.functions.columns import ColumnOrName
 from erario.functions.numbers import band, percent, rounded_percent
 from erario.operators.checks import (
     check_allowed,
@@ -21,7 +24,13 @@ from erario.operators.checks import (
     check_required,
 )
 from erario.operators.frames import union_labelled
-from erario.operators.groups import dependency_conflicts, fingerprint, repeated_keys
+from erario.operators.groups import (
+    dependency_conflicts,
+    fingerprint,
+    repeat_totals,
+    repeated_keys,
+    repeated_rows,
+)
 from erario.operators.joins import lookup_join
 from erario.operators.numbering import number_repeats
 from erario.operators.outliers import check_percentile
@@ -51,7 +60,7 @@ from erario.operators.scorecards import (
     additive_scorecard,
     scorecard_matrix,
 )
-from erario.operators.staging import lookup_table, stage
+from erario.operators.staging import checkpoint, lookup_table, stage
 from erario.plans.datasets import (
     AMOUNTS,
     BUSINESS_KEY,
@@ -156,35 +165,63 @@ def _level_rule() -> Rule:
     return Rule("nivel_invalido", VALIDITY, check_allowed("nivel_gobierno", GOVERNMENT_LEVELS))
 
 
-def _coverage(lines: DataFrame) -> DataFrame:
-    return period_coverage(lines, "ano_doc", "mes_doc", *REVENUE_YEARS)
+def _coverage(lines: DataFrame, weight: str | None = None) -> DataFrame:
+    return period_coverage(lines, "ano_doc", "mes_doc", *REVENUE_YEARS, weight=weight)
 
 
-def _conflicts(lines: DataFrame, code: str) -> DataFrame:
-    return dependency_conflicts(lines, [code], f"{code}_nombre")
+def _conflicts(lines: DataFrame, code: str, weight: str | None = None) -> DataFrame:
+    return dependency_conflicts(lines, [code], f"{code}_nombre", weight)
 
 
-def rule_results(raw: DataFrame, extras: bool = False) -> DataFrame:
-    """The count of every scored rule, and with `extras` of the stricter, unscored ones too."""
+def _census(raw: DataFrame) -> DataFrame:
+    """From one scan, each level's `lines` by month, by each code and name, and by the level's name.
+
+    A row has nulls in the columns of the other three counts.
+    """
+    named = ([code, f"{code}_nombre"] for code in NAMED_CODES)
+    counted = [["ano_doc", "mes_doc"], *named, ["nivel_gobierno_nombre"]]
+    sets = [["nivel_gobierno", *columns] for columns in counted]
+    by_name = (F.grouping("nivel_gobierno_nombre") == 0).alias("by_level_name")
+    grouped = raw.groupingSets(sets, "nivel_gobierno", *chain.from_iterable(counted))
+    return checkpoint(grouped.agg(F.count("*").alias("lines"), by_name))
+
+
+def rule_pack(raw: DataFrame, extras: bool = False) -> list[Rule | TableRule]:
+    """Every scored rule on the municipal lines; with `extras`, the stricter, unscored ones too."""
     lines = municipal(raw)
-    years, on_amounts, on_fields = concurrently(
-        raw.sparkSession, lambda: _coverage(lines), lambda: amount_rules(lines), field_rules
+    beyond_key = content_columns(lines.drop(*BUSINESS_KEY))
+    census, repeats, on_amounts, on_fields = concurrently(
+        raw.sparkSession,
+        lambda: _census(raw),
+        lambda: checkpoint(repeat_totals(lines, BUSINESS_KEY, beyond_key)),
+        lambda: amount_rules(lines),
+        field_rules,
     )
-    level = _level_rule()
-    whole_line = fingerprint(lines, content_columns(lines))
+    years = _coverage(municipal(census), "lines")
+
+    def on_all_levels(rule: Rule) -> TableRule:
+        counts = census.where(F.col("by_level_name") & rule.violation)
+        offenders = partial(raw.where, rule.violation)
+        return TableRule(rule.name, rule.dimension, counts, "lines", offenders=offenders)
+
+    def on_names(code: str) -> TableRule:
+        conflicts = _conflicts(municipal(census), code, "lines")
+        return TableRule(f"inconsist_{code}", CONSISTENCY, conflicts, unit="codes")
+
+    def on_repeats(name: str, count: str, keys: Sequence[ColumnOrName]) -> TableRule:
+        offenders = partial(repeated_rows, lines, keys)
+        return TableRule(name, UNIQUENESS, repeats, count, offenders=offenders)
+
     rules = [
         *null_rules(CRITICAL_COLUMNS),
         *on_amounts,
         *on_fields,
-        TableRule(level.name, level.dimension, raw.where(level.violation)),
-        *(
-            TableRule(f"inconsist_{code}", CONSISTENCY, _conflicts(lines, code), unit="codes")
-            for code in NAMED_CODES
-        ),
+        on_all_levels(_level_rule()),
+        *map(on_names, NAMED_CODES),
         TableRule("anios_faltantes", TIMELINESS, years.where("missing"), unit="years"),
         TableRule("anios_incompletos", TIMELINESS, years.where("incomplete"), unit="years"),
-        repeat_rule("duplicados_exactos", UNIQUENESS, lines, whole_line),
-        repeat_rule("duplicados_clave_negocio", UNIQUENESS, lines, BUSINESS_KEY),
+        on_repeats("duplicados_exactos", "copies", fingerprint(lines, content_columns(lines))),
+        on_repeats("duplicados_clave_negocio", "share_key", BUSINESS_KEY),
     ]
     if extras:
         wrong_label = check_allowed("nivel_gobierno_nombre", GOVERNMENT_LEVELS.values())
@@ -194,10 +231,15 @@ def rule_results(raw: DataFrame, extras: bool = False) -> DataFrame:
             Rule("recaudado_mayor_2xpim_estricto", ACCURACY, check_compare(COLLECTED, PIM, 2)),
             TableRule("anios_escasos", TIMELINESS, years.where("low_volume"), unit="years"),
             repeat_rule("duplicados_anuales", UNIQUENESS, lines, YEARLY_KEY),
-            TableRule("nivel_nombre_invalido", VALIDITY, raw.where(wrong_label)),
+            on_all_levels(Rule("nivel_nombre_invalido", VALIDITY, wrong_label)),
         ]
         rules += [replace(rule, scored=False) for rule in stricter]
-    return evaluate_rules(lines, rules)
+    return rules
+
+
+def rule_results(raw: DataFrame, extras: bool = False) -> DataFrame:
+    """The count of every rule of the `rule_pack`."""
+    return evaluate_rules(municipal(raw), rule_pack(raw, extras))
 
 
 def revenue_quality_scorecard(
@@ -304,11 +346,13 @@ def revenue_rule_report(
 
 
 def revenue_violation_samples(spark: SparkSession, input_dir: str, samples: int = 10) -> DataFrame:
-    """The first municipal lines that break each amount or field rule, whole, for review by hand."""
-    lines = read_municipal_revenue(spark, input_dir)
-    firsts = sample_violations(lines, [*amount_rules(lines), *field_rules()], ROW_NO, samples)
-    whole = lines.join(lookup_table(firsts), ROW_NO)
-    return whole.select("rule", "dimension", "place", *lines.columns)
+    """The first lines that break each rule, whole, for review by hand.
+
+    This covers every rule of `revenue_rule_results` that counts rows, the repeat rules included.
+    """
+    raw = read_revenue(spark, input_dir)
+    firsts = sample_violations(municipal(raw), rule_pack(raw, extras=True), ROW_NO, samples)
+    return raw.join(lookup_table(firsts), ROW_NO).select("rule", "dimension", "place", *raw.columns)
 
 
 def revenue_quality_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ WITH rules(dimension, scored, names) AS (VALUES
     ('exactitud', false, ['statistics_ahead', 'bad_question']),
     ('consistencia', true,
         ['year_description', 'flag_undefined', 'flag_without_date', 'date_without_flag']),
-    ('consistencia', false, ['mirror_mismatch', 'pending_with_date']),
+    ('consistencia', false, ['mirror_mismatch', 'pending_with_date', 'state_mismatch']),
     ('integridad', true, ['bad_id']),
     ('integridad', false, ['bad_id_or_mirror']),
     ('razonabilidad', true, ['statistics_year', 'bad_period', 'extreme_answer']),
@@ -23,6 +23,7 @@ found(rule, n) AS (
     UNION ALL SELECT 'bad_question', 1 FROM survey_answers WHERE pregunta_id < 1
     UNION ALL SELECT 'pending_with_date', 1 FROM survey_answers
         WHERE ind_resol_alcal_adjunto = 'P' AND @time(fecha_resol_alcal_adjunto) IS NOT NULL
+    UNION ALL SELECT 'state_mismatch', 1 FROM survey_answers WHERE (estado = estado_registro) IS NOT TRUE
     UNION ALL SELECT 'bad_id_or_mirror', 1 FROM survey_answers WHERE
         least(sec_ejec, sec_ejec_1, formulario_id, formulario_id_1, pregunta_id, respuesta_id) < 1
     UNION ALL SELECT measure || '_top', 1 FROM $_answers

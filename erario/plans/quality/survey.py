@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from erario.functions.columns import any_of
 from erario.functions.dates import parse_timestamp
 from erario.functions.numbers import band, percent
+from erario.functions.text import strip
 from erario.operators.checks import (
     check_allowed,
     check_compare,
@@ -21,9 +22,11 @@ from erario.operators.checks import (
     check_range,
     check_required,
 )
+from erario.operators.frames import union_all
 from erario.operators.groups import fingerprint
+from erario.operators.numbering import number_repeats
 from erario.operators.outliers import check_percentile
-from erario.operators.profile import missing_profile
+from erario.operators.profile import missing_profile, ranked_values
 from erario.operators.rules import (
     ACCURACY,
     COMPLETENESS,
@@ -40,6 +43,7 @@ from erario.operators.rules import (
     repeat_rule,
 )
 from erario.operators.scorecards import MISSING_SEVERITY, additive_scorecard
+from erario.operators.staging import stage
 from erario.plans.datasets import (
     ACTIVE,
     ANSWERS,
@@ -66,6 +70,7 @@ EMAIL_PATTERN = r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}"
 
 IDS = ("sec_ejec", "formulario_id", "pregunta_id", "respuesta_id")
 FILED_ANSWER_KEY = (*IDS, "ano_estadistica", "mes_estadistica")
+OPTION_KEY = ("sec_ejec", "formulario_id_1", "pregunta_id", "respuesta_id")
 
 # The parsed dates that the date rules read, and the text columns they come from.
 DATES = {
@@ -146,18 +151,22 @@ def _refiled(raw: DataFrame) -> TableRule:
     return repeat_rule("repeated_filed_answer", UNIQUENESS, raw, FILED_ANSWER_KEY, scored=False)
 
 
+def _states_differ() -> Column:
+    return check_equal("estado", "estado_registro")
+
+
 def _stricter_rules(raw: DataFrame, as_of_year: int) -> list[Rule | TableRule]:
     extremes = check_percentile(raw, ANSWERS)
     pending, undated = F.col(RESOLUTION_FLAG) == PENDING, F.col("resolved").isNull()
-    option_key = ("sec_ejec", "formulario_id_1", "pregunta_id", "respuesta_id")
     rules = [
         Rule("bad_question", ACCURACY, check_positive("pregunta_id")),
         Rule("pending_with_date", CONSISTENCY, check_implies(pending, undated)),
+        Rule("state_mismatch", CONSISTENCY, _states_differ()),
         Rule("bad_id_or_mirror", INTEGRITY, check_positive(*IDS, "sec_ejec_1", "formulario_id_1")),
         *(Rule(f"{name}_top", REASONABLENESS, extreme) for name, extreme in extremes.items()),
         Rule("future_year", TIMELINESS, F.col("ano_aplicacion") > as_of_year),
         Rule("stale_year", TIMELINESS, F.col("ano_aplicacion") < SURVEY_YEARS[0]),
-        repeat_rule("repeated_option", UNIQUENESS, raw, option_key),
+        repeat_rule("repeated_option", UNIQUENESS, raw, OPTION_KEY),
         repeat_rule("repeated_key", UNIQUENESS, raw, SURVEY_KEY),
     ]
     return [replace(rule, scored=False) for rule in rules]
@@ -214,3 +223,57 @@ def survey_date_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each answer with an unreadable, misordered or misplaced date, once per rule."""
     answers = with_dates(read_survey(spark, input_dir))
     return list_violations(answers, date_rules(), [ROW_NO]).drop("severity", "unit")
+
+
+def survey_duplicate_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each answer that repeats, as a whole `row` or under one of the rules' three keys.
+
+    One scan fingerprints the rows on all four bases, and only those fingerprints are grouped.
+    """
+    raw = read_survey(spark, input_dir)
+    bases = {
+        "row": content_columns(raw),
+        "key": SURVEY_KEY,
+        "answer": OPTION_KEY,
+        "statistics": FILED_ANSWER_KEY,
+    }
+    group = "basis string, key_1 bigint, key_2 bigint"
+    keys = (
+        F.struct(F.lit(basis), *fingerprint(raw, columns)).cast(f"struct<{group}>")
+        for basis, columns in bases.items()
+    )
+    hashed = stage(raw.select(ROW_NO, F.inline_outer(F.array(*keys))))
+    repeats = number_repeats(hashed, hashed.columns[1:], ROW_NO).selectExpr(
+        ROW_NO, "basis", "key_rows AS group_rows", "first_id AS first_row_no", "occurrence"
+    )
+    shown = ("sec_ejec", "ano_aplicacion", *OPTION_KEY[1:], "respuesta_texto")
+    return repeats.join(raw.select(ROW_NO, *shown), ROW_NO)
+
+
+def survey_unit_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each unit and year, how many answers are incomplete or contradict themselves."""
+    raw = read_survey(spark, input_dir)
+    defects = {
+        "incomplete_rows": check_required(*raw.columns),
+        "state_mismatches": _states_differ(),
+        "unit_mismatches": check_equal("sec_ejec", "sec_ejec_1"),
+        "form_mismatches": check_equal("formulario_id", "formulario_id_1"),
+    }
+    defects["faulty_rows"] = any_of(defects.values())
+    units = raw.groupBy("sec_ejec", "ano_aplicacion").agg(
+        F.count("*").alias("answers"),
+        *(F.count_if(faulty).alias(name) for name, faulty in defects.items()),
+    )
+    return units.withColumn("faulty_percent", percent("faulty_rows", "answers"))
+
+
+def survey_invalid_values(spark: SparkSession, input_dir: str, top: int = 10) -> DataFrame:
+    """The commonest malformed addresses and all unknown classes, ranked by their rows."""
+    raw = read_survey(spark, input_dir)
+    malformed = check_format(F.lower(strip("correo")), EMAIL_PATTERN, optional=True)
+    unknown = check_allowed("clasificacion", SURVEY_CLASSES)
+    ranked = [
+        ranked_values(raw.where(malformed), "correo", top),
+        ranked_values(raw.where(unknown), "clasificacion"),
+    ]
+    return union_all(ranked).withColumnRenamed("field_rows", "invalid_rows")
