@@ -30,6 +30,8 @@ from erario.plans.bronze.runs import (
     bronze_snapshot_diff,
 )
 from erario.plans.gold.build import gold_build, gold_join_coverage
+from erario.plans.gold.downloads import warehouse_from_downloads
+from erario.plans.gold.reconciliation import revenue_money_reconciliation
 from erario.plans.history.entities import entity_dimension_merge, entity_name_history
 from erario.plans.history.reissues import revenue_reissue_upsert
 from erario.plans.loading.files import (
@@ -68,6 +70,7 @@ from erario.plans.profiling.structure import (
     approx_column_cardinality,
     duplicate_share,
     registry_code_frequencies,
+    registry_numeric_summary,
     registry_schema_report,
     revenue_code_frequencies,
     revenue_overview,
@@ -86,6 +89,7 @@ from erario.plans.quality.registry import (
     registry_null_profile,
     registry_quality_scorecard,
     registry_rule_results,
+    registry_rule_violations,
     registry_total_mismatches,
 )
 from erario.plans.quality.revenue import (
@@ -103,9 +107,12 @@ from erario.plans.quality.revenue import (
 )
 from erario.plans.quality.survey import (
     survey_date_violations,
+    survey_duplicate_rows,
+    survey_invalid_values,
     survey_null_profile,
     survey_quality_scorecard,
     survey_rule_results,
+    survey_unit_quality,
     survey_value_violations,
 )
 from erario.plans.silver.audits import (
@@ -172,6 +179,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         survey_histograms,
         approx_group_quantiles,
         registry_schema_report,
+        registry_numeric_summary,
         row_completeness,
         duplicate_share,
         revenue_overview,
@@ -185,6 +193,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         quality_dimension_ranking,
         orphan_keys,
         registry_rule_results,
+        registry_rule_violations,
         registry_extra_rule_results,
         registry_null_profile,
         registry_quality_scorecard,
@@ -207,6 +216,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         survey_null_profile,
         survey_value_violations,
         survey_date_violations,
+        survey_invalid_values,
+        survey_unit_quality,
+        survey_duplicate_rows,
     ),
     "silver": (
         revenue_audit_log,
@@ -236,6 +248,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
     "gold": (
         gold_build,
         gold_join_coverage,
+        revenue_money_reconciliation,
     ),
     "mart": (
         mart_national_summary,
@@ -253,7 +266,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         mart_period_summary,
         mart_full_refresh,
     ),
-    "warehouse": (warehouse_end_to_end,),
+    "warehouse": (warehouse_end_to_end, warehouse_from_downloads),
     "history": (
         entity_dimension_merge,
         entity_name_history,

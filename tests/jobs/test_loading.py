@@ -1,17 +1,20 @@
 """Importing CSV exports and flattening the questionnaire. All files are made up for the tests."""
 
-from datetime import datetime
+import io
+import zipfile
 
 import pytest
 
 from erario.cli import main
-from erario.expected_sql import expected_sql
 from erario.plans.datasets import read_registry, read_revenue, read_survey
+from erario.plans.gold.downloads import warehouse_from_downloads
 from erario.plans.loading.flatten import PARTS, survey_flatten_sources
-from erario.sources.inputs import INPUT_SCHEMAS, check_schema
+from erario.plans.silver import survey
+from erario.sources.folders import Location
+from erario.sources.inputs import INPUT_SCHEMAS
 from erario.sources.tables import read_published
-from tests.odd_rows import ANSWER
-from tests.support import assert_same_table, rows_of, run_sql, write_input
+from tests.odd_rows import ODD_TABLES, RUNS
+from tests.support import rows_of, write_input
 
 
 def import_csv(folder, table, files, *options, encoding="utf-8"):
@@ -45,59 +48,108 @@ def test_the_registry_export_keeps_its_indicators(spark, tmp_path):
 
 def test_the_questionnaire_export_keeps_line_breaks_blanks_and_raw_dates(spark, tmp_path):
     text = 'PREGUNTA_ID,RESPUESTA_TEXTO,RESPUESTA_FECHA\n1,"dos\nlíneas",0\n2, ,NA\n'
-    options = ["--multiline", "--null-token", "NA"]
-    import_csv(tmp_path, "survey_answers", {"respuestas.csv": text}, *options)
+    import_csv(tmp_path, "survey_answers", {"respuestas.csv": text}, "--null-token", "NA")
     answers = read_survey(spark, str(tmp_path))
     assert rows_of(answers, "row_no", "respuesta_texto", "respuesta_fecha") == [
         (1, "dos\nlíneas", "0"),
-        (2, " ", None),
+        (3, " ", None),
     ]
 
 
-def write_questionnaire_downloads(folder, files):
-    """Each file is a list of dicts with equal keys. A later one is of a later download."""
-    catalogue, downloads = [], []
-    for number, rows in enumerate(files):
-        text = "\n".join(",".join(map(str, line)) for line in [rows[0], *map(dict.values, rows)])
-        ids = {"resource_id": number}
-        catalogue.append({**ids, "nombre_fuente": "survey", "tipo_recurso": "data"})
-        fetched = {"fecha_descarga": datetime(2026, 1, number + 1), "contenido": text.encode()}
-        downloads.append({**ids, "download_id": number, **fetched})
-    write_input(folder, "resource_catalog", catalogue)
-    write_input(folder, "source_downloads", downloads)
-
-
-def test_separate_tables_flatten_without_losing_or_multiplying_answers(spark, folder, tmp_path):
-    whole = {**ANSWER, "respuesta_texto": "sí"}
-    parts = {
-        name: {column: whole[column] for column in (*part.key, *part.fields)}
-        for name, part in PARTS.items()
-    }
-    moved = [field for part in PARTS.values() for field in part.fields]
-    answer = {column: value for column, value in whole.items() if column not in moved}
-    files = [
-        [answer, answer, {**answer, "pregunta_id": 1}, {**answer, "sec_ejec": ""}],
-        [{**parts["units"], "estado": "superseded"}],
-        *([row, row] for row in parts.values()),
-        [{"<html>": "error page"}],
+def test_what_an_import_cannot_read_is_quarantined(spark, tmp_path, capsys):
+    text = "ANO_DOC,RUBRO,MONTO_PIM,MONTO_RECAUDADO\n2022,A,1,250.75,900\n2022,B,12d,5\n"
+    import_csv(tmp_path, "revenue_lines", {"2022.csv": text})
+    assert rows_of(read_revenue(spark, str(tmp_path)), "rubro", "monto_pim") == [("B", None)]
+    assert rows_of(read_published(Location(spark, f"{tmp_path}/quarantine/revenue_lines"))) == [
+        ("2022.csv", 2, "*", "field_count", "2022,A,1,250.75,900"),
+        ("2022.csv", 3, "monto_pim", "bad_number", "12d"),
     ]
-    write_questionnaire_downloads(tmp_path, files)
-
-    flat = survey_flatten_sources(spark, str(tmp_path), folder.path)
-    check_schema(flat, INPUT_SCHEMAS["survey_answers"], "flattened answers")
-    assert rows_of(flat.where("row_no <= 2"), *whole) == [tuple(whole.values())] * 2
-    assert rows_of(flat, "row_no", "missing_parts") == [
-        (1, []),
-        (2, []),
-        (3, ["questions"]),
-        (4, ["forms", "statistics", "units"]),
+    assert "1 rows, 2 problems" in capsys.readouterr().out
+
+
+@pytest.fixture(scope="module")
+def flattened(spark, odd_input, tmp_path_factory):
+    root = Location(spark, str(tmp_path_factory.mktemp("flattened")))
+    return survey_flatten_sources(spark, str(odd_input), root.path), root
+
+
+def test_separate_tables_flatten_without_losing_or_multiplying_answers(flattened):
+    flat, root = flattened
+    assert flat.dtypes == list(INPUT_SCHEMAS["survey_answers"].items())
+    traced = flat.join(read_published(root / "loaded" / "survey_lineage"), "row_no")
+    mirrors = ("sec_ejec_1", "formulario_id_1", "estado_registro_1")
+    assert rows_of(traced, "line_no", "sec_ejec", *mirrors, "mes_estadistica", "missing_parts") == [
+        (2, 7, 7, 3, "A", 2, []),
+        (3, 7, 7, 3, "A", 2, []),
+        (4, 7, 7, 4, "A", 2, []),
+        (5, 8, 8, 3, "A", 3, []),
+        (7, 9, None, None, None, None, list(PARTS)),
     ]
-    refused = read_published(folder / "quarantine" / "survey_tables")
-    assert rows_of(refused, "reason", "raw_value") == [("no_header", "<html>")]
+    refused = read_published(root / "quarantine" / "survey_tables")
+    assert rows_of(refused, "reason", "raw_value") == [
+        ("field_count", "a short line"),
+        ("no_header", "<html>"),
+    ]
+
+
+def test_an_absent_column_is_filled_from_an_earlier_file_but_an_empty_cell_stays_null(flattened):
+    republished = flattened[0].where("sec_ejec = 8")
+    assert rows_of(republished, "clasificacion", "correo", "estado") == [("A", "b@x.example", None)]
+
+
+@pytest.mark.parametrize(
+    ("tier", "incomplete"),
+    [(survey.clean_simple, []), (survey.clean_repair, [(8, 11), (9, 13)]), (survey.clean_audited, [])],
+)
+def test_every_tier_keeps_the_sound_flat_answers_and_drops_the_copy(flattened, tier, incomplete):
+    kept = rows_of(tier(flattened[0]).rows, "sec_ejec", "pregunta_id")
+    assert kept == [(7, 11), (7, 12), *incomplete]
+
 
+def zipped(members: dict[str, str]) -> bytes:
+    with zipfile.ZipFile(buffer := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    return buffer.getvalue()
 
-def test_files_that_are_flat_already_keep_their_answers(spark, mixed_input):
-    columns = ["resource_id", "line_no", "sec_ejec", "pregunta_id", "respuesta_decimal"]
-    flat = survey_flatten_sources(spark, str(mixed_input)).select(*columns)
-    loaded = run_sql(mixed_input, expected_sql("survey_file_load")).select(columns)
-    assert_same_table(flat.toArrow(), loaded)
+
+def test_downloads_and_archives_become_gold_that_names_its_lines(spark, folder, tmp_path):
+    revenue = (
+        "ANO_DOC,NIVEL_GOBIERNO,SEC_EJEC,RUBRO,DEPARTAMENTO_EJECUTORA,PROVINCIA_EJECUTORA,"
+        "DISTRITO_EJECUTORA,MONTO_PIM\n"
+    )
+    registry = "Año;Ubigeo;ccdd;Distrito\n"
+    members = {
+        "notes.txt": f"{registry}2022;010103;1;not a table",
+        "z.CSV": f"{registry}2022;010101;1;second\n2022;010102;1;first member",
+        "a.csv": f"{registry}2022;010102;1;second member",
+    }
+    files = [
+        (2, "revenue", "csv", f"{revenue}2022,M,7,1,1,1,1,30\n2022,M,8,1,1,1,2,\n".encode()),
+        (1, "revenue", "csv", f"{revenue}2022,M,5,1,1,1,1,999\n".encode()),
+        (1, "revenue", "csv", f"{revenue}short\n2022,M,7,1,1,1,1,10\n2022,M,6,2,1,1,3,4".encode()),
+        (3, "registry", "csv", f"{registry}2022;10101;1;first".encode()),
+        (4, "registry", "zip", zipped(members)),
+        (5, "registry", "zip", zipped({"cut.csv": members["notes.txt"]})[:-30]),
+    ]
+    catalogue = {
+        resource: {"resource_id": resource, "nombre_fuente": source, "formato": kind}
+        for resource, source, kind, _ in files
+    }
+    downloads = [
+        {"download_id": at, "resource_id": file[0], "fecha_descarga": RUNS[0], "contenido": file[-1]}
+        for at, file in enumerate(files)
+    ]
+    write_input(tmp_path, "resource_catalog", list(catalogue.values()))
+    write_input(tmp_path, "source_downloads", downloads)
+    write_input(tmp_path, "survey_downloads", ODD_TABLES["survey_downloads"])
+
+    gold = warehouse_from_downloads(spark, str(tmp_path), folder.path)
+    assert gold.columns[:3] == ["resource_id", "line_no", "ano_doc"] and len(gold.columns) == 42
+    assert rows_of(gold, "resource_id", "line_no", "monto_pim", "distrito", "survey_respuestas") == [
+        (1, 3, 10, "FIRST", 2),
+        (1, 4, 4, None, None),
+        (2, 3, 20, "FIRST MEMBER", 1),
+    ]
+    refused = read_published(folder / "quarantine" / "registry_sources")
+    assert rows_of(refused, "resource_id", "reason") == [(5, "bad_archive")]
