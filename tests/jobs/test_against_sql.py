@@ -6,51 +6,84 @@ import pytest
 
 from erario.expected_sql import expected_sql, sql_files
 from erario.jobs import JOBS
-from tests.support import assert_same_table, plan_of, run_sql
+from erario.operators.quantiles import SORT_LIMIT_SETTING
+from erario.operators.staging import BROADCAST_LIMIT_SETTING
+from erario.session import with_defaults
+from erario.sources.delimited import PARSE_LIMIT_SETTING
+from tests.support import assert_same_table, run_sql, watching_plans
 
 JOBS_WITH_SQL = [name for name in JOBS if name in sql_files()]
 
-INPUTS = [
-    "mixed_input",
-    pytest.param("odd_input", marks=pytest.mark.exhaustive),
-    pytest.param("empty_input", marks=pytest.mark.exhaustive),
+# Jobs that between them use every operator whose plan depends on the size of its input.
+MAIN_JOBS = [
+    "revenue_files_consolidate",
+    "revenue_quality_scorecard",
+    "revenue_silver_audited",
+    "survey_silver_audited",
+    "registry_rule_violations",
+    "gold_build",
+    "mart_full_refresh",
+    "revenue_group_outliers",
+]
+
+# With these settings small tables take the paths that large ones take on a cluster.
+LOW_LIMITS = {
+    BROADCAST_LIMIT_SETTING: "0",
+    SORT_LIMIT_SETTING: "20",
+    PARSE_LIMIT_SETTING: "100",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+CASES = [
+    *(pytest.param(job, "mixed_input", "usual") for job in JOBS_WITH_SQL),
+    *(pytest.param(job, "mixed_input", "low") for job in MAIN_JOBS),
+    *(pytest.param(job, "empty_input", "usual") for job in JOBS_WITH_SQL),
+    *(pytest.param(job, "odd_input", "usual", marks=pytest.mark.exhaustive) for job in JOBS_WITH_SQL),
 ]
 
 # Operators that no plan may contain: all pairs of rows, and Python called row by row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(plan: str) -> None:
+    assert not [operator for operator in UNSCALABLE if operator in plan], plan
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected cases, started ahead in threads: on small inputs one job leaves cores idle."""
+    sessions = {"usual": spark, "low": with_defaults(spark.newSession())}
+    for name, value in LOW_LIMITS.items():
+        sessions["low"].conf.set(name, value)
 
-    def run(job: str, input_dir: str):
-        result = JOBS[job](spark, input_dir)
-        return result.toArrow(), plan_of(result), run_sql(input_dir, expected_sql(job))
+    def run(job: str, input_dir: str, limits: str):
+        return JOBS[job](sessions[limits], input_dir).toArrow(), run_sql(input_dir, expected_sql(job))
 
     selected = (item for item in request.session.items if "outcomes" in item.fixturenames)
-    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (job, tables): pool.submit(run, job, str(request.getfixturevalue(tables)))
-        for job, tables in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    cases = [tuple(item.callspec.params.values()) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    with watching_plans(assert_scalable):
+        yield {
+            (job, tables, limits): pool.submit(run, job, str(request.getfixturevalue(tables)), limits)
+            for job, tables, limits in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("job", "tables", "limits"), CASES)
+def test_job_matches_its_sql(outcomes, job, tables, limits):
+    assert_same_table(*outcomes[job, tables, limits].result())
 
 
-@pytest.mark.parametrize("job", JOBS_WITH_SQL)
-@pytest.mark.parametrize("tables", INPUTS)
-def test_job_matches_its_sql(outcomes, job, tables):
-    actual, plan, expected = outcomes[job, tables].result()
-    assert_same_table(actual, expected)
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+def test_the_plan_guard_sees_what_a_job_writes(spark, folder):
+    with watching_plans(assert_scalable), pytest.raises(AssertionError, match="NestedLoop"):
+        spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(folder.path)
 
 
 def test_every_statement_belongs_to_a_job():
     assert {name for name in sql_files() if not name.startswith("_")} <= set(JOBS)
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize("job", [name for name in JOBS if name not in JOBS_WITH_SQL])
 def test_other_jobs_accept_empty_tables(spark, empty_input, job):
     rows = JOBS[job](spark, str(empty_input)).collect()

@@ -1,18 +1,29 @@
 """The properties of physical plans on which the jobs rely at scale."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from erario.jobs import JOBS
 from erario.operators.groups import keep_first
 from erario.operators.joins import lookup_join
 from erario.operators.rules import evaluate_rules, sample_violations
-from erario.operators.staging import BROADCAST_LIMIT_SETTING, checkpoint, stage
+from erario.operators.staging import (
+    BROADCAST_LIMIT_SETTING,
+    Relay,
+    checkpoint,
+    salted_lookup,
+    stage,
+)
 from erario.plans.datasets import BUSINESS_KEY, ROW_NO, read_municipal_revenue
+from erario.plans.gold.build import located
+from erario.plans.mart.refresh import FACT, build_fact, check_star, refresh_mart
 from erario.plans.quality.revenue import accuracy_rules, field_rules
 from erario.plans.silver.revenue import repaired_lines, tidied_lines
-from tests.support import data_dir, plan_of
+from erario.sources.folders import Location
+from tests.support import data_dir, plan_of, rows_of, watching_plans
 
 
 @pytest.fixture
@@ -76,6 +87,60 @@ def test_a_lookup_too_large_to_broadcast_is_shuffled_and_its_hot_key_split(sessi
     assert "skew=true" in plan_of(shuffled)
 
 
+def plans_of_job(session, job: str) -> str:
+    plans = []
+    with watching_plans(plans.append):
+        JOBS[job](session, data_dir("sf0.001")).toArrow()
+    return "\n".join(plans)
+
+
+def test_repair_deduplicates_once_and_reads_the_raw_lines_six_times(session):
+    plans = plans_of_job(session, "revenue_silver_repair")
+    assert plans.count("row_number(), 1, Final") == 1
+    assert plans.count("revenue_lines.parquet") <= 6
+
+
+def test_the_revenue_scorecard_takes_five_passes(session):
+    assert plans_of_job(session, "revenue_quality_scorecard").count("revenue_lines.parquet") <= 5
+
+
+def test_downloaded_files_are_decoded_once(session):
+    assert plans_of_job(session, "revenue_files_consolidate").count("ISO-8859-1") == 1
+
+
+def test_facts_are_built_without_a_shuffle_and_checked_in_two_scans(session, folder):
+    gold = stage(located(session, data_dir("sf0.001"), repaired_lines))
+    star = refresh_mart(gold, Location(session, folder.path))
+    assert not re.search(r"(?<!Broadcast)Exchange", plan_of(build_fact(gold, star)))
+    assert plan_of(check_star(star)).count(f"/{FACT}]") == 2
+
+
+def test_only_the_rows_that_need_a_lookup_are_shuffled_for_it(session):
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    labels = session.range(4).selectExpr("id", "'found' AS label")
+    joined = lookup_join(session.range(4), labels, ["id"], needed=F.expr("nullif(id, 0) = 2"))
+    assert rows_of(joined) == [(0, None), (1, None), (2, "found"), (3, None)]
+
+
+def test_a_hot_key_is_dealt_over_all_tasks_of_a_salted_lookup(session):
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(4000).withColumn("k", F.expr("if(id % 9 = 0, id, 0)"))
+    joined = salted_lookup(rows, session.range(10).selectExpr("id AS k", "-id AS v"), ["k"], ["id"])
+    assert rows_of(joined.groupBy("v").count()) == [(None, 443), (-9, 1), (0, 3556)]
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
+def test_a_relay_keeps_only_its_last_step(spark):
+    relay = Relay()
+    first = relay.save(spark.range(3))
+    files = [Path(name.removeprefix("file://")) for name in first.inputFiles()]
+    second = relay.save(first.selectExpr("id + 1"))
+    assert rows_of(second) == [(1,), (2,), (3,)] and not any(file.exists() for file in files)
+
+
 def test_intermediate_data_lies_in_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = set(shared.glob("*/rdd-*"))

@@ -94,3 +94,21 @@ def test_headers_are_cleaned_and_columns_cast_where_present(spark):
     assert rows_of(frames.project_present(typed, ["n", "absent", "anio"])) == [(None, 2022)]
     with pytest.raises(ValueError, match="mes"):
         frames.normalize_headers(table, {"mes": "month"})
+
+
+def test_the_commonest_values_are_ranked_beside_the_rows_of_all(spark):
+    table = frame(spark, "v string", zip(["b", "b", "a", "B", None, "é"]))
+    ranked = [("v", "B", 2, 1, 5), ("v", "a", 3, 1, 5), ("v", "b", 1, 2, 5), ("v", "é", 4, 1, 5)]
+    assert rows_of(profile.ranked_values(table, "v")) == ranked
+    assert rows_of(profile.ranked_values(table, "v", top=2)) == ranked[::2]
+
+
+def test_wide_columns_are_described_even_without_values(spark):
+    rows = [(1, 0.1, None), (2, 0.1, None), (3, 0.1, None), (10, None, None)]
+    described = profile.describe_wide(frame(spark, "A int, b double, c double", rows), [*"Abc"])
+    assert rows_of(described, "column_name", "value_count", "q1", "median", "q3") == [
+        ("a", 4, 1.75, 2.5, 4.75),
+        ("b", 3, 0.1, 0.1, 0.1),
+        ("c", 0, None, None, None),
+    ]
+    assert rows_of(described.where("column_name > 'a'"), "stddev") == [(None,), (0,)]
