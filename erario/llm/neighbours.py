@@ -64,7 +64,8 @@ class LeafLayout:
         spans = (offsets[chosen + 1] - 1) // self.shard_rows - first + 1
         shards = ranges(first, spans)
         heads = np.flatnonzero(run_heads(shards))
-        return zip(shards[heads].tolist(), np.split(np.repeat(chosen, spans), heads)[1:], strict=True)
+        by_shard = np.split(np.repeat(chosen, spans), heads)[1:]
+        return zip(shards[heads].tolist(), by_shard, strict=True)
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,7 @@ class Level(NamedTuple):
         return Level(names, self.bounds[np.append(heads, -1)], low, high)
 
     def name_pairs(self, bit: int) -> "Level":
-        """Replace each pair of a left and a right symbol. At a window's ends, one may lie outside."""
+        """Replace each left symbol and the right one after it. A pair may cross a window's end."""
         is_left = self.names >> np.uint64(bit) & np.uint64(1) > 0
         is_head = np.append(True, ~is_left[:-1] | is_left[1:])
         heads, heads_before = np.flatnonzero(is_head), offsets_of(is_head)

@@ -68,7 +68,7 @@ def encode_documents(docs: DataFrame, model: bytes, n_best: int = 4) -> DataFram
 
 
 def explode_segmentations(encoded: DataFrame) -> DataFrame:
-    """From `encode_documents`: a row per segmentation, with its `rank` from 1, `ids` and `score`."""
+    """From `encode_documents`: a row per segmentation, with `rank` from 1, `ids` and `score`."""
 
     def edited(ids: Column, edit: Column) -> Column:
         rest = F.slice(ids, edit["at"] + edit["replaced"] + 1, F.size(ids))
@@ -150,7 +150,7 @@ class PieceCoder:
         return [ids, scores / SCORE_UNIT, others, round_trips]
 
     def _lattice(self, texts: Sequence[str]) -> tuple[Lattice, np.ndarray, np.ndarray]:
-        """The distinct words' lattice, all words as indexes into it, and the texts' bounds there."""
+        """The distinct words' lattice, all words as indexes into it, and each text's range."""
         joined = "".join(texts).encode("utf-32-le")
         is_space = np.frombuffer(joined, "<i4") == ord(" ")
         is_cut = np.zeros(len(is_space) + 1, bool)

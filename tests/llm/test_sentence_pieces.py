@@ -38,7 +38,7 @@ def all_scores(text: str, vocabulary: Vocabulary, count: int) -> list[int]:
 @pytest.mark.parametrize("n_best", [1, 2, 4, 25])
 def test_scores_are_the_best_of_all_segmentations(model, n_best):
     texts = [text for text in ODD_TEXTS if text] + [prose(seed, 30) for seed in range(20)]
-    texts += ["the the the the the", "a" * 300, "if x:\n        return    y", "internationalisation"]
+    texts += ["the the the the", "a" * 300, "if x:\n        return    y", "internationalisation"]
     vocabulary = Vocabulary(sentencepiece.SentencePieceProcessor(model_proto=model))
     _, scores, others, _ = PieceCoder(model).encode(texts, n_best)
     for text, score, alternatives in zip(texts, scores, others, strict=True):

@@ -35,7 +35,7 @@ def groups_of(links: list[tuple[int, int]]) -> set[frozenset[int]]:
 def test_the_sliced_counters_give_exact_distances(radius):
     values = np.array(drifting(radius, 200)[:128], np.uint64)
     probes, blocks = np.repeat(values, 2), np.tile([0, 1], len(values))
-    found, lanes = lanes_within(bit_planes(values), probes, blocks, np.zeros(256, np.uint64), radius)
+    found, lanes = lanes_within(bit_planes(values), probes, blocks, np.zeros_like(probes), radius)
     expected = np.argwhere(np.bitwise_count(values[:, None] ^ values) <= radius)
     assert np.array_equal(np.column_stack([found // 2, 64 * blocks[found] + lanes]), expected)
 

@@ -51,7 +51,8 @@ def test_removed_words_are_those_of_looking_up_every_window(spark, min_words, vo
 
 
 def test_layout_repeated_rows_and_null_ids(spark):
-    rows = [(1, "a b a b"), (1, "a b a b"), (2, " x\n\na\tb  y\n"), (None, "b a z"), (None, "z z z")]
+    rows = [(1, "a b a b"), (1, "a b a b"), (2, " x\n\na\tb  y\n")]
+    rows += [(None, "b a z"), (None, "z z z")]
     result = remove_repeated_passages(documents(spark, rows), min_words=2)
     assert rows_of(result, "doc_id", "text", "n_chars") == [
         (None, "z", 1),

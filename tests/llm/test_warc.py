@@ -18,8 +18,8 @@ TRICKY = "é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\x00" * 5
 
 
 def records_in(folder) -> list:
-    files = Path(folder.path).glob("*.warc.gz")
-    return [r for file in files for r in parse_records(io.BytesIO(gzip.decompress(file.read_bytes())))]
+    members = b"".join(file.read_bytes() for file in Path(folder.path).glob("*.warc.gz"))
+    return list(parse_records(io.BytesIO(gzip.decompress(members))))
 
 
 def test_pages_survive_a_round_trip_through_several_files(spark, folder):
@@ -45,17 +45,19 @@ def test_pages_survive_a_round_trip_through_several_files(spark, folder):
 @pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
 def test_copies_become_revisits_of_the_first_page(spark, folder, broadcast_limit):
     expected = [
-        *[(number, TRICKY, "revisit", 10) for number in range(11, 40)],
-        *[(10, TRICKY, "response", None), (10, TRICKY, "revisit", 10), (None, TRICKY, "revisit", 10)],
+        *[(number, TRICKY, "revisit", 10) for number in (None, *range(10, 40))],
+        (10, TRICKY, "response", None),
         *[(-1, "é" * 50, "response", None), (2, "é" * 50, "revisit", -1)],
         *[(3, "x" * 99, "response", None), (4, "x" * 99, "response", None)],
         *[(5, "", "response", None), (6, "", "response", None), (7, "y" * 500, "response", None)],
     ]
-    pages = frame(spark, PAGES, [(page, f"http://{page}.example", html) for page, html, *_ in expected])
+    rows = [(page, f"http://{page}.example", html) for page, html, *_ in expected]
+    pages = frame(spark, PAGES, rows)
     with session_setting(spark, BROADCAST_LIMIT_SETTING, broadcast_limit):
         deduplicate_archives(write_archives(pages, folder / "raw"), folder / "once")
         resolved = resolve_revisits(read_archives(folder / "once"))
-    found = rows_of(resolved, "page_id", "record_type", "refers_to", "payload_bytes", "payload_sha256")
+    shown = ("page_id", "record_type", "refers_to", "payload_bytes", "payload_sha256")
+    found = rows_of(resolved, *shown)
     assert len(found) == len(expected) and set(found) == {
         (page, kind, original, len(html.encode()), hashlib.sha256(html.encode()).hexdigest())
         for page, html, kind, original in expected

@@ -10,7 +10,8 @@ def _field(number: int, content: bytes) -> bytes:
 
 
 def _piece(text: str, score: float, kind: int) -> bytes:
-    return _field(1, _field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+    score_and_kind = struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind)
+    return _field(1, _field(1, text.encode()) + score_and_kind)
 
 
 def unigram_model(scores: dict[str, float]) -> bytes:
