@@ -68,11 +68,12 @@ def repeated_rows(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """Every row whose key occurs more than once, the first included."""
     parts = (as_column(key).alias(f"key_{number}") for number, key in enumerate(keys))
     keyed = df.withColumn("_key", F.struct(*parts))
-    return keyed.join(lookup_table(repeated_keys(keyed, ["_key"])), "_key", "left_semi").drop("_key")
+    repeats = lookup_table(repeated_keys(keyed, ["_key"]))
+    return keyed.join(repeats, "_key", "left_semi").drop("_key")
 
 
 def repeat_totals(df: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:
-    """One row from one scan: the rows that `share_key`, and the `copies` that share `others` too."""
+    """From one scan: the rows that `share_key`, and the `copies` that share `others` too."""
     size = F.col("row_count")
     per_key = (
         group_sizes(df, [*keys, *fingerprint(df, others)])

@@ -59,9 +59,9 @@ def _number_places(placed: DataFrame, block: Sequence[str], name: str, start: in
     sizes, first, last = (blocks[column].to_numpy() for column in ("rows", "first", "last"))
     if np.any(last - first + 1 != sizes):
         raise ValueError("the rows of a block are not one unbroken run")
-    shifts = pa.array(start + sizes.cumsum() - sizes - first)
-    shifted = placed.sparkSession.createDataFrame(blocks.select(block).append_column("_shift", shifts))
-    if fits_broadcast(placed.sparkSession, blocks.nbytes):
+    spark, shifts = placed.sparkSession, pa.array(start + sizes.cumsum() - sizes - first)
+    shifted = spark.createDataFrame(blocks.select(block).append_column("_shift", shifts))
+    if fits_broadcast(spark, blocks.nbytes):
         shifted = F.broadcast(shifted)
     kept = map(quoted, placed.drop("_place").columns)
     return placed.join(shifted, list(block)).selectExpr(*kept, f"_place + _shift AS {quoted(name)}")

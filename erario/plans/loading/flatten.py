@@ -115,11 +115,11 @@ def survey_flatten_sources(
     files, largest_bytes = newest_downloads(of_tables, keep=["tabla"])
     headed = check_headers(read_headers(files, "contenido", LAYOUT))
     lines, problems = parse_lines(headed, LAYOUT, largest_bytes, save=True)
-    flat = flatten_answers(lines)
+    flat, refused = flatten_answers(lines), problems.withColumnRenamed("tabla", SOURCE_FILE)
     answers, *_ = concurrently(
         spark,
         lambda: publish(flat.select(ROW_NO, *SURVEY_FIELDS), folder / "loaded" / "survey_answers"),
         lambda: publish(flat.drop(*SURVEY_FIELDS), folder / "loaded" / "survey_lineage"),
-        lambda: quarantine(problems.withColumnRenamed("tabla", SOURCE_FILE), folder, "survey_tables"),
+        lambda: quarantine(refused, folder, "survey_tables"),
     )
     return answers

@@ -16,7 +16,15 @@ MAX_UNPACKED_BYTES = 1 << 30
 _MEMBER_FIELDS = {"member": pa.int32(), "content": pa.binary(), "fault": pa.string()}
 
 # What `zipfile` raises for archives that are damaged, encrypted or packed in an unknown way.
-_FAULTS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+_FAULTS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def unpack_members(archives: DataFrame, content: str, suffix: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from erario.functions.columns import any_of
@@ -68,8 +69,8 @@ def list_files(root: Location, path: str, skipped: Collection[str] = ()) -> Data
 
     folders, levels = values_table(root.spark, "path", [""]), []
     while not levels or not folders.isEmpty():
-        shared_out = folders.repartition(tasks)
-        levels.append(checkpoint(shared_out.mapInArrow(list_folders, "path string, is_file boolean")))
+        entries = folders.repartition(tasks).mapInArrow(list_folders, from_arrow_schema(fields))
+        levels.append(checkpoint(entries))
         folders = levels[-1].where(~F.col("is_file") & ~F.col("path").isin(*skipped)).select("path")
     files = union_all(levels).where(F.col("is_file") & ~F.col("path").rlike(_DRAFT_FILE))
     return files.select(F.col("path").alias(path))

@@ -1,6 +1,7 @@
 """Every job that has a plain SQL statement returns what that statement gives in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -38,7 +39,10 @@ CASES = [
     *(pytest.param(job, "mixed_input", "usual") for job in JOBS_WITH_SQL),
     *(pytest.param(job, "mixed_input", "low") for job in MAIN_JOBS),
     *(pytest.param(job, "empty_input", "usual") for job in JOBS_WITH_SQL),
-    *(pytest.param(job, "odd_input", "usual", marks=pytest.mark.exhaustive) for job in JOBS_WITH_SQL),
+    *(
+        pytest.param(job, "odd_input", "usual", marks=pytest.mark.exhaustive)
+        for job in JOBS_WITH_SQL
+    ),
 ]
 
 # Operators that no plan may contain: all pairs of rows, and Python called row by row.
@@ -56,15 +60,16 @@ def outcomes(request, spark):
     for name, value in LOW_LIMITS.items():
         sessions["low"].conf.set(name, value)
 
-    def run(job: str, input_dir: str, limits: str):
-        return JOBS[job](sessions[limits], input_dir).toArrow(), run_sql(input_dir, expected_sql(job))
+    def run(job: str, input_dir: Path, limits: str):
+        result = JOBS[job](sessions[limits], str(input_dir))
+        return result.toArrow(), run_sql(input_dir, expected_sql(job))
 
     selected = (item for item in request.session.items if "outcomes" in item.fixturenames)
     cases = [tuple(item.callspec.params.values()) for item in selected]
     pool = ThreadPoolExecutor(max_workers=6)
     with watching_plans(assert_scalable):
         yield {
-            (job, tables, limits): pool.submit(run, job, str(request.getfixturevalue(tables)), limits)
+            (job, tables, limits): pool.submit(run, job, request.getfixturevalue(tables), limits)
             for job, tables, limits in cases
         }
         pool.shutdown(cancel_futures=True)

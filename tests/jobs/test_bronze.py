@@ -98,7 +98,7 @@ def test_each_run_is_logged_as_its_sources_and_their_resources(spark, odd_input,
         sources = [record["fuente"] for record in json_lines(logs / run)]
         assert len(sources) == len(ODD_TABLES["resource_catalog"])
         listed = Counter(source["nombre_fuente"] for source in sources)
-        assert all(source["total_recursos"] == listed[source["nombre_fuente"]] for source in sources)
+        assert listed == {source["nombre_fuente"]: source["total_recursos"] for source in sources}
         resources = [source["recurso"] for source in sources]
         states = {(entry["estado"], entry["checksum_sha256"] is None) for entry in resources}
         assert states == {("ok", False), ("error", True)}

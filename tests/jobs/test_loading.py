@@ -99,7 +99,11 @@ def test_an_absent_column_is_filled_from_an_earlier_file_but_an_empty_cell_stays
 
 @pytest.mark.parametrize(
     ("tier", "incomplete"),
-    [(survey.clean_simple, []), (survey.clean_repair, [(8, 11), (9, 13)]), (survey.clean_audited, [])],
+    [
+        (survey.clean_simple, []),
+        (survey.clean_repair, [(8, 11), (9, 13)]),
+        (survey.clean_audited, []),
+    ],
 )
 def test_every_tier_keeps_the_sound_flat_answers_and_drops_the_copy(flattened, tier, incomplete):
     kept = rows_of(tier(flattened[0]).rows, "sec_ejec", "pregunta_id")
@@ -137,8 +141,8 @@ def test_downloads_and_archives_become_gold_that_names_its_lines(spark, folder,
         for resource, source, kind, _ in files
     }
     downloads = [
-        {"download_id": at, "resource_id": file[0], "fecha_descarga": RUNS[0], "contenido": file[-1]}
-        for at, file in enumerate(files)
+        {"download_id": at, "resource_id": resource, "fecha_descarga": RUNS[0], "contenido": data}
+        for at, (resource, _, _, data) in enumerate(files)
     ]
     write_input(tmp_path, "resource_catalog", list(catalogue.values()))
     write_input(tmp_path, "source_downloads", downloads)
@@ -146,7 +150,8 @@ def test_downloads_and_archives_become_gold_that_names_its_lines(spark, folder,
 
     gold = warehouse_from_downloads(spark, str(tmp_path), folder.path)
     assert gold.columns[:3] == ["resource_id", "line_no", "ano_doc"] and len(gold.columns) == 42
-    assert rows_of(gold, "resource_id", "line_no", "monto_pim", "distrito", "survey_respuestas") == [
+    shown = ("resource_id", "line_no", "monto_pim", "distrito", "survey_respuestas")
+    assert rows_of(gold, *shown) == [
         (1, 3, 10, "FIRST", 2),
         (1, 4, 4, None, None),
         (2, 3, 20, "FIRST MEMBER", 1),

@@ -64,7 +64,9 @@ def test_catalogues_and_keys_of_every_dataset_can_be_changed(spark, example):
     assert kept == [[(1,), (4,), (5,), (12,)], [(6,)], [(6,)]]
 
 
-@pytest.mark.parametrize("change", ["years=1,2", "revenue_years=2030,2012", "departments=1", "survey_key"])
+@pytest.mark.parametrize(
+    "change", ["years=1,2", "revenue_years=2030,2012", "departments=1", "survey_key"]
+)
 def test_a_mistaken_setting_is_refused(change):
     with pytest.raises(ValueError):
         STANDARD.updated([change])
@@ -72,9 +74,11 @@ def test_a_mistaken_setting_is_refused(change):
 
 def test_huge_answers_are_ranked_like_any_other(spark, tmp_path):
     answers = [{**row, "respuesta_decimal": 1e25} for row in TABLES["survey_answers"]]
-    answers += [{**answers[0], "row_no": n, "pregunta_id": n, "respuesta_decimal": 1e308} for n in (20, 21)]
+    largest = {**answers[0], "respuesta_decimal": 1e308}
+    answers += [{**largest, "row_no": number, "pregunta_id": number} for number in (20, 21)]
     for table, rows in {**TABLES, "survey_answers": answers}.items():
         write_input(tmp_path, table, rows)
     ranked = JOBS["budget_anomaly_ranking"](spark, str(tmp_path))
-    assert rows_of(ranked.where("sec_ejec = 2"), "ano_doc", "declared") == [(2022, 2e25), (2023, None)]
+    declared = rows_of(ranked.where("sec_ejec = 2"), "ano_doc", "declared")
+    assert declared == [(2022, 2e25), (2023, None)]
     assert ranked.where("anomaly_score BETWEEN 0 AND 100").count() == 3

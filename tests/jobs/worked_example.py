@@ -103,7 +103,10 @@ EXPECTED = {
         "row_no ubigeo",
         [*((n, "017701") for n in (1, 3, 10, 12)), *((n, "017702") for n in (6, 7, 8)), (9, None)],
     ),
-    "revenue_row_funnel": ("step rows_in rows_left", [(1, 12, 11), (2, 11, 10), (3, 10, 9), (4, 9, 8)]),
+    "revenue_row_funnel": (
+        "step rows_in rows_left",
+        [(1, 12, 11), (2, 11, 10), (3, 10, 9), (4, 9, 8)],
+    ),
     # Line 5 takes the median of 0, 50, 80, 100, 150 and 150: the filled 0 and the copy count.
     "revenue_silver_repair": (
         "row_no monto_pim monto_recaudado tasa_ejecucion outlier_monto_pim ubigeo",
@@ -210,7 +213,12 @@ EXPECTED = {
     ),
     "mart_dim_location": (
         "id_ubicacion ubigeo distrito",
-        [(-1, "000000", _NONE), (1, "007701", _NONE), (2, "017701", "ÑANDÚ"), (3, "017702", "VALLE")],
+        [
+            (-1, "000000", _NONE),
+            (1, "007701", _NONE),
+            (2, "017701", "ÑANDÚ"),
+            (3, "017702", "VALLE"),
+        ],
     ),
     "mart_dim_entity": (
         "id_entidad sec_ejec ejecutora tipomuni",
@@ -283,7 +291,12 @@ EXPECTED = {
     ),
     "mart_funding_shares": (
         "ano_doc fuente_financiamiento total_recaudado share_of_year",
-        [(2022, "1", 40, 8.7), (2022, "5", 340, 73.91), (2022, "9", 80, 17.39), (2023, "1", 260, 100)],
+        [
+            (2022, "1", 40, 8.7),
+            (2022, "5", 340, 73.91),
+            (2022, "9", 80, 17.39),
+            (2023, "1", 260, 100),
+        ],
     ),
     "mart_monthly_trends": (
         "ano_doc mes_doc total_recaudado year_to_date change_percent",

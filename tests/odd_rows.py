@@ -298,7 +298,10 @@ _SURVEY_FILES = [
     ("entidad_estado", [None, f"{_UNIT_HEADER}\n8,2022,1,A,x,y,P,0,\n,2022,1,A,x,y,P,0,I\n"]),
     (
         "entidad_estado",
-        [f"{_UNIT_HEADER},CORREO\n7,2022,1,B,x,y,P,0,A,a@x.example\n8,2022,1,B,x,y,P,0,A,b@x.example"],
+        [
+            f"{_UNIT_HEADER},CORREO\n"
+            "7,2022,1,B,x,y,P,0,A,a@x.example\n8,2022,1,B,x,y,P,0,A,b@x.example"
+        ],
     ),
     (
         "estadistica",

@@ -74,7 +74,10 @@ def watching_plans(inspect: Callable[[str], object]) -> Iterator[None]:
 
         return act
 
-    actions = {DataFrameWriter: ("parquet", "json"), SessionFrame: ("checkpoint", "toArrow", "collect")}
+    actions = {
+        DataFrameWriter: ("parquet", "json"),
+        SessionFrame: ("checkpoint", "toArrow", "collect"),
+    }
     with contextlib.ExitStack() as patches:
         for owner, names in actions.items():
             for name in names:
