@@ -45,6 +45,7 @@ _NUMBER_WORDS = [" number", " no", " #", ":"]
 # Data that are known by what stands next to them.
 CONTEXT_KINDS = (
     PiiKind("adjacent_card", _spelt(digits, digits), parsers.adjacent_card),
+    PiiKind("adjacent_phone", _spelt("+", digits), parsers.adjacent_phone),
     PiiKind("url_login", ["://"], parsers.url_login),
     PiiKind(
         "local_phone",

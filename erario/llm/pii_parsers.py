@@ -18,6 +18,8 @@ _LOGIN = _ALPHANUMERIC | set("-._~%!$&*+;=:")
 _AFTER_CUE = frozenset(" :#=.")
 _GROUP_MARKS = frozenset(" -")
 
+_PHONE_DIGITS = range(8, 16)
+_PHONE_CHARACTERS = 32
 _IBAN_LENGTHS = range(15, 35)
 
 
@@ -113,7 +115,20 @@ def phone(text: str, start: int, end: int, floor: int) -> Match | None:
     last = _phone_end(text, end)
     if last < end + 2:
         return None
-    return Match(start, last, 8 <= len(_digits(text[start:last])) <= 15)
+    return Match(start, last, len(_digits(text[start:last])) in _PHONE_DIGITS)
+
+
+def adjacent_phone(text: str, start: int, end: int, floor: int) -> Match | None:
+    """From a plus and a digit: a number that `phone` misses because another one follows it.
+
+    It ends at the last space up to which the number is valid.
+    """
+    run = text[start : _phone_end(text, end)]
+    if len(_digits(run)) <= _PHONE_DIGITS[-1]:
+        return None
+    heads = (run[:at] for at in range(_PHONE_CHARACTERS, 0, -1) if run[at : at + 1] == " ")
+    number = next((head for head in heads if len(_digits(head)) in _PHONE_DIGITS), None)
+    return Match(start, start + _phone_end(number, 1), True) if number else None
 
 
 def local_phone(text: str, start: int, end: int, floor: int) -> Match | None:

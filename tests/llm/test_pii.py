@@ -34,6 +34,7 @@ def test_the_parsers_agree_with_leftmost_regex_matching():
         ("+1 (202) 555-0100.", "[PHONE]."),
         ("4111111111111111@example.org", "[EMAIL]"),
         ("10.0.0.1 4111111111111111", "[IP] [ADJACENT_CARD]"),
+        ("+1 (202) 555-0100. 4111111111111112", "[ADJACENT_PHONE]. 4111111111111112"),
         ("ftp://ann:pw@host/x", "ftp://[URL_LOGIN]@host/x"),
         ("Tel: (202) 555-0100.", "Tel: [LOCAL_PHONE]."),
         ("IBAN: GB82 WEST 1234 5698 7654 32 now", "IBAN: [IBAN] now"),
