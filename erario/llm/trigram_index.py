@@ -29,8 +29,9 @@ _PIECE_BYTES = 2048
 # A part of a pattern that can match more strings than this is not spelt out.
 _MAX_STRINGS = 8
 
-# Syntax that Spark's regex engine reads differently from Python's: nested classes and `\v`.
-_DIFFERENT_SYNTAX = re.compile(r"\[\^?\]?(\\.|[^\]\\])*(\[|&&)|\\v|\(\?[a-z]*x")
+# Syntax that Spark's regex engine reads differently from Python's: nested classes, `\v`, octal
+# escapes, and the flags for comments and for Unicode case.
+_DIFFERENT_SYNTAX = re.compile(r"\[\^?\]?(\\.|[^\]\\])*(\[|&&)|\\[v0]|\(\?[a-z]*[xu]")
 
 
 @dataclass(frozen=True)

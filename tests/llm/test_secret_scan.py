@@ -91,7 +91,8 @@ def test_postings_are_intersected_within_each_block(spark):
 
 
 @pytest.mark.parametrize(
-    "pattern", ["[0-9a-f]{32,}", "ab.cd", "abc|de", "(abc)?", "[^a]bc", r"\p{L}abc", "[a[b]]cde"]
+    "pattern",
+    ["[0-9a-f]{32,}", "ab.cd", "abc|de", "(abc)?", "[^a]bc", r"\p{L}abc", "[a[b]]cde", "(?iu:key)"],
 )
 def test_patterns_without_a_certain_trigram_scan_everything(pattern):
     assert trigram_query(pattern) == EVERY_TEXT
