@@ -88,14 +88,15 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`; other columns are ignored. The score is the inner
     product, summed in order in double precision. Ties go to the smaller id, a query never finds its
     own id, and it gets all candidates if there are fewer than `k`. On average the share `recall` of
-    the true neighbours is found. See `usable_vectors` for rows that take no part. If either table
-    has none that does, the result is empty.
+    the true neighbours is found; `sample_recall` is what calibration measured. See `usable_vectors`
+    for rows that take no part. If either table has none that does, the result is empty.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
     index, probes = build_index(usable_vectors(vectors), settings), stage(usable_vectors(queries))
-    visits = calibrate(index, probes, k, recall, settings)
-    return search(index, probes, k, visits).drop("leaf")
+    visits, measured = calibrate(index, probes, k, recall, settings)
+    found = search(index, probes, k, visits).drop("leaf")
+    return found.withColumn("sample_recall", F.lit(measured))
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
@@ -142,8 +143,11 @@ def build_index(vectors: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
 def calibrate(
     index: TreeIndex, queries: DataFrame, k: int, recall: float, settings: TreeSettings
-) -> int:
-    """Widen the leaf visits until a sample of the queries finds `recall` of its true neighbours."""
+) -> tuple[int, float]:
+    """Widen the leaf visits until a sample of the queries finds `recall` of its true neighbours.
+
+    Returns the number of visits, and the recall that they reach against brute force.
+    """
     tree = index.layout.tree
     sample = stage(_sample(queries, queries.count(), settings.calibration_queries, settings.seed))
     exact = search(index, sample, k, tree.leaves).groupBy(F.col("query_id").alias("id"))
@@ -157,7 +161,7 @@ def calibrate(
             found += sum(map(leaves.count, islice(walk, more)))
         visits += more
     _LOG.info("%d of %d leaves find %d of %d true neighbours", visits, tree.leaves, found, total)
-    return visits
+    return visits, found / total if total else 1.0
 
 
 def search(index: TreeIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:

@@ -78,9 +78,11 @@ def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
     return schedule_sources(_documents(spark, input_dir, "source")).drop("text")
 
 
-def sentencepiece_nbest(spark: SparkSession, input_dir: str) -> DataFrame:
+def sentencepiece_nbest(
+    spark: SparkSession, input_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Encode each document in its four best ways, and check that its ids decode to its text."""
-    encoded = encode_documents(_documents(spark, input_dir), read_model(), n_best=4)
+    encoded = encode_documents(_documents(spark, input_dir), read_model(model_path), n_best=4)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
 
 

@@ -18,6 +18,7 @@ from erario.llm.neighbours import (
 from tests.support import frame, rows_of
 
 VECTORS = "vec_id long, embedding array<double>"
+RESULT = ("query_id", "rank", "vec_id", "score")
 
 
 def exact_neighbours(vectors: dict, queries: list[int], k: int) -> list[tuple]:
@@ -47,14 +48,14 @@ def test_recall_holds_for_queries_outside_the_calibration_sample(spark, noise, m
 
     settings = TreeSettings(leaf_size=32, fit_sample=3000, calibration_queries=100)
     index = build_index(vectors, settings)
-    visits = calibrate(index, queries, 20, 0.95, settings)
+    visits, measured = calibrate(index, queries, 20, 0.95, settings)
     found = set(rows_of(search(index, queries, 20, visits), "query_id", "vec_id"))
 
     scores = points[::10] @ points.T
     scores[np.arange(600), np.arange(0, 6000, 10)] = -np.inf
     true = {(10 * row, o) for row, best in enumerate(np.argsort(-scores)[:, :20]) for o in best}
     assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
-    assert visits < most_visited * index.layout.tree.leaves
+    assert measured >= 0.95 and visits < most_visited * index.layout.tree.leaves
     assert index.members.count() == 6000
 
 
@@ -66,7 +67,7 @@ def test_a_hot_vector_is_spread_over_shards_and_ties_go_to_the_smaller_id(spark)
     shards = build_index(usable_vectors(table)).members.groupBy("shard").count()
     assert max(size for _, size in shards.collect()) < 1200
     found = nearest_neighbours(table, table.where("vec_id % 500 = 1"), k=5, recall=1)
-    assert rows_of(found) == exact_neighbours(vectors, list(range(1, 5000, 500)), 5)
+    assert rows_of(found, *RESULT) == exact_neighbours(vectors, list(range(1, 5000, 500)), 5)
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
@@ -74,11 +75,12 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*usable.items(), (1, [1.0, 0.0]), (None, [1.0, 1.0]), *enumerate(odd, start=10)]
     table = frame(spark, VECTORS, rows).selectExpr("*", "'x' AS score", "0 AS id", "1 AS vector")
-    assert rows_of(nearest_neighbours(table, table)) == exact_neighbours(usable, sorted(usable), 20)
+    found = nearest_neighbours(table, table)
+    assert rows_of(found, *RESULT) == exact_neighbours(usable, sorted(usable), 20)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_the_result_is_empty(spark, rows):
     table = frame(spark, VECTORS, rows)
     found = nearest_neighbours(table, table)
-    assert (found.columns, found.count()) == (["query_id", "rank", "vec_id", "score"], 0)
+    assert (found.columns, found.count()) == ([*RESULT, "sample_recall"], 0)
