@@ -51,8 +51,8 @@ class Anchoring:
 def shared_regions(rows: DataFrame, anchoring: Anchoring, relay: Relay) -> DataFrame:
     """From keyed documents: the regions that hold all windows with a shared anchor, saved.
 
-    A region has its document's key, its `start` and `size` in symbols, and its `content`. Regions
-    of one row do not overlap. Those that are alike tend to have the same `cluster`.
+    A region has its document's key, its `start` and `size` in symbols, and its `content`. Long
+    ones come in pieces, and no window lies in two. Alike regions tend to have the same `cluster`.
     """
     stretch_fields = arrow_schema(_STRETCHES)
 
@@ -133,18 +133,9 @@ def _stretches(
     if max(map(len, sequences)) < window:
         return None
     offsets, symbols = offsets_of(map(len, sequences)), np.concatenate(sequences)
-    parts = []
-    for at in range(0, len(symbols) - window + 1, _WINDOWS_AT_ONCE):
-        firsts, anchors = anchoring.anchors(symbols[at:][: _WINDOWS_AT_ONCE + window - 1], window)
-        parts.append((firsts + at, anchors))
-    firsts, anchors = map(np.concatenate, zip(*parts, strict=True))
-
-    starts = np.sort(np.concatenate([firsts, offsets[:-1]]))
-    row = np.searchsorted(offsets[:-1], starts, side="right") - 1
-    ends = np.minimum(np.append(starts[1:] + window - 1, len(symbols)), offsets[row + 1])
-    inside = ends - starts >= window
-    starts, ends, row = starts[inside], ends[inside], row[inside]
-    anchors = anchors[np.searchsorted(firsts, starts, side="right") - 1]
+    slices = range(0, len(symbols) - window + 1, _WINDOWS_AT_ONCE)
+    parts = (_anchor_slice(symbols, offsets, at, anchoring) for at in slices)
+    row, starts, ends, anchors = map(np.concatenate, zip(*parts, strict=True))
 
     # Of stretches that already share their anchor here, only one has to meet those of other
     # tasks. The rest are joined with their neighbours and scattered, so no anchor can be hot.
@@ -166,6 +157,26 @@ def _stretches(
     ]
 
 
+def _anchor_slice(
+    symbols: np.ndarray, offsets: np.ndarray, at: int, anchoring: Anchoring
+) -> tuple[np.ndarray, ...]:
+    """The document, start, end and anchor of the stretches in one slice of the windows."""
+    window = anchoring.window
+    end = min(at + _WINDOWS_AT_ONCE + window - 1, len(symbols))
+    firsts, anchors = anchoring.anchors(symbols[at:end], window)
+    starts = np.sort(np.append(firsts + at, offsets[(offsets > at) & (offsets <= end - window)]))
+    row = np.searchsorted(offsets, starts, side="right") - 1
+    ends = np.minimum(np.append(starts[1:] + window - 1, end), offsets[row + 1])
+    inside = ends - starts >= window
+    row, starts, ends = row[inside], starts[inside], ends[inside]
+    anchors = anchors[np.searchsorted(firsts + at, starts, side="right") - 1]
+
+    # Periodic text repeats one anchor again and again. Two stretches are enough to show that.
+    is_head = run_heads(row, anchors)
+    kept = np.flatnonzero(is_head | np.roll(is_head, 1))
+    return row[kept], starts[kept], np.maximum.reduceat(ends, kept), anchors[kept]
+
+
 def _regions(
     doc: int,
     text_hash: int,
@@ -178,6 +189,11 @@ def _regions(
     spans = merge_spans(zip(starts, ends, strict=True))
     first_stretches = np.searchsorted(starts, [start for start, _ in spans])
     clusters = np.minimum.reduceat(anchors, first_stretches).tolist()
-    contents = anchoring.excerpts(text, spans)
-    for (start, end), cluster, content in zip(spans, clusters, contents, strict=True):
-        yield doc, text_hash, start, end - start, cluster, content
+    overlap = anchoring.window - 1
+    pieces = {
+        (at, min(at + _WINDOWS_AT_ONCE + overlap, end)): cluster ^ number
+        for (start, end), cluster in zip(spans, clusters, strict=True)
+        for number, at in enumerate(range(start, end - overlap, _WINDOWS_AT_ONCE))
+    }
+    for (start, end), content in zip(pieces, anchoring.excerpts(text, list(pieces)), strict=True):
+        yield doc, text_hash, start, end - start, pieces[start, end], content

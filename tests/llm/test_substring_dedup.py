@@ -61,3 +61,12 @@ def test_layout_repeated_rows_and_null_ids(spark):
         (1, "a b a b", 7),
         (2, " x\n\ny\n", 6),
     ]
+
+
+def test_a_copy_that_is_cut_into_several_regions_goes_as_one_span(spark):
+    passage = prose(0, 150_000)
+    result = remove_repeated_passages(documents(spark, [(1, passage), (2, f"a {passage} z")]))
+    assert rows_of(result, "doc_id", "removed_spans", "text") == [
+        (1, [], passage),
+        (2, [(1, 150_001)], "a z"),
+    ]
