@@ -3,6 +3,8 @@
 import numpy as np
 import zstandard
 
+from erario.llm.arrays import run_heads
+
 
 def sort_order(*columns: np.ndarray) -> np.ndarray:
     """The stable order of rows by unsigned 64-bit columns, the first column deciding first.
@@ -24,6 +26,23 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     return order
 
 
+def sort_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `sort_order` of pairs, and both columns in that order.
+
+    The first column mostly decides, so only the runs that it leaves unsorted are sorted again.
+    """
+    order = sort_order(first)
+    first, second = first[order], second[order]
+    is_head = run_heads(first)
+    runs = np.cumsum(is_head)
+    unsorted = np.zeros(len(first) + 1, bool)
+    unsorted[runs[1:][(second[1:] < second[:-1]) & ~is_head[1:]]] = True
+    rows = np.flatnonzero(unsorted[runs])
+    resorted = rows[sort_order(runs[rows].view(np.uint64), second[rows])]
+    order[rows], second[rows] = order[resorted], second[resorted]
+    return order, first, second
+
+
 class Packer:
     """Packs arrays of whole numbers into compressed bytes.
 

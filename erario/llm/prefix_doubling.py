@@ -30,7 +30,7 @@ from erario.llm.arrays import (
     ranges,
     run_heads,
 )
-from erario.llm.packing import Packer, sort_order
+from erario.llm.packing import Packer, sort_pairs
 from erario.llm.shared_regions import clustered
 from erario.operators.staging import Relay
 from erario.session import session_setting, shuffle_partitions
@@ -59,6 +59,11 @@ class Block(NamedTuple):
     regions: list[np.ndarray]
     ranks: np.ndarray
 
+    def in_copies(self) -> np.ndarray:
+        """Whether each position stands for several: equal regions of a block share theirs."""
+        places, regions = np.unique(self.regions[-1], return_counts=True)
+        return np.repeat(regions > 1, np.diff(places, append=len(self.ranks)))
+
 
 def repeated_spans(
     regions: DataFrame, length: int, relay: Relay, block_positions: int = BLOCK_POSITIONS
@@ -110,12 +115,14 @@ def _seed_blocks(regions: Iterator[tuple], seed_bytes: int, limit: int) -> Itera
     """Blocks in which a suffix's rank is its first bytes, read as a number."""
     for serial, chunk in enumerate(chunked(regions, limit, lambda region: len(region[3]))):
         docs, hashes, starts, contents, tasks = zip(*chunk, strict=True)
-        offsets = offsets_of(len(content) + 1 for content in contents)
-        text = b"\0".join(contents) + bytes(8)
+        distinct = list(dict.fromkeys(contents))
+        offsets = offsets_of(len(content) + 1 for content in distinct)
+        text = b"\0".join(distinct) + bytes(8)
         eight_bytes = np.ndarray(offsets[-1], ">u8", text, strides=(1,))
         ranks = (eight_bytes >> np.uint64(64 - 8 * seed_bytes)) + np.uint64(1)
-        ranks[ranges(offsets[1:] - seed_bytes, np.full(len(chunk), seed_bytes))] = 0
-        layout = [np.array(column, np.int64) for column in (docs, hashes, starts, offsets[:-1])]
+        ranks[ranges(offsets[1:] - seed_bytes, np.full(len(distinct), seed_bytes))] = 0
+        places = list(map(dict(zip(distinct, offsets[:-1], strict=True)).get, contents))
+        layout = [np.array(column, np.int64) for column in (docs, hashes, starts, places)]
         yield Block(tasks[0] << 32 | serial, layout, ranks)
 
 
@@ -123,11 +130,11 @@ def _ask(block: Block, offset: int, buckets: int) -> Iterator[Message]:
     """Send each distinct pair of ranks to its bucket, and note which pair each position awaits."""
     packer, ranks = Packer(), block.ranks
     live = np.flatnonzero((ranks[: len(ranks) - offset] > 0) & (ranks[offset:] > 0))
-    live = live[sort_order(ranks[live], ranks[offset:][live])]
-    first, second = ranks[live], ranks[offset:][live]
-    heads = np.flatnonzero(run_heads(first, second))
+    order, first, second = sort_pairs(ranks[live], ranks[offset:][live])
+    live, heads = live[order], np.flatnonzero(run_heads(first, second))
     counts = np.diff(heads, append=len(live))
     first, second = first[heads], second[heads]
+    flagged = second << np.uint64(1) | (counts > 1) | block.in_copies()[live[heads]]
 
     bucket_of = (combine(first, second) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     sent = np.argsort(bucket_of, kind="stable")
@@ -138,8 +145,7 @@ def _ask(block: Block, offset: int, buckets: int) -> Iterator[Message]:
 
     for share in np.split(sent, np.flatnonzero(run_heads(bucket_of[sent])))[1:]:
         steps = np.diff(first[share], prepend=np.uint64(0))
-        flagged = second[share] << np.uint64(1) | (counts[share] > 1)
-        yield block.number, int(bucket_of[share[0]]), packer.pack(steps, flagged)
+        yield block.number, int(bucket_of[share[0]]), packer.pack(steps, flagged[share])
 
 
 def _answer(messages: Iterator[Message]) -> Iterator[Message]:
@@ -162,9 +168,8 @@ def _answer(messages: Iterator[Message]) -> Iterator[Message]:
 
 
 def _rank_pairs(first: np.ndarray, flagged: np.ndarray) -> np.ndarray:
-    order = sort_order(first, flagged)
-    flagged = flagged[order]
-    heads = np.flatnonzero(run_heads(first[order], flagged >> np.uint64(1)))
+    order, first, flagged = sort_pairs(first, flagged)
+    heads = np.flatnonzero(run_heads(first, flagged >> np.uint64(1)))
     senders = np.diff(heads, append=len(order))
     repeated = (senders > 1) | (flagged[heads] & np.uint64(1) > 0)
     ranks = np.empty(len(order), np.int64)
@@ -187,11 +192,14 @@ def _reranked_blocks(messages: Iterator[Message], buckets: int) -> Iterator[Bloc
 
 
 def _spans(block: Block, length: int) -> Iterator[tuple]:
-    """For each run of suffixes that are left: its document, and the bytes that they cover."""
+    """For each region and run of its suffixes that are left: the bytes that those cover."""
     docs, hashes, starts, offsets = block.regions
     edges = np.flatnonzero(np.diff(block.ranks > 0, prepend=False))
-    firsts, ends = edges[::2], edges[1::2]
-    region = np.searchsorted(offsets, firsts, side="right") - 1
+    firsts, ends = edges[::2], edges[1::2] + length - 1
+    places = np.unique(offsets)
+    owners = places[np.searchsorted(places, firsts, side="right") - 1]
+    low, high = (np.searchsorted(owners, offsets, side) for side in ("left", "right"))
+    region, run = np.repeat(np.arange(len(docs)), high - low), ranges(low, high - low)
     shift = starts[region] - offsets[region]
-    columns = (docs[region], hashes[region], firsts + shift, ends + shift + length - 1)
+    columns = (docs[region], hashes[region], firsts[run] + shift, ends[run] + shift)
     return zip(*(column.tolist() for column in columns), strict=True)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from erario.llm.packing import Packer, sort_order
+from erario.llm.packing import Packer, sort_order, sort_pairs
 from erario.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, overlapping_texts, prose
@@ -62,6 +62,7 @@ def test_the_radix_order_is_lexicographic_and_stable(size):
     values = np.array([0, 1, 2**40, 2**63, 2**64 - 1], np.uint64)
     first, second = random.choice(values, (2, size))
     assert np.array_equal(sort_order(first, second), np.lexsort((second, first)))
+    assert np.array_equal(sort_pairs(first, second)[0], np.lexsort((second, first)))
 
 
 def test_arrays_survive_packing():
