@@ -66,8 +66,8 @@ def schedule_sources(
     `selected`. A source's last block may be short.
 
     Weights of sources without documents are ignored. Documents without a positive weight get
-    nulls and are not selected. The order within a source follows from `seed` and the ids, or the
-    text where the id is null; rows that tie in these get neighbouring positions in any order.
+    nulls and are not selected. The order within a source follows from `seed` and the ids, or any
+    `text` where the id is null; rows that tie in these get neighbouring positions in any order.
     """
     scheduled = _schedule(docs, weights, block_documents, seed)
     return unnested(scheduled, **{name: F.col(name) for name in scheduled.columns[1:]})
@@ -172,7 +172,9 @@ def _number_in_streams(rows: DataFrame, seed: int) -> tuple[DataFrame, dict[int,
     Rows are numbered within ranges of their random draw, and the ranges' counts add the offsets.
     So the largest source is spread as evenly as any other, and no number depends on the ranges.
     """
-    identity = F.coalesce(F.col("row.doc_id").cast("long"), F.xxhash64(text_of()))
+    identity = F.col("row.doc_id").cast("long")
+    if "text" in rows.schema["row"].dataType.names:
+        identity = F.coalesce(identity, F.xxhash64(text_of()))
     range_bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), identity))
     drawn = drawn.withColumn("range", F.shiftright("draw", 64 - range_bits))

@@ -75,7 +75,7 @@ def simhash_near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each document its place in a mixture that damps the largest sources."""
-    return schedule_sources(_documents(spark, input_dir, "source")).drop("text")
+    return schedule_sources(_documents(spark, input_dir, "source").drop("text"))
 
 
 def sentencepiece_nbest(
