@@ -43,9 +43,10 @@ def near_duplicate_groups(
     one task compares at once; it does not change the result.
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_limit)
-    firsts = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = salted_lookup(grouped, firsts, ["group"], DOCUMENT_KEY)
-    return named.select("doc_id", "fingerprint", "component_id")
+    groups = grouped.groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    named = salted_lookup(grouped, groups.where("n > 1").drop("n"), ["group"], DOCUMENT_KEY)
+    component_id = F.coalesce("first", "doc_id").alias("component_id")
+    return named.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
