@@ -7,7 +7,7 @@ from erario.llm.arrays import run_heads
 
 
 def sort_order(*columns: np.ndarray) -> np.ndarray:
-    """The stable order of rows by unsigned 64-bit columns, the first column deciding first.
+    """The stable order of rows by unsigned columns, the first column deciding first.
 
     A radix sort whose digits share a word with the row's place: sorting plain words is several
     times faster than sorting indexes.
@@ -26,6 +26,14 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     return order
 
 
+def steps_between(values: np.ndarray, restarts: np.ndarray | int = 0) -> np.ndarray:
+    """Each value less the one before it, except at the `restarts`. `np.cumsum` undoes that."""
+    steps = values.copy()
+    steps[1:] -= values[:-1]
+    steps[restarts] = values[restarts]
+    return steps
+
+
 def sort_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The `sort_order` of pairs, and both columns in that order.
 
@@ -50,7 +58,7 @@ class Packer:
     """
 
     def __init__(self) -> None:
-        self._compressor = zstandard.ZstdCompressor(level=3)
+        self._compressor = zstandard.ZstdCompressor(level=1)
         self._decompressor = zstandard.ZstdDecompressor()
 
     def pack(self, *arrays: np.ndarray) -> bytes:
@@ -60,7 +68,7 @@ class Packer:
             unsigned = values.view(f"u{values.itemsize}")
             width = (int(unsigned.max(initial=0)).bit_length() + 7) // 8
             header += [len(values), width]
-            planes += [(unsigned >> 8 * byte).astype(np.uint8) for byte in range(width)]
+            planes.append(values.view(np.uint8).reshape(-1, values.itemsize).T[:width].copy())
         return self._compressor.compress(b"".join([np.array(header, "<u4"), *planes]))
 
     def unpack(self, packed: bytes) -> list[np.ndarray]:

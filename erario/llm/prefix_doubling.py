@@ -14,7 +14,7 @@ per block. Each round is saved, so a lost executor costs a part of one round.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ from erario.llm.arrays import (
     ranges,
     run_heads,
 )
-from erario.llm.packing import Packer, sort_pairs
+from erario.llm.packing import Packer, sort_pairs, steps_between
 from erario.llm.shared_regions import clustered
 from erario.operators.staging import Relay
 from erario.session import session_setting, shuffle_partitions
@@ -39,7 +39,7 @@ from erario.session import session_setting, shuffle_partitions
 BLOCK_POSITIONS = 1 << 20
 
 _SEED_BYTES = 7
-_BLOCKS_PER_BUCKET = 2
+_BLOCKS_PER_BUCKET = 3
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _MESSAGES = "block long, bucket int, data binary"
@@ -133,7 +133,7 @@ def _ask(block: Block, offset: int, buckets: int) -> Iterator[Message]:
     order, first, second = sort_pairs(ranks[live], ranks[offset:][live])
     live, heads = live[order], np.flatnonzero(run_heads(first, second))
     counts = np.diff(heads, append=len(live))
-    first, second = first[heads], second[heads]
+    first, second = first[heads].astype(np.uint64), second[heads].astype(np.uint64)
     flagged = second << np.uint64(1) | (counts > 1) | block.in_copies()[live[heads]]
 
     bucket_of = (combine(first, second) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
@@ -143,9 +143,11 @@ def _ask(block: Block, offset: int, buckets: int) -> Iterator[Message]:
     awaited[live] = np.repeat(tickets, counts)
     yield block.number, _OWN_STATE, packer.pack(awaited, *block.regions)
 
-    for share in np.split(sent, np.flatnonzero(run_heads(bucket_of[sent])))[1:]:
-        steps = np.diff(first[share], prepend=np.uint64(0))
-        yield block.number, int(bucket_of[share[0]]), packer.pack(steps, flagged[share])
+    bucket_of, flagged = bucket_of[sent], flagged[sent]
+    starts = np.flatnonzero(run_heads(bucket_of))
+    steps = steps_between(first[sent], starts)
+    for start, end in pairwise([*starts.tolist(), len(sent)]):
+        yield block.number, int(bucket_of[start]), packer.pack(steps[start:end], flagged[start:end])
 
 
 def _answer(messages: Iterator[Message]) -> Iterator[Message]:
@@ -164,15 +166,15 @@ def _answer(messages: Iterator[Message]) -> Iterator[Message]:
         bounds = offsets_of(map(len, steps))[1:-1]
         ranks = _rank_pairs(np.concatenate(list(map(np.cumsum, steps))), np.concatenate(flagged))
         for block, own in zip(blocks, np.split(ranks, bounds), strict=True):
-            yield block, bucket, packer.pack(np.diff(np.maximum.accumulate(own), prepend=0))
+            yield block, bucket, packer.pack(steps_between(np.maximum.accumulate(own)))
 
 
 def _rank_pairs(first: np.ndarray, flagged: np.ndarray) -> np.ndarray:
-    order, first, flagged = sort_pairs(first, flagged)
-    heads = np.flatnonzero(run_heads(first, flagged >> np.uint64(1)))
+    order, first, flagged = sort_pairs(_narrowed(first), _narrowed(flagged))
+    heads = np.flatnonzero(run_heads(first, flagged >> 1))
     senders = np.diff(heads, append=len(order))
-    repeated = (senders > 1) | (flagged[heads] & np.uint64(1) > 0)
-    ranks = np.empty(len(order), np.int64)
+    repeated = (senders > 1) | (flagged[heads] & 1 > 0)
+    ranks = np.empty(len(order), np.uint32)
     ranks[order] = np.repeat(np.cumsum(repeated) * repeated, senders)
     return ranks
 
@@ -185,12 +187,17 @@ def _reranked_blocks(messages: Iterator[Message], buckets: int) -> Iterator[Bloc
         answers = [np.zeros(1, np.uint64)]
         for _, bucket, data in group:
             (steps,) = packer.unpack(data)
-            answers.append((np.cumsum(steps) * np.uint64(buckets) + np.uint64(bucket)) * (steps > 0))
-        ranks = np.concatenate(answers)[awaited.view(np.int64)]
+            answers.append((np.cumsum(steps) * buckets + bucket) * (steps > 0))
+        ranks = _narrowed(np.concatenate(answers))[awaited.view(np.int64)]
         if ranks.any():
             yield Block(number, [column.view(np.int64) for column in regions], ranks)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in the smallest type that holds them, which makes random access faster."""
+    return values.astype(np.min_scalar_type(values.max()))
+
+
 def _spans(block: Block, length: int) -> Iterator[tuple]:
     """For each region and run of its suffixes that are left: the bytes that those cover."""
     docs, hashes, starts, offsets = block.regions
