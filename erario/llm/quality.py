@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.columns import let
+from erario.functions.columns import any_of, let
 from erario.llm.rows import DOCUMENT_KEY, keyed, text_of, unnested
 from erario.operators.staging import checkpoint, lookup_table, salted_lookup, stage
 
@@ -155,7 +155,7 @@ def text_signals(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) <= _WINDOW_WORDS, 0).otherwise(
-                let(_windows(words), _words_in_repeats)
+                _words_in_repeats(words)
             ),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in signals.items()))
@@ -164,21 +164,23 @@ def text_signals(text: Column) -> Column:
     return let(words_of(text), lambda words: let(all_lines, lambda lines: counts(words, lines)))
 
 
-def _windows(words: Column) -> Column:
-    """Each run of `_WINDOW_WORDS` words. `slice` would copy all the words for every one of them."""
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    return F.transform(
-        starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(_WINDOW_WORDS)))
-    )
+def _words_in_repeats(words: Column) -> Column:
+    """How many words lie in windows that occur twice.
 
+    Only a text in which two windows have the same hash is sorted, to compare their words.
+    """
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in windows that occur twice. Only texts that have any are sorted."""
+    def window(at: Column) -> list[Column]:
+        # Inside a lambda, `slice` would copy all the words for every window.
+        return [words[at + step] for step in range(_WINDOW_WORDS)]
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+            return any_of(
+                (entry["hash"] == other["hash"])
+                & (F.array(window(entry["at"])) == F.array(window(other["at"])))
+                for other in (F.get(ordered, index - 1), F.get(ordered, index + 1))
+            )
 
         return F.sort_array(F.filter(ordered, has_twin)["at"])
 
@@ -188,6 +190,11 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("at")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("at")))
+        repeated = let(F.sort_array(placed), repeated_starts)
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(repeated, covered))
+
+    places = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+    return let(F.transform(places, lambda at: F.xxhash64(*window(at))), count)
