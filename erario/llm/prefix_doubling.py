@@ -33,7 +33,7 @@ from erario.llm.arrays import (
 from erario.llm.packing import Packer, sort_pairs, steps_between
 from erario.llm.shared_regions import clustered
 from erario.operators.staging import Relay
-from erario.session import session_setting, shuffle_partitions
+from erario.session import session_setting
 
 # A task needs about 200 bytes of memory for each position of a block.
 BLOCK_POSITIONS = 1 << 20
@@ -72,6 +72,7 @@ def repeated_spans(
     spark = regions.sparkSession
     positions = regions.agg(F.sum("size")).first()[0] or 0
     full_buckets = math.ceil(positions / (_BLOCKS_PER_BUCKET * block_positions))
+    # Each bucket has a task of its own, so no task grows with the corpus.
     buckets = max(full_buckets, spark.sparkContext.defaultParallelism)
 
     known = min(_SEED_BYTES, length)
@@ -80,10 +81,10 @@ def repeated_spans(
     for offset in _offsets(known, length):
         asked = _each_block(rows, blocks_in, partial(_ask, offset=offset, buckets=buckets))
         destination = F.when(F.col("bucket") == _OWN_STATE, F.hash("block"))
-        by_bucket = _dealt(asked, destination.otherwise(F.col("bucket")), "bucket", "block")
+        by_bucket = _dealt(asked, buckets, destination.otherwise(F.col("bucket")), "bucket", "block")
         with session_setting(spark, _BATCH_SETTING, str(BYTES_AT_ONCE)):
             answered = relay.save(map_records(by_bucket, _answer, _MESSAGES))
-        rows = _dealt(answered, F.hash("block"), "block", "bucket")
+        rows = _dealt(answered, buckets, F.hash("block"), "block", "bucket")
         blocks_in = partial(_reranked_blocks, buckets=buckets)
     with session_setting(spark, _BATCH_SETTING, str(BYTES_AT_ONCE)):
         return relay.save(_each_block(rows, blocks_in, partial(_spans, length=length), _SPANS))
@@ -97,8 +98,7 @@ def _offsets(known: int, length: int) -> Iterator[int]:
     yield length - known
 
 
-def _dealt(messages: DataFrame, destination: Column, *order: str) -> DataFrame:
-    tasks = shuffle_partitions(messages.sparkSession)
+def _dealt(messages: DataFrame, tasks: int, destination: Column, *order: str) -> DataFrame:
     return messages.repartitionById(tasks, F.pmod(destination, tasks)).sortWithinPartitions(*order)
 
 
