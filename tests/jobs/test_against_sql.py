@@ -35,14 +35,16 @@ LOW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+_EXHAUSTIVE = pytest.mark.exhaustive
+
 CASES = [
     *(pytest.param(job, "mixed_input", "usual") for job in JOBS_WITH_SQL),
     *(pytest.param(job, "mixed_input", "low") for job in MAIN_JOBS),
-    *(pytest.param(job, "empty_input", "usual") for job in JOBS_WITH_SQL),
     *(
-        pytest.param(job, "odd_input", "usual", marks=pytest.mark.exhaustive)
+        pytest.param(job, "empty_input", "usual", marks=() if job in MAIN_JOBS else _EXHAUSTIVE)
         for job in JOBS_WITH_SQL
     ),
+    *(pytest.param(job, "odd_input", "usual", marks=_EXHAUSTIVE) for job in JOBS_WITH_SQL),
 ]
 
 # Operators that no plan may contain: all pairs of rows, and Python called row by row.
