@@ -43,10 +43,8 @@ def near_duplicate_groups(
     one task compares at once; it does not change the result.
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_limit)
-    groups = grouped.groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    named = salted_lookup(grouped, groups.where("n > 1").drop("n"), ["group"], DOCUMENT_KEY)
     component_id = F.coalesce("first", "doc_id").alias("component_id")
-    return named.select("doc_id", "fingerprint", component_id)
+    return _with_first(grouped, F.col("doc_id")).select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -55,11 +53,34 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     bucket_limit: int = BUCKET_LIMIT,
 ) -> DataFrame:
-    """Keep exactly one row of each of the `near_duplicate_groups`: one with its smallest id."""
+    """Keep exactly one row of each of the `near_duplicate_groups`: one with its smallest id.
+
+    Only the keys of the rows that go are looked up, so no text is shuffled while they fit the
+    broadcast limit. Beyond it the texts are shuffled once, by document.
+    """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_limit)
-    firsts = grouped.groupBy("group").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
-    kept = keyed(docs).join(firsts.select("first.*"), DOCUMENT_KEY, "left_semi")
-    return unnested(kept.dropDuplicates(DOCUMENT_KEY))
+    key = F.struct(*DOCUMENT_KEY)
+    surplus, measured = measured_lookup(
+        _with_first(grouped, key)
+        .where(F.col("first").isNotNull())
+        .groupBy(*DOCUMENT_KEY, (key == F.col("first")).alias("is_first"))
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1))
+        .drop("count"),
+        repeated_firsts=F.count_if("is_first"),
+    )
+    rows = keyed(docs)
+    kept = rows.join(surplus, DOCUMENT_KEY, "left_anti")
+    if measured["repeated_firsts"]:
+        repeated = rows.join(surplus.where("is_first"), DOCUMENT_KEY, "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(DOCUMENT_KEY))
+    return unnested(kept)
+
+
+def _with_first(grouped: DataFrame, order: Column) -> DataFrame:
+    """Add `first`, the least `order` in the row's group; null for a row that is alone in it."""
+    groups = grouped.groupBy("group").agg(F.min(order).alias("first"), F.count("*").alias("n"))
+    return salted_lookup(grouped, groups.where("n > 1").drop("n"), ["group"], DOCUMENT_KEY)
 
 
 def _grouped(

@@ -11,7 +11,7 @@ from erario.operators.staging import BROADCAST_LIMIT_SETTING
 from erario.session import session_setting
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def drifting(seed: int, count: int, bits: int = 64) -> list[int]:
@@ -73,9 +73,17 @@ def test_groups_are_those_of_comparing_all_pairs(spark, broadcast_limit):
     assert len(set(firsts.values())) < len(firsts)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
+def test_exactly_one_row_of_each_group_stays(spark, broadcast_limit):
     one, two, three = (prose(seed, 50) for seed in range(3))
     rows = [(7, one), (7, one), (9, one), (None, one), (None, two), (None, two), (7, three)]
-    kept = drop_near_duplicates(documents(spark, [*rows, (4, None), (3, " ")]))
+    with session_setting(spark, BROADCAST_LIMIT_SETTING, broadcast_limit):
+        kept = drop_near_duplicates(documents(spark, [*rows, (4, None), (3, " ")]))
     assert set(rows_of(kept, "doc_id", "text")) == {(7, one), (None, two), (7, three), (3, " ")}
     assert kept.count() == 4
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_near_duplicates(documents(spark, [(at, prose(at % 5, 50)) for at in range(12)]))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept, "doc_id") == [(at,) for at in range(5)]
