@@ -14,13 +14,14 @@ import heapq
 import json
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.llm.rows import nested, text_of, unnested
-from erario.operators.staging import checkpoint, lookup_table
+from erario.operators.staging import checkpoint, lookup_table, measured_lookup
 from erario.session import shuffle_partitions
 
 # Relative weights by source. The key None stands for all sources not named, null among them.
@@ -31,6 +32,62 @@ RESOLUTION = 10_000
 
 _RANGES_PER_PARTITION = 8
 
+# Texts find their part of the mixture by band, which joins two to this power of the ranges.
+_BAND_BITS = 6
+
+
+@dataclass(frozen=True)
+class _Timetable:
+    """The slots that each stream has in one period, and how many documents it holds."""
+
+    turns: dict[int, list[int]]
+    sizes: dict[int, int]
+    block_documents: int
+
+    @property
+    def period(self) -> int:
+        return sum(map(len, self.turns.values()))
+
+    @property
+    def horizon(self) -> int:
+        """The first slot whose stream has run out."""
+
+        def first_unfilled(stream: int) -> int:
+            blocks = math.ceil(self.sizes[stream] / self.block_documents)
+            periods, turn = divmod(blocks, len(self.turns[stream]))
+            return periods * self.period + self.turns[stream][turn]
+
+        return min(map(first_unfilled, self.turns), default=0)
+
+    def place(self, numbered: DataFrame) -> DataFrame:
+        """Give rows with a `stream` and a `number` in it the struct `place`."""
+        shares, turns = [], []
+        for stream, slots in self.turns.items():
+            shares.append({"stream": stream, "weight": len(slots)})
+            turns += [{"stream": stream, "turn": turn, "at": at} for turn, at in enumerate(slots)]
+        spark, period, size = numbered.sparkSession, self.period, self.block_documents
+        share_table = _constant_table(spark, shares, "stream int, weight long")
+        turn_table = _constant_table(spark, turns, "stream int, turn long, at long")
+
+        number, weight, block = F.col("number"), F.col("weight"), F.col("block")
+        slot = _quotient(block, weight) * period + F.col("at")
+        place = F.struct(
+            F.try_divide(weight, F.lit(period)).alias("target_share"),
+            block,
+            _quotient(block * period, weight).alias("release"),
+            _quotient((block + 1) * period + weight - 1, weight).alias("deadline"),
+            slot.alias("slot"),
+            (slot * size + number % size).alias("position"),
+            F.coalesce(slot < self.horizon, F.lit(False)).alias("selected"),
+        )
+        return (
+            numbered.join(share_table, "stream", "left")
+            .withColumn("block", F.when(weight.isNotNull(), _quotient(number, F.lit(size))))
+            .withColumn("turn", block % weight)
+            .join(turn_table, ["stream", "turn"], "left")
+            .select(*numbered.columns, place.alias("place"))
+        )
+
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> Weights:
     """Target weights that damp large sources and never ask a small one for more than it has.
@@ -69,66 +126,76 @@ def schedule_sources(
     nulls and are not selected. The order within a source follows from `seed` and the ids, or any
     `text` where the id is null; rows that tie in these get neighbouring positions in any order.
     """
-    scheduled = _schedule(docs, weights, block_documents, seed)
-    return unnested(scheduled, **{name: F.col(name) for name in scheduled.columns[1:]})
+    _, numbered, timetable = _prepare(docs, weights, block_documents, seed)
+    placed = timetable.place(numbered)
+    names = placed.schema["place"].dataType.names
+    return unnested(placed, **{name: F.col("place")[name] for name in names})
 
 
 def mix_sources(
     docs: DataFrame, weights: Weights | None = None, block_documents: int = 4, seed: int = 0
 ) -> DataFrame:
-    """The documents that `schedule_sources` selects, unchanged and sorted into its order."""
-    scheduled = _schedule(docs, weights, block_documents, seed)
-    return unnested(scheduled.where("selected").orderBy("position"))
+    """The documents that `schedule_sources` selects, unchanged and sorted into its order.
+
+    The schedule is first worked out without the texts, and cut into one part per shuffle partition.
+    Each selected document is then shuffled once, straight to its part.
+    """
+    drawn, numbered, timetable = _prepare(docs, weights, block_documents, seed)
+    parts = max(1, min(shuffle_partitions(docs.sparkSession), timetable.horizon))
+    part_slots = max(1, math.ceil(timetable.horizon / parts))
+    cuts, measured = measured_lookup(
+        _cuts(timetable.place(numbered), part_slots), overruns=F.count_if("overruns")
+    )
+    in_cut = Window.partitionBy("part", "stream", "band").orderBy("draw")
+    dealt = (
+        drawn.join(cuts, ["stream", "band"])
+        .where(F.col("draw").between(F.col("first_draw"), F.col("last_draw")))
+        .repartitionById(parts, "part")
+        .withColumn("number", F.col("first_number") + F.row_number().over(in_cut) - 1)
+    )
+    mixture = timetable.place(dealt).where("place.selected")
+    sort = mixture.orderBy if measured["overruns"] else mixture.sortWithinPartitions
+    return unnested(sort("place.position"))
+
+
+def _cuts(placed: DataFrame, part_slots: int) -> DataFrame:
+    """For each `stream` and `band`: the draws that fall into each `part`, and their first number.
+
+    Rows that share a draw cannot be told apart, so they all go to the part of the first. If some
+    belong to a later one, the cut `overruns`.
+    """
+    part = _quotient(F.col("place.slot"), F.lit(part_slots)).cast("int")
+    return (
+        placed.where("place.selected")
+        .groupBy("stream", "band", "range", "draw")
+        .agg(F.min("number").alias("number"), F.min(part).alias("part"), F.max(part).alias("last"))
+        .groupBy("stream", "band", "part")
+        .agg(
+            F.min("draw").alias("first_draw"),
+            F.max("draw").alias("last_draw"),
+            F.min("number").alias("first_number"),
+            F.bool_or(F.col("last") > F.col("part")).alias("overruns"),
+        )
+    )
 
 
-def _schedule(
+def _prepare(
     docs: DataFrame, weights: Weights | None, block_documents: int, seed: int
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame, _Timetable]:
+    """The rows with their stream and draw, the same with their number, and the streams' slots."""
     weights = tempered_weights(docs) if weights is None else weights
     if block_documents < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("blocks need a document, and weights must be finite and not negative")
     if len(weights) > RESOLUTION:
         raise ValueError(f"at most {RESOLUTION} sources can be named; pool the rest under None")
-    numbered, sizes = _number_in_streams(_with_streams(docs, list(weights)), seed)
+    drawn = _with_draws(_with_streams(docs, list(weights)), seed)
+    numbered, sizes = _number_in_streams(drawn)
 
     given = list(weights.values())
     streams = [stream for stream in sorted(sizes) if stream >= 0 and given[stream] > 0]
-    turns = earliest_deadline_first(whole_weights([given[stream] for stream in streams]))
-    period = sum(map(len, turns))
-    blocks = [math.ceil(sizes[stream] / block_documents) for stream in streams]
-    first_unfilled = (
-        count // len(slots) * period + slots[count % len(slots)]
-        for count, slots in zip(blocks, turns, strict=True)
-    )
-    horizon = min(first_unfilled, default=0)
-
-    shares, turn_table = [], []
-    for stream, slots in zip(streams, turns, strict=True):
-        shares.append({"stream": stream, "weight": len(slots)})
-        turn_table += [{"stream": stream, "turn": turn, "at": at} for turn, at in enumerate(slots)]
-    spark, weight, block = docs.sparkSession, F.col("weight"), F.col("block")
-    slot = _quotient(block, weight) * period + F.col("at")
-    own_block = _quotient(F.col("number"), F.lit(block_documents))
-    return (
-        numbered.join(_constant_table(spark, shares, "stream int, weight long"), "stream", "left")
-        .withColumn("block", F.when(weight.isNotNull(), own_block))
-        .withColumn("turn", block % weight)
-        .join(
-            _constant_table(spark, turn_table, "stream int, turn long, at long"),
-            ["stream", "turn"],
-            "left",
-        )
-        .select(
-            "row",
-            F.try_divide(weight, F.lit(period)).alias("target_share"),
-            block,
-            _quotient(block * period, weight).alias("release"),
-            _quotient((block + 1) * period + weight - 1, weight).alias("deadline"),
-            slot.alias("slot"),
-            (slot * block_documents + F.col("number") % block_documents).alias("position"),
-            F.coalesce(slot < horizon, F.lit(False)).alias("selected"),
-        )
-    )
+    slots = earliest_deadline_first(whole_weights([given[stream] for stream in streams]))
+    turns = dict(zip(streams, slots, strict=True))
+    return drawn, numbered, _Timetable(turns, sizes, block_documents)
 
 
 def whole_weights(weights: Sequence[float]) -> list[int]:
@@ -166,19 +233,25 @@ def _with_streams(docs: DataFrame, sources: list[str | None]) -> DataFrame:
     return rows.join(table, "source", "left").select("row", stream)
 
 
-def _number_in_streams(rows: DataFrame, seed: int) -> tuple[DataFrame, dict[int, int]]:
-    """Give the rows of each stream a `number` from 0 in a shuffled order, and count them.
-
-    Rows are numbered within ranges of their random draw, and the ranges' counts add the offsets.
-    So the largest source is spread as evenly as any other, and no number depends on the ranges.
-    """
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add a random `draw`, and the narrow `range` and wide `band` of draws in which it lies."""
     identity = F.col("row.doc_id").cast("long")
     if "text" in rows.schema["row"].dataType.names:
         identity = F.coalesce(identity, F.xxhash64(text_of()))
     range_bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), identity))
-    drawn = drawn.withColumn("range", F.shiftright("draw", 64 - range_bits))
+    return (
+        rows.withColumn("draw", F.xxhash64(F.lit(seed), identity))
+        .withColumn("range", F.shiftright("draw", 64 - range_bits))
+        .withColumn("band", F.shiftright("range", _BAND_BITS))
+    )
+
 
+def _number_in_streams(drawn: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Give the rows of each stream a `number` from 0 in the order of their draws, and count them.
+
+    Rows are numbered within ranges of their draw, and the ranges' counts add the offsets. So the
+    largest source is spread as evenly as any other, and no number depends on the ranges.
+    """
     counts = checkpoint(drawn.groupBy("stream", "range").count())
     so_far = F.sum("count").over(Window.partitionBy("stream").orderBy("range"))
     offsets = counts.select("stream", "range", (so_far - F.col("count")).alias("offset"))

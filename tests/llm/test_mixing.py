@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from erario.llm import mixing
 from erario.llm.mixing import (
@@ -72,6 +73,25 @@ def test_the_order_depends_on_the_seed_but_not_on_the_partitions(spark):
     assert sorted(first) == list(range(120)) and order(docs, seed=2) != first
 
 
+@pytest.mark.parametrize("copies", [1, 7])
+def test_the_mixture_is_the_schedule_also_where_copies_straddle_its_parts(spark, copies):
+    docs = corpus(spark, {"a": 700, "b": 150, "c": 9, None: 60})
+    docs = docs.withColumn("doc_id", F.floor(F.col("doc_id") / copies))
+    weights = {"a": 5, "b": 2, "c": 0, None: 1}
+    with session_setting(spark, "spark.sql.shuffle.partitions", "23"):
+        mixture = mix_sources(docs, weights, block_documents=3).collect()
+    scheduled = schedule_sources(docs, weights, block_documents=3).where("selected")
+    assert mixture == scheduled.orderBy("position").select(docs.columns).collect()
+    assert len(mixture) > 400
+
+
+def test_texts_are_shuffled_once_into_even_parts(spark):
+    mixture = mix_sources(corpus(spark, {"a": 480, "b": 160}), {"a": 3, "b": 1})
+    assert len(re.findall(r"\bExchange", plan_of(mixture))) == 1
+    parts = Counter(part for (part,) in mixture.select(F.spark_partition_id()).collect())
+    assert parts == dict.fromkeys(range(8), 80)
+
+
 def test_tempering_damps_only_the_large_source(spark):
     docs = corpus(spark, {"web": 400, "a": 40, "b": 40, "c": 19, None: 1})
     assert tempered_weights(docs) == {"web": 200, "a": 40, "b": 40, "c": 19, None: 1}
