@@ -49,9 +49,17 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
 
+# The text form of a private key. Line breaks may be escaped, as they are inside JSON. Without a
+# closing line, the key goes on for as long as lines of base64 follow.
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BREAK = r"(?:\s|\\[rn]){1,32}"
+_KEY_FIELDS = rf"(?:{_KEY_BREAK}[A-Za-z-]+: [^\r\n\\]{{0,200}}(?=[\r\n\\])){{0,8}}"
+_CLOSED_KEY = rf"{_KEY_FIELDS}[A-Za-z0-9+/=\s\\]*-----END {_KEY_LABEL}"
+_OPEN_KEY = rf"(?:{_KEY_BREAK}[A-Za-z0-9+/=]{{40,}})++"
+
 # Secrets that are known by a published prefix or header.
 PREFIX_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY( BLOCK)?-----"),
+    SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_CLOSED_KEY}|{_OPEN_KEY})?"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
     SecretRule("bearer", r"(?i)authorization: *bearer +[A-Za-z0-9._~+/-]{20,}=*"),
     SecretRule("repository_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),

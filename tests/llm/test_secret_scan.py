@@ -123,3 +123,20 @@ def test_no_match_is_ever_ruled_out(pattern, seed):
     for _ in range(30):
         text = "".join(draw.choices(["a", "b", "B", "c", "abc", "cab", "é"], k=6))
         assert all(holds(query, match[0]) for match in re.finditer(pattern, text, re.ASCII))
+
+
+def test_a_private_key_is_found_with_its_body(spark):
+    # These keys are made up for the test.
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    line = "\n" + "Made/Up+" * 8
+    keys = [
+        begin,
+        begin + line * 2,
+        begin + line * 20_000,
+        f"{begin}{line * 3}\nxy==\n{end}",
+        f"{begin}{line * 3}\nxy==\n{end}".replace("\n", "\\n"),
+        f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n{line}\n{end}",
+    ]
+    docs = documents(spark, enumerate(f"see {key}\nand then prose." for key in keys))
+    found = [row.secrets for row in find_secrets(docs).orderBy("doc_id").collect()]
+    assert found == [[("private_key", 4, 4 + len(key))] for key in keys]
