@@ -24,11 +24,24 @@ _SPACE_MARK = "▁"
 _CODE_POINTS = 0x110001
 _SEPARATOR = _CODE_POINTS - 1
 
+# Pairs of characters are hashed into a table. With this odd factor, those of alphabets never clash.
+_PAIR_FACTOR = 2047
+_PAIR_SLOTS = 1 << 22
+
 # A character without a piece scores this much below the rarest piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10
 _NO_PIECE = -1
 
 
+def code_points(text: str) -> np.ndarray:
+    """The text's characters as unsigned 32-bit numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _pair_slots(codes: np.ndarray) -> np.ndarray:
+    return (codes[:-1] * _PAIR_FACTOR + codes[1:]) & (_PAIR_SLOTS - 1)
+
+
 class Vocabulary:
     """The pieces of a SentencePiece model with their scores, and a trie to find them in texts.
 
@@ -48,7 +61,6 @@ class Vocabulary:
 
         self.pieces = dict(zip(texts, zip(ids, whole, strict=True), strict=True))
         self.longest = max(map(len, texts))
-        self.spans_words = any(" " in text.lstrip(" ") for text in texts)
         self.unknown_score = min(whole) - _UNKNOWN_PENALTY * SCORE_UNIT
         # The extra last entry is what `_NO_PIECE` finds.
         self.scores = np.full(len(model) + 1, self.unknown_score)
@@ -63,6 +75,14 @@ class Vocabulary:
         self.surfaces = pa.array([surfaces.get(at, b"") for at in range(len(model))], pa.binary())
         self._build_trie()
 
+        spelt, lengths = code_points("".join(texts)), map(len, texts)
+        self._within_a_piece = np.zeros(_PAIR_SLOTS, bool)
+        self._within_a_piece[np.delete(_pair_slots(spelt), offsets_of(lengths)[1:-1] - 1)] = True
+
+    def separates(self, codes: np.ndarray) -> np.ndarray:
+        """For each character and the next: whether it is certain that no piece holds both."""
+        return ~self._within_a_piece.take(_pair_slots(codes))
+
     def _build_trie(self) -> None:
         """Node n + 1 is reached by the nth of `_steps`, each a parent node and a code point."""
         steps, piece_at = {}, {}

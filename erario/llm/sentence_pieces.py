@@ -1,9 +1,10 @@
 """Encoding whole documents into their N best SentencePiece segmentations, and decoding ids.
 
-No piece reaches across the start of a word, so a document's lattice is a chain of word lattices.
-Its N best paths can differ from the best one only in the N - 1 words whose second-best paths lose
-least, and the backward search runs over just those. Other segmentations are stored as edits of the
-best, so they take a few bytes each however long the document is. Nothing is shuffled.
+A text is cut into words wherever no piece can reach across, which also works for scripts without
+spaces. A document's lattice is thus a chain of word lattices. Its N best paths can differ from the
+best one only in the N - 1 words whose second-best paths lose least, and the backward search runs
+over just those. Other segmentations are stored as edits of the best, so they take a few bytes each
+however long the document is. Nothing is shuffled.
 
 For a unigram model the best path is SentencePiece's own encoding. For a BPE model it is a valid
 encoding that decodes to the same text, but not always the one that its merges would produce.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.columns import as_column
 from erario.llm.arrays import arrow_schema, chunked, offsets_of
-from erario.llm.piece_lattice import SCORE_UNIT, Lattice, Vocabulary
+from erario.llm.piece_lattice import SCORE_UNIT, Lattice, Vocabulary, code_points
 from erario.llm.rows import nested, text_of, unnested
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -151,11 +152,8 @@ class PieceCoder:
 
     def _lattice(self, texts: Sequence[str]) -> tuple[Lattice, np.ndarray, np.ndarray]:
         """The distinct words' lattice, all words as indexes into it, and each text's range."""
-        joined = "".join(texts).encode("utf-32-le")
-        is_space = np.frombuffer(joined, "<i4") == ord(" ")
-        is_cut = np.zeros(len(is_space) + 1, bool)
-        if not self._vocabulary.spans_words:
-            is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        joined = code_points("".join(texts))
+        is_cut = np.pad(self._vocabulary.separates(joined), 1)
         text_offsets = offsets_of(map(len, texts))
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from erario.llm.piece_lattice import SCORE_UNIT, Vocabulary
+from erario.llm.piece_lattice import SCORE_UNIT, Vocabulary, code_points
 from erario.llm.sentence_pieces import (
     PieceCoder,
     decode_ids,
@@ -39,6 +39,7 @@ def all_scores(text: str, vocabulary: Vocabulary, count: int) -> list[int]:
 def test_scores_are_the_best_of_all_segmentations(model, n_best):
     texts = [text for text in ODD_TEXTS if text] + [prose(seed, 30) for seed in range(20)]
     texts += ["the the the the", "a" * 300, "if x:\n        return    y", "internationalisation"]
+    texts += ["".join(prose(seed, 60).split()) for seed in range(3)] + ["привет,мир漢字です。" * 9]
     vocabulary = Vocabulary(sentencepiece.SentencePieceProcessor(model_proto=model))
     _, scores, others, _ = PieceCoder(model).encode(texts, n_best)
     for text, score, alternatives in zip(texts, scores, others, strict=True):
@@ -46,6 +47,19 @@ def test_scores_are_the_best_of_all_segmentations(model, n_best):
         assert found == all_scores(f" {text}", vocabulary, n_best), text
 
 
+def test_texts_without_spaces_are_cut_too_but_never_inside_a_piece(model):
+    vocabulary = Vocabulary(sentencepiece.SentencePieceProcessor(model_proto=model))
+    assert not any(vocabulary.separates(code_points(piece)).any() for piece in vocabulary.pieces)
+    assert vocabulary.separates(code_points("漢字語😀")).all()
+    assert vocabulary.separates(code_points("to be")).tolist() == [False, True, False, False]
+
+
+def test_a_piece_may_reach_across_a_space():
+    model = unigram_model({"▁": -1.5, "a": -2.5, "b": -2.25, "a▁b": -1.25})
+    ids = PieceCoder(model).encode(["b a b a"], 1)[0].to_pylist()
+    assert ids == sentencepiece.SentencePieceProcessor(model_proto=model).encode(["b a b a"])
+
+
 def test_a_unigram_model_gives_the_segmentations_of_its_library(spark):
     pieces = ["▁", "a", "b", "c", "▁a", "ab", "bc", "▁ab", "abc", "ca", "▁c", "cab", "bb"]
     model = unigram_model({piece: -1.37**place for place, piece in enumerate(pieces, start=1)})
