@@ -7,10 +7,10 @@ so that a hot key is never shuffled whole. It starts a new *stretch* of marked r
 is the difference between the two stretches.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from erario.functions.columns import text_array
@@ -19,6 +19,7 @@ from erario.operators.frames import union_all
 from erario.operators.groups import total
 from erario.operators.rules import Rule
 from erario.operators.staging import stage
+from erario.session import concurrently
 
 _LIVE = "_live"
 _MARK = "_mark_"
@@ -42,7 +43,6 @@ class Cleaning:
     marked: DataFrame
     actions: tuple[Action, ...] = ()
     earlier_stretches: tuple[DataFrame, ...] = ()
-    is_saved: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -59,8 +59,8 @@ class Cleaning:
         return replace(self, marked=change(self.marked))
 
     def saved(self) -> "Cleaning":
-        """Store this stretch, once, so that the deduplication before it never runs again."""
-        return self if self.is_saved else replace(self, marked=stage(self.marked), is_saved=True)
+        """Store this stretch, so that the deduplication before it never runs again."""
+        return self.transform(stage)
 
     def log(self, rule: Rule) -> "Cleaning":
         """Count the live rows that break the rule, and leave them as they are."""
@@ -112,13 +112,43 @@ def step_report(cleaning: Cleaning) -> DataFrame:
     Columns: `step`, `rule`, `dimension`, `action`, `affected_rows`, `rows_in`, `rows_removed`
     and `rows_left`, then the cleaning's `initial_rows` and `final_rows`.
     """
-    actions = cleaning.actions
+    counts = union_all(_counts_of(cleaning.stretches))
+    in_one_row = counts.selectExpr(*(f"max({name}) AS {name}" for name in counts.columns))
+    return _report(cleaning.actions, in_one_row)
+
+
+def store_and_report(
+    cleaning: Cleaning, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """What `store` returns for the rows that are left, and the cleaning's `step_report`.
+
+    The tasks that store the last stretch also count it, so it is computed once and not read again.
+    `store` must write the rows without a shuffle: only a job's last stage counts a rerun task once.
+    """
+    spark, observation = cleaning.marked.sparkSession, Observation()
+    counters = _counters(cleaning.marked, len(cleaning.earlier_stretches))
+    observed = cleaning.transform(lambda marked: marked.observe(observation, *counters))
+    stored, *earlier = concurrently(
+        spark,
+        lambda: store(observed.rows),
+        *(counts.first for counts in _counts_of(cleaning.earlier_stretches)),
+    )
+    totals = (
+        F.lit(count).cast("long").alias(name)
+        for counts in (*(row.asDict() for row in earlier), observation.get)
+        for name, count in counts.items()
+    )
+    return stored, _report(cleaning.actions, spark.range(1, numPartitions=1).select(*totals))
+
+
+def _report(actions: Sequence[Action], counts: DataFrame) -> DataFrame:
+    """The `step_report` from one row with the `_counters` of all stretches."""
     funnel = [F.col("entered_0")]
     for action in actions:
         funnel.append(funnel[-1] - action.affected if action.drops else funnel[-1])
 
     affected = F.array(*(action.affected for action in actions))
-    steps = _stretch_counts(cleaning).select(
+    steps = counts.select(
         F.array(*funnel).alias("funnel"), F.posexplode(affected).alias("index", "affected_rows")
     )
     index, rows_after = F.col("index"), F.col("funnel")
@@ -198,14 +228,14 @@ def _marks(marked: DataFrame) -> list[str]:
     return [name for name in marked.columns if name.startswith(_MARK)]
 
 
-def _stretch_counts(cleaning: Cleaning) -> DataFrame:
-    """One row: how many rows entered and left each stretch, and how many bear each mark."""
-    counts = union_all(
-        marked.selectExpr(
-            f"count(*) AS entered_{stretch}",
-            f"count_if({_LIVE}) AS left_{stretch}",
-            *(f"count_if({mark}) AS {mark}" for mark in _marks(marked)),
-        )
-        for stretch, marked in enumerate(cleaning.stretches)
-    )
-    return counts.selectExpr(*(f"max({name}) AS {name}" for name in counts.columns))
+def _counters(marked: DataFrame, stretch: int) -> list[Column]:
+    """Aggregates: how many rows entered and left a stretch, and how many bear each mark."""
+    return [
+        F.count("*").alias(f"entered_{stretch}"),
+        F.count_if(_LIVE).alias(f"left_{stretch}"),
+        *(F.count_if(mark).alias(mark) for mark in _marks(marked)),
+    ]
+
+
+def _counts_of(stretches: Sequence[DataFrame]) -> list[DataFrame]:
+    return [marked.select(*_counters(marked, stretch)) for stretch, marked in enumerate(stretches)]

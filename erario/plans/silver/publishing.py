@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from erario.operators.cleaning import Cleaning, step_report
+from erario.operators.cleaning import Cleaning, store_and_report
+from erario.operators.staging import stage
 from erario.plans.reports import save_checks, save_report
-from erario.session import concurrently
 from erario.sources.folders import Location, output_root
 from erario.sources.tables import publish
 
@@ -30,18 +30,14 @@ def publish_silver(
     What each step did goes to the report `<name>_audit`. `verify` recounts defects in the stored
     table, for the report `<name>_checks`; a failed check is logged and stops nothing.
     """
-    cleaning = cleaning.saved()
-    rows = widen(cleaning.rows) if widen else cleaning.rows
-    folder = output_root(rows.sparkSession, root)
+    folder = output_root(cleaning.marked.sparkSession, root)
 
-    def write() -> DataFrame:
-        stored = publish(rows, silver_table(folder, name))
+    def write(rows: DataFrame) -> DataFrame:
+        stored = publish(widen(stage(rows)) if widen else rows, silver_table(folder, name))
         if verify:
             save_checks(verify(stored), folder, f"{name}_checks")
         return stored
 
-    def account() -> DataFrame:
-        return save_report(step_report(cleaning), folder, f"{name}_audit")
-
-    stored, _ = concurrently(folder.spark, write, account)
+    stored, report = store_and_report(cleaning, write)
+    save_report(report, folder, f"{name}_audit")
     return stored

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario.jobs import JOBS
+from erario.operators import repairs
+from erario.operators.cleaning import clean, step_report, store_and_report
 from erario.operators.groups import keep_first
 from erario.operators.joins import lookup_join
 from erario.operators.rules import evaluate_rules, sample_violations
@@ -100,6 +102,24 @@ def test_repair_deduplicates_once_and_reads_the_raw_lines_six_times(session):
     assert plans.count("revenue_lines.parquet") <= 6
 
 
+@pytest.mark.parametrize(("size", "affected"), [(0, [0, 0, 0]), (40, [4, 27, 2])])
+def test_cleaned_rows_are_counted_by_the_pass_that_stores_them(session, size, affected):
+    steps = [
+        repairs.drop_nulls("k"),
+        repairs.dedup_keys("repeats", ["k"], "id"),
+        repairs.drop_invalid("large", "validity", F.col("k") > 7),
+    ]
+    cleaning = clean(stage(session.range(size).selectExpr("id", "nullif(id % 10, 0) AS k")), steps)
+    plans = []
+    with watching_plans(plans.append):
+        stored, report = store_and_report(cleaning, stage)
+    assert sum(plan.count("FileScan") for plan in (*plans, plan_of(report))) == 2
+    assert rows_of(stored) == rows_of(cleaning.rows)
+    assert rows_of(report, "step", "affected_rows") == list(enumerate(affected, start=1))
+    separate = step_report(cleaning)
+    assert (report.dtypes, rows_of(report)) == (separate.dtypes, rows_of(separate))
+
+
 def test_the_revenue_scorecard_takes_five_passes(session):
     assert plans_of_job(session, "revenue_quality_scorecard").count("revenue_lines.parquet") <= 5
 
