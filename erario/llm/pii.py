@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm import pii_parsers as parsers
+from erario.llm.arrays import BYTES_AT_ONCE, chunked
 from erario.llm.rows import nested, text_of, unnested, with_fresh_length
 
 
@@ -134,7 +135,10 @@ def mask_pii(docs: DataFrame, kinds: Sequence[PiiKind] = DEFAULT_KINDS) -> DataF
     def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = PiiScanner(kinds)
         for texts in batches:
-            values = (scanner.mask(text.as_py()) if text.is_valid else None for text in texts)
-            yield pa.array(values, pa.string(), size=len(texts))
+            for chunk in chunked((text.as_py() for text in texts), BYTES_AT_ONCE):
+                versions = zip(chunk, map(scanner.mask, chunk), strict=True)
+                yield pa.array([None if new == old else new for old, new in versions], pa.string())
 
-    return with_fresh_length(unnested(nested(docs), text=masked(F.col("row.text").cast("string"))))
+    # Untouched texts are not sent back to the JVM.
+    text = F.coalesce(masked(text_of()), F.col("row.text").cast("string"))
+    return with_fresh_length(unnested(nested(docs), text=text))

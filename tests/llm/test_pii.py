@@ -77,6 +77,15 @@ def test_documents_get_their_spans_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(found)
 
 
+def test_masked_texts_stay_with_their_rows_when_a_batch_leaves_in_parts(spark):
+    filler = "word " * 500_000
+    texts = [f"{number}{filler}{'a@b.example' * (number % 2)}" for number in range(5)]
+    masked = mask_pii(documents(spark, enumerate(texts)).coalesce(1))
+    assert rows_of(masked.selectExpr("doc_id", "left(text, 1)", "right(text, 7)")) == [
+        (number, str(number), "[EMAIL]" if number % 2 else "d word ") for number in range(5)
+    ]
+
+
 def test_masking_keeps_every_row_and_updates_its_length(spark):
     rows = [(1, "to a@b.example"), (1, "to a@b.example"), (2, None), (None, "clean")]
     assert rows_of(mask_pii(documents(spark, rows)), "doc_id", "text", "n_chars") == [
