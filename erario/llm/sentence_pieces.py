@@ -60,9 +60,8 @@ def encode_documents(docs: DataFrame, model: bytes, n_best: int = 4) -> DataFram
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = PieceCoder(model)
         for texts in batches:
-            chunks = chunked((text.as_py() for text in texts), _CHARACTERS_AT_ONCE)
-            parts = [pa.record_batch(coder.encode(chunk, n_best), fields) for chunk in chunks]
-            yield pa.concat_arrays([part.to_struct_array() for part in parts])
+            for chunk in chunked((text.as_py() for text in texts), _CHARACTERS_AT_ONCE):
+                yield pa.record_batch(coder.encode(chunk, n_best), fields).to_struct_array()
 
     rows = nested(docs).withColumn("encoded", encoded(text_of()))
     return unnested(rows, **{name: F.col("encoded")[name] for name in fields.names})
