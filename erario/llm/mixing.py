@@ -5,9 +5,8 @@ shuffled and cut into blocks. With the share w, its block j is released at slot
 due by ceil((j + 1) / w). Each slot goes to the released block that is due first, so at any slot
 every source is less than one block away from its share.
 
-With whole-number weights the order repeats after as many slots as they add up to. That one period
-depends on the weights alone; Spark numbers the documents and looks their slots up in it, using
-built-in functions only.
+Weights are exact for any number of sources and documents. Spark numbers the documents and works out
+their blocks' slots in independent ranges of time, using built-in functions only.
 """
 
 import heapq
@@ -20,15 +19,21 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from erario.llm.deadlines import assign_slots
 from erario.llm.rows import nested, text_of, unnested
+from erario.operators.frames import union_all
 from erario.operators.staging import checkpoint, lookup_table, measured_lookup
 from erario.session import shuffle_partitions
 
 # Relative weights by source. The key None stands for all sources not named, null among them.
 Weights = Mapping[str | None, float]
 
-# Weights are kept to one part in this many. It bounds the period, and the sources that are named.
-RESOLUTION = 10_000
+# Whole weights, and their products with block numbers, can outgrow a bigint.
+_DIGITS = 38
+_WHOLE = f"decimal({_DIGITS}, 0)"
+
+# A stream's blocks are listed in runs of this many, so that a large one is shared among tasks.
+_RUN_BLOCKS = 1024
 
 _RANGES_PER_PARTITION = 8
 
@@ -38,78 +43,57 @@ _BAND_BITS = 6
 
 @dataclass(frozen=True)
 class _Timetable:
-    """The slots that each stream has in one period, and how many documents it holds."""
+    """Each stream's `weight`, each block's `slot`, and the first slot whose stream has run out."""
 
-    turns: dict[int, list[int]]
-    sizes: dict[int, int]
+    weights: DataFrame
+    total_weight: int
+    slots: DataFrame
+    horizon: int
     block_documents: int
 
-    @property
-    def period(self) -> int:
-        return sum(map(len, self.turns.values()))
-
-    @property
-    def horizon(self) -> int:
-        """The first slot whose stream has run out."""
-
-        def first_unfilled(stream: int) -> int:
-            blocks = math.ceil(self.sizes[stream] / self.block_documents)
-            periods, turn = divmod(blocks, len(self.turns[stream]))
-            return periods * self.period + self.turns[stream][turn]
-
-        return min(map(first_unfilled, self.turns), default=0)
-
     def place(self, numbered: DataFrame) -> DataFrame:
         """Give rows with a `stream` and a `number` in it the struct `place`."""
-        shares, turns = [], []
-        for stream, slots in self.turns.items():
-            shares.append({"stream": stream, "weight": len(slots)})
-            turns += [{"stream": stream, "turn": turn, "at": at} for turn, at in enumerate(slots)]
-        spark, period, size = numbered.sparkSession, self.period, self.block_documents
-        share_table = _constant_table(spark, shares, "stream int, weight long")
-        turn_table = _constant_table(spark, turns, "stream int, turn long, at long")
-
-        number, weight, block = F.col("number"), F.col("weight"), F.col("block")
-        slot = _quotient(block, weight) * period + F.col("at")
+        total, size = self.total_weight, self.block_documents
+        number, weight, block, slot = map(F.col, ("number", "weight", "block", "slot"))
         place = F.struct(
-            F.try_divide(weight, F.lit(period)).alias("target_share"),
-            block,
-            _quotient(block * period, weight).alias("release"),
-            _quotient((block + 1) * period + weight - 1, weight).alias("deadline"),
-            slot.alias("slot"),
+            F.try_divide(weight.cast("double"), F.lit(float(total))).alias("target_share"),
+            F.when(weight.isNotNull(), block).alias("block"),
+            _release(block, total).alias("release"),
+            _deadline(block, total).alias("deadline"),
+            slot,
             (slot * size + number % size).alias("position"),
             F.coalesce(slot < self.horizon, F.lit(False)).alias("selected"),
         )
         return (
-            numbered.join(share_table, "stream", "left")
-            .withColumn("block", F.when(weight.isNotNull(), _quotient(number, F.lit(size))))
-            .withColumn("turn", block % weight)
-            .join(turn_table, ["stream", "turn"], "left")
+            numbered.join(self.weights, "stream", "left")
+            .withColumn("block", _quotient(number, F.lit(size)))
+            .join(self.slots, ["stream", "block"], "left")
             .select(*numbered.columns, place.alias("place"))
         )
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> Weights:
-    """Target weights that damp large sources and never ask a small one for more than it has.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_documents: int = 1) -> Weights:
+    """Target weights that damp large sources and ask a small one for just what it has.
+
+    A source with r times the mean number of documents gets the quota of r ** `exponent` mean
+    sources, but no more than its own size. Its weight is the number of blocks that hold its quota.
+    """
+    weights = _tempered_table(docs, block_documents, exponent).collect()
+    return {source: int(weight) for source, weight in weights}
+
+
+def _tempered_table(docs: DataFrame, block_documents: int, exponent: float = 0.5) -> DataFrame:
+    """Each `source` with its tempered `weight`, in the order of their names.
 
-    A source with r times the mean number of documents gets the weight of r ** `exponent` mean
-    sources, but no more than its own size. Sources too small for `RESOLUTION` share one weight.
+    A short last block needs a slot like any other. Counting it lets all sources reach their
+    quotas together, before the first runs out.
     """
     size = F.col("count")
     sizes = checkpoint(docs.select(F.col("source").cast("string")).groupBy("source").count())
-    mean = sizes.agg(F.avg(size)).first()[0]
-    if mean is None:
-        return {}
+    mean = F.lit(sizes.agg(F.avg(size)).first()[0]).cast("double")
     quota = F.least(size, F.ceil(mean * F.pow(size / mean, exponent)))
-    quotas = sizes.select("source", quota.alias("quota"))
-    total = quotas.agg(F.sum("quota")).first()[0]
-    unit = math.ceil(total / RESOLUTION)
-    large = quotas.where(F.col("source").isNotNull() & (F.col("quota") >= unit))
-    named = dict(sorted(large.collect()))
-    if 0 < total - sum(named.values()) < unit:
-        del named[min(named, key=named.get)]
-    pooled = {**named, None: total - sum(named.values())}
-    return {source: amount // unit for source, amount in pooled.items() if amount}
+    weight = _blocks(quota, block_documents).cast(_WHOLE).alias("weight")
+    return sizes.select("source", weight).orderBy(F.asc_nulls_last("source"))
 
 
 def schedule_sources(
@@ -120,7 +104,8 @@ def schedule_sources(
     `target_share` is its source's share of the slots. Its `block` of `block_documents` has a
     `release`, a `deadline` and the `slot` in between, and `position` orders all documents.
     The mixture ends at the first slot whose source has run out; documents before it are
-    `selected`. A source's last block may be short.
+    `selected`. A source's last block may be short. With the default weights, every source up to
+    the mean size is selected whole.
 
     Weights of sources without documents are ignored. Documents without a positive weight get
     nulls and are not selected. The order within a source follows from `seed` and the ids, or any
@@ -143,39 +128,48 @@ def mix_sources(
     drawn, numbered, timetable = _prepare(docs, weights, block_documents, seed)
     parts = max(1, min(shuffle_partitions(docs.sparkSession), timetable.horizon))
     part_slots = max(1, math.ceil(timetable.horizon / parts))
-    cuts, measured = measured_lookup(
-        _cuts(timetable.place(numbered), part_slots), overruns=F.count_if("overruns")
-    )
-    in_cut = Window.partitionBy("part", "stream", "band").orderBy("draw")
-    dealt = (
+    places = checkpoint(_places(timetable.place(numbered), part_slots))
+    cuts, measured = measured_lookup(_cuts(places), overruns=F.count_if("overruns"))
+    texts = (
         drawn.join(cuts, ["stream", "band"])
         .where(F.col("draw").between(F.col("first_draw"), F.col("last_draw")))
+        .select("part", "stream", "draw", "row")
+    )
+    # Positions travel beside the texts and meet them in their part: a join would shuffle again.
+    same_draw = ["part", "stream", "draw"]
+    of_its_kind = Window.partitionBy(*same_draw, F.isnull("position")).orderBy("position")
+    mixture = (
+        union_all([texts, places.select(*same_draw, "position")])
         .repartitionById(parts, "part")
-        .withColumn("number", F.col("first_number") + F.row_number().over(in_cut) - 1)
+        .withColumn("copy", F.row_number().over(of_its_kind))
+        .withColumn("found", F.max("position").over(Window.partitionBy(*same_draw, "copy")))
+        .where("position IS NULL AND found IS NOT NULL")
     )
-    mixture = timetable.place(dealt).where("place.selected")
     sort = mixture.orderBy if measured["overruns"] else mixture.sortWithinPartitions
-    return unnested(sort("place.position"))
+    return unnested(sort("found"))
 
 
-def _cuts(placed: DataFrame, part_slots: int) -> DataFrame:
-    """For each `stream` and `band`: the draws that fall into each `part`, and their first number.
+def _places(placed: DataFrame, part_slots: int) -> DataFrame:
+    """The `stream`, `band`, `draw`, `position` and `part` of each selected row.
 
-    Rows that share a draw cannot be told apart, so they all go to the part of the first. If some
-    belong to a later one, the cut `overruns`.
+    Rows that share a draw cannot be told apart, so they all go to the part of the first. One that
+    belongs to a later part `overruns`.
     """
-    part = _quotient(F.col("place.slot"), F.lit(part_slots)).cast("int")
+    own = _quotient(F.col("place.slot"), F.lit(part_slots)).cast("int")
     return (
         placed.where("place.selected")
-        .groupBy("stream", "band", "range", "draw")
-        .agg(F.min("number").alias("number"), F.min(part).alias("part"), F.max(part).alias("last"))
-        .groupBy("stream", "band", "part")
-        .agg(
-            F.min("draw").alias("first_draw"),
-            F.max("draw").alias("last_draw"),
-            F.min("number").alias("first_number"),
-            F.bool_or(F.col("last") > F.col("part")).alias("overruns"),
-        )
+        .withColumn("part", F.min(own).over(Window.partitionBy("stream", "range", "draw")))
+        .withColumn("overruns", own > F.col("part"))
+        .select("stream", "band", "draw", "place.position", "part", "overruns")
+    )
+
+
+def _cuts(places: DataFrame) -> DataFrame:
+    """For each `stream` and `band`: the draws that fall into each `part`, and if any `overruns`."""
+    return places.groupBy("stream", "band", "part").agg(
+        F.min("draw").alias("first_draw"),
+        F.max("draw").alias("last_draw"),
+        F.bool_or("overruns").alias("overruns"),
     )
 
 
@@ -183,32 +177,91 @@ def _prepare(
     docs: DataFrame, weights: Weights | None, block_documents: int, seed: int
 ) -> tuple[DataFrame, DataFrame, _Timetable]:
     """The rows with their stream and draw, the same with their number, and the streams' slots."""
-    weights = tempered_weights(docs) if weights is None else weights
-    if block_documents < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
+    if block_documents < 1 or not all(0 <= given < math.inf for given in (weights or {}).values()):
         raise ValueError("blocks need a document, and weights must be finite and not negative")
-    if len(weights) > RESOLUTION:
-        raise ValueError(f"at most {RESOLUTION} sources can be named; pool the rest under None")
-    drawn = _with_draws(_with_streams(docs, list(weights)), seed)
+    if weights is None:
+        tempered = _tempered_table(docs, block_documents)
+        streams = lookup_table(tempered.withColumn("stream", F.monotonically_increasing_id()))
+    else:
+        named = [{"source": name, "stream": at} for at, name in enumerate(weights)]
+        streams = _constant_table(docs.sparkSession, named, "source string, stream long")
+    others = list(weights).index(None) if None in (weights or {}) else -1
+    drawn = _with_draws(_with_streams(docs, streams, others), seed)
     numbered, sizes = _number_in_streams(drawn)
+    whole = streams if weights is None else _given_weights(sizes, list(weights.values()))
+    return drawn, numbered, _timetable(sizes.join(whole, "stream"), block_documents)
+
 
-    given = list(weights.values())
-    streams = [stream for stream in sorted(sizes) if stream >= 0 and given[stream] > 0]
-    slots = earliest_deadline_first(whole_weights([given[stream] for stream in streams]))
-    turns = dict(zip(streams, slots, strict=True))
-    return drawn, numbered, _Timetable(turns, sizes, block_documents)
+def _given_weights(sizes: DataFrame, given: list[float]) -> DataFrame:
+    """The whole `weight` of each `stream` that has documents and was given a positive one."""
+    streams = [stream for stream, _ in sizes.collect() if stream >= 0 and given[stream] > 0]
+    weights = whole_weights([given[stream] for stream in streams])
+    if sum(weights) >= 10**_DIGITS:
+        raise ValueError(f"the weights' proportion needs more than {_DIGITS} digits")
+    records = [{"stream": at, "weight": whole} for at, whole in zip(streams, weights, strict=True)]
+    return _constant_table(sizes.sparkSession, records, f"stream long, weight {_WHOLE}")
+
+
+def _timetable(streams: DataFrame, block_documents: int) -> _Timetable:
+    """Schedule all blocks of the streams, which have a `size` and a whole `weight`.
+
+    Each stream also asks for the first block that it lacks. The earliest of those ends the mixture.
+    """
+    blocks, block, start = F.col("blocks"), F.col("block"), F.col("start")
+    weights, measured = measured_lookup(
+        streams.select("stream", "weight", _blocks(F.col("size"), block_documents).alias("blocks")),
+        total=F.sum("weight").cast("string"),
+        periods=F.max((blocks + 1) / F.col("weight").cast("double")),
+        most_blocks=F.max(blocks),
+    )
+    total = int(measured["total"] or 0)
+    # The margin keeps this bound on the deadlines above the error of a double.
+    end = math.ceil(total * (measured["periods"] or 0) * (1 + 1e-12))
+    if end * block_documents >= 2**63 or total * ((measured["most_blocks"] or 0) + 2) > 10**_DIGITS:
+        raise ValueError("the weights are too far apart, or too fine, to number all positions")
+    job = F.struct(
+        _deadline(block, total).alias("deadline"), "stream", block, (block == blocks).alias("lacks")
+    )
+    jobs = (
+        weights.withColumn("start", F.explode(F.sequence(F.lit(0), blocks, F.lit(_RUN_BLOCKS))))
+        .repartition(shuffle_partitions(streams.sparkSession), "stream", "start")
+        .withColumn("block", F.explode(F.sequence(start, F.least(start + _RUN_BLOCKS - 1, blocks))))
+        .select(job.alias("job"), _release(block, total).alias("release"))
+    )
+    slots, ended = measured_lookup(
+        assign_slots(jobs, end).select("job.stream", "job.block", "job.lacks", "slot"),
+        horizon=F.min(F.when(F.col("lacks"), F.col("slot"))),
+    )
+    return _Timetable(weights, total, slots, ended["horizon"] or 0, block_documents)
+
+
+def _release(block: Column, total_weight: int) -> Column:
+    return _quotient(block * F.lit(str(total_weight)).cast(_WHOLE), F.col("weight"))
+
+
+def _deadline(block: Column, total_weight: int) -> Column:
+    weight = F.col("weight")
+    return _quotient((block + 1) * F.lit(str(total_weight)).cast(_WHOLE) + weight - 1, weight)
+
+
+def _blocks(documents: Column, block_documents: int) -> Column:
+    return _quotient(documents + (block_documents - 1), F.lit(block_documents))
 
 
 def whole_weights(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the same proportion, or the nearest within `RESOLUTION`."""
+    """The smallest whole numbers in the same proportion."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), RESOLUTION)
-    return [max(1, round(share * period)) for share in shares]
+    period = math.lcm(*(share.denominator for share in shares))
+    return [int(share * period) for share in shares]
 
 
 def earliest_deadline_first(weights: Sequence[int]) -> list[list[int]]:
-    """For each weight, the slots that it gets in one period. Ties go to the earlier weight."""
+    """Preview, without a corpus, the slots that each whole weight gets until the order repeats.
+
+    Ties go to the earlier weight. A mixture with these weights follows the same order.
+    """
     period = sum(weights)
     turns = [[] for _ in weights]
     unreleased, released = [(0, stream) for stream in range(len(weights))], []
@@ -223,14 +276,11 @@ def earliest_deadline_first(weights: Sequence[int]) -> list[list[int]]:
     return turns
 
 
-def _with_streams(docs: DataFrame, sources: list[str | None]) -> DataFrame:
-    """Nested rows with their `stream`: the place of their weight in `sources`, or else -1."""
-    named = [{"source": name, "named": at} for at, name in enumerate(sources) if name is not None]
-    others = sources.index(None) if None in sources else -1
-    table = _constant_table(docs.sparkSession, named, "source string, named int")
-    rows = nested(docs).withColumn("source", F.col("row.source").cast("string"))
-    stream = F.coalesce("named", F.lit(others)).alias("stream")
-    return rows.join(table, "source", "left").select("row", stream)
+def _with_streams(docs: DataFrame, streams: DataFrame, others: int) -> DataFrame:
+    """Nested rows with the `stream` that `streams` has for their `source`, or else `others`."""
+    rows = nested(docs).withColumn("name", F.col("row.source").cast("string"))
+    stream = F.coalesce("stream", F.lit(others)).alias("stream")
+    return rows.join(streams, F.expr("name <=> source"), "left").select("row", stream)
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
@@ -246,7 +296,7 @@ def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _number_in_streams(drawn: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+def _number_in_streams(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give the rows of each stream a `number` from 0 in the order of their draws, and count them.
 
     Rows are numbered within ranges of their draw, and the ranges' counts add the offsets. So the
@@ -258,11 +308,11 @@ def _number_in_streams(drawn: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     in_range = F.row_number().over(Window.partitionBy("stream", "range").orderBy("draw"))
     numbered = drawn.join(lookup_table(offsets), ["stream", "range"])
     numbered = numbered.withColumn("number", F.col("offset") + in_range - 1)
-    return numbered, dict(counts.groupBy("stream").sum("count").collect())
+    return numbered, counts.groupBy("stream").agg(F.sum("count").alias("size"))
 
 
 def _constant_table(spark: SparkSession, records: list[dict], columns: str) -> DataFrame:
-    """A broadcast table of records whose number `RESOLUTION` bounds, parsed inside the JVM."""
+    """A broadcast table with a record per weight that the caller gave, parsed inside the JVM."""
     parsed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{columns}>>")
     return F.broadcast(spark.range(0, 1, 1, 1).select(F.inline(parsed)))
 

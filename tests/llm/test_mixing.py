@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from erario.llm import mixing
+from erario.llm import deadlines
 from erario.llm.mixing import (
     earliest_deadline_first,
     mix_sources,
@@ -17,6 +17,7 @@ from erario.llm.mixing import (
     tempered_weights,
     whole_weights,
 )
+from erario.operators.staging import BROADCAST_LIMIT_SETTING
 from erario.session import session_setting
 from tests.llm.corpora import documents
 from tests.support import plan_of, rows_of
@@ -41,7 +42,7 @@ def test_no_source_is_ever_a_whole_block_from_its_share(weights):
 def test_weights_keep_their_proportion():
     assert whole_weights([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert whole_weights([600, 300]) == [2, 1]
-    assert whole_weights([1, 1e-9]) == [mixing.RESOLUTION, 1]
+    assert whole_weights([1, 1e-9]) == [10**9, 1]
 
 
 def test_the_mixture_follows_its_weights_until_a_source_runs_out(spark):
@@ -100,10 +101,46 @@ def test_tempering_damps_only_the_large_source(spark):
     assert mixed == {"web": 202, "a": 40, "b": 40, "c": 19, None: 1}
 
 
-def test_sources_too_small_for_a_weight_are_pooled(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "RESOLUTION", 10)
-    docs = corpus(spark, {"a": 50, "b": 30, "c": 18, "d": 1, "e": 1})
-    assert tempered_weights(docs, exponent=1) == {"a": 5, "b": 3, None: 2}
+def test_the_smallest_sources_keep_weights_of_their_own(spark):
+    sizes = {"a": 10_001, "b": 30, "c": 18, "d": 1, "e": 1}
+    assert tempered_weights(corpus(spark, sizes), exponent=1) == sizes
+
+
+def test_thousands_of_unequal_small_sources_are_kept_whole(spark):
+    small = {f"site{number}": 1 + number % 11 for number in range(3000)}
+    mixture = mix_sources(corpus(spark, {"web": 20_000, **small}))
+    kept = dict(mixture.groupBy("source").count().collect())
+    assert 500 < kept.pop("web") < 1000
+    assert kept == small
+
+
+@pytest.mark.parametrize("range_bits", [3, 6])
+def test_ranges_of_time_give_the_slots_of_a_single_queue(spark, monkeypatch, range_bits):
+    monkeypatch.setattr(deadlines, "_RANGE_BITS", range_bits)
+    weights = [6007, 1501, *random.Random(1).choices([1, 2, 3, 5, 8, 21, 55, 144], k=150)]
+    sizes = {f"site{number}": weight for number, weight in enumerate(weights)}
+    scheduled = schedule_sources(corpus(spark, sizes), sizes, block_documents=1)
+    assert rows_of(scheduled.where("selected"), "source", "block", "slot") == sorted(
+        (source, block, slot)
+        for source, slots in zip(sizes, earliest_deadline_first(weights), strict=True)
+        for block, slot in enumerate(slots)
+    )
+
+
+def test_a_tiny_weight_is_not_rounded(spark):
+    rows = schedule_sources(corpus(spark, {"a": 4000, "b": 9}), {"a": 1 / 3, "b": 1e-7}).collect()
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert min(row.target_share for row in rows) == pytest.approx(3e-7, rel=1e-6)
+
+
+def test_the_mixture_is_the_same_when_nothing_can_be_broadcast(spark):
+    docs = corpus(spark, {"web": 400, "a": 41, "b": 6, None: 1})
+    mixture = mix_sources(docs).collect()
+    with (
+        session_setting(spark, BROADCAST_LIMIT_SETTING, "0"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        assert mix_sources(docs).collect() == mixture
 
 
 def test_repeated_rows_and_null_ids_get_positions_of_their_own(spark):
