@@ -79,6 +79,14 @@ def test_quoted_line_breaks_are_read_whole_across_splits(small_splits, tmp_path)
     assert problems.isEmpty()
 
 
+def test_a_closed_quote_is_one_record_however_many_lines_it_spans(spark, tmp_path):
+    text = "\n".join(f"{n},like a row" for n in range(25_000))
+    (tmp_path / "long.csv").write_text(f'year,code\n2021,"{text}"\n2022,after\n')
+    rows, problems = read_csv(spark, [CsvFiles(str(tmp_path))], LAYOUT, "row", "file")
+    assert (rows.count(), problems.count()) == (2, 0)
+    assert rows_of(rows, "row", "year", "code") == [(1, 2021, text), (25_001, 2022, "after")]
+
+
 def test_every_csv_record_is_loaded_intact_or_refused_with_a_reason(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(
         b'year,code\n1,a,b\n2\n3,"open\n4,5" pipe?x"y\n\n5,"two\nlines"\n6,\xff\n7,"open too\n8,z'
