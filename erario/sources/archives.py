@@ -1,19 +1,29 @@
 """Opening downloaded ZIP archives where they are read."""
 
+import codecs
 import io
 import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-# An archive whose wanted members unpack to more than this counts as unreadable: each is one row.
-MAX_UNPACKED_BYTES = 1 << 30
+# A member is handed over in pieces of this size, each extended to the end of its last line.
+_PIECE_BYTES = 1 << 20
 
-_MEMBER_FIELDS = {"member": pa.int32(), "content": pa.binary(), "fault": pa.string()}
+# A row holds less than 2 GiB, and Latin-1 can double as UTF-8, so no row is sure to fit more.
+_MAX_LINE_BYTES = 1 << 30
+
+_MEMBER_FIELDS = {
+    "member": pa.int32(),
+    "line_offset": pa.int64(),
+    "content": pa.binary(),
+    "fault": pa.string(),
+}
 
 # What `zipfile` raises for archives that are damaged, encrypted or packed in an unknown way.
 _FAULTS = (
@@ -28,10 +38,14 @@ _FAULTS = (
 
 
 def unpack_members(archives: DataFrame, content: str, suffix: str) -> DataFrame:
-    """One row per member whose name ends in `suffix`, in any case, with its bytes as `content`.
+    """The text members whose name ends in `suffix`, in any case, as one row per piece.
+
+    A piece's `content` is the member's header line and a run of its other lines, in UTF-8. Adds
+    `member`, its position in the archive from 1, and `line_offset`, which turns a line's number in
+    the piece into that in the member. A member that is not UTF-8 throughout is read as Latin-1.
 
-    Adds `member`, its position in the archive from 1. An archive of which any such member cannot
-    be read gives a single row instead, without content and with a `fault`.
+    An archive of which any such member cannot be read gives a single row instead, without content
+    and with a `fault`. A line too long for a row gives one too, with the lines before it as offset.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,18 +57,67 @@ def unpack_members(archives: DataFrame, content: str, suffix: str) -> DataFrame:
                         row = row.append_column(name, pa.array([value], kind))
                     yield row
 
-    added = StructType.fromDDL("member int, content binary, fault string")
+    added = StructType.fromDDL("member int, line_offset bigint, content binary, fault string")
     schema = StructType([*archives.drop(content).schema, *added])
     return archives.mapInArrow(unpack, schema).withColumnRenamed("content", content)
 
 
-def _members(data: bytes, suffix: str) -> list[tuple]:
+def _members(data: bytes, suffix: str) -> Iterator[tuple]:
+    """Members are read through once beforehand, so that a damaged archive gives no piece at all."""
     try:
-        with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            listed = enumerate(archive.infolist(), start=1)
-            wanted = {at: entry for at, entry in listed if entry.filename.lower().endswith(suffix)}
-            if sum(entry.file_size for entry in wanted.values()) > MAX_UNPACKED_BYTES:
-                return [(None, None, f"more than {MAX_UNPACKED_BYTES} bytes when unpacked")]
-            return [(at, archive.read(entry), None) for at, entry in wanted.items()]
+        archive = zipfile.ZipFile(io.BytesIO(data))
+        listed = enumerate(archive.infolist(), start=1)
+        wanted = {at: entry for at, entry in listed if entry.filename.lower().endswith(suffix)}
+        encodings = {at: _encoding(archive, entry) for at, entry in wanted.items()}
     except _FAULTS as fault:
-        return [(None, None, repr(fault))]
+        yield None, None, None, repr(fault)
+        return
+    with archive:
+        for at, entry in wanted.items():
+            with io.BufferedReader(archive.open(entry)) as stream:
+                yield from ((at, *piece) for piece in _pieces(stream, encodings[at]))
+
+
+def _encoding(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> str:
+    """A member's encoding. Reading it to the end also verifies its checksum."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    with archive.open(entry) as stream:
+        try:
+            while chunk := stream.read(_PIECE_BYTES):
+                decoder.decode(chunk)
+            decoder.decode(b"", final=True)
+            return "utf-8"
+        except UnicodeDecodeError:
+            while stream.read(_PIECE_BYTES):
+                pass
+            return "latin-1"
+
+
+def _pieces(stream: IO[bytes], encoding: str) -> Iterator[tuple]:
+    """The line offset, content and fault of each piece. Even an empty member has one."""
+    too_long = f"a line of more than {_MAX_LINE_BYTES} bytes"
+    header, offset = _rest_of_line(stream), 0
+    if header is None:
+        yield offset, None, too_long
+        return
+    lines = stream.read(_PIECE_BYTES)
+    while True:
+        rest = _rest_of_line(stream)
+        lines = lines[: lines.rfind(b"\n") + 1] if rest is None else lines + rest
+        yield offset, (header + lines).decode(encoding).encode(), None
+        offset += lines.count(b"\n")
+        if rest is None:
+            offset += 1
+            yield offset, None, too_long
+        if not (lines := stream.read(_PIECE_BYTES)):
+            return
+
+
+def _rest_of_line(stream: IO[bytes]) -> bytes | None:
+    """Read past the next line end. Returns what was read, or None if no row could hold it."""
+    rest = stream.readline(_MAX_LINE_BYTES + 1)
+    if len(rest) <= _MAX_LINE_BYTES:
+        return rest
+    while rest and not rest.endswith(b"\n"):
+        rest = stream.readline(_PIECE_BYTES)
+    return None

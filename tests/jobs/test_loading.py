@@ -8,6 +8,7 @@ import pytest
 from erario.cli import main
 from erario.plans.datasets import read_registry, read_revenue, read_survey
 from erario.plans.gold.downloads import warehouse_from_downloads
+from erario.plans.loading.files import load_whole_registry
 from erario.plans.loading.flatten import PARTS, survey_flatten_sources
 from erario.plans.silver import survey
 from erario.sources.folders import Location
@@ -158,3 +159,25 @@ def test_downloads_and_archives_become_gold_that_names_its_lines(spark, folder,
     ]
     refused = read_published(folder / "quarantine" / "registry_sources")
     assert rows_of(refused, "resource_id", "reason") == [(5, "bad_archive")]
+
+
+def test_long_members_keep_their_line_numbers_and_their_encoding(spark, folder, tmp_path):
+    # Only the last name shows that the member is Latin-1: the others would also be valid UTF-8.
+    names = [*(f"Ã±{n}" for n in range(3000)), "Ñ"]
+    lines = "".join(f"2022;{name};{'x' * 1000}\r\n" for name in names)
+    members = {
+        "long.csv": f"AÃ±o;Distrito;notes\r\n{lines}short".encode("latin-1"),
+        "page.csv": f"<html>\n{lines}",
+    }
+    resource = {"resource_id": 1, "nombre_fuente": "registry", "formato": "zip"}
+    download = {"download_id": 1, "resource_id": 1, "fecha_descarga": RUNS[0]}
+    write_input(tmp_path, "resource_catalog", [resource])
+    write_input(tmp_path, "source_downloads", [{**download, "contenido": zipped(members)}])
+
+    rows = load_whole_registry(spark, str(tmp_path), folder)
+    assert rows_of(rows, "line_no", "distrito") == list(enumerate(names, start=2))
+    refused = read_published(folder / "quarantine" / "registry_sources")
+    assert rows_of(refused, "member", "line_no", "reason") == [
+        (1, 3003, "field_count"),
+        (2, 1, "no_header"),
+    ]
