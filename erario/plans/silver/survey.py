@@ -76,7 +76,7 @@ def clean_repair(
         *(repairs.sync_mirror(master, mirror) for master, mirror in SURVEY_MIRRORS.items()),
         repairs.replace_default("ESTADO_invalido", "estado", states, INACTIVE),
         repairs.replace_default("CLASIFICACION_invalida", "clasificacion", classes, DEFAULT_CLASS),
-        repairs.dedup_keys("duplicados_clave_negocio", settings.survey_key, ROW_NO),
+        repairs.dedup_keys("duplicados_clave_negocio", settings.survey_key, ROW_NO, in_place=True),
     ]
     if flags:
         steps.append(repairs.flag_outliers(DECIMAL_ANSWER, spread=OUTLIER_SPREAD))
