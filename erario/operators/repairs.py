@@ -100,14 +100,22 @@ def _drop_repeats(
     )
 
 
-def dedup_rows(name: str, row_id: str, ignore: Collection[str] = ()) -> Step:
-    """Among rows equal in all but `row_id` and `ignore`, keep the lowest `row_id`."""
+def dedup_rows(
+    name: str, row_id: str, ignore: Collection[str] = (), in_place: bool = False
+) -> Step:
+    """Among rows equal in all but `row_id` and `ignore`, keep the lowest `row_id`.
+
+    With `in_place` only fingerprints and ids are shuffled; `row_id` must be a unique integer.
+    """
+    action = "drop all but the first copy"
 
     def step(cleaning: Cleaning) -> Cleaning:
         rows = cleaning.rows
         compared = [column for column in rows.columns if column not in (row_id, *ignore)]
-        firsts = keep_first(rows, fingerprint(rows, compared), [row_id])
-        return cleaning.keep(firsts, name, UNIQUENESS, "drop all but the first copy")
+        keys = fingerprint(rows, compared)
+        if in_place:
+            return _drop_repeats(cleaning, name, keys, row_id, action)
+        return cleaning.keep(keep_first(rows, keys, [row_id]), name, UNIQUENESS, action)
 
     return step
 

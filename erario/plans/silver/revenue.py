@@ -66,7 +66,7 @@ def clean_simple(raw: DataFrame) -> Cleaning:
     steps = [
         repairs.drop_invalid("scope", VALIDITY, check_allowed("nivel_gobierno", [MUNICIPAL_LEVEL])),
         repairs.drop_invalid("critical_nulls", COMPLETENESS, check_required(*CRITICAL_COLUMNS)),
-        repairs.dedup_rows("exact_copies", ROW_NO, ignore=[SOURCE_FILE]),
+        repairs.dedup_rows("exact_copies", ROW_NO, ignore=[SOURCE_FILE], in_place=True),
         repairs.drop_invalid("negative_amounts", ACCURACY, check_not_negative(*AMOUNTS)),
         repairs.standardize("departamento_ejecutora_nombre"),
         repairs.derive(ubigeo=geo_key()),

@@ -47,7 +47,7 @@ def clean_simple(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Clean
     """Drop incomplete, copied, negative and out-of-period answers."""
     steps = [
         repairs.drop_invalid("nulls", COMPLETENESS, check_required(*raw.columns)),
-        repairs.dedup_rows("exact_copies", ROW_NO),
+        repairs.dedup_rows("exact_copies", ROW_NO, in_place=True),
         repairs.drop_invalid("negative_answers", ACCURACY, check_not_negative(*ANSWERS)),
         repairs.drop_invalid("out_of_period", TIMELINESS, _wrong_year(settings)),
         repairs.standardize("estado"),
