@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.operators.groups import keep_first, keep_latest
+from erario.operators.id_sets import with_membership
+from erario.operators.numbering import number_stored
+from erario.operators.staging import stage
 from erario.plans.datasets import (
     AMOUNTS,
     BUSINESS_KEY,
@@ -20,9 +23,12 @@ from erario.sources.tables import current_version, publish, read_published
 
 def starting_lines(raw: DataFrame) -> DataFrame:
     """Each municipal key's first line. `first_amounts` keeps its amounts through later merges."""
+    lines = municipal(raw).drop(*FINER_CODES)
+    firsts = keep_first(lines.select(*BUSINESS_KEY, ROW_NO), BUSINESS_KEY, [ROW_NO])
     return (
-        keep_first(municipal(raw).drop(*FINER_CODES), BUSINESS_KEY, [ROW_NO])
-        .drop(ROW_NO)
+        with_membership(lines, firsts, ROW_NO, "is_first")
+        .where("is_first")
+        .drop(ROW_NO, "is_first")
         .withColumns(
             {
                 "reissue_no": F.lit(None).cast("bigint"),
@@ -37,6 +43,8 @@ def merge_reissues(current: DataFrame, reissues: DataFrame) -> DataFrame:
     """Replace or insert each key's line with its newest delivery, unless the stored one is as new.
 
     The result is therefore the same in whatever order and batches the deliveries are merged.
+    `current` must be a whole stored table. Only its keys, versions and first amounts are shuffled;
+    the lines that stay are picked by their place in it.
     """
     # Inside a struct nulls are equal. The hash in front only makes the join's sorts cheap.
     key = {"hash": F.xxhash64(*BUSINESS_KEY), "key": F.struct(*BUSINESS_KEY)}
@@ -46,9 +54,15 @@ def merge_reissues(current: DataFrame, reissues: DataFrame) -> DataFrame:
     changes = newest.withColumns(key).select(
         *key, version.alias("new_version"), F.struct(*columns).alias("new_line")
     )
-    line = F.when(F.col("new_version") > version, F.col("new_line")).otherwise(F.struct(*columns))
-    merged = current.withColumns(key).join(changes, list(key), "full")
-    return merged.select(line.alias("line"), "first_amounts").select("line.*", "first_amounts")
+    placed = number_stored(current, "place")
+    known = placed.withColumns(key).select(*key, *DELIVERY_ORDER, "first_amounts", "place")
+    winners = stage(
+        changes.join(known, list(key), "left")
+        .where(F.col("new_version") > version)
+        .select("new_line.*", "first_amounts", "place")
+    )
+    kept = with_membership(placed, winners, "place", "is_replaced").where("NOT is_replaced")
+    return kept.select(*columns, "first_amounts").unionByName(winners.drop("place"))
 
 
 def upsert_reissues(table: Location, reissues: DataFrame) -> DataFrame:
