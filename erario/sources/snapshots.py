@@ -94,7 +94,8 @@ def _visit_files(
     def visit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = fs.FileSystem.from_uri(root_uri)
         for batch in batches:
-            rows = zip(*(batch[name].to_pylist() for name in (path, *consumed)), strict=True)
+            cells = zip(*(batch[name] for name in (path, *consumed)), strict=True)
+            rows = ([cell.as_py() for cell in row] for row in cells)
             found = [visit(storage, f"{base}/{name}", *values) for name, *values in rows]
             yield (
                 batch.drop_columns(list(consumed))
