@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from erario.sources.csv import CsvFiles, infer_numbers, read_csv
 from erario.sources.delimited import PARSE_LIMIT, FileLayout, parse_lines, read_headers
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 LAYOUT = FileLayout({"year": "int", "code": "string", "amount": "double"}, required="year")
 
@@ -123,6 +123,28 @@ def test_csv_rows_are_numbered_in_file_order_across_splits(small_splits, tmp_pat
     ]
 
 
+def test_only_doubtful_records_are_split_again_for_their_problems(spark, tmp_path):
+    sound = ["1,a,2.5", '"1","a,""b""","-2"', ',,""', " 7 ,a,", "2147483647,a,1"]
+    faulty = ["2147483648,a,1", "1.5,a,1", "1,a,1e3", f"1,a,{'9' * 309}", '1,"a,b"', '1,"a",1,']
+    (tmp_path / "a.csv").write_text("\n".join(["year,code,amount", *sound, *faulty]))
+    rows, problems = read_csv(spark, [CsvFiles(str(tmp_path))], LAYOUT, "row", "file")
+    _, _, before_splitting = plan_of(problems).partition("split(_text")
+    assert "[0-9]" in before_splitting
+    assert rows_of(rows.where("row <= 3"), "row", "year", "code", "amount") == [
+        (1, 1, "a", 2.5),
+        (2, 1, 'a,"b"', -2),
+        (3, None, None, None),
+    ]
+    assert rows_of(problems, "line_no", "column_name", "reason") == [
+        (7, "year", "bad_number"),
+        (8, "year", "bad_number"),
+        (9, "amount", "bad_number"),
+        (10, "amount", "bad_number"),
+        (11, "*", "field_count"),
+        (12, "*", "field_count"),
+    ]
+
+
 def test_a_csv_file_without_its_required_header_is_refused(spark, tmp_path):
     (tmp_path / "page.csv").write_text("<html>\n")
     with pytest.raises(ValueError, match="no year column"):
