@@ -202,7 +202,7 @@ def clean_audited(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Clea
     high_rate = check_ratio(COLLECTED, PIM, *EXECUTION_RATES)
     wrong_month = check_range("mes_doc", *MONTHS, null_fails=False)
     unknown_source = check_allowed("fuente_financiamiento", settings.funding_sources)
-    copies = repairs.dedup_rows("duplicados_exactos", ROW_NO, ignore=[SOURCE_FILE])
+    copies = repairs.dedup_rows("duplicados_exactos", ROW_NO, ignore=[SOURCE_FILE], in_place=True)
     steps = [
         repairs.drop_nulls("sec_ejec", "ano_doc"),
         *fill_steps(),
@@ -217,7 +217,9 @@ def clean_audited(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Clea
         repairs.log_only("tasa_ejecucion_alta", REASONABLENESS, high_rate),
         period_step(settings),
         repairs.drop_invalid("mes_invalido", TIMELINESS, wrong_month),
-        repairs.dedup_keys("duplicados_clave_negocio", settings.revenue_key, ROW_NO, after=copies),
+        repairs.dedup_keys(
+            "duplicados_clave_negocio", settings.revenue_key, ROW_NO, after=copies, in_place=True
+        ),
         repairs.drop_invalid("fuente_financiamiento_invalida", VALIDITY, unknown_source),
         _add_rate(),
     ]

@@ -87,7 +87,7 @@ def clean_repair(
 
 def clean_audited(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Cleaning:
     """Correct or drop by each quality dimension in turn, outliers and unknown states included."""
-    copies = repairs.dedup_rows("duplicados_exactos", ROW_NO)
+    copies = repairs.dedup_rows("duplicados_exactos", ROW_NO, in_place=True)
     unknown_state = check_allowed("estado", settings.survey_states)
     unknown_class = check_allowed("clasificacion", settings.survey_classes)
     steps = [
@@ -102,7 +102,9 @@ def clean_audited(raw: DataFrame, settings: CleaningSettings = STANDARD) -> Clea
         repairs.drop_invalid("SEC_EJEC_invalido", INTEGRITY, check_positive("sec_ejec")),
         repairs.drop_invalid("ANO_APLICACION_fuera_rango", INTEGRITY, _wrong_year(settings)),
         repairs.drop_outliers(*ANSWERS, spread=OUTLIER_SPREAD),
-        repairs.dedup_keys("duplicados_clave_negocio", settings.survey_key, ROW_NO, after=copies),
+        repairs.dedup_keys(
+            "duplicados_clave_negocio", settings.survey_key, ROW_NO, after=copies, in_place=True
+        ),
         repairs.drop_invalid("ESTADO_invalido", VALIDITY, unknown_state),
         repairs.drop_invalid("CLASIFICACION_invalida", VALIDITY, unknown_class),
     ]
