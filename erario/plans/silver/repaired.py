@@ -28,7 +28,7 @@ def publish_repaired(
         return publish(rows, silver_table(root, "registry_repair"))
 
     def answers() -> DataFrame:
-        rows = survey.clean_repair(raw.survey, settings=settings).rows
+        rows = survey.clean_repair(raw.survey, settings=settings, in_place=True).rows
         return publish(rows, silver_table(root, "survey_repair"))
 
     return Datasets(*concurrently(root.spark, lines, municipalities, answers))

@@ -60,11 +60,13 @@ def clean_repair(
     answers: Sequence[str] = ANSWERS,
     flags: bool = True,
     settings: CleaningSettings = STANDARD,
+    in_place: bool = False,
 ) -> Cleaning:
     """Impute by question, sync the mirrors, and keep one answer per unit, year and question.
 
     A caller that needs only some of the numeric `answers`, or no outlier `flags`, gets the same
-    rows sooner without those columns.
+    rows sooner without those columns. One that reads most columns should have the rows
+    deduplicated `in_place`, so that only their keys are sorted and shuffled.
     """
     states, classes = settings.survey_states, settings.survey_classes
     steps = [
@@ -76,8 +78,12 @@ def clean_repair(
         *(repairs.sync_mirror(master, mirror) for master, mirror in SURVEY_MIRRORS.items()),
         repairs.replace_default("ESTADO_invalido", "estado", states, INACTIVE),
         repairs.replace_default("CLASIFICACION_invalida", "clasificacion", classes, DEFAULT_CLASS),
-        repairs.dedup_keys("duplicados_clave_negocio", settings.survey_key, ROW_NO),
+        repairs.dedup_keys(
+            "duplicados_clave_negocio", settings.survey_key, ROW_NO, in_place=in_place
+        ),
     ]
+    if flags and in_place:
+        steps.append(repairs.extract(DECIMAL_ANSWER))
     if flags:
         steps.append(repairs.flag_outliers(DECIMAL_ANSWER, spread=OUTLIER_SPREAD))
     wrong_year = _wrong_year(settings)
@@ -139,7 +145,7 @@ def survey_silver_repair(
     settings: CleaningSettings = STANDARD,
 ) -> DataFrame:
     """Publish the repaired answers, with outliers flagged. Gold is built on this table."""
-    cleaning = clean_repair(read_survey(spark, input_dir), settings=settings)
+    cleaning = clean_repair(read_survey(spark, input_dir), settings=settings, in_place=True)
     verify = partial(verify_repair, settings=settings)
     return publish_silver(cleaning, root, "survey_repair", verify)
 
