@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from erario.functions.columns import text_array
+from erario.functions.columns import ColumnOrName, text_array
 from erario.functions.numbers import percent
 from erario.operators.frames import union_all
 from erario.operators.groups import total
@@ -62,13 +62,20 @@ class Cleaning:
         """Add, change or remove columns, unlogged. `change` must keep every row."""
         return replace(self, marked=change(self.marked), extract=None)
 
+    def derive(self, columns: Mapping[str, Column]) -> "Cleaning":
+        """Add or recompute columns, unlogged. The other columns of `extract` stay in use."""
+        untouched = None if self.extract is None else self.extract.drop(*columns)
+        return replace(self, marked=self.marked.withColumns(dict(columns)), extract=untouched)
+
     def with_extract(self, extract: DataFrame | None) -> "Cleaning":
         """Let the next steps read `extract`, which must equal some columns of `rows`."""
         return replace(self, extract=extract)
 
-    def has_extract(self, columns: Iterable[str]) -> bool:
-        """Whether all these columns can be read from `extract`."""
-        return self.extract is not None and set(columns) <= set(self.extract.columns)
+    def has_extract(self, columns: Iterable[ColumnOrName]) -> bool:
+        """Whether all these are the names of columns of `extract`."""
+        return self.extract is not None and all(
+            isinstance(column, str) and column in self.extract.columns for column in columns
+        )
 
     def saved(self) -> "Cleaning":
         """Store this stretch, so that the deduplication before it never runs again."""

@@ -14,6 +14,9 @@ from erario.functions.numbers import percent
 from erario.operators.staging import lookup_table
 from erario.operators.wide import columns_by_type, packed
 
+# Fewer parts of a key than this take no less room as one text.
+_WORTH_SPELLING = 4
+
 
 def total(column: ColumnOrName) -> Column:
     """Aggregate: the sum of whole numbers, 0 if there are none."""
@@ -45,6 +48,25 @@ def fingerprint(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [F.xxhash64(*values), F.xxhash64(*nulls, *values)]
 
 
+def compact_key(df: DataFrame, keys: Sequence[ColumnOrName]) -> list[Column]:
+    """Fewer columns that are equal exactly where the `keys` are.
+
+    A sort gives each number 8 bytes and each text at least 16, however short. Here integers and
+    texts are spelt out in one text, each text after its length. Other types stay as they are.
+    """
+    columns, spelt, others = [as_column(key) for key in keys], [], []
+    for column, (_, kind) in zip(columns, df.select(*columns).dtypes, strict=True):
+        if kind == "string":
+            spelt.append(F.concat(F.octet_length(column).cast("string"), F.lit(":"), column))
+        elif kind in ("tinyint", "smallint", "int", "bigint"):
+            spelt.append(column.cast("string"))
+        else:
+            others.append(column)
+    if len(spelt) < _WORTH_SPELLING:
+        return columns
+    return [F.concat_ws(",", *(F.coalesce(part, F.lit("")) for part in spelt)), *others]
+
+
 def group_sizes(
     df: DataFrame, keys: Sequence[ColumnOrName], weight: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 """Sets of row ids as bitmaps, so that wide rows can be picked by id where they lie."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.columns import quoted
-from erario.operators.joins import lookup_join
+from erario.operators.joins import append_matches
+from erario.operators.staging import lookup_table
 
 # A block of 512 consecutive ids is one row of eight 64-bit words.
 _WORDS = [f"_word_{number}" for number in range(8)]
@@ -17,12 +20,21 @@ def with_membership(df: DataFrame, members: DataFrame, row_id: str, name: str) -
     each, so that 400 million fit the default broadcast limit and `df` is not shuffled. Beyond the
     limit it is shuffled once, by block.
     """
+    return membership(members, row_id, name)(df)
+
+
+def membership(members: DataFrame, row_id: str, name: str) -> Callable[[DataFrame], DataFrame]:
+    """`with_membership` as a function for any number of tables. The bitmaps are built once."""
     number = f"bigint({quoted(row_id)})"
     block = F.expr(f"shiftright({number}, 9)").alias("_block")
     word = F.expr(f"int(shiftright({number}, 6) & 7)")
     bit = F.expr(f"shiftleft(1L, int({number} & 63))")
     words = (F.bit_or(F.when(word == at, bit)).alias(column) for at, column in enumerate(_WORDS))
-    bitmaps = members.groupBy(block).agg(*words)
-    joined = lookup_join(df.select("*", block), bitmaps, ["_block"], validate=False)
+    bitmaps = lookup_table(members.groupBy(block).agg(*words).dropna(subset="_block"))
     is_member = F.get(F.array(*_WORDS), word).bitwiseAND(bit) != 0
-    return joined.withColumn(name, is_member.eqNullSafe(True)).drop("_block", *_WORDS)
+
+    def mark(df: DataFrame) -> DataFrame:
+        joined = append_matches(df.select("*", block), bitmaps, ["_block"])
+        return joined.withColumn(name, is_member.eqNullSafe(True)).drop("_block", *_WORDS)
+
+    return mark

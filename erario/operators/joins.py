@@ -37,12 +37,13 @@ def lookup_join(
     keyed = right.dropna(subset=list(on))
     lookup, measured = _unique_lookup(keyed, on) if validate else measured_lookup(keyed)
     if needed is None or measured["is_broadcast"]:
-        return _append_matches(left, lookup, on)
-    matched = _append_matches(left.where(needed), lookup, on)
+        return append_matches(left, lookup, on)
+    matched = append_matches(left.where(needed), lookup, on)
     return matched.unionByName(left.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 
-def _append_matches(left: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+def append_matches(left: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`lookup_join` for a `lookup_table` that is already saved, with each key once."""
     # Spark splits the hot keys of a shuffled join only if no later step reuses its partitioning.
     # Joining on a hash as well rules that out.
     types = dict(left.dtypes)

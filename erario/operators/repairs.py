@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.codes import map_codes
-from erario.functions.columns import ColumnOrName, any_of, as_column
+from erario.functions.columns import ColumnOrName, any_of
 from erario.functions.text import normalize_text
 from erario.operators.checks import (
     check_allowed,
@@ -22,8 +22,8 @@ from erario.operators.checks import (
 )
 from erario.operators.cleaning import Cleaning, Step
 from erario.operators.frames import with_costly_column
-from erario.operators.groups import fingerprint, keep_first, table_modes
-from erario.operators.id_sets import with_membership
+from erario.operators.groups import compact_key, fingerprint, keep_first, table_modes
+from erario.operators.id_sets import membership
 from erario.operators.joins import lookup_join
 from erario.operators.quantiles import group_quantiles, table_quantiles, upper_fence
 from erario.operators.rules import (
@@ -46,7 +46,7 @@ def _named(template: str, column: str) -> str:
 
 def derive(**columns: Column) -> Step:
     """Add or recompute columns, unlogged."""
-    return lambda cleaning: cleaning.transform(lambda df: df.withColumns(columns))
+    return lambda cleaning: cleaning.derive(columns)
 
 
 def derive_costly(name: str, value: Column) -> Step:
@@ -96,13 +96,16 @@ def _drop_repeats(
     cleaning: Cleaning, name: str, keys: Sequence[ColumnOrName], row_id: str, action: str
 ) -> Cleaning:
     """Find each key's first row from the keys and ids alone, and drop the others where they lie."""
-    parts = {f"_key_{number}": as_column(key) for number, key in enumerate(keys)}
-    keyed = cleaning.rows.withColumns(parts).select(row_id, *parts)
-    firsts = keep_first(keyed, list(parts), [row_id])
+    is_extracted = cleaning.has_extract([row_id, *keys])
+    rows = cleaning.extract if is_extracted else cleaning.rows
+    parts = {f"_key_{number}": key for number, key in enumerate(compact_key(rows, keys))}
+    keyed = rows.withColumns(parts).select(row_id, *parts)
+    mark = membership(keep_first(keyed, list(parts), [row_id]), row_id, "_is_first")
     return (
-        cleaning.transform(lambda df: with_membership(df, firsts, row_id, "_is_first"))
+        cleaning.transform(mark)
         .drop(Rule(name, UNIQUENESS, ~F.col("_is_first")), action)
         .transform(lambda df: df.drop("_is_first"))
+        .with_extract(mark(rows).where("_is_first").drop("_is_first") if is_extracted else None)
     )
 
 

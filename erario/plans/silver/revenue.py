@@ -134,9 +134,10 @@ def consolidation_steps(
     in_place: bool = True,
 ) -> list[Step]:
     """After imputing: keep a line per key, tidy its names and codes, and add its rate and flags."""
-    steps = [
-        repairs.discard(*_surplus_codes(settings)),
-        _relabel_level(),
+    steps = [repairs.discard(*_surplus_codes(settings)), _relabel_level()]
+    if flags and in_place:
+        steps.append(repairs.extract(ROW_NO, *settings.revenue_key, PIM, COLLECTED))
+    steps += [
         repairs.dedup_keys(
             "duplicados_clave_negocio", settings.revenue_key, ROW_NO, in_place=in_place
         ),

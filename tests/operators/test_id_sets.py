@@ -1,9 +1,13 @@
 """Picking rows by a bitmap of their ids, and deduplicating with it."""
 
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
 
 from erario.operators import repairs
 from erario.operators.cleaning import clean, dropped_rows, step_report
+from erario.operators.groups import compact_key
 from erario.operators.id_sets import with_membership
 from erario.operators.staging import BROADCAST_LIMIT_SETTING
 from erario.session import session_setting
@@ -33,3 +37,37 @@ def test_keys_are_deduplicated_in_place_with_the_same_rows_and_log(spark):
     assert "hashpartitioning" not in plan_of(in_place.rows)
     assert rows_of(step_report(in_place)) == rows_of(step_report(shuffled))
     assert rows_of(dropped_rows(in_place, "id")) == rows_of(dropped_rows(shuffled, "id"))
+
+
+def test_a_compact_key_tells_all_keys_apart(spark):
+    texts = [None, "", ",", "1", "1,", "0:", "1:1", "1,1:1", "ñ"]
+    rows = list(product([None, 1, 11], [None, -1, 1, 11], texts, texts, [None, 0.5]))
+    table = frame(spark, "a int, b bigint, c string, d string, e double", rows)
+    keys = table.select(*compact_key(table, table.columns))
+    assert len(keys.columns) == 2
+    assert keys.distinct().count() == len(rows)
+
+
+@pytest.mark.parametrize(
+    ("change", "flagged"),
+    [("another column", [5, 6]), ("the values", []), ("the rows", [])],
+)
+def test_an_extract_gives_the_flags_and_log_of_whole_rows(spark, change, flagged):
+    values = [1.0, 2.0, 3.0, 4.0, 5.0, 90.0, 100.0, 2.0, 3.0, 4.0]
+    firsts = [(number, number, value) for number, value in enumerate(values)]
+    repeats = [(number + 10, number, 100.0) for number in range(10)]
+    table = frame(spark, "id int, k int, v double", firsts + repeats)
+    changes = {
+        "another column": repairs.derive(k=F.lit(0)),
+        "the values": repairs.derive(v=F.col("id") + 50.0),
+        "the rows": repairs.drop_invalid("small", "validity", F.col("v") < 5),
+    }
+    steps = [
+        repairs.dedup_keys("repeats", ["k"], "id", in_place=True),
+        changes[change],
+        repairs.flag_outliers("v", spread=3),
+    ]
+    whole, narrow = clean(table, steps), clean(table, [repairs.extract("id", "k", "v"), *steps])
+    assert rows_of(narrow.rows.where("outlier_v = 1"), "id") == list(zip(flagged))
+    assert rows_of(narrow.rows) == rows_of(whole.rows)
+    assert rows_of(step_report(narrow)) == rows_of(step_report(whole))
