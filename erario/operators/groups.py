@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName, as_column, quoted, sql_array
 from erario.functions.numbers import percent
-from erario.operators.staging import lookup_table
+from erario.operators.staging import lookup_table, measured_lookup
 from erario.operators.wide import columns_by_type, packed
 
 # Fewer parts of a key than this take no less room as one text.
@@ -94,6 +94,21 @@ def repeated_rows(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     return keyed.join(repeats, "_key", "left_semi").drop("_key")
 
 
+def count_extra_rows(df: DataFrame, keys: Sequence[ColumnOrName]) -> int:
+    """How many rows there are beyond one per key, for a stored table that should have few.
+
+    Only a hash of each key is shuffled. The keys whose hash repeats are then compared exactly.
+    """
+    parts = {f"key_{number}": as_column(key) for number, key in enumerate(keys)}
+    hashed = df.withColumns(parts).select(*parts, F.xxhash64(F.struct(*parts)).alias("_hash"))
+    repeats = repeated_keys(hashed, ["_hash"]).select("_hash")
+    suspects, measured = measured_lookup(repeats, hashes=F.count("*"))
+    if not measured["hashes"]:
+        return 0
+    sizes = group_sizes(hashed.join(suspects, "_hash", "left_semi"), list(parts))
+    return sizes.agg(total(F.col("row_count") - 1)).first()[0]
+
+
 def repeat_totals(df: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:
     """From one scan: the rows that `share_key`, and the `copies` that share `others` too."""
     size = F.col("row_count")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from erario.functions.columns import ColumnOrName, any_of, text_array
 from erario.functions.numbers import Scale, band, percent, rounded_percent
 from erario.operators.frames import union_labelled
-from erario.operators.groups import count_where, total
+from erario.operators.groups import count_extra_rows, count_where, total
 from erario.operators.rules import DIMENSIONS, SEVERITIES, Rule
 
 # Grading scales. The first three grade a percentage of problems, the last two a score.
@@ -184,10 +184,12 @@ def verify_clean(
     """Post-conditions of a cleaned table: `check_name`, `total_rows`, `violations` and `passed`.
 
     The checks are `extra_keys`, the `defects` of `count_defects`, and one for each table of
-    `findings`, whose rows are the violations.
+    `findings`, whose rows are the violations. Defects are summed where the rows lie and the keys
+    are read apart, so `df` should be stored.
     """
     counts = (
-        count_defects(df, keys, defects)
+        count_defects(df, [], defects)
+        .withColumn("duplicates", F.lit(count_extra_rows(df, keys)).cast("bigint"))
         .withColumnsRenamed({"row_count": "total_rows", "duplicates": "extra_keys"})
         .withColumns(
             {name: found.agg(F.count("*")).scalar() for name, found in (findings or {}).items()}

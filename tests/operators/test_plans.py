@@ -12,6 +12,7 @@ from erario.operators.cleaning import clean, step_report, store_and_report
 from erario.operators.groups import keep_first
 from erario.operators.joins import lookup_join
 from erario.operators.rules import evaluate_rules, sample_violations
+from erario.operators.scorecards import verify_clean
 from erario.operators.staging import (
     BROADCAST_LIMIT_SETTING,
     Relay,
@@ -25,7 +26,7 @@ from erario.plans.mart.refresh import FACT, build_fact, check_star, refresh_mart
 from erario.plans.quality.revenue import accuracy_rules, field_rules
 from erario.plans.silver.revenue import repaired_lines, tidied_lines
 from erario.sources.folders import Location
-from tests.support import data_dir, plan_of, rows_of, watching_plans
+from tests.support import data_dir, frame, plan_of, rows_of, watching_plans
 
 
 @pytest.fixture
@@ -120,6 +121,24 @@ def test_cleaned_rows_are_counted_by_the_pass_that_stores_them(session, size, af
     assert (report.dtypes, rows_of(report)) == (separate.dtypes, rows_of(separate))
 
 
+def test_a_recheck_shuffles_no_key_of_a_clean_table(session):
+    table = stage(session.range(100).selectExpr("string(id) AS code", "id % 2 AS odd"))
+    plans = []
+    with watching_plans(plans.append):
+        checks = rows_of(verify_clean(table, ["code"], {"odd": F.col("odd")}))
+    assert checks == [("extra_keys", 100, 0, True), ("odd", 100, 50, False)]
+    assert not [plan for plan in plans if re.search(r"hashpartitioning\((?!_hash)", plan)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_a_recheck_tells_apart_keys_that_share_a_hash(session, broadcast_limit):
+    session.conf.set(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    # The hash skips nulls, so the first two keys share theirs.
+    rows = [("1", None), (None, "1"), (None, None), (None, None), *[("2", "3")] * 3]
+    checks = verify_clean(frame(session, "a string, b string", rows), ["a", "b"], {})
+    assert rows_of(checks) == [("extra_keys", 7, 3, False)]
+
+
 def test_the_revenue_scorecard_takes_five_passes(session):
     assert plans_of_job(session, "revenue_quality_scorecard").count("revenue_lines.parquet") <= 5
 
